@@ -18,6 +18,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_SEAL = 8
 
 # Parsing against a struct without fields checks that a value is an object and builds nothing.
 ANY_OBJECT = struct()
@@ -81,18 +82,19 @@ def _items(body: Column, item: DataType) -> Column:
 def _read_document(text: Column, shape: DataType, then: Callable[[Column], Column]) -> Column:
     """``then(document)`` if the text is one JSON value of the given shape, else null.
 
-    The text is parsed as the first of two list elements, which turns trailing content into either a
-    syntax error or a list of another length.
+    The text is parsed as the head of a list that ends in a run of nulls. Trailing content, even a stray
+    bracket that closes the list early, then gives a syntax error or a list with another ending.
     """
     parsed = F.from_json(
-        F.concat(F.lit('{"pair":['), text, F.lit(",null]}")),
-        struct(pair=ArrayType(shape), rejected=TEXT),
+        F.concat(F.lit('{"sealed":['), text, F.lit(",null" * _SEAL + "]}")),
+        struct(sealed=ArrayType(shape), rejected=TEXT),
         _STRICT,
     )
 
     def checked(outer: Column) -> Column:
-        intact = outer["rejected"].isNull() & (F.array_size(outer["pair"]) == 2)
-        return F.when(intact, then(outer["pair"][0]))
+        values = outer["sealed"]
+        intact = (F.array_size(values) == 1 + _SEAL) & F.forall(F.slice(values, 2, _SEAL), F.isnull)
+        return F.when(outer["rejected"].isNull() & intact, then(values[0]))
 
     # Passing the result through a one-element array parses once, however often it is used.
     return F.transform(F.array(parsed), checked)[0]

@@ -9,12 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from micspark.analytics.levels import panel_profiles
 from micspark.analytics.lookups import panel_drugs
-from micspark.operators.joins import broadcast_if_small
+from micspark.operators.joins import broadcast_if_small, collect_small
 from micspark.operators.tally import COPIES, tally
 from micspark.schemas import ISOLATE
 from micspark.scratch import materialize
@@ -69,15 +69,20 @@ def cluster_profiles(
 
 
 def _on_grid(profiles: DataFrame, max_cells: int) -> DataFrame:
-    """Add each profile's ``cell`` on the finest grid on which no organism occupies over ``max_cells``."""
-    width = 1
+    """Add each profile's ``cell`` on the finest grid on which its organism occupies at most ``max_cells``."""
+    width, widest = F.lit(1), 1
     while True:
-        cell = F.expr(f"transform(profile, level -> int(floor(level / {width} + 0.5)))")
-        gridded = profiles.withColumn("cell", cell)
+        gridded = profiles.withColumn("cell", _cell_of_profile(width))
         occupied = gridded.groupBy("organism").agg(F.count_distinct("cell").alias("cells"))
-        if occupied.where(F.col("cells") > max(max_cells, 1)).isEmpty():
+        crowded = [row.organism for row in collect_small(occupied) if row.cells > max(max_cells, 1)]
+        if not crowded:
             return gridded
-        width += max(1, width // 2)
+        widest += max(1, widest // 2)
+        width = F.when(F.col("organism").isin(crowded), widest).otherwise(width)
+
+
+def _cell_of_profile(width: Column) -> Column:
+    return F.transform("profile", lambda level: F.floor(level / width + 0.5).cast("int"))
 
 
 def _assign_cells(cells: pd.DataFrame, k: int, seed: int) -> pd.DataFrame:

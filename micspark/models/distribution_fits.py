@@ -135,8 +135,8 @@ def _fit_mixture(iterations: int, level: np.ndarray, count: np.ndarray) -> tuple
         shares = membership.sum(axis=1)
         means = membership @ level / shares
         variance = max((membership * (level - means[:, None]) ** 2).sum(), _MIN_VARIANCE)
-    low, high = np.argsort(means, kind="stable")
-    return means[low], means[high], shares[high], np.sqrt(variance)
+    # With one variance the components cannot swap places, though they may merge to within rounding noise.
+    return means.min(), means.max(), shares[1], np.sqrt(variance)
 
 
 def _bootstrap_median(resamples: int, seed: int, level: np.ndarray, count: np.ndarray) -> tuple[float, ...]:

@@ -26,7 +26,8 @@ def write_report(report: DataFrame, folder: str, name: str) -> None:
 
 def read_report(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """A written report, with each row's ``line_no`` from 1."""
-    rows = spark.read.schema(schema).options(**_DIALECT, multiLine="true").csv(f"{folder}/{name}")
+    # An empty field is null whatever nullValue is. Left at its default, it would make a quoted '' null too.
+    rows = spark.read.schema(schema).options(**_DIALECT, multiLine="true", nullValue="\0").csv(f"{folder}/{name}")
     # The file is one partition, and the lower 33 bits of the id count a partition's rows.
     position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     return rows.withColumn("line_no", (position + 1).cast("int"))

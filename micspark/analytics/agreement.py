@@ -10,6 +10,7 @@ from micspark.analytics.levels import highest_level, last_of_each, usable_mics
 from micspark.domain import LABORATORY, PREDICTED
 from micspark.functions.dates import iso_instant
 from micspark.functions.rounding import dilution_level
+from micspark.operators.skew import HOT_ROWS, hot_keys
 from micspark.operators.tally import COPIES, tally, total
 from micspark.operators.timeline import with_adjacent_events
 from micspark.schemas import ISOLATE, PAIR
@@ -67,7 +68,7 @@ def typing_method_agreement(records: DataFrame) -> DataFrame:
     )
 
 
-def retest_discrepancies(records: DataFrame, min_steps: int = 2) -> DataFrame:
+def retest_discrepancies(records: DataFrame, min_steps: int = 2, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Readings at least ``min_steps`` dilutions from the previous one of the same genome and drug.
 
     Only records with a full, valid insertion instant can be put in order. Such texts sort by time, and
@@ -76,8 +77,9 @@ def retest_discrepancies(records: DataFrame, min_steps: int = 2) -> DataFrame:
     series = ["genome_id", "antibiotic"]
     timed = records.where(iso_instant(F.col("date_inserted")).isNotNull())
     readings = usable_mics(timed).groupBy(*series, "date_inserted").agg(highest_level())
+    hour, control_strains = F.substring("date_inserted", 1, 13), hot_keys(records, ["genome_id"], hot_rows)
     return (
-        with_adjacent_events(readings, series, "date_inserted", ["level"], F.substring("date_inserted", 1, 13))
+        with_adjacent_events(readings, series, "date_inserted", ["level"], hour, control_strains)
         .where(F.abs(F.col("level") - F.col("previous.level")) >= min_steps)
         .select(
             *series,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from micspark import schemas
 from micspark.functions.rounding import percent_of
 from micspark.operators.ranking import greatest_per_key
+from micspark.operators.skew import join_lookup
 from micspark.operators.tally import COPIES, row_count, tally
 
 # Given a DataFrame of distinct ``genome_id`` values, returns their metadata.
@@ -25,7 +26,7 @@ def distinct_genome_ids(records: DataFrame) -> DataFrame:
 
 def table_source(genomes: DataFrame) -> MetadataSource:
     """A metadata source that answers from a table, with every row that it holds for an id."""
-    return lambda genome_ids: genomes.join(genome_ids, "genome_id", "left_semi")
+    return lambda genome_ids: join_lookup(genomes, genome_ids, ["genome_id"], "left_semi")
 
 
 def conform_metadata(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from micspark.analytics.lookups import restrict_to_region
 from micspark.functions.dates import epoch_hour
 from micspark.functions.rounding import percent_of, round_mic
 from micspark.operators.joins import as_list
+from micspark.operators.skew import HOT_ROWS, hot_keys
 from micspark.operators.tally import COPIES, describe, row_count, total
 from micspark.operators.timeline import with_adjacent_events
 from micspark.scratch import materialize
@@ -92,18 +93,22 @@ def unlisted_country_names(
     )
 
 
-def country_history(genomes: DataFrame) -> DataFrame:
+def country_history(genomes: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The periods for which each genome had one country, so that an earlier map can be reproduced.
 
     ``valid_to`` is exclusive, and null for the current period. Of countries fetched at the same instant
     the greatest counts. Null is a country like any other.
     """
-    hour = epoch_hour("fetched_at")
+    hot = hot_keys(genomes, ["genome_id"], hot_rows)
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return with_adjacent_events(rows, ["genome_id"], "fetched_at", [COUNTRY], epoch_hour("fetched_at"), hot)
+
     sightings = genomes.groupBy("genome_id", "fetched_at").agg(F.max(COUNTRY).alias(COUNTRY))
     changed = F.col("previous").isNull() | ~F.col("previous")[COUNTRY].eqNullSafe(F.col(COUNTRY))
-    changes = with_adjacent_events(sightings, ["genome_id"], "fetched_at", [COUNTRY], hour).where(changed)
-    changes = materialize(changes.select("genome_id", "fetched_at", COUNTRY), "country_changes")
-    return with_adjacent_events(changes, ["genome_id"], "fetched_at", [COUNTRY], hour).select(
+    changes = in_order(sightings).where(changed).select(*sightings.columns)
+    # Cutting hot series into periods reads the input more than once.
+    return in_order(changes if hot is None else materialize(changes, "country_changes")).select(
         "genome_id",
         F.col("position").cast("int").alias("version"),
         COUNTRY,

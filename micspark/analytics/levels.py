@@ -13,6 +13,7 @@ from micspark.functions.parsing import is_finite
 from micspark.functions.rounding import dilution_level
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.projection import with_column_once
+from micspark.operators.skew import join_lookup
 from micspark.operators.tally import quantile, tally, with_positions
 from micspark.schemas import ISOLATE, PAIR
 from micspark.scratch import materialize
@@ -95,7 +96,7 @@ def with_elevated(profiles: DataFrame, steps: int = ELEVATED_STEPS) -> DataFrame
     )
     high = F.filter("levels", lambda entry: entry["level"] >= F.try_element_at("thresholds", entry["antibiotic"]))
     return (
-        profiles.join(broadcast_if_small(materialize(thresholds, "thresholds")), "organism", "left")
+        join_lookup(profiles, thresholds, ["organism"], "left")
         .withColumn("elevated", high["antibiotic"])
         .drop("thresholds")
     )

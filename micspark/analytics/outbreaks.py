@@ -20,7 +20,7 @@ from micspark.analytics.geography import COUNTRY
 from micspark.analytics.levels import isolate_profiles
 from micspark.functions.dates import iso_date
 from micspark.operators.components import connected_components, lowest_connected
-from micspark.operators.joins import broadcast_if_small
+from micspark.operators.skew import join_lookup
 from micspark.operators.tally import COPIES, tally
 from micspark.operators.tiles import bounding_box, with_tiles
 from micspark.schemas import ISOLATE, PAIR
@@ -64,11 +64,12 @@ def outbreak_clusters(
         .where(F.col("component").isNotNull() | (F.col(COPIES) > 1))
         .select(*_CASE, F.coalesce("component", "row_id").alias("component"))
     )
-    members = materialize(isolates.join(linked_cases, _CASE).select(*ISOLATE, COUNTRY, "component"), "members")
+    members = join_lookup(isolates, linked_cases, _CASE).select(*ISOLATE, COUNTRY, "component")
+    members = materialize(members, "cluster_members")
     clusters = members.groupBy("component").agg(
         F.min("genome_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "component").drop("component")
+    return join_lookup(members, clusters, ["component"]).drop("component")
 
 
 def _undisputed_origins(genomes: DataFrame) -> DataFrame:
@@ -95,8 +96,7 @@ def _tiled_cases(isolates: DataFrame, rule: LinkRule, tile_size: int) -> DataFra
         .agg(F.sort_array(F.collect_list(F.struct("place", "antibiotic")))["antibiotic"].alias("markers"))
     )
     cases = (
-        tally(isolates, *_CASE)
-        .join(broadcast_if_small(materialize(markers, "marker_drugs")), "organism")
+        join_lookup(tally(isolates, *_CASE), markers, ["organism"])
         .withColumn("period", F.floor(F.col("day") / (rule.max_days + 1)))
         .withColumn("markers", F.transform("markers", lambda drug: F.map_from_entries("levels")[drug]))
     )

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from micspark.analytics.enrichment import with_countries
 from micspark.functions.parsing import pmid_list
 from micspark.operators.components import SMALL_GRAPH, connected_components
-from micspark.operators.tally import marginal_tallies
+from micspark.operators.skew import join_lookup
+from micspark.operators.tally import COPIES, marginal_tallies
 from micspark.scratch import materialize
 
 
@@ -22,14 +22,24 @@ def citations(records: DataFrame) -> DataFrame:
 
 def publication_summary(records: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each publication's records and distinct isolates, organisms, antibiotics and countries."""
-    contributions = marginal_tallies(citations(records), ["pmid", "organism"], "genome_id", "antibiotic")
-    return with_countries(contributions, metadata).groupBy("pmid").agg(
-        F.sum("own_copies").alias("records"),
-        F.count_distinct("genome_id").alias("isolates"),
-        F.count_distinct("organism").alias("organisms"),
-        F.count_distinct("antibiotic").alias("antibiotics"),
-        F.count_distinct("isolation_country").alias("countries"),
+    cited = citations(records)
+    contributions = (
+        marginal_tallies(cited, ["pmid", "organism"], "genome_id", "antibiotic")
+        .groupBy("pmid")
+        .agg(
+            F.sum(COPIES).alias("records"),
+            F.count_distinct("genome_id").alias("isolates"),
+            F.count_distinct("organism").alias("organisms"),
+            F.count_distinct("antibiotic").alias("antibiotics"),
+        )
+    )
+    origins = metadata.select("genome_id", "isolation_country").dropna().distinct()
+    reach = (
+        join_lookup(cited.select("pmid", "genome_id").distinct(), origins, ["genome_id"])
+        .groupBy("pmid")
+        .agg(F.count_distinct("isolation_country").alias("countries"))
     )
+    return contributions.join(reach, "pmid", "left").fillna(0, ["countries"])
 
 
 def dominant_sources(records: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -65,7 +75,7 @@ def study_families(records: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFr
     cited = citations(records.where(F.col("genome_id").isNotNull()))
     links = materialize(cited.select("genome_id", "pmid").distinct(), "citations")
     anchors = links.groupBy("genome_id").agg(F.min("pmid").alias("anchor"))
-    ties = links.join(anchors, "genome_id").groupBy("pmid", "anchor").agg(F.count("*").alias("genomes"))
+    ties = join_lookup(links, anchors, ["genome_id"]).groupBy("pmid", "anchor").agg(F.count("*").alias("genomes"))
     ties = materialize(ties, "ties")
 
     components = connected_components(ties.select(F.col("pmid").alias("a"), F.col("anchor").alias("b")), small_graph)
@@ -83,7 +93,7 @@ def study_families(records: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFr
         F.count("*").alias("family_publications"),
         F.sum("genomes").alias("family_isolates"),
     )
-    return members.select("pmid", "component").join(families, "component").drop("component")
+    return join_lookup(members.select("pmid", "component"), families, ["component"]).drop("component")
 
 
 def _cited(records: DataFrame) -> Column:

@@ -7,11 +7,10 @@ from pyspark.sql.types import MapType
 from micspark import schemas
 from micspark.domain import LABORATORY, TOTAL
 from micspark.functions.json_text import ANY_OBJECT, json_string, json_type, object_array
-from micspark.operators.joins import broadcast_if_small
 from micspark.operators.projection import union_batches
+from micspark.operators.skew import join_lookup
 from micspark.operators.tally import row_count, total
 from micspark.schemas import ANY_JSON, TEXT, struct
-from micspark.scratch import materialize
 from micspark.sources.page_log import PageLog
 from micspark.sources.raw_files import file_records, snapshot_files, with_objects
 
@@ -30,15 +29,23 @@ def file_counts(files: DataFrame) -> DataFrame:
     """Per snapshot file: ``folder``, whether it is ``valid``, and its raw and laboratory records if so."""
     objects = F.col("objects")
     laboratory = F.filter(objects, lambda record: record["evidence"] == LABORATORY)
-    return with_objects(snapshot_files(files), struct(evidence=TEXT)).select(
-        "folder",
-        F.col("file_path").alias("source_file"),
-        objects.isNotNull().alias("valid"),
-        F.array_size(objects).cast("long").alias("raw_records"),
-        F.array_size(laboratory).cast("long").alias("lab_records"),
+    valid = F.bool_and(objects.isNotNull())
+    return (
+        with_objects(snapshot_files(files), struct(evidence=TEXT))
+        .groupBy("folder", F.col("file_path").alias("source_file"))
+        .agg(
+            valid.alias("valid"),
+            F.when(valid, F.sum(F.array_size(objects))).alias("raw_records"),
+            F.when(valid, F.sum(F.array_size(laboratory))).alias("lab_records"),
+        )
     )
 
 
+def malformed_files(counts: DataFrame) -> DataFrame:
+    """The ``folder, source_file`` of each file that ``file_counts`` found invalid."""
+    return counts.where(~F.col("valid")).select("folder", "source_file")
+
+
 def file_load_audit(counts: DataFrame) -> DataFrame:
     """``file_counts`` and a TOTAL row, which is valid if every file is. The files are parsed once."""
     nothing = counts.sparkSession.range(1).select(F.lit(TOTAL).alias("source_file"), F.lit(True).alias("valid"))
@@ -75,9 +82,9 @@ def snapshot_diff(files: DataFrame) -> DataFrame:
     comparisons are aggregations, so an id that fills a file is combined before it is shuffled.
     """
     dated = files.where(F.col("file_path").rlike(_DATED_NAME))
-    sides = broadcast_if_small(materialize(_comparison_sides(dated), "comparisons"))
+    compared = join_lookup(dated, _comparison_sides(dated), ["file_path"])
     records = (
-        file_records(dated.join(sides, "file_path"), struct(struct(id=ANY_JSON), _COMPARED))
+        file_records(compared, struct(struct(id=ANY_JSON), _COMPARED))
         .withColumn("record_id", json_string(F.col("id")))
         .where(F.col("record_id").isNotNull())
         .select("record_id", *_COMPARED.names, F.inline("sides"))

@@ -41,7 +41,7 @@ def draw_isolates(records: DataFrame, share: float = 0.1, seed: int = 0) -> Data
         raise ValueError("share must be above 0 and at most 1")
     identified = records.where(F.col("genome_id").isNotNull())
     isolates = materialize(identified.groupBy(*ISOLATE).agg(row_count(records).alias("records")), "isolates")
-    # In decimal, a tenth of 30 is 3; in binary it is a little more, and would round up to 4.
+    # In decimal, 7% of 100 is 7. In binary it is a little more, and its ceiling is 8.
     quota = F.ceil(F.col("group_size") * F.lit(Decimal(str(share))))
     ranked = shuffled_ranks(isolates, ["organism"], "genome_id", seed)
     return ranked.select(*ISOLATE, "records", (F.col("rank") <= quota).alias("sampled"))

@@ -1,6 +1,7 @@
 """The command line: one sub-command per job. Each prints the head of what the job reports."""
 
 import argparse
+import inspect
 import logging
 import sys
 import time
@@ -17,7 +18,7 @@ from micspark.jobs import dashboard, download, enrich, export, load, warehouse
 from micspark.plans.archive import BUILT_IN, Archive
 from micspark.plans.catalog import named_queries
 from micspark.session import get_session
-from micspark.sources.raw_files import read_raw_folder, stream_raw_folder
+from micspark.sources.raw_files import LARGE_FILE_BYTES, read_raw_folder, stream_raw_folder
 from micspark.sources.service import RecordService, ServiceFailed
 from micspark.sources.snapshots import SnapshotStore
 from micspark.sources.store import Audits, Store
@@ -33,6 +34,7 @@ _OPTIONS = {
     "snapshots": {"metavar": "DIR", "help": "folder of downloaded snapshots"},
     "store": {"metavar": "DIR", "help": "folder of the fact and metadata tables"},
     "out": {"metavar": "DIR", "help": "folder to write to"},
+    "work": {"metavar": "DIR", "help": "where the query keeps its tables; a stream or merge resumes from it"},
     "archive": {"metavar": "DIR", "help": "folder of <table>.parquet inputs"},
     "lists": {"metavar": "DIR", "help": "archive with your own pathogens, drug_panels or region_countries"},
     "database": {"help": "catalog database in which to publish the view"},
@@ -119,7 +121,9 @@ class Commands:
     def query(self) -> Audits:
         """Run a named query over an archive."""
         name, out = self.options.name, self.options.out
-        result = named_queries()[name](self.spark, self.options.archive)
+        query = named_queries()[name]
+        stores_tables = "out_dir" in inspect.signature(query).parameters
+        result = query(self.spark, self.options.archive, **({"out_dir": self.options.work} if stores_tables else {}))
         return {name: write_dataset(result, out, name) if out else result}
 
     def _store(self) -> Store:
@@ -129,7 +133,7 @@ class Commands:
         return SnapshotStore(self.spark, self.options.snapshots)
 
     def _files(self) -> DataFrame:
-        return read_raw_folder(self.spark, self.options.raw)
+        return read_raw_folder(self.spark, self.options.raw, split_above=LARGE_FILE_BYTES)
 
     def _list(self, name: str) -> DataFrame:
         folder = self.options.lists or self.options.archive
@@ -178,7 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.cold_start, "store", one_of="service archive", may_have="limit database lists")
     command(Commands.dashboard, "store out", may_have="organisms years detail lists")
     command(Commands.watch, "raw out", may_have="every lists")
-    query = command(Commands.query, "archive", may_have="out")
+    query = command(Commands.query, "archive", may_have="out work")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser
 

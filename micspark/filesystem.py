@@ -18,10 +18,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, target = _locate(spark, f"{literal_folder}/{pattern}")
+    system, target = _locate(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(target) or ()]
 
 

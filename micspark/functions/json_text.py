@@ -20,6 +20,9 @@ _STRICT = {
 }
 _SEAL = 8
 
+# The JSON type for each SQL type of a variant. All others are numbers.
+_JSON_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object', 'VOID', 'null')"
+
 # Parsing against a struct without fields checks that a value is an object and builds nothing.
 ANY_OBJECT = struct()
 
@@ -53,19 +56,22 @@ def answer_items(body: Column) -> Column:
 
     Values are unchanged, though a number may be spelt differently: 1e3 as 1000.0.
     """
-    # Read as text, an object keeps its key order and 573.0 stays a decimal, but a string loses its quotes.
-    texts = F.when(_items(body, ANY_OBJECT).isNotNull(), _items(body, TEXT)).otherwise(
-        F.transform(_items(body, ANY_JSON), lambda item: F.to_json(item))
+
+    def requoted(text: Column, value: Column) -> Column:
+        return F.when(json_type(value) == "string", F.to_json(value)).otherwise(text)
+
+    # Read as text, a string loses its quotes. Only an answer that is not all objects pays to find those.
+    texts = _items(body, TEXT)
+    texts = F.when(_items(body, ANY_OBJECT).isNotNull(), texts).otherwise(
+        F.zip_with(texts, _items(body, ANY_JSON), requoted)
     )
     return F.transform(texts, lambda text: F.coalesce(text, F.lit("null")))
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null' for a variant."""
-    opening = F.coalesce(F.substring(F.to_json(value), 1, 1), F.lit("n"))
-    types = {'"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object", "n": "null"}
-    by_opening = F.create_map(*(F.lit(part) for entry in types.items() for part in entry))
-    return F.coalesce(F.try_element_at(by_opening, opening), F.lit("number"))
+    sql_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    return F.coalesce(F.try_element_at(F.expr(_JSON_TYPES), sql_type), F.lit("number"))
 
 
 def json_string(value: Column) -> Column:

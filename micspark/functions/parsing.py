@@ -23,7 +23,10 @@ def mic_value(text: Column | str) -> Column:
 
 def insertion_year(date_text: Column | str) -> Column:
     """The first four characters as an integer. The range is not checked: '99' gives 99."""
-    return _whole_match(F.substring(date_text, 1, 4), _INTEGER).try_cast("int")
+    prefix = F.substring(date_text, 1, 4)
+    # Only four digits can give 1000 or more, so nearly all rows skip the slower pattern.
+    year = prefix.try_cast("int")
+    return F.when(year >= 1000, year).otherwise(_whole_match(prefix, _INTEGER).try_cast("int"))
 
 
 def pmid_text(pmids: Column) -> Column:

@@ -1,8 +1,11 @@
 """Starting a dashboard's store and refreshing the data sets that it shows."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from micspark.analytics import cohorts, geography
 from micspark.analytics.cleaning import normalize_records
@@ -10,8 +13,10 @@ from micspark.analytics.cohorts import Cohort
 from micspark.analytics.sampling import COLD_START_RECORDS, cap_per_taxon
 from micspark.domain import DASHBOARD_YEARS
 from micspark.operators.joins import collect_small
-from micspark.operators.tally import tally
+from micspark.operators.projection import union_batches
+from micspark.operators.tally import COPIES, tally
 from micspark.scratch import materialize
+from micspark.session import run_together
 from micspark.sources.store import Store
 from micspark.sources.tables import write_datasets
 
@@ -49,8 +54,7 @@ def refresh_dashboard(
     """
     chosen = Cohort(organisms).organisms
 
-    # Six of the data sets need no genome ids and are answered from this small tally.
-    cells = materialize(tally(records, "organism", "year_inserted", "antibiotic", "measurement_value"), "cells")
+    cells, isolates = _shared_tallies(records)
     options = cohorts.filter_options(cells)
     offered = collect_small(options)
     if years is None:
@@ -62,10 +66,10 @@ def refresh_dashboard(
 
     medians = cohorts.panel_median_mic(cells, heatmap_panel, cohort)
     drugs = sorted({row.antibiotic for row in collect_small(heatmap_panel)})
-    by_country = geography.country_organism_counts(records, metadata, cohort)
+    by_country = geography.country_organism_counts(isolates, metadata, cohort)
     datasets = {
         "cohort_filter_options": options,
-        "cohort_kpis": cohorts.kpis(records, cohort),
+        "cohort_kpis": cohorts.kpis(union_batches(cells, isolates.withColumn(COPIES, F.lit(0))), cohort),
         "cohort_by_organism": cohorts.by_organism(cells, cohort),
         "cohort_trend": cohorts.trend(cells, cohort),
         "panel_median_mic": medians,
@@ -73,6 +77,19 @@ def refresh_dashboard(
         "top_antibiotics_for_organism": cohorts.top_antibiotics(cells, detail_organism, years),
         "country_breakdown": geography.country_breakdown(by_country),
         "africa_spotlight": geography.region_spotlight(records, metadata, africa, cohort),
-        "africa_share": geography.region_share(records, metadata, africa, cohort),
+        "africa_share": geography.region_share(isolates, metadata, africa, cohort),
     }
     return write_datasets(records.sparkSession, datasets, folder)
+
+
+def _shared_tallies(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records per organism and year, by drug and value and by genome. Nine data sets need nothing more."""
+
+    def stored_tally(*columns: str) -> Callable[[], DataFrame]:
+        return partial(materialize, tally(records, "organism", "year_inserted", *columns), "dashboard_tally")
+
+    tallies = run_together(
+        records.sparkSession,
+        {"cells": stored_tally("antibiotic", "measurement_value"), "isolates": stored_tally("genome_id")},
+    )
+    return tallies["cells"], tallies["isolates"]

@@ -40,7 +40,7 @@ def load_raw_files(files: DataFrame, pathogens: DataFrame, store: Store) -> Audi
     audits = store.save_audits(
         {
             "file_counts": raw_audits.file_load_audit(counts),
-            "refused_files": counts.where(~F.col("valid")).select("folder", "source_file"),
+            "refused_files": raw_audits.malformed_files(counts),
         }
     )
     if refused_folders:

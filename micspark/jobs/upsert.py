@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from micspark import schemas
 from micspark.analytics.cleaning import lab_only
-from micspark.analytics.raw_audits import file_counts
+from micspark.analytics.raw_audits import file_counts, malformed_files
 from micspark.functions.parsing import mic_value
 from micspark.operators.joins import broadcast_if_small
 from micspark.schemas import DOUBLE, INSTANT, TEXT, struct
@@ -47,8 +47,7 @@ class CurrentRecords:
 
     def merge_files(self, files: DataFrame) -> DataFrame:
         """Merge snapshot files as of when they landed. Returns the malformed ones, whose folders are refused."""
-        malformed = file_counts(files).where(~F.col("valid")).select("folder", "source_file")
-        malformed = materialize(malformed, "refused_files")
+        malformed = materialize(malformed_files(file_counts(files)), "refused_files")
         accepted = snapshot_files(files).join(broadcast_if_small(malformed), "folder", "left_anti")
         self.merge_records(file_records(accepted, _VERSIONED_FIELDS), timed_by="landed_at")
         return malformed

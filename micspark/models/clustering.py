@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from micspark.analytics.levels import panel_profiles
 from micspark.analytics.lookups import panel_drugs
 from micspark.operators.joins import broadcast_if_small, collect_small
+from micspark.operators.skew import join_lookup
 from micspark.operators.tally import COPIES, tally
 from micspark.schemas import ISOLATE
 from micspark.scratch import materialize
@@ -50,7 +51,7 @@ def cluster_profiles(
         .groupBy("organism")
         .applyInPandas(assign, "organism string, cell array<int>, cluster int")
     )
-    assigned = gridded.join(broadcast_if_small(materialize(assignment, "cell_clusters")), ["organism", "cell"])
+    assigned = join_lookup(gridded, assignment, ["organism", "cell"])
 
     means = (
         assigned.select(*_CLUSTER, F.posexplode("profile").alias("drug", "level"))

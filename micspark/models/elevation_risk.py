@@ -13,7 +13,7 @@ from micspark.analytics.geography import COUNTRY
 from micspark.analytics.levels import isolate_profiles, with_elevated
 from micspark.analytics.lookups import restrict_to_panel
 from micspark.models.fitting import FOLDS, fold_of_isolate
-from micspark.operators.joins import broadcast_if_small
+from micspark.operators.skew import join_lookup
 from micspark.operators.tally import COPIES, tally, total, with_wins
 from micspark.schemas import ISOLATE, PAIR
 from micspark.scratch import materialize
@@ -39,8 +39,7 @@ def predict_elevated(records: DataFrame, genomes: DataFrame, panel: DataFrame, f
     label = F.array_contains("elevated", F.col("antibiotic")).alias("elevated")
     fold = fold_of_isolate(folds).alias("fold")
     tests = materialize(isolates.select(*ISOLATE, "antibiotic", *_ORIGIN, fold, label), "labelled_tests")
-    model = materialize(_fit(tests, folds), "elevation_model")
-    return tests.join(broadcast_if_small(model), ["fold", *PAIR, *_ORIGIN]).select(
+    return join_lookup(tests, _fit(tests, folds), ["fold", *PAIR, *_ORIGIN]).select(
         *ISOLATE, "antibiotic", "elevated", "probability", "baseline"
     )
 

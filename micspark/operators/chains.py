@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from micspark.operators.joins import broadcast_if_small
+from micspark.operators.skew import hot_keys, split_by_keys
 from micspark.scratch import materialize
 
 SHORT_CHAIN = 1024
@@ -23,13 +24,11 @@ def follow_chains(
     cluster and are resolved by pointer doubling. ``links`` is read several times.
     """
     links = links.select(*keys, "node", "next")
-    long_chains = links.groupBy(*keys).count().where(F.col("count") > short_chain).select(*keys)
-    if long_chains.isEmpty():
+    long_chains = hot_keys(links, keys, short_chain)
+    if long_chains is None:
         return _walk(links, keys, start)
 
-    long_chains = materialize(long_chains, "long_chains")
-    short_links = links.join(broadcast_if_small(long_chains), list(keys), "left_anti")
-    long_links = links.join(broadcast_if_small(long_chains), list(keys), "left_semi")
+    long_links, short_links = split_by_keys(links, long_chains)
     heads = long_chains.withColumns({"node": F.lit(start), "step": F.lit(0)})
     return _walk(short_links, keys, start).unionByName(_double_pointers(heads, long_links, keys))
 
@@ -50,7 +49,7 @@ def _double_pointers(reached: DataFrame, links: DataFrame, keys: Sequence[str])
     jumps = links.where(F.col("next") != F.col("node"))
     stride = 1
     while True:
-        ahead = reached.join(jumps, node_key).select(
+        ahead = broadcast_if_small(reached).join(jumps, node_key).select(
             *keys, F.col("next").alias("node"), (F.col("step") + stride).alias("step")
         )
         first_visits = reached.unionByName(ahead).groupBy(*node_key).agg(F.min("step").alias("step"))

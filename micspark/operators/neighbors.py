@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from micspark.operators.joins import broadcast_if_small
+from micspark.operators.skew import join_lookup
 from micspark.operators.tiles import bounding_box, with_tiles
 from micspark.scratch import materialize
 from micspark.session import shuffle_width
@@ -36,7 +36,7 @@ def nearest_neighbors(points: DataFrame, k: int, tile_size: int = TILE_SIZE) ->
 
     others = F.slice(F.filter("found", lambda match: match["neighbor"] != F.col("id")), 1, k)
     return (
-        points.join(matches, ["group", "vector"])
+        join_lookup(points, matches, ["group", "vector"])
         .select("group", "id", F.posexplode(others).alias("place", "match"))
         .select("group", "id", (F.col("place") + 1).alias("rank"), "match.neighbor", "match.distance")
     )
@@ -48,7 +48,7 @@ def _z_order(vector: str) -> list[Column]:
 
 
 def _promising_tiles(at_home: DataFrame, tiles: DataFrame, wanted: int) -> DataFrame:
-    boxes = materialize(tiles.groupBy("group", "tile").agg(*bounding_box("vector")), "tile_boxes")
+    boxes = tiles.groupBy("group", "tile").agg(*bounding_box("vector"))
     radius = F.coalesce(F.get("found", wanted - 1)["distance"], F.lit(2**31 - 1))
     unsettled = (
         at_home.select("group", "vector", F.col("tile").alias("home"), radius.alias("radius"))
@@ -57,9 +57,7 @@ def _promising_tiles(at_home: DataFrame, tiles: DataFrame, wanted: int) -> DataF
     )
     gaps = F.transform("vector", lambda x, i: F.greatest(F.col("low")[i] - x, x - F.col("high")[i], F.lit(0)))
     within_reach = F.aggregate(gaps, F.lit(0), lambda distance, gap: distance + gap) < F.col("radius")
-    return unsettled.join(broadcast_if_small(boxes), "group").where(
-        (F.col("tile") != F.col("home")) & within_reach
-    )
+    return join_lookup(unsettled, boxes, ["group"]).where((F.col("tile") != F.col("home")) & within_reach)
 
 
 def _search(probes: DataFrame, tiles: DataFrame, wanted: int) -> DataFrame:

@@ -5,39 +5,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from micspark.operators.skew import join_lookup, split_by_keys
+
 
 def with_adjacent_events(
-    df: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], period: Column
+    df: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], period: Column, hot: DataFrame | None
 ) -> DataFrame:
     """Add each event's ``position`` in its series, and the ``previous`` and ``next`` event as structs.
 
-    A series is the rows of one combination of non-null ``keys``, and has one row per ``time``. It is
-    cut into periods (``period`` must not fall as time rises), which are windowed in parallel. Only one
-    summary row per period meets the rest of its series, to carry the neighbours across the cuts.
+    A series is the rows of one combination of non-null ``keys``, and has one row per ``time``. The series
+    of the ``hot`` keys (see ``skew.hot_keys``) are cut into periods, which are windowed in parallel;
+    ``period`` must not fall as time rises. One summary row per period then meets the rest of its series,
+    to carry the neighbours across the cuts.
     """
-    events = df.select(*keys, time, *values, period.alias("period"))
-    event = F.struct(time, *values)
+    events, event = df.select(*keys, time, *values), F.struct(time, *values)
+    if hot is None:
+        return _windowed(events, keys, time, event)
 
-    series = Window.partitionBy(*keys).orderBy("period")
+    long_series, short_series = split_by_keys(events, hot)
+    long_series = long_series.withColumn("period", period)
+    by_period = Window.partitionBy(*keys).orderBy("period")
     seams = (
-        events.groupBy(*keys, "period")
+        long_series.groupBy(*keys, "period")
         .agg(F.min(event).alias("first"), F.max(event).alias("last"), F.count("*").alias("events"))
         .select(
             *keys,
             "period",
-            F.lag("last").over(series).alias("before"),
-            F.lead("first").over(series).alias("after"),
-            (F.sum("events").over(series) - F.col("events")).alias("earlier"),
+            F.lag("last").over(by_period).alias("before"),
+            F.lead("first").over(by_period).alias("after"),
+            (F.sum("events").over(by_period) - F.col("events")).alias("earlier"),
         )
-        .where(F.col("before").isNotNull() | F.col("after").isNotNull())
     )
+    stitched = join_lookup(_windowed(long_series, [*keys, "period"], time, event), seams, [*keys, "period"]).select(
+        *events.columns,
+        (F.col("earlier") + F.col("position")).alias("position"),
+        F.coalesce("previous", "before").alias("previous"),
+        F.coalesce("next", "after").alias("next"),
+    )
+    return _windowed(short_series, keys, time, event).unionByName(stitched)
+
 
-    within = Window.partitionBy(*keys, "period").orderBy(time)
-    return events.join(seams, [*keys, "period"], "left").select(
-        *keys,
-        time,
-        *values,
-        (F.coalesce("earlier", F.lit(0)) + F.row_number().over(within)).alias("position"),
-        F.coalesce(F.lag(event).over(within), "before").alias("previous"),
-        F.coalesce(F.lead(event).over(within), "after").alias("next"),
+def _windowed(events: DataFrame, keys: Sequence[str], time: str, event: Column) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    return events.select(
+        "*",
+        F.row_number().over(in_order).cast("long").alias("position"),
+        F.lag(event).over(in_order).alias("previous"),
+        F.lead(event).over(in_order).alias("next"),
     )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from micspark.analytics import cohorts, geography, saved_cohorts
+from micspark.analytics import cohorts, enrichment, geography, lookups, saved_cohorts
 from micspark.analytics.cohorts import DEFAULT_COHORT, Cohort
 from micspark.domain import AFRICA, DASHBOARD_YEARS
 from micspark.jobs import dashboard
 from micspark.operators.projection import union_batches
 from micspark.operators.tally import total
 from micspark.plans.archive import Archive, output_folder, output_store
+from micspark.schemas import RECORDS
 
 # The two pathogens most watched for carbapenem resistance, over the standard extract's years.
 EXTRACT_COHORT = Cohort(("Acinetobacter baumannii", "Klebsiella pneumoniae"), 2015, 2022)
@@ -47,6 +48,19 @@ def cohort_extract(spark: SparkSession, data_dir: str, cohort: Cohort = EXTRACT_
     return cohort.select(Archive(spark, data_dir).records())
 
 
+def clinical_panel_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records of the clinically critical pairs: the rows behind their MIC statistics."""
+    archive = Archive(spark, data_dir)
+    return lookups.restrict_to_panel(archive.records(), archive.panel("clinical")).select(*RECORDS.names)
+
+
+def africa_extract(spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
+    """A cohort's enriched records from African countries: the rows behind the spotlight."""
+    archive = Archive(spark, data_dir)
+    african = lookups.restrict_to_region(archive.table("genomes"), archive.region(AFRICA))
+    return enrichment.enrich_records(cohort.select(archive.records()), african).dropna(subset=["isolation_country"])
+
+
 def cohort_kpis(spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """A cohort's records and distinct isolates, antibiotics and years."""
     return cohorts.kpis(Archive(spark, data_dir).records(), cohort)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from micspark.analytics import enrichment, reports
 from micspark.jobs import export
 from micspark.operators.projection import union_batches
+from micspark.operators.tally import tally
 from micspark.plans.archive import Archive, output_folder
 from micspark.schemas import LONG
 
@@ -74,7 +75,8 @@ def top_countries_by_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tested_metadata(archive: Archive) -> DataFrame:
-    return enrichment.tested_metadata(archive.lab_rows(), enrichment.table_source(archive.table("genomes")))
+    countries = tally(archive.table("genomes"), "genome_id", "isolation_country")
+    return countries.join(enrichment.distinct_genome_ids(archive.lab_rows()), "genome_id")
 
 
 def _enriched(archive: Archive) -> DataFrame:

@@ -16,8 +16,10 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key, such as a control strain, even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches per organism, drug and year are small: keep them hashed instead of sorting the input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # Sketches and drug sets are small: keep more of them hashed before sorting the input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A refresh runs more distinct stages than the default 100, and would compile each of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

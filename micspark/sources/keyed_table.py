@@ -24,9 +24,6 @@ class KeyedTable:
         self._recent = Table(spark, f"{path}/recent", schema)
         self._compact_at = compact_at
 
-    def exists(self) -> bool:
-        return self._base.exists()
-
     def read(self) -> DataFrame:
         """The winning version of every key. Only rows with a recent change are shuffled."""
         base = self._base.read_or_empty()

@@ -40,7 +40,7 @@ class PageLog:
         asked = follow_chains(links, DOWNLOAD, FIRST_CURSOR, short_chain).select(
             *DOWNLOAD, F.col("node").alias("cursor_mark"), (F.col("step") + 1).alias("page_no")
         )
-        self._trail = asked.join(self._answers, [*DOWNLOAD, "cursor_mark"], "left")
+        self._trail = materialize(asked.join(self._answers, [*DOWNLOAD, "cursor_mark"], "left"), "page_trail")
 
     def downloads(self) -> DataFrame:
         """One row per download: ``pages, records, resume_cursor, status`` and when it ``ended_at``."""
@@ -57,8 +57,8 @@ class PageLog:
     def pages(self) -> DataFrame:
         """The followed pages that hold records: the download, ``page_no`` from 1, and ``body``."""
         followed = self._trail.where(F.col("records") > 0).select(*DOWNLOAD, "request_id", "page_no")
-        followed = broadcast_if_small(materialize(followed, "followed_pages"))
-        return self._requests.join(followed, [*DOWNLOAD, "request_id"]).select(*DOWNLOAD, "page_no", "body")
+        bodies = self._requests.join(broadcast_if_small(followed), [*DOWNLOAD, "request_id"])
+        return bodies.select(*DOWNLOAD, "page_no", "body")
 
     def records(self) -> DataFrame:
         """Every record of the followed pages: the download, ``page_no``, ``position``, ``record_json``."""

@@ -12,8 +12,14 @@ from pyspark.sql.types import StructType
 
 from micspark import filesystem, schemas
 from micspark.functions.json_text import object_array
-from micspark.operators.projection import with_column_once
+from micspark.operators.joins import collect_small
+from micspark.operators.projection import union_batches, with_column_once
+from micspark.scratch import materialize
 
+LARGE_FILE_BYTES = 128 * 1024 * 1024
+
+_MAX_LARGE_FILES = 2_000_000
+_BETWEEN_RECORDS = "\n  },\n  {"
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*_amr_*.json"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -22,8 +28,13 @@ class NoRawFiles(FileNotFoundError):
     """There is no snapshot to load."""
 
 
-def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot files in a folder and its sub-folders, as a files DataFrame."""
+def read_raw_folder(spark: SparkSession, folder: str, split_above: int | None = None) -> DataFrame:
+    """The snapshot files in a folder and its sub-folders, as a files DataFrame.
+
+    A file is read by one task and must stay under 2 GB. With ``split_above``, a file of more bytes that is
+    indented by two spaces is instead read by many tasks, as one row per record, each an array of its own.
+    Loads and merges accept such rows, since they refuse a whole folder if any row of it is malformed.
+    """
     if not filesystem.exists(spark, folder):
         raise NoRawFiles(f"There is no folder {folder}")
     found = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
@@ -31,8 +42,11 @@ def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Spark lists zero-length files but does not scan them, and an empty snapshot must be refused.
     listed = spark.createDataFrame([(unquote(uri),) for uri in found.inputFiles()], "path string")
     unscanned = listed.select(_file_path()).subtract(found.select(_file_path()))
-    empty = unscanned.withColumn("file_text", F.lit(""))
-    return _as_files(found).unionByName(empty, allowMissingColumns=True)
+    large = [] if split_above is None else _paths_above(found, split_above)
+    if not large:
+        return union_batches(_as_files(found), _as_malformed(unscanned))
+    small = found.where(F.col("length") <= split_above)
+    return union_batches(_as_files(small), _as_malformed(unscanned), _read_by_record(spark, large))
 
 
 def stream_raw_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -58,6 +72,32 @@ def file_records(files: DataFrame, fields: StructType = schemas.JSON_RECORD) ->
     return files.select(*carried, F.inline(object_array(F.col("file_text"), fields)))
 
 
+def _paths_above(found: DataFrame, size: int) -> list[str]:
+    return [row.path for row in collect_small(found.where(F.col("length") > size).select("path"), _MAX_LARGE_FILES)]
+
+
+def _read_by_record(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Cut files at the text between two records. JSON strings hold no raw line breaks, so it is unambiguous."""
+    piece = F.col("value")
+    opens, closes = piece.rlike(r"\A\s*\["), piece.rlike(r"\}\n?\]\s*\z")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    pieces = (
+        spark.read.text([filesystem.literal(name) for name in paths], lineSep=_BETWEEN_RECORDS)
+        .select(piece, path.alias("path"), F.col("_metadata.file_modification_time").alias("landed_at"))
+        .select(piece, _file_path(), "landed_at")
+    )
+    text = F.concat(F.when(opens, "").otherwise("[{"), piece, F.when(closes, "").otherwise("}]"))
+
+    # A file that was cut off between two fields leaves only well-formed pieces, but none that closes it.
+    ends = pieces.groupBy("file_path").agg(((F.count_if(opens) == 1) & (F.count_if(closes) == 1)).alias("whole"))
+    cut_off = materialize(ends.where(~F.col("whole")).select("file_path"), "cut_off_files")
+    return union_batches(pieces.select("file_path", "landed_at", text.alias("file_text")), _as_malformed(cut_off))
+
+
+def _as_malformed(paths: DataFrame) -> DataFrame:
+    return paths.withColumn("file_text", F.lit(""))
+
+
 def _as_files(binary: DataFrame) -> DataFrame:
     return binary.select(
         _file_path(),

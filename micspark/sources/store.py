@@ -22,7 +22,8 @@ class Store:
     The folder is the source of truth. Publishing the view registers both tables as external tables of
     ``database`` and defines ``amr_enriched`` over them, so it always shows their current rows. With a
     metastore the names outlast the session; without one, ``ensure_view`` restores them at start-up.
-    The default database name is derived from the root, so two stores never share a view.
+    The default database name is derived from the root, so two stores never share a view. A name of your
+    own must be given to every job that writes to the store.
 
     Records are partitioned by organism and sorted by year, which are what a cohort filters on.
     """
@@ -40,30 +41,36 @@ class Store:
     def replace_records(self, records: DataFrame, expected_rows: int | None = None) -> int:
         """Replace the fact table and return its verified row count."""
         rows = self.records.replace(records.sortWithinPartitions("organism", "year_inserted"), expected_rows)
-        if self.has_view():
-            self._register(RECORDS, self.records)
+        self._follow(RECORDS, self.records)
         return rows
 
     def replace_metadata(self, metadata: DataFrame) -> int:
         """Replace the metadata table. Missing columns are stored as null and extra ones are dropped."""
         rows = self.metadata.replace(metadata)
-        if self.has_view():
-            self._register(METADATA, self.metadata)
+        self._follow(METADATA, self.metadata)
         return rows
 
-    def has_view(self) -> bool:
-        return self.spark.catalog.tableExists(self.view_name)
-
     def enriched(self) -> DataFrame:
         """The published view: every record with each metadata row of its genome, or once without any."""
         return self.spark.table(self.view_name)
 
     def publish_view(self) -> None:
-        """Create or replace the enriched view. A store without metadata gets an empty metadata table.
+        """Create or replace the enriched view, and point the tables' names at their current rows."""
+        self._follow(RECORDS, self.records)
+        self._follow(METADATA, self.metadata)
+        self._create_missing_tables()
+        self._define_view("CREATE OR REPLACE VIEW")
+
+    def ensure_view(self) -> None:
+        """Create an empty metadata table and the view if they are missing. What exists is left alone."""
+        self._create_missing_tables()
+        self._define_view("CREATE VIEW IF NOT EXISTS")
+
+    def save_audits(self, audits: Mapping[str, DataFrame]) -> Audits:
+        """Keep a job's findings under ``audits/<name>`` and return them, read back."""
+        return write_datasets(self.spark, audits, f"{self.root}/audits")
 
-        Records are the preserved side of the join, the one that adaptive execution can split when a
-        single genome holds a large share of them.
-        """
+    def _create_missing_tables(self) -> None:
         if not self.records.exists():
             raise FileNotFoundError(f"The store at {self.root} has no fact table yet")
         if not self.metadata.exists():
@@ -71,36 +78,39 @@ class Store:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root + '/catalog')}")
         self._register(RECORDS, self.records)
         self._register(METADATA, self.metadata)
+
+    def _define_view(self, create: str) -> None:
+        # Records are the preserved side, which adaptive execution can split if one genome dominates them.
         columns = ", ".join(schemas.ENRICHED_FROM_RECORD + schemas.ENRICHED_FROM_METADATA)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.view_name} AS SELECT {columns} "
+            f"{create} {self.view_name} AS SELECT {columns} "
             f"FROM {self.database}.{RECORDS} LEFT JOIN {self.database}.{METADATA} USING (genome_id)"
         )
 
-    def ensure_view(self) -> None:
-        """Create the metadata table and the view if they are missing. What exists is left alone."""
-        if not self.has_view():
-            self.publish_view()
-        elif not self.metadata.exists():
-            self.replace_metadata(empty_frame(self.spark, schemas.METADATA))
-
-    def save_audits(self, audits: Mapping[str, DataFrame]) -> Audits:
-        """Keep a job's findings under ``audits/<name>`` and return them, read back."""
-        return write_datasets(self.spark, audits, f"{self.root}/audits")
-
     def _register(self, name: str, table: Table) -> None:
+        """Give the table its name in the catalog, unless the name is taken."""
         full_name = f"{self.database}.{name}"
-        catalog = self.spark.catalog
-        # Dropping an external table forgets only its name. Any other object makes the creation fail.
-        if catalog.tableExists(full_name) and catalog.getTable(full_name).tableType == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {full_name}")
+        if self.spark.catalog.tableExists(full_name):
+            return
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {full_name} ({table.schema.toDDL()}) USING parquet {layout} "
             f"LOCATION {_quoted(table.edition().folder)}"
         )
         if table.partition_by:
-            catalog.recoverPartitions(full_name)
+            self.spark.catalog.recoverPartitions(full_name)
+
+    def _follow(self, name: str, table: Table) -> None:
+        """If the table has a name in the catalog, point that at its current rows."""
+        full_name = f"{self.database}.{name}"
+        if not self.spark.catalog.tableExists(full_name):
+            return
+        # Dropping an external table forgets only its name. Dropping any other would delete someone's data.
+        if self.spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+            raise ValueError(f"{full_name} belongs to something other than a store; choose another database")
+        self.spark.sql(f"DROP TABLE {full_name}")
+        if table.exists():
+            self._register(name, table)
 
 
 def _quoted(text: str) -> str:

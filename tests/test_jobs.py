@@ -67,6 +67,34 @@ def test_loading_a_folder_refuses_sub_folders_with_a_malformed_file(spark, patho
     assert rows_of(audits["records_by_organism"]) == [(KP, 3)]
 
 
+def test_large_files_are_split_and_load_the_same(spark, pathogens, tmp_path, settings):
+    awkward = {"genome_name": "\n  },\n  {", "pmid": [1, None], "notes": [{"a": 1}, {"b": [{}]}]}
+    whole = body(*map(str, range(200)), **awkward)
+    texts = {
+        "indented+ [1]": whole + "\n",
+        "compact": json.dumps(json.loads(whole)),
+        "cut after a field": whole[: whole.rindex(',\n    "genome_id"')],
+        "cut after a record": whole.removesuffix("\n]"),
+        "headless": whole[whole.index('"id"') :],
+        "doubled": whole + whole,
+    }
+    for folder, text in texts.items():
+        (tmp_path / "raw" / folder).mkdir(parents=True)
+        (tmp_path / "raw" / folder / "K_amr_1.json").write_text(text)
+        (tmp_path / "raw" / folder / "S_amr_1.json").write_text(body("small"))
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+
+    def loaded(split_above):
+        store = Store(spark, str(tmp_path / f"store_{split_above}"))
+        files = read_raw_folder(spark, str(tmp_path / "raw"), split_above)
+        audits = load.load_raw_files(files, pathogens, store)
+        return files.count(), [sorted_rows(df) for df in (store.records.read(), *audits.values())]
+
+    (files, expected), (pieces, actual) = loaded(None), loaded(1000)
+    assert files == 12 and pieces > 1000
+    assert actual == expected and len(expected[0]) == 402
+
+
 def test_nothing_is_written_without_a_matching_file(spark, pathogens, store, tmp_path):
     (tmp_path / "notes.txt").write_text("no snapshot here")
     for files in (read_raw_folder(spark, str(tmp_path)), raw_files(spark, {"a_amr_b/notes.json": "[]"})):

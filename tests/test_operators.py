@@ -17,6 +17,7 @@ from micspark.operators.moments import co_moments
 from micspark.operators.neighbors import nearest_neighbors
 from micspark.operators.projection import union_batches
 from micspark.operators.ranking import greatest_per_key, leading_rows, shuffled_ranks
+from micspark.operators.skew import hot_keys
 from micspark.operators.tally import describe, tally
 from micspark.operators.timeline import with_adjacent_events
 from tests.brute_force import components_of
@@ -63,13 +64,14 @@ def test_shuffled_ranks_number_each_group_without_gaps_in_any_row_order(spark):
     assert sorted_rows(again, "small", "rank", "group_size", "id") == ranked
 
 
-def test_adjacent_events_equal_a_plain_window(spark):
+@pytest.mark.parametrize("hot_rows", [0, 50, 1000])
+def test_adjacent_events_equal_a_plain_window(spark, hot_rows):
     rng = random.Random(0)
     times = {(rng.choice([0, rng.randrange(60)]), rng.randrange(900)) for _ in range(500)}
     events = frame(spark, "k int, t int, v int", [(k, t, rng.choice([None, 1, 2])) for k, t in times])
     series, event = Window.partitionBy("k").orderBy("t"), F.struct("t", "v")
     expected = events.select("*", *(f.over(series) for f in (F.row_number(), F.lag(event), F.lead(event))))
-    actual = with_adjacent_events(events, ["k"], "t", ["v"], F.expr("t div 10"))
+    actual = with_adjacent_events(events, ["k"], "t", ["v"], F.expr("t div 10"), hot_keys(events, ["k"], hot_rows))
     assert rows_of(actual.orderBy("k", "t")) == rows_of(expected.orderBy("k", "t"))
 
 

@@ -139,7 +139,8 @@ def test_cleaning_keeps_exact_evidence_and_fills_missing_fields(spark, pathogens
 
 
 def test_metadata_is_conformed_to_nine_text_columns(spark):
-    conformed = enrichment.conform_metadata(frame(spark, "x int, collection_date int, genome_id string", [(1, 2014, "g")]))
+    partial = frame(spark, "x int, collection_date int, genome_id string", [(1, 2014, "g")])
+    conformed = enrichment.conform_metadata(partial)
     assert conformed.columns == schemas.METADATA.names
     assert rows_of(conformed) == [("g", None, None, None, None, "2014", None, None, None)]
 

@@ -12,7 +12,6 @@ from micspark.operators.joins import as_list
 from micspark.operators.skew import HOT_ROWS, hot_keys
 from micspark.operators.tally import COPIES, describe, row_count, total
 from micspark.operators.timeline import with_adjacent_events
-from micspark.scratch import materialize
 
 COUNTRY = "isolation_country"
 
@@ -52,8 +51,10 @@ def region_spotlight(
     regional = restrict_to_region(metadata, region)
     enriched = enriched_tally(cohort.select(records), regional, "organism", "measurement_value")
     keys = [COUNTRY, "organism"]
-    return describe(enriched.where(F.col(COUNTRY).isNotNull()), keys, "measurement_value").select(
-        *keys, F.col("rows").alias("records"), round_mic(F.col("median")).alias("median_mic")
+    return (
+        describe(enriched.where(F.col(COUNTRY).isNotNull()), keys, "measurement_value")
+        .select(*keys, F.col("rows").alias("records"), round_mic(F.col("median")).alias("median_mic"))
+        .orderBy(F.desc("records"), *keys)
     )
 
 
@@ -106,9 +107,8 @@ def country_history(genomes: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
 
     sightings = genomes.groupBy("genome_id", "fetched_at").agg(F.max(COUNTRY).alias(COUNTRY))
     changed = F.col("previous").isNull() | ~F.col("previous")[COUNTRY].eqNullSafe(F.col(COUNTRY))
-    changes = in_order(sightings).where(changed).select(*sightings.columns)
-    # Cutting hot series into periods reads the input more than once.
-    return in_order(changes if hot is None else materialize(changes, "country_changes")).select(
+    changes = in_order(sightings).where(changed)
+    return in_order(changes).select(
         "genome_id",
         F.col("position").cast("int").alias("version"),
         COUNTRY,

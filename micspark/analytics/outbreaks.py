@@ -129,7 +129,8 @@ def _tile_pairs(cases: DataFrame, rule: LinkRule) -> DataFrame:
         & reaches_up_to("a", "b")
         & reaches_up_to("b", "a")
     )
-    contents = by_tile.agg(tile_id, F.collect_list(F.struct("row_id", "day", "levels")).alias("cases"))
+    # Sorted, so that a task that is run again picks the same edges; a mix of two choices might not connect.
+    contents = by_tile.agg(tile_id, F.sort_array(F.collect_list(F.struct("row_id", "day", "levels"))).alias("cases"))
     return (
         pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .join(contents.select(F.col("id").alias("a"), F.col("cases").alias("first")), "a")

@@ -11,9 +11,14 @@ class LookupTooLarge(ValueError):
     """A table that should be a short list of settings is not."""
 
 
+def size_in_bytes(df: DataFrame) -> int:
+    """The size that Spark derives from the lengths of ``df``'s files. Huge if it cannot tell."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether the size that Spark derives from ``df``'s files is within ``BROADCAST_BYTES``."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+    """Whether a table read from files is small enough to broadcast."""
+    return size_in_bytes(df) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from micspark.operators.skew import join_lookup, split_by_keys
+from micspark.scratch import materialize
 
 
 def with_adjacent_events(
@@ -22,7 +23,7 @@ def with_adjacent_events(
     if hot is None:
         return _windowed(events, keys, time, event)
 
-    long_series, short_series = split_by_keys(events, hot)
+    long_series, short_series = split_by_keys(materialize(events, "events"), hot)
     long_series = long_series.withColumn("period", period)
     by_period = Window.partitionBy(*keys).orderBy("period")
     seams = (

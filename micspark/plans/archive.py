@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from micspark import domain, filesystem, schemas, scratch
 from micspark.analytics.cleaning import lab_only, normalize_records, with_organism
 from micspark.analytics.lookups import panel_pairs, region_members
+from micspark.operators.joins import size_in_bytes
+from micspark.sources.raw_files import ANY_FILE_AGE
 from micspark.sources.store import Store
 
 TABLES = {
@@ -31,6 +33,9 @@ BUILT_IN = {
 # A stream takes at most this much input per batch, so a long backlog is committed in steps.
 BATCH_BYTES = 2**40
 
+_HOLDING_JSON = ("raw_files", "api_pages", "lookup_responses")
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -40,15 +45,14 @@ class Archive:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        if name in BUILT_IN and not filesystem.exists(self.spark, path):
+        if name in BUILT_IN and not filesystem.exists(self.spark, f"{self.folder}/{name}.parquet"):
             return BUILT_IN[name](self.spark)
-        return self.spark.read.schema(TABLES[name]).parquet(path)
+        return self._spread(name, self._scan(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files. Written as a pattern, the path may also be a single file."""
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES)
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        reader = self.spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE, maxBytesPerTrigger=BATCH_BYTES)
+        return self._spread(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 
     def lab_rows(self) -> DataFrame:
         """The raw laboratory records, for queries that need no cleaning."""
@@ -72,6 +76,17 @@ class Archive:
     def region(self, name: str) -> DataFrame:
         return region_members(self.table("region_countries"), name)
 
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Share out JSON that lies in too few and too small files to give every core something to parse."""
+        if name not in _HOLDING_JSON:
+            return rows
+        stored, cores = self._scan(name), self.spark.sparkContext.defaultParallelism
+        too_few_splits = size_in_bytes(stored) < cores * _SPLIT_BYTES and len(stored.inputFiles()) < cores
+        return rows.repartition(cores, TABLES[name].names[0]) if too_few_splits else rows
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The given folder, or else a new one in the cluster's shared folder."""

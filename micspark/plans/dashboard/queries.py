@@ -95,19 +95,18 @@ def top_antibiotics_for_organism(
 
 
 def country_organism_counts(spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
-    """A cohort's enriched records per country and organism."""
-    archive = Archive(spark, data_dir)
-    return geography.country_organism_counts(archive.records(), archive.table("genomes"), cohort)
+    """A cohort's enriched records per country and organism, largest first."""
+    return _by_country(Archive(spark, data_dir), cohort).orderBy(F.desc("records"), "isolation_country", "organism")
 
 
 def country_totals(spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """A cohort's enriched records per country: the values that colour the map."""
-    return geography.country_totals(country_organism_counts(spark, data_dir, cohort))
+    return geography.country_totals(_by_country(Archive(spark, data_dir), cohort))
 
 
 def country_breakdown(spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """Each country's total with the map's per-organism label."""
-    return geography.country_breakdown(country_organism_counts(spark, data_dir, cohort))
+    return geography.country_breakdown(_by_country(Archive(spark, data_dir), cohort))
 
 
 def africa_spotlight(spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
@@ -134,6 +133,10 @@ def saved_cohort_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_cohorts.saved_heatmaps(archive.records(), archive.panel("heatmap"), archive.table("cohorts"))
 
 
+def _by_country(archive: Archive, cohort: Cohort) -> DataFrame:
+    return geography.country_organism_counts(archive.records(), archive.table("genomes"), cohort)
+
+
 def _dataset_size(name: str, dataset: DataFrame) -> DataFrame:
     counted = _COUNT_COLUMNS.intersection(dataset.columns)
     records = total(counted.pop()) if counted else F.lit(None).cast("long")

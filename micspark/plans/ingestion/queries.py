@@ -75,8 +75,8 @@ def conform_lookup_responses(spark: SparkSession, data_dir: str, out_dir: str |
 
 def resume_metadata_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tested genomes that still lack metadata, and why."""
-    archive, wanted = Archive(spark, data_dir), distinct_genome_ids(spark, data_dir)
-    return lookup_log.outstanding_ids(wanted, archive.table("genomes"), archive.table("lookup_responses"))
+    archive = Archive(spark, data_dir)
+    return lookup_log.outstanding_ids(archive.lab_rows(), archive.table("genomes"), archive.table("lookup_responses"))
 
 
 def enrich_genome_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

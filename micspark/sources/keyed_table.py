@@ -1,9 +1,10 @@
 """A stored table that holds the latest version of each key and takes merges."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from micspark.operators.joins import broadcast_if_small
+from micspark.operators.joins import is_small
 from micspark.operators.ranking import greatest_per_key
 from micspark.sources.tables import Table, empty_frame
 
@@ -14,42 +15,45 @@ class KeyedTable:
     The first column of ``schema`` is the key, and versions compare by the others from left to right.
     Taking a maximum is indifferent to order and repetition, so a merge may be repeated at any point.
 
-    A merge rewrites only the recent changes. They are folded into the base once they have grown to
-    ``compact_at`` times its rows, so a small merge does not cost a rewrite of a large table.
+    A merge rewrites only the recent changes, so a small one does not cost a rewrite of a large table. They
+    are folded into the base once those rewrites have cost about ``compact_at`` times the base's rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, compact_at: float = 0.1):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, compact_at: float = 1.0):
         self.key, *self._order = schema.names
         self._base = Table(spark, f"{path}/base", schema)
         self._recent = Table(spark, f"{path}/recent", schema)
         self._compact_at = compact_at
 
     def read(self) -> DataFrame:
-        """The winning version of every key. Only rows with a recent change are shuffled."""
+        """The winning version of every key. While the recent changes are few, the base is not shuffled."""
         base = self._base.read_or_empty()
         edition = self._recent.edition()
         if edition is None or edition.rows == 0:
             return base
         recent = self._recent.read()
-        changed = broadcast_if_small(recent.select(self.key))
+        if not is_small(recent.select(self.key)):
+            return self._winners(base.unionByName(recent))
+        changed = F.broadcast(recent.select(self.key))
         contested = base.join(changed, self.key, "left_semi").unionByName(recent)
         return base.join(changed, self.key, "left_anti").unionByName(self._winners(contested))
 
     def merge(self, versions: DataFrame) -> None:
         """Insert new keys and update those that have a greater version. Null keys are ignored."""
         versions = versions.select(self.key, *self._order).dropna(subset=[self.key])
-        base = self._base.edition()
+        base, recent = self._base.edition(), self._recent.edition()
         if base is None:
             self._base.replace(self._winners(versions))
             return
-        pending = self._recent.replace(self._winners(self._recent.read_or_empty().unionByName(versions)))
-        if pending > self._compact_at * base.rows:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the recent changes into the base. A stop between its two steps changes no result."""
-        self._base.replace(self._winners(self._base.read().unionByName(self._recent.read_or_empty())))
-        self._recent.replace(empty_frame(self._recent.spark, self._recent.schema))
+
+        # Both parts are numbered from one counter, so the difference is the merges since the last fold.
+        number = max(base.version, recent.version if recent else 0) + 1
+        changes = self._winners(self._recent.read_or_empty().unionByName(versions))
+        pending = self._recent.replace(changes, version=number)
+        if pending * (number - base.version) > self._compact_at * base.rows:
+            # A stop between these two writes leaves the changes in both parts, which reads the same.
+            self._base.replace(self.read(), version=number + 1)
+            self._recent.replace(empty_frame(self._recent.spark, self._recent.schema), version=number + 1)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return greatest_per_key(versions, [self.key], self._order)

@@ -53,21 +53,26 @@ def outstanding_ids(wanted: DataFrame, metadata: DataFrame, lookups: DataFrame)
     """The wanted ids that neither the metadata nor any answer covers: ``genome_id, attempts, reason``.
 
     'not_found' means that a successful request left the id out, so asking again is unlikely to help.
-    The other reasons are 'request_failed' and 'never_asked'.
+    The other reasons are 'request_failed' and 'never_asked'. ``wanted`` may repeat ids, as records do: this
+    is one aggregation without joins, so repeats are combined before the shuffle.
     """
-    covered = metadata.select("genome_id").unionByName(answers(lookups).select("genome_id")).distinct()
-    asked = (
-        with_column_once(lookups, "succeeded", _succeeded())
-        .select("succeeded", F.explode(F.array_distinct("genome_ids")).alias("genome_id"))
-        .groupBy("genome_id")
-        .agg(F.count("*").alias("attempts"), F.bool_or("succeeded").alias("succeeded"))
+    asked = with_column_once(lookups, "succeeded", _succeeded()).select(
+        F.explode(F.array_distinct("genome_ids")).alias("genome_id"), "succeeded"
+    )
+    mentions = union_batches(
+        wanted.select("genome_id", F.lit(True).alias("wanted")),
+        *(known.select("genome_id", F.lit(True).alias("covered")) for known in (metadata, answers(lookups))),
+        asked,
     )
-    succeeded = F.col("succeeded")
+    succeeded = F.bool_or("succeeded")
     reason = F.when(succeeded, "not_found").when(~succeeded, "request_failed").otherwise("never_asked")
+    outstanding = (F.count("wanted") > 0) & (F.count("covered") == 0)
     return (
-        wanted.join(covered, "genome_id", "left_anti")
-        .join(asked, "genome_id", "left")
-        .select("genome_id", F.coalesce("attempts", F.lit(0)).alias("attempts"), reason.alias("reason"))
+        mentions.where(F.col("genome_id").isNotNull())
+        .groupBy("genome_id")
+        .agg(F.count("succeeded").alias("attempts"), reason.alias("reason"), outstanding.alias("outstanding"))
+        .where("outstanding")
+        .drop("outstanding")
     )
 
 

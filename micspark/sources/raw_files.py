@@ -18,6 +18,9 @@ from micspark.scratch import materialize
 
 LARGE_FILE_BYTES = 128 * 1024 * 1024
 
+# By default a file stream skips a file that is dated a week before the newest, as a late copy may well be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _MAX_LARGE_FILES = 2_000_000
 _BETWEEN_RECORDS = "\n  },\n  {"
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*_amr_*.json"}
@@ -51,7 +54,7 @@ def read_raw_folder(spark: SparkSession, folder: str, split_above: int | None =
 
 def stream_raw_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The snapshot files that land in a folder, as a stream. Spark passes over zero-length files."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**ANY_FILE_AGE)
     return _as_files(reader.options(**_FOLDER_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder))
 
 

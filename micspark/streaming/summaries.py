@@ -15,6 +15,7 @@ from micspark.functions.dates import iso_date, utc_day
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.tally import COPIES, tally
 from micspark.schemas import DOUBLE, INSTANT, ISOLATE, LONG, PAIR, TEXT, struct
+from micspark.scratch import materialize
 from micspark.sources.keyed_table import KeyedTable
 from micspark.sources.tables import Table, write_dataset
 from micspark.streaming import runner
@@ -139,7 +140,9 @@ class NewHighAlerts(_Summary):
     def start(
         self, records: DataFrame, genomes: DataFrame, panel: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        countries = latest_metadata(genomes, COUNTRY).where(F.col(COUNTRY).isNotNull())
+        """Start from records with ``fetched_at``. Countries are those that ``genomes`` gives now."""
+        located = latest_metadata(genomes, COUNTRY).where(F.col(COUNTRY).isNotNull())
+        countries = broadcast_if_small(materialize(located, "genome_countries"))
 
         def revise(batch: DataFrame, _batch_id: int) -> None:
             sightings = _first_sightings(batch, "genome_id").join(countries, "genome_id").drop("genome_id")

@@ -150,7 +150,7 @@ def test_union_batches_matches_by_name_and_keeps_repeats(spark):
 
 def test_only_tables_known_to_be_small_are_broadcast_or_collected(spark, pathogens):
     large = spark.range(10**9)
-    assert joins.is_small(pathogens)
+    assert joins.size_in_bytes(pathogens) <= joins.BROADCAST_BYTES
     assert joins.broadcast_if_small(large) is large
     with pytest.raises(joins.LookupTooLarge):
         joins.collect_small(large, max_rows=10)

@@ -1,6 +1,7 @@
 """Streams must end with the batch answer however their input is split, ordered, stopped and replayed."""
 
 import json
+import os
 import shutil
 
 import numpy as np
@@ -30,6 +31,11 @@ STREAMED_TABLES = {
 }
 
 
+def backdate(path, days):
+    """Give a file an old modification time, as copying it from elsewhere can."""
+    os.utime(path, (at(-days).timestamp(),) * 2)
+
+
 def forget_last_commit(out):
     """Leave the checkpoints as a crash would, after a batch's output was written but before its commit."""
     for commits in out.glob("checkpoints/*/commits"):
@@ -51,6 +57,7 @@ def test_shuffled_deliveries_with_restarts_and_a_replay(spark, tmp_path, name):
             turn = np.random.default_rng(0).choice(3, len(rows), p=[0.5, 0.48, 0.02])
             (arriving / file).mkdir(exist_ok=True)
             pq.write_table(rows.filter(turn == delivery), arriving / file / f"{delivery}.parquet")
+            backdate(arriving / file / f"{delivery}.parquet", days=30 * delivery)
         result = getattr(queries, name)(spark, str(arriving), str(out))
         if delivery < 2:
             forget_last_commit(out)
@@ -122,6 +129,7 @@ def test_files_landing_in_a_folder_are_loaded_once_or_quarantined(spark, pathoge
     # The second file is cut off on purpose.
     for day, text in enumerate([json.dumps([raw_record()]), '[{"id": ', "[]", json.dumps([raw_record()])]):
         (raw / "site" / f"K_amr_{day}.json").write_text(text)
+        backdate(raw / "site" / f"K_amr_{day}.json", days=30 * day)
         finish(landed.start(stream_raw_folder(spark, str(raw)), pathogens))
     assert [path[-12:] for (path,) in sorted_rows(landed.read(), "source_file")] == ["K_amr_0.json", "K_amr_3.json"]
     assert [path[-12:] for (path,) in rows_of(landed.quarantine())] == ["K_amr_1.json"]

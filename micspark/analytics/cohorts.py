@@ -29,6 +29,8 @@ class Cohort:
             raise TypeError("organisms is a list of names, not one name")
         if self.organisms is not None and len(self.organisms) == 0:
             raise ValueError("A cohort needs at least one organism")
+        if self.year_from > self.year_to:
+            raise ValueError(f"A cohort cannot run from {self.year_from} back to {self.year_to}")
 
     def select(self, records: DataFrame) -> DataFrame:
         """The cohort's rows. A row without a year is in no cohort."""

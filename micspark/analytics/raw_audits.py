@@ -59,7 +59,8 @@ def ingest_summary(raw: DataFrame, pathogens: DataFrame, key: str = "taxon_id")
     """Raw ``records`` of any evidence for each pathogen's ``name``, zeros included, and their TOTAL."""
     counts = raw.groupBy(key).agg(row_count(raw).alias("records"))
     rolled_up = pathogens.join(counts, key, "left").rollup("organism").agg(total("records").alias("records"))
-    return rolled_up.select(F.coalesce("organism", F.lit(TOTAL)).alias("name"), "records")
+    name = F.coalesce("organism", F.lit(TOTAL)).alias("name")
+    return rolled_up.orderBy(F.asc_nulls_last("organism")).select(name, "records")
 
 
 def field_census(files: DataFrame) -> DataFrame:

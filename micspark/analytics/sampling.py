@@ -20,6 +20,8 @@ def cap_per_taxon(records: DataFrame, pathogens: DataFrame, limit: int = COLD_ST
     This is a prefix, not a random sample, and may cut through an isolate. The genomes that reach into it
     are found from two columns, and only their records are compared in full.
     """
+    if limit < 1:
+        raise ValueError("The limit must be at least one record per pathogen")
     known = records.join(broadcast_if_small(pathogens), "taxon_id", "left_semi")
     places = leading_rows(known, ["taxon_id"], ["genome_id"], F.lit(limit)).toDF("taxon", "genome", "places")
     places = broadcast_if_small(materialize(places, "leading_genomes"))

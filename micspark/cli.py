@@ -7,6 +7,7 @@ import sys
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from micspark import schemas
@@ -194,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("micspark").setLevel(logging.INFO)
     try:
         findings = options.run(Commands(SparkSession.getActiveSession() or get_session(), options))
-    except (FileNotFoundError, ServiceFailed, ValueError) as refusal:
+    except (AnalysisException, FileNotFoundError, ServiceFailed, ValueError) as refusal:
         print(f"micspark: {refusal}", file=sys.stderr)
         return 1
     for name, finding in findings.items():

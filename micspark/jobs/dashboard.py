@@ -32,7 +32,7 @@ def cold_start(raw: DataFrame, pathogens: DataFrame, store: Store, limit: int =
     if not store.records.exists():
         store.replace_records(cap_per_taxon(normalize_records(raw, pathogens), pathogens, limit))
     store.ensure_view()
-    rows = store.records.edition().rows
+    rows = store.records.row_count()
     log.info("The store at %s holds %d records", store.root, rows)
     return rows
 
@@ -52,11 +52,12 @@ def refresh_dashboard(
     What is not chosen comes from the filter options: all organisms, their whole range of years, and the
     first chosen organism for the antibiotic ranking. An empty list of organisms is refused.
     """
-    chosen = Cohort(organisms).organisms
-
+    chosen = Cohort(organisms, *(years or DASHBOARD_YEARS)).organisms
     cells, isolates = _shared_tallies(records)
     options = cohorts.filter_options(cells)
     offered = collect_small(options)
+    if absent := {*(chosen or ()), detail_organism} - {None, *(row.organism for row in offered)}:
+        log.warning("There are no records of %s", ", ".join(sorted(absent)))
     if years is None:
         has_years = offered and offered[0].year_min is not None
         years = (offered[0].year_min, offered[0].year_max) if has_years else DASHBOARD_YEARS

@@ -26,7 +26,7 @@ def load_raw_files(files: DataFrame, pathogens: DataFrame, store: Store) -> Audi
 
     Every file is checked before the store is touched. A folder with a malformed file is refused whole,
     as a partial delivery would skew the comparison of pathogens. The new table is published only if it
-    holds as many rows as the check counted.
+    holds as many rows as the check counted, and a delivery that is refused entirely empties nothing.
     """
     files = snapshot_files(files)
     if files.select("file_path").isEmpty():
@@ -34,8 +34,8 @@ def load_raw_files(files: DataFrame, pathogens: DataFrame, store: Store) -> Audi
     counts = materialize(raw_audits.file_counts(files), "file_counts")
 
     folders = counts.groupBy("folder").agg(F.bool_and("valid").alias("valid"), total("lab_records").alias("rows"))
-    expected_rows, refused_folders = folders.agg(
-        total(F.when(F.col("valid"), F.col("rows"))), F.count_if(~F.col("valid"))
+    expected_rows, accepted_folders, refused_folders = folders.agg(
+        total(F.when(F.col("valid"), F.col("rows"))), F.count_if("valid"), F.count_if(~F.col("valid"))
     ).first()
     audits = store.save_audits(
         {
@@ -44,7 +44,9 @@ def load_raw_files(files: DataFrame, pathogens: DataFrame, store: Store) -> Audi
         }
     )
     if refused_folders:
-        log.warning("Refusing %d folders with malformed files; see the refused_files audit", refused_folders)
+        log.warning("Folders refused for malformed files: %d; see the refused_files audit", refused_folders)
+    if not accepted_folders and store.records.row_count():
+        raise NoRawFiles(f"Every folder was refused, so the fact table is kept; see {store.root}/audits/refused_files")
 
     accepted = files.join(broadcast_if_small(audits["refused_files"]), "folder", "left_anti")
     store.replace_records(normalize_records(file_records(accepted), pathogens), expected_rows)

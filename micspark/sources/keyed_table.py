@@ -28,8 +28,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The winning version of every key. While the recent changes are few, the base is not shuffled."""
         base = self._base.read_or_empty()
-        edition = self._recent.edition()
-        if edition is None or edition.rows == 0:
+        if self._recent.row_count() == 0:
             return base
         recent = self._recent.read()
         if not is_small(recent.select(self.key)):

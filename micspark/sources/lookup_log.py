@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from micspark import schemas
 from micspark.functions.json_text import answer_items, is_json
-from micspark.operators.projection import unpack_objects, with_column_once
+from micspark.operators.projection import union_batches, unpack_objects, with_column_once
 from micspark.operators.ranking import shuffled_ranks
 
 BATCH_SIZE = 200

@@ -38,8 +38,7 @@ class SnapshotStore:
         self._manifest = Table(spark, f"{root}/manifest", _MANIFEST)
 
     def is_empty(self) -> bool:
-        edition = self._manifest.edition()
-        return edition is None or edition.rows == 0
+        return self._manifest.row_count() == 0
 
     def save(self, log: PageLog, pathogens: DataFrame) -> None:
         """Store every download of a pathogen, even a failed or empty one, under the UTC day it ended.

@@ -1,6 +1,7 @@
 """The surveillance store: a fact table, a metadata table and the view that joins them."""
 
 import hashlib
+import logging
 import re
 from collections.abc import Mapping
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from micspark import filesystem, schemas
 from micspark.sources.tables import Table, empty_frame, write_datasets
 
+log = logging.getLogger(__name__)
+
 RECORDS = "amr_records"
 METADATA = "genome_metadata"
 ENRICHED = "amr_enriched"
@@ -42,6 +45,7 @@ class Store:
         """Replace the fact table and return its verified row count."""
         rows = self.records.replace(records.sortWithinPartitions("organism", "year_inserted"), expected_rows)
         self._follow(RECORDS, self.records)
+        log.info("Published %d records at %s", rows, self.records.path)
         return rows
 
     def replace_metadata(self, metadata: DataFrame) -> int:

@@ -46,7 +46,7 @@ class Table:
     def edition(self) -> Edition | None:
         """The latest published state, if there is one."""
         editions = []
-        for marker in filesystem.glob(self.spark, self.path, "{blue,green}/_published_*"):
+        for marker in filesystem.glob(self.spark, self.path, "{blue,green}/.published_*"):
             folder, name = marker.rsplit("/", 1)
             version, rows = name.split("_")[-2:]
             editions.append(Edition(int(version), int(rows), folder))
@@ -55,6 +55,11 @@ class Table:
     def exists(self) -> bool:
         return self.edition() is not None
 
+    def row_count(self) -> int:
+        """The number of published rows, known without reading them. 0 if the table was never written."""
+        edition = self.edition()
+        return edition.rows if edition else 0
+
     def read(self) -> DataFrame:
         """The published rows. Fails if the table was never written."""
         edition = self.edition()
@@ -86,7 +91,7 @@ class Table:
         stored = self._scan(folder).count()
         if stored != expected:
             raise RowCountMismatch(f"{folder} holds {stored} rows instead of {expected}; not published")
-        filesystem.touch(self.spark, f"{folder}/_published_{version or next_version}_{stored}")
+        filesystem.touch(self.spark, f"{folder}/.published_{version or next_version}_{stored}")
         return stored
 
     def _scan(self, folder: str) -> DataFrame:

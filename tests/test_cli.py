@@ -44,7 +44,9 @@ def test_a_named_query(spark, run, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "results" / "organism_summary")).count() == 7
 
 
-def test_refusals_are_one_line_and_a_failing_status(run, capsys):
+def test_refusals_are_one_line_and_a_failing_status(run, data_dir, capsys):
     assert run("load --raw @/missing --store @/store") == 1
     assert run("export --store @/store --out @/reports") == 1
-    assert capsys.readouterr().err.count("micspark: ") == 2
+    assert run("query mic_creep --archive @/missing") == 1
+    assert run(f"cold-start --archive {data_dir} --store @/store --limit 0") == 1
+    assert capsys.readouterr().err.count("micspark: ") == 4

@@ -105,6 +105,13 @@ def test_nothing_is_written_without_a_matching_file(spark, pathogens, store, tmp
     assert not (tmp_path / "store").exists()
 
 
+def test_a_delivery_that_is_refused_entirely_keeps_the_fact_table(spark, pathogens, store):
+    load.load_raw_files(raw_files(spark, {"d/K_amr_1.json": body("a")}), pathogens, store)
+    with pytest.raises(NoRawFiles, match="refused"):
+        load.load_raw_files(raw_files(spark, {"d/K_amr_1.json": body("a"), "d/K_amr_2.json": "["}), pathogens, store)
+    assert store.records.read().count() == 1
+
+
 def test_a_build_without_a_source_keeps_the_metadata(spark, pathogens, store):
     files = raw_files(spark, {"d/K_amr_1.json": body("a", "b")})
     source = table_source(genomes(spark, [genome("573.1", "Kenya"), genome("573.1"), genome("573.10", "USA")]))

@@ -95,11 +95,13 @@ def test_the_default_detail_organism_is_the_first_even_without_rows_in_range(rec
     assert rows_of(cohorts.top_antibiotics(records, years=(2000, 2027))) == [("imipenem", 1)]
 
 
-def test_a_cohort_needs_a_list_of_organisms():
+def test_a_cohort_needs_a_list_of_organisms_and_years_in_order():
     with pytest.raises(ValueError, match="at least one"):
         Cohort([])
     with pytest.raises(TypeError):
         Cohort(KP)
+    with pytest.raises(ValueError, match="back to"):
+        Cohort([KP], 2022, 2015)
 
 
 def test_country_coverage(records, metadata):

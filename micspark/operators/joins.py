@@ -16,6 +16,12 @@ def size_in_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all the tables that ``df`` is computed from."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether a table read from files is small enough to broadcast."""
     return size_in_bytes(df) <= BROADCAST_BYTES

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.tally import COPIES, tally
+from micspark.session import shuffle_width
 
-_SALTS = 1024
+_MAX_SALTS = 1024
 _BUCKET_BITS = 14
 
 
@@ -30,7 +31,8 @@ def leading_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], limit
         room = limit - (upto - F.col(COPIES))
         return rows.withColumn(COPIES, F.least(F.col(COPIES), room)).where(F.col(COPIES) > 0)
 
-    return cut(cut(tally(df, *keys, *order), F.pmod(F.xxhash64(*order), F.lit(_SALTS))))
+    salts = min(shuffle_width(df.sparkSession), _MAX_SALTS)
+    return cut(cut(tally(df, *keys, *order), F.pmod(F.xxhash64(*order), F.lit(salts))))
 
 
 def shuffled_ranks(df: DataFrame, keys: Sequence[str], item: str, seed: int = 0) -> DataFrame:

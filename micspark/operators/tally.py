@@ -9,8 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from micspark.operators.joins import input_bytes
 
 COPIES = "copies"
+ONE_TASK_BYTES = 128 * 1024 * 1024
+
+_FINEST_VALUE = 1e-6
+_BANDS_PER_E_FOLD = 1024
 
 
 def weight(df: DataFrame) -> Column:
@@ -47,11 +54,27 @@ def marginal_tallies(df: DataFrame, keys: Sequence[str], *columns: str) -> DataF
 def with_positions(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``n``, the non-null values of the group, and ``upto``, how many are at most this row's.
 
-    The window runs over a group's distinct values, of which a dilution series has a few dozen.
+    Levels and years are small integers, so a group has few. Concentrations should be a few dozen dilutions
+    too, but nothing stops a source from reporting millions. Unless the whole input would fit one task, they
+    are counted in narrow bands on a log scale, and only the bands' totals meet the rest of their group.
     """
     group = Window.partitionBy(*keys)
     counted = F.sum(F.when(F.col(value).isNotNull(), F.col(COPIES)).otherwise(0))
-    return histogram.withColumns({"upto": counted.over(group.orderBy(value)), "n": counted.over(group)})
+    if histogram.schema[value].dataType != DoubleType() or input_bytes(histogram) <= ONE_TASK_BYTES:
+        return histogram.withColumns({"upto": counted.over(group.orderBy(value)), "n": counted.over(group)})
+
+    step = F.signum(value) * F.rint(F.log1p(F.abs(value) / _FINEST_VALUE) * _BANDS_PER_E_FOLD)
+    # Structs are equal even where their fields are null, so a null key stays a group.
+    banded = histogram.withColumn("band", F.struct(*keys, step.alias("step")))
+    group = Window.partitionBy(*(F.col("band")[key] for key in keys))
+    bands = banded.groupBy("band").agg(counted.alias("size"))
+    offsets = bands.select(
+        "band",
+        (F.sum("size").over(group.orderBy("band.step")) - F.col("size")).alias("below"),
+        F.sum("size").over(group).alias("n"),
+    )
+    upto = F.col("below") + counted.over(Window.partitionBy("band").orderBy(value))
+    return banded.join(offsets, "band").withColumn("upto", upto).drop("band", "below")
 
 
 def value_at(value: str, position: Column) -> Column:

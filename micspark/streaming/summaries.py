@@ -1,6 +1,6 @@
 """Streams that keep a small summary table current without reading earlier records again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,9 +22,11 @@ from micspark.streaming import runner
 
 LATE_AFTER_DAYS = 30
 
+_SERIES_PARTS = 256
+
 
 class _Summary:
-    """A stream of cleaned records, with ``fetched_at``, that maintains the table ``folder/<name>``."""
+    """A stream of cleaned records that maintains the table ``folder/<name>``."""
 
     name: str
     schema: StructType
@@ -45,6 +47,7 @@ class MonthlyCoverage(_Summary):
     schema = struct(month_inserted=TEXT, organism=TEXT, records=LONG, late_records=LONG)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start from records with ``fetched_at``. Those without a valid insertion day form a null month."""
         day = iso_date(F.substring("date_inserted", 1, 10))
         month = F.when(F.col("day").isNotNull(), F.substring("date_inserted", 1, 7))
         is_late = F.datediff(utc_day("fetched_at"), "day") > LATE_AFTER_DAYS
@@ -70,6 +73,8 @@ class ClinicalMedians(_Summary):
     def start(
         self, records: DataFrame, panel: DataFrame, min_n: int = 10, interval: str | None = None
     ) -> StreamingQuery:
+        """Start from cleaned records. A pair is listed once it has ``min_n`` MICs."""
+
         def publish(histogram: DataFrame, _batch_id: int) -> None:
             self.table.replace(pair_mic_statistics(histogram, min_n))
 
@@ -93,6 +98,9 @@ class CountryCounts(_Summary):
     def start(
         self, records: DataFrame, metadata: DataFrame, cohort: Cohort = DEFAULT_COHORT, interval: str | None = None
     ) -> StreamingQuery:
+        """Start from cleaned records. Countries are those that ``metadata`` gives now."""
+        origins = materialize(tally(metadata, "genome_id", COUNTRY), "genome_countries")
+
         def add(batch: DataFrame, batch_id: int) -> None:
             seen = KeyedTable(batch.sparkSession, f"{self.table.path}/seen_isolates", self._SEEN)
             arrivals = write_dataset(tally(batch, *ISOLATE), self.table.path, "last_batch")
@@ -100,7 +108,7 @@ class CountryCounts(_Summary):
             # The counts go first. If the job stops between the two steps, the replay skips them.
             edition = self.table.edition()
             if edition is None or edition.version < batch_id:
-                self.table.replace(self._counts_after(arrivals, seen.read(), metadata), version=batch_id)
+                self.table.replace(self._counts_after(arrivals, seen.read(), origins), version=batch_id)
             seen.merge(arrivals.withColumn("last_batch", F.lit(batch_id)))
 
         identified = cohort.select(records).select(*ISOLATE).where(F.col("genome_id").isNotNull())
@@ -157,13 +165,13 @@ def _first_sightings(readings: DataFrame, place: str) -> DataFrame:
 
 
 def _new_highs(readings: DataFrame) -> DataFrame:
-    """Only a value's first sighting can be an alert, so the window sees one row per distinct value."""
-    series = [COUNTRY, *PAIR]
-    earlier = Window.partitionBy(*series).orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _first_sightings(readings, COUNTRY)
-        .groupBy(*series, "fetched_at")
-        .agg(F.max("mic").alias("mic"))
-        .withColumn("previous_high", F.max("mic").over(earlier))
-        .where(F.col("previous_high").isNull() | (F.col("mic") > F.col("previous_high")))
-    )
+    """Only a value's first sighting can be an alert, and an alert is one in any part of its series too."""
+
+    def record_breakers(rows: DataFrame, *part: Column) -> DataFrame:
+        series = Window.partitionBy(COUNTRY, *PAIR, *part).orderBy("fetched_at", F.desc("mic"))
+        earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+        compared = rows.withColumn("previous_high", F.max("mic").over(earlier))
+        return compared.where(F.col("previous_high").isNull() | (F.col("mic") > F.col("previous_high")))
+
+    salt = F.pmod(F.xxhash64("mic"), F.lit(_SERIES_PARTS))
+    return record_breakers(record_breakers(_first_sightings(readings, COUNTRY), salt))

@@ -24,10 +24,13 @@ from tests.brute_force import components_of
 from tests.builders import frame, nulls_last, rows_of, sorted_rows
 
 
-def test_describe_is_exact_for_rows_and_for_their_tally(spark):
+@pytest.mark.parametrize("one_task_bytes", [0, 2**30])
+def test_describe_is_exact_for_rows_and_for_their_tally(spark, monkeypatch, one_task_bytes):
+    monkeypatch.setattr("micspark.operators.tally.ONE_TASK_BYTES", one_task_bytes)
     rng = random.Random(0)
     rows = [(group, rng.choice([None, -1.0, 0.5, 2.0, 64.0])) for group in range(40) for _ in range(group)]
-    rows.append((None, None))
+    rows += [(None, None), *((-1, rng.choice([rng.gauss(0, 1e-6), rng.gauss(4, 0.01)])) for _ in range(3000))]
+    rows += [(-2, value) for value in (-1e-12, -0.0, 0.0, 1e-12, 1e300, float("inf"))]
     values = frame(spark, "g int, v double", rows)
     for source in (values, tally(values, "g", "v")):
         for group, *figures in rows_of(describe(source, ["g"], "v")):

@@ -94,6 +94,18 @@ def test_a_control_strain_is_split_in_the_enriched_view(spark, skewed, tmp_path)
     assert "skew=true" in plan_of(enriched)
 
 
+@pytest.mark.parametrize(
+    "name", ["top_pairs_mic", "africa_spotlight", "mixed_unit_bias", "approx_mic_quantiles", "mic_distribution"]
+)
+def test_banded_quantiles_give_the_same_rows_from_one_scan(spark, tmp_path, monkeypatch, settings, name):
+    monkeypatch.setattr("micspark.operators.tally.ONE_TASK_BYTES", 0)
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    write_awkward_archive(tmp_path)
+    result = named_queries()[name](spark, str(tmp_path))
+    assert_matches_sql(result, connect(str(tmp_path)), statements()[name])
+    assert plan_of(result).split("== Initial Plan ==")[0].count("ast_records") == 1
+
+
 HOT_KEY_PATHS = {
     "read_paged_records": lambda archive: PageLog(archive.table("api_pages"), short_chain=3).identified_records(),
     "genome_country_history": lambda archive: geography.country_history(archive.table("genomes"), hot_rows=3),

@@ -6,20 +6,15 @@ the most tested drugs, and only tiles whose bounds allow a link are compared. Ea
 most one edge per case, just enough to connect what its links connect.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from micspark.analytics.case_links import LinkRule, connect_cases
 from micspark.analytics.geography import COUNTRY
 from micspark.analytics.levels import isolate_profiles
 from micspark.functions.dates import iso_date
-from micspark.operators.components import connected_components, lowest_connected
+from micspark.operators.components import connected_components
 from micspark.operators.skew import join_lookup
 from micspark.operators.tally import COPIES, tally
 from micspark.operators.tiles import bounding_box, with_tiles
@@ -27,26 +22,15 @@ from micspark.schemas import ISOLATE, PAIR
 from micspark.scratch import materialize
 from micspark.session import shuffle_width
 
-TILE_SIZE = 2048
+DEFAULT_RULE = LinkRule()
+TILE_SIZE = 65_536
 
 _CASE = ["organism", COUNTRY, "day", "levels"]
 _SCENE = ["organism", COUNTRY, "period"]
+_TILE = [*_SCENE, "tile"]
 _MARKER_DRUGS = 8
 
 
-@dataclass(frozen=True)
-class LinkRule:
-    """Isolates are linked if at most ``max_days`` apart, with at least ``min_common`` drugs in common and
-    levels at most ``max_steps`` apart on every one of those."""
-
-    max_days: int = 14
-    min_common: int = 5
-    max_steps: int = 1
-
-
-DEFAULT_RULE = LinkRule()
-
-
 def outbreak_clusters(
     records: DataFrame, genomes: DataFrame, rule: LinkRule = DEFAULT_RULE, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -57,7 +41,7 @@ def outbreak_clusters(
     profiles = isolate_profiles(records).where(F.array_size("levels") >= rule.min_common)
     isolates = materialize(profiles.join(_undisputed_origins(genomes), "genome_id"), "dated_isolates")
     cases = _tiled_cases(isolates, rule, tile_size)
-    edges = _tile_pairs(cases, rule).mapInArrow(partial(_spanning_edges, rule), "a long, b long")
+    edges = _spanning_edges(_compared_cases(cases, rule), rule)
 
     linked_cases = (
         cases.join(connected_components(edges).withColumnRenamed("node", "row_id"), "row_id", "left")
@@ -98,17 +82,19 @@ def _tiled_cases(isolates: DataFrame, rule: LinkRule, tile_size: int) -> DataFra
     cases = (
         join_lookup(tally(isolates, *_CASE), markers, ["organism"])
         .withColumn("period", F.floor(F.col("day") / (rule.max_days + 1)))
-        .withColumn("markers", F.transform("markers", lambda drug: F.map_from_entries("levels")[drug]))
+        .withColumn("markers", F.transform("markers", _level_on))
     )
     return with_tiles(cases, [*_SCENE, "markers", "levels", "day"], tile_size)
 
 
-def _tile_pairs(cases: DataFrame, rule: LinkRule) -> DataFrame:
-    """The ``cases`` of every two tiles that may hold a link, the first tile's ending at ``split``."""
-    by_tile = cases.groupBy(*_SCENE, "tile")
-    tile_id = F.min("row_id").alias("id")
-    bounds = by_tile.agg(
-        tile_id,
+def _level_on(drug: Column) -> Column:
+    return F.get("levels", F.array_position("levels.antibiotic", drug).cast("int") - 1)["level"]
+
+
+def _compared_cases(cases: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each case once per ``comparison`` that it is in: of its tile with itself, or with one it may link to."""
+    bounds = cases.groupBy(*_TILE).agg(
+        F.min("row_id").alias("id"),
         F.count("*").alias("cases"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
@@ -129,58 +115,16 @@ def _tile_pairs(cases: DataFrame, rule: LinkRule) -> DataFrame:
         & reaches_up_to("a", "b")
         & reaches_up_to("b", "a")
     )
-    # Sorted, so that a task that is run again picks the same edges; a mix of two choices might not connect.
-    contents = by_tile.agg(tile_id, F.sort_array(F.collect_list(F.struct("row_id", "day", "levels"))).alias("cases"))
-    return (
-        pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .join(contents.select(F.col("id").alias("a"), F.col("cases").alias("first")), "a")
-        .repartition(shuffle_width(cases.sparkSession), "b")
-        .join(contents.select(F.col("id").alias("b"), F.col("cases").alias("second")), "b")
-        .select(F.concat("first", "second").alias("cases"), F.array_size("first").alias("split"))
-    )
-
-
-class _Tile(NamedTuple):
-    """The ``day`` of each case, and for each of their readings the ``case``, ``drug`` and ``level``."""
-
-    day: np.ndarray
-    case: np.ndarray
-    drug: np.ndarray
-    level: np.ndarray
+    members = pairs.select(
+        F.struct(F.col("a.id").alias("a"), F.col("b.id").alias("b")).alias("comparison"),
+        F.explode(F.array_distinct(F.array("a", "b"))).alias("part"),
+    ).select("comparison", *(f"part.{name}" for name in _TILE))
+    return join_lookup(cases, members, _TILE).select("comparison", "row_id", "day", "levels")
 
 
-def _spanning_edges(rule: LinkRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        row_ids, days, levels = batch["cases"].flatten().flatten()
-        drugs, values = levels.flatten().flatten()
-        row_id, day, level = row_ids.to_numpy(), days.to_numpy(), values.to_numpy()
-        drug = drugs.dictionary_encode().indices.to_numpy()
-        case = np.repeat(np.arange(len(day)), levels.value_lengths())
+def _spanning_edges(compared: DataFrame, rule: LinkRule) -> DataFrame:
+    def connect(cases: pa.Table) -> pa.Table:
+        return connect_cases(cases, rule)
 
-        def tile(start: int, stop: int) -> _Tile:
-            own = slice(*np.searchsorted(case, [start, stop]))
-            return _Tile(day[start:stop], case[own] - start, drug[own], level[own])
-
-        root, start = np.arange(len(day)), 0
-        for size, split in zip(batch["cases"].value_lengths().to_pylist(), batch["split"].to_pylist()):
-            a, b = np.nonzero(_links(rule, tile(start, start + split), tile(start + split, start + size)))
-            root[start : start + size] = start + lowest_connected(size, a, b + split)
-            start += size
-        attached = row_id != row_id[root]
-        yield pa.record_batch({"a": row_id[attached], "b": row_id[root][attached]})
-
-
-def _links(rule: LinkRule, a: _Tile, b: _Tile) -> np.ndarray:
-    """Which cases of ``a`` are linked to which of ``b``, by one matrix product.
-
-    A common drug scores 1 if the levels agree, and otherwise costs more than all the others can make up.
-    """
-    _, distinct, kind = np.unique(a.drug.astype(np.int64) * 2**32 + a.level, return_index=True, return_inverse=True)
-    holds = np.zeros((len(a.day), len(distinct)), dtype=np.float32)
-    holds[a.case, kind] = 1
-
-    ours, theirs = np.nonzero(a.drug[distinct, None] == b.drug)
-    agree = np.abs(a.level[distinct][ours] - b.level[theirs]) <= rule.max_steps
-    score = np.zeros((len(distinct), len(b.day)), dtype=np.float32)
-    score[ours, b.case[theirs]] = np.where(agree, 1, -len(distinct))
-    return (holds @ score >= rule.min_common) & (np.abs(a.day[:, None] - b.day) <= rule.max_days)
+    spread = compared.repartition(shuffle_width(compared.sparkSession), "comparison")
+    return spread.groupBy("comparison").applyInArrow(connect, "a long, b long")

@@ -38,9 +38,9 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
     return labels
 
 
-def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes ``0 .. size - 1`` and the edges ``a[i], b[i]``: the lowest node that each one reaches."""
-    root = np.arange(size)
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root[i]`` is the lowest node that node i reaches. Returns it as it is with the edges ``a, b`` added."""
+    root = root.copy()
     while (apart := root[a] != root[b]).any():
         a, b = a[apart], b[apart]
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -67,5 +67,5 @@ def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     if received := list(batches):
         edges = pa.Table.from_batches(received)
         nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-        lowest = lowest_connected(len(nodes), *np.split(ends, 2))
+        lowest = unite(np.arange(len(nodes)), *np.split(ends, 2))
         yield pa.record_batch({"node": nodes, "component": nodes[lowest]})

@@ -56,12 +56,7 @@ class MonthlyCoverage(_Summary):
             .groupBy(month.alias("month_inserted"), "organism")
             .agg(F.count("*").alias("records"), F.count_if(is_late).alias("late_records"))
         )
-
-        def publish(all_counts: DataFrame, _batch_id: int) -> None:
-            self.table.replace(all_counts)
-
-        writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-        return runner.start(writer, self.folder, self.name, interval)
+        return runner.start_aggregate(counts, self.table.replace, self.folder, self.name, interval)
 
 
 class ClinicalMedians(_Summary):
@@ -70,17 +65,21 @@ class ClinicalMedians(_Summary):
     name = "clinical_medians"
     schema = struct(organism=TEXT, antibiotic=TEXT, n=LONG, mic_min=DOUBLE, mic_median=DOUBLE, mic_max=DOUBLE)
 
+    _HISTOGRAM = struct(organism=TEXT, antibiotic=TEXT, measurement_value=DOUBLE, copies=LONG)
+
     def start(
         self, records: DataFrame, panel: DataFrame, min_n: int = 10, interval: str | None = None
     ) -> StreamingQuery:
         """Start from cleaned records. A pair is listed once it has ``min_n`` MICs."""
 
-        def publish(histogram: DataFrame, _batch_id: int) -> None:
-            self.table.replace(pair_mic_statistics(histogram, min_n))
+        def publish(histogram: DataFrame) -> None:
+            # Each use of a stateful batch would update the state again, so it is stored and read back.
+            stored = Table(self.table.spark, f"{self.table.path}/histogram", self._HISTOGRAM)
+            stored.replace(histogram)
+            self.table.replace(pair_mic_statistics(stored.read(), min_n))
 
         counts = tally(restrict_to_panel(records, panel), *PAIR, "measurement_value")
-        writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-        return runner.start(writer, self.folder, self.name, interval)
+        return runner.start_aggregate(counts, publish, self.folder, self.name, interval)
 
 
 class CountryCounts(_Summary):

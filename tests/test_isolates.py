@@ -6,10 +6,13 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from micspark.analytics import antibiograms, publications, sampling
+from micspark.analytics.case_links import LinkRule, connect_cases
 from micspark.analytics.outbreaks import outbreak_clusters
 from micspark.plans.archive import Archive
 from micspark.plans.dashboard.queries import saved_cohort_kpis
@@ -51,6 +54,28 @@ def test_outbreak_clusters_equal_comparing_all_pairs(spark, tile_size):
     assert sorted_rows(found, "genome_id", "cluster_id", "cluster_size") == expected
 
 
+@pytest.mark.parametrize("rule", [LinkRule(), LinkRule(max_days=3, min_common=6, max_steps=2)])
+def test_cases_that_stop_asking_lose_no_link(rule):
+    rng = np.random.default_rng(0)
+    lineage = rng.choice([0, 20, 40], (6000, 1), p=[0.6, 0.3, 0.1])
+    levels = np.where(rng.random((6000, 9)) < 0.8, lineage + rng.integers(0, 7, (6000, 9)), np.nan)
+    days = rng.integers(0, 30, 6000)
+    links = []
+    for case, (own, day) in enumerate(zip(levels, days)):
+        steps = np.abs(levels[:case] - own)
+        matching = ((steps <= rule.max_steps).sum(axis=1) >= rule.min_common) & ~(steps > rule.max_steps).any(axis=1)
+        links += [(case, other) for other in np.flatnonzero(matching & (np.abs(days[:case] - day) <= rule.max_days))]
+
+    readings = [
+        [{"antibiotic": drug, "level": int(level)} for drug, level in zip("abcdefghi", own) if level >= 0]
+        for own in levels
+    ]
+    edges = connect_cases(pa.table({"row_id": range(6000), "day": days, "levels": readings}), rule)
+    expected = {case: cluster[0] for cluster in components_of(links) for case in cluster[1:]}
+    assert dict(zip(edges["a"].to_pylist(), edges["b"].to_pylist())) == expected
+    assert 1000 < len(expected) < 5900
+
+
 def test_similar_isolates_use_only_complete_profiles_and_highest_values(spark, heatmap):
     records = [fact(name, drug, level) for name, level in (("a", 0), ("b", 1), ("c", 3)) for drug in DRUGS]
     records += [fact("a", "amikacin", 1), fact("a", "off panel", 9), *(fact("partial", drug) for drug in DRUGS[1:])]

@@ -13,7 +13,9 @@ from micspark.operators.joins import collect_small
 from micspark.operators.moments import co_moments, correlation
 from micspark.operators.neighbors import TILE_SIZE, nearest_neighbors
 from micspark.operators.projection import union_batches
-from micspark.schemas import DOUBLE, INT, ISOLATE, LONG, TEXT, struct
+from micspark.operators.skew import join_lookup
+from micspark.operators.tally import COPIES, tally
+from micspark.schemas import DOUBLE, INT, ISOLATE, LONG, PAIR, TEXT, struct
 from micspark.scratch import materialize
 from micspark.session import run_together
 from micspark.sources.tables import empty_frame
@@ -34,7 +36,10 @@ def isolate_antibiograms(records: DataFrame) -> DataFrame:
 
 def drug_mic_correlation(records: DataFrame, min_isolates: int = 10) -> DataFrame:
     """Per organism, the correlation of each two antibiotics' levels over the isolates that have both."""
-    moments = co_moments(isolate_profiles(records), ["organism"], F.col("levels.antibiotic"), F.col("levels.level"))
+    # A much tested strain gathers stray spellings. They cannot qualify, and would only widen its profile.
+    common = tally(records, *PAIR).where(F.col(COPIES) >= min_isolates)
+    profiles = isolate_profiles(join_lookup(records, common, PAIR, "left_semi"))
+    moments = co_moments(profiles, ["organism"], F.col("levels.antibiotic"), F.col("levels.level"))
     return moments.where((F.col("a") != F.col("b")) & (F.col("n") >= min_isolates)).select(
         "organism",
         F.col("a").alias("antibiotic_a"),

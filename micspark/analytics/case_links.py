@@ -47,7 +47,7 @@ def connect_cases(cases: pa.Table, rule: LinkRule) -> pa.Table:
 
 
 class _Profiles:
-    """Cases as rows of codes for their (drug, level) readings. Code -1 pads the shorter rows."""
+    """The cases' days and their readings, with one code for each distinct (drug, level)."""
 
     def __init__(self, cases: pa.Table, rule: LinkRule):
         levels = cases["levels"].combine_chunks()
@@ -57,9 +57,8 @@ class _Profiles:
 
         self.rule, self.drug, self.level = rule, drug[first], level[first]
         self.days, self.day = np.unique(cases["day"], return_inverse=True)
-        self.length = levels.value_lengths().to_numpy()
-        self.codes = np.full((len(cases), self.length.max()), -1, dtype=np.int32)
-        self.codes[np.arange(self.codes.shape[1]) < self.length[:, None]] = code
+        self.codes = np.append(code, -1)
+        self.offsets = np.append(0, np.cumsum(levels.value_lengths()))
 
     def new_links(self, asking: np.ndarray, block: np.ndarray, root: np.ndarray) -> np.ndarray:
         """The links from ``asking`` to ``block`` between different clusters. Sets of block cases are bitmaps."""
@@ -76,7 +75,7 @@ class _Profiles:
             at_least = np.zeros((self.rule.min_common + 1, len(rows), in_time.shape[1]), dtype=np.uint8)
             at_least[0] = in_time[self.day[rows]] & outside[cluster_row[root[rows]]]
             clash = np.zeros_like(at_least[0])
-            for code in self.codes[rows, : self.length[rows].max()].T:
+            for code in self._codes_of(rows).T:
                 at_least[1:] |= at_least[:-1] & agreeing[code]
                 clash |= clashing[code]
             linked = at_least[-1] & ~clash
@@ -85,10 +84,16 @@ class _Profiles:
             found.append([rows[row[hit]], block[8 * byte[hit] + bit]])
         return np.concatenate(found, axis=1)
 
+    def _codes_of(self, cases: np.ndarray) -> np.ndarray:
+        """One row of codes per case, the shorter ones padded with -1."""
+        start, stop = self.offsets[cases, None], self.offsets[cases + 1, None]
+        places = start + np.arange((stop - start).max())
+        return self.codes[np.where(places < stop, places, -1)]
+
     def _verdicts(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per code, the block's cases that agree with it and that clash with it. A last row serves the padding."""
-        case, slot = np.nonzero(self.codes[block] >= 0)
-        code = self.codes[block[case], slot]
+        codes = self._codes_of(block)
+        case, code = np.nonzero(codes >= 0)[0], codes[codes >= 0]
         levels = np.full((self.drug.max() + 1, len(block)), np.nan, dtype=np.float32)
         levels[self.drug[code], case] = self.level[code]
         steps = np.abs(levels[np.append(self.drug, 0)] - np.append(self.level, np.nan).astype(np.float32)[:, None])

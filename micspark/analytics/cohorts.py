@@ -93,9 +93,8 @@ def panel_median_mic(
 
 def mic_matrix(medians: DataFrame, antibiotics: Sequence[str] = HEATMAP_DRUGS) -> DataFrame:
     """``panel_median_mic`` with one row per organism and one column per antibiotic, even an empty one."""
-    return medians.groupBy("organism").agg(
-        *(F.max(F.when(F.col("antibiotic") == drug, F.col("median_mic"))).alias(drug) for drug in antibiotics)
-    )
+    cells = [F.max(F.when(F.col("antibiotic") == drug, F.col("median_mic"))).alias(drug) for drug in antibiotics]
+    return medians.groupBy("organism").agg(*cells).orderBy("organism")
 
 
 def top_antibiotics(

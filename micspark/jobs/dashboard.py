@@ -1,8 +1,6 @@
 """Starting a dashboard's store and refreshing the data sets that it shows."""
 
 import logging
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +12,7 @@ from micspark.analytics.sampling import COLD_START_RECORDS, cap_per_taxon
 from micspark.domain import DASHBOARD_YEARS
 from micspark.operators.joins import collect_small
 from micspark.operators.projection import union_batches
-from micspark.operators.tally import COPIES, tally
-from micspark.scratch import materialize
-from micspark.session import run_together
+from micspark.operators.tally import COPIES, stored_tallies
 from micspark.sources.store import Store
 from micspark.sources.tables import write_datasets
 
@@ -53,7 +49,10 @@ def refresh_dashboard(
     first chosen organism for the antibiotic ranking. An empty list of organisms is refused.
     """
     chosen = Cohort(organisms, *(years or DASHBOARD_YEARS)).organisms
-    cells, isolates = _shared_tallies(records)
+
+    # Nine of the ten data sets need nothing but these two tallies.
+    cell = ["organism", "year_inserted"]
+    cells, isolates = stored_tallies(records, [*cell, "antibiotic", "measurement_value"], [*cell, "genome_id"])
     options = cohorts.filter_options(cells)
     offered = collect_small(options)
     if absent := {*(chosen or ()), detail_organism} - {None, *(row.organism for row in offered)}:
@@ -68,9 +67,11 @@ def refresh_dashboard(
     medians = cohorts.panel_median_mic(cells, heatmap_panel, cohort)
     drugs = sorted({row.antibiotic for row in collect_small(heatmap_panel)})
     by_country = geography.country_organism_counts(isolates, metadata, cohort)
+    # Both tallies hold every record, so only one of them may count it.
+    drugs_and_isolates = union_batches(cells, isolates.withColumn(COPIES, F.lit(0)))
     datasets = {
         "cohort_filter_options": options,
-        "cohort_kpis": cohorts.kpis(union_batches(cells, isolates.withColumn(COPIES, F.lit(0))), cohort),
+        "cohort_kpis": cohorts.kpis(drugs_and_isolates, cohort),
         "cohort_by_organism": cohorts.by_organism(cells, cohort),
         "cohort_trend": cohorts.trend(cells, cohort),
         "panel_median_mic": medians,
@@ -81,16 +82,3 @@ def refresh_dashboard(
         "africa_share": geography.region_share(isolates, metadata, africa, cohort),
     }
     return write_datasets(records.sparkSession, datasets, folder)
-
-
-def _shared_tallies(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records per organism and year, by drug and value and by genome. Nine data sets need nothing more."""
-
-    def stored_tally(*columns: str) -> Callable[[], DataFrame]:
-        return partial(materialize, tally(records, "organism", "year_inserted", *columns), "dashboard_tally")
-
-    tallies = run_together(
-        records.sparkSession,
-        {"cells": stored_tally("antibiotic", "measurement_value"), "isolates": stored_tally("genome_id")},
-    )
-    return tallies["cells"], tallies["isolates"]

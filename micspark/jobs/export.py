@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from micspark.analytics import reports
+from micspark.operators.tally import stored_tallies
+from micspark.schemas import PAIR
 from micspark.session import run_together
 from micspark.sources import tsv
 
@@ -12,16 +14,19 @@ from micspark.sources import tsv
 def export_reports(records: DataFrame, clinical_panel: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write each report as ``folder/<name>/*.tsv`` and return them by name, read back with ``line_no``.
 
-    Only the fact table is needed, and each report reads just two or three of its columns.
+    Only the fact table is needed. Five of the reports are answered from two small tallies of it.
     """
     spark = records.sparkSession
+    by_value, by_year_and_method = stored_tallies(
+        records, [*PAIR, "measurement_value"], ["organism", "year_inserted", "laboratory_typing_method"]
+    )
     contents = {
         "q1_records_by_organism": reports.organism_summary(records),
-        "q2_top_antibiotics_per_organism": reports.top_antibiotics_per_organism(records),
-        "q3_organism_antibiotic_mic_summary": reports.top_pairs_mic(records),
-        "q4_records_by_year_organism": reports.yearly_coverage(records),
-        "q5_typing_methods": reports.typing_methods(records),
-        "q6_key_clinical_pairs_mic": reports.clinical_pairs_mic(records, clinical_panel),
+        "q2_top_antibiotics_per_organism": reports.top_antibiotics_per_organism(by_value),
+        "q3_organism_antibiotic_mic_summary": reports.top_pairs_mic(by_value),
+        "q4_records_by_year_organism": reports.yearly_coverage(by_year_and_method),
+        "q5_typing_methods": reports.typing_methods(by_year_and_method),
+        "q6_key_clinical_pairs_mic": reports.clinical_pairs_mic(by_value, clinical_panel),
     }
 
     def export(name: str, report: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from micspark.analytics.levels import isolate_profiles
@@ -85,20 +85,14 @@ def imputation_error(estimates: DataFrame) -> DataFrame:
 
 
 def _predictor_moments(profiles: DataFrame, panel_names: list[str]) -> pd.DataFrame:
-    """The moments among the panel's drugs and each organism's most tested: a table of fixed size."""
-    moments = co_moments(profiles, ["organism", "fold"], F.col("antibiotic"), F.col("level"))
-    place = F.row_number().over(Window.partitionBy("organism").orderBy(F.desc("count"), "drug"))
-    predictors = (
-        profiles.select("organism", F.explode("antibiotic").alias("drug"))
-        .groupBy("organism", "drug")
-        .count()
-        .withColumn("place", place)
-        .where((F.col("place") <= PREDICTOR_DRUGS) | F.col("drug").isin(panel_names))
-        .groupBy("organism")
-        .agg(F.collect_list("drug").alias("drugs"))
-    )
-    among_predictors = F.array_contains("drugs", F.col("a")) & F.array_contains("drugs", F.col("b"))
-    return moments.join(predictors, "organism").where(among_predictors).drop("drugs").toArrow().to_pandas()
+    """The moments among the panel's drugs and the most tested ones: a table of fixed size."""
+    tests = profiles.select(F.explode("antibiotic").alias("drug")).groupBy("drug").count()
+    most_tested = tests.orderBy(F.desc("count"), "drug").take(PREDICTOR_DRUGS)
+    predictors = sorted({*panel_names, *(row.drug for row in most_tested)})
+    readings = F.filter(F.arrays_zip("antibiotic", "level"), lambda reading: reading["antibiotic"].isin(predictors))
+    narrowed = profiles.withColumn("readings", readings)
+    moments = co_moments(narrowed, ["organism", "fold"], F.col("readings.antibiotic"), F.col("readings.level"))
+    return moments.toArrow().to_pandas()
 
 
 def _fit(moments: pd.DataFrame, targets: list[str]) -> _Model:

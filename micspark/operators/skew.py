@@ -13,8 +13,8 @@ HOT_ROWS = 200_000
 
 def hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int = HOT_ROWS) -> DataFrame | None:
     """The ``keys`` that have more than ``max_rows`` rows, or None if there are none."""
-    hot = df.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
-    return None if hot.isEmpty() else materialize(hot, "hot_keys")
+    hot = materialize(df.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys), "hot_keys")
+    return None if hot.isEmpty() else hot
 
 
 def split_by_keys(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

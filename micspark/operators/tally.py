@@ -6,12 +6,15 @@ plain rows and tallies alike, which lets several reports share one scan.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from micspark.operators.joins import input_bytes
+from micspark.scratch import materialize
+from micspark.session import run_together
 
 COPIES = "copies"
 ONE_TASK_BYTES = 128 * 1024 * 1024
@@ -40,6 +43,12 @@ def tally(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.groupBy(*keys).agg(row_count(df).alias(COPIES))
 
 
+def stored_tallies(df: DataFrame, *key_lists: Sequence[str]) -> list[DataFrame]:
+    """One tally per list of keys, each computed now and only once, for several reports to share."""
+    writes = {index: partial(materialize, tally(df, *keys), "tally") for index, keys in enumerate(key_lists)}
+    return list(run_together(df.sparkSession, writes).values())
+
+
 def marginal_tallies(df: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Per group, the distinct values of each column on rows of their own, the other columns being null.
 

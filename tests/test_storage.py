@@ -1,5 +1,6 @@
 import itertools
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,9 @@ def test_a_database_name_cannot_carry_sql(spark, tmp_path):
 def test_intermediate_results_live_in_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(scratch.shared_folder(spark).removeprefix("file:") in path for path in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from micspark.analytics.cohorts import DEFAULT_COHORT, Cohort
 from micspark.analytics.enrichment import latest_metadata
-from micspark.analytics.geography import COUNTRY
 from micspark.analytics.lookups import panel_drugs
 from micspark.domain import DASHBOARD_YEARS, REPORT_YEARS
 from micspark.operators.joins import as_list, broadcast_if_small
-from micspark.operators.tally import COPIES, describe, row_count, tally
-from micspark.schemas import ISOLATE
+from micspark.operators.quantiles import describe
+from micspark.operators.tally import COPIES, row_count, tally
+from micspark.schemas import COUNTRY, ISOLATE
 
 
 def coverage_cube(records: DataFrame, genomes: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from micspark.domain import ABOVE_SIGNS, AFRICA, AT_MOST_SIGNS, REPORT_YEARS
 from micspark.functions.parsing import is_finite
 from micspark.functions.rounding import level_to_mic
 from micspark.operators.joins import broadcast_if_small
-from micspark.operators.tally import COPIES, quantile, tally, with_positions, with_wins
+from micspark.operators.quantiles import quantile, with_positions, with_wins
+from micspark.operators.tally import COPIES, tally
 from micspark.schemas import ISOLATE, PAIR
 
 

@@ -9,11 +9,11 @@ from micspark.analytics.lookups import restrict_to_region
 from micspark.functions.dates import epoch_hour
 from micspark.functions.rounding import percent_of, round_mic
 from micspark.operators.joins import as_list
+from micspark.operators.quantiles import describe
 from micspark.operators.skew import HOT_ROWS, hot_keys
-from micspark.operators.tally import COPIES, describe, row_count, total
+from micspark.operators.tally import COPIES, row_count, total
 from micspark.operators.timeline import with_adjacent_events
-
-COUNTRY = "isolation_country"
+from micspark.schemas import COUNTRY
 
 
 def country_organism_counts(

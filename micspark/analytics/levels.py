@@ -13,8 +13,9 @@ from micspark.functions.parsing import is_finite
 from micspark.functions.rounding import dilution_level
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.projection import with_column_once
+from micspark.operators.quantiles import quantile, with_positions
 from micspark.operators.skew import join_lookup
-from micspark.operators.tally import quantile, tally, with_positions
+from micspark.operators.tally import tally
 from micspark.schemas import ISOLATE, PAIR
 from micspark.scratch import materialize
 

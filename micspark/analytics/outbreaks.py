@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from micspark.analytics.case_links import LinkRule, connect_cases
-from micspark.analytics.geography import COUNTRY
 from micspark.analytics.levels import isolate_profiles
 from micspark.functions.dates import iso_date
 from micspark.operators.components import connected_components
 from micspark.operators.skew import join_lookup
 from micspark.operators.tally import COPIES, tally
 from micspark.operators.tiles import bounding_box, with_tiles
-from micspark.schemas import ISOLATE, PAIR
+from micspark.schemas import COUNTRY, ISOLATE, PAIR
 from micspark.scratch import materialize
 from micspark.session import shuffle_width
 

@@ -12,7 +12,8 @@ from micspark.domain import DASHBOARD_YEARS, MIC_UNIT, ZONE_UNIT
 from micspark.functions.parsing import insertion_year, is_finite, mic_value
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.projection import with_column_once
-from micspark.operators.tally import COPIES, describe, tally
+from micspark.operators.quantiles import describe
+from micspark.operators.tally import COPIES, tally
 from micspark.schemas import ISOLATE, PAIR
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from micspark.analytics.lookups import restrict_to_panel
 from micspark.domain import REPORT_YEARS
 from micspark.functions.rounding import round_mic
-from micspark.operators.tally import describe, row_count
+from micspark.operators.quantiles import describe
+from micspark.operators.tally import row_count
 from micspark.schemas import PAIR
 
 

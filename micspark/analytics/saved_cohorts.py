@@ -11,7 +11,8 @@ from micspark.analytics.cohorts import headline_figures
 from micspark.analytics.lookups import restrict_to_panel
 from micspark.functions.rounding import round_mic
 from micspark.operators.joins import broadcast_if_small
-from micspark.operators.tally import describe, marginal_tallies, row_count, tally
+from micspark.operators.quantiles import describe
+from micspark.operators.tally import marginal_tallies, row_count, tally
 from micspark.schemas import PAIR
 
 _CELL = ["organism", "year_inserted"]

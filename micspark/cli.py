@@ -42,6 +42,7 @@ _OPTIONS = {
     "service": {"metavar": "URL", "help": "base URL of the record service"},
     "page-log": {"metavar": "PATH", "help": "Parquet log of page requests, read instead of the service"},
     "genomes": {"metavar": "PATH", "help": "Parquet table of metadata, read instead of the service"},
+    "lenient": {"action": "store_true", "help": "go on without the metadata of lookups that keep failing"},
     "site": {"default": "raw", "help": "name under which a live download is filed (default: raw)"},
     "limit": {"type": int, "default": COLD_START_RECORDS, "help": "records per pathogen"},
     "organisms": {"nargs": "*", "metavar": "NAME", "help": "default: all"},
@@ -152,7 +153,9 @@ class Commands:
     def _metadata_source(self) -> MetadataSource | None:
         if self.options.genomes:
             return table_source(self.spark.read.schema(schemas.METADATA).parquet(self.options.genomes))
-        return RecordService(self.options.service).metadata if self.options.service else None
+        if self.options.service:
+            return RecordService(self.options.service, skip_failed_lookups=self.options.lenient).metadata
+        return None
 
     def _first_records(self) -> DataFrame:
         if self.options.archive:
@@ -161,6 +164,7 @@ class Commands:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser. Each sub-command lists the options it needs, needs one of, and may have."""
     parser = argparse.ArgumentParser(prog="micspark", description="Antimicrobial susceptibility surveillance.")
     parser.set_defaults(**{name.replace("-", "_"): None for name in _OPTIONS})
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -176,10 +180,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(Commands.download, "snapshots", one_of="service page-log", may_have="site lists")
     command(Commands.load, "store", one_of="raw snapshots", may_have="database lists")
-    command(Commands.enrich, "store", one_of="service genomes", may_have="database")
+    command(Commands.enrich, "store", one_of="service genomes", may_have="lenient database")
     command(Commands.export, "store out", may_have="lists")
-    command(Commands.build, "raw store", may_have="service genomes database lists")
-    command(Commands.refresh, "snapshots store out", one_of="service page-log", may_have="genomes site database lists")
+    command(Commands.build, "raw store", may_have="service genomes lenient database lists")
+    stage_options = "genomes lenient site database lists"
+    command(Commands.refresh, "snapshots store out", one_of="service page-log", may_have=stage_options)
     command(Commands.cold_start, "store", one_of="service archive", may_have="limit database lists")
     command(Commands.dashboard, "store out", may_have="organisms years detail lists")
     command(Commands.watch, "raw out", may_have="every lists")

@@ -1,8 +1,9 @@
 """Starting a dashboard's store and refreshing the data sets that it shows."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from micspark.analytics import cohorts, geography
@@ -39,7 +40,7 @@ def refresh_dashboard(
     heatmap_panel: DataFrame,
     africa: DataFrame,
     folder: str,
-    organisms: list[str] | None = None,
+    organisms: Sequence[str] | None = None,
     years: tuple[int, int] | None = None,
     detail_organism: str | None = None,
 ) -> dict[str, DataFrame]:
@@ -48,24 +49,18 @@ def refresh_dashboard(
     What is not chosen comes from the filter options: all organisms, their whole range of years, and the
     first chosen organism for the antibiotic ranking. An empty list of organisms is refused.
     """
+    # Impossible choices are refused here, before the records are read.
     chosen = Cohort(organisms, *(years or DASHBOARD_YEARS)).organisms
 
     # Nine of the ten data sets need nothing but these two tallies.
     cell = ["organism", "year_inserted"]
     cells, isolates = stored_tallies(records, [*cell, "antibiotic", "measurement_value"], [*cell, "genome_id"])
     options = cohorts.filter_options(cells)
-    offered = collect_small(options)
-    if absent := {*(chosen or ()), detail_organism} - {None, *(row.organism for row in offered)}:
-        log.warning("There are no records of %s", ", ".join(sorted(absent)))
-    if years is None:
-        has_years = offered and offered[0].year_min is not None
-        years = (offered[0].year_min, offered[0].year_max) if has_years else DASHBOARD_YEARS
-    cohort = Cohort(chosen, *years)
-    if detail_organism is None:
-        detail_organism = next(iter(chosen or [row.organism for row in offered]), None)
+    cohort, detail_organism = _with_defaults(collect_small(options), chosen, years, detail_organism)
 
     medians = cohorts.panel_median_mic(cells, heatmap_panel, cohort)
     drugs = sorted({row.antibiotic for row in collect_small(heatmap_panel)})
+    most_tested = cohorts.top_antibiotics(cells, detail_organism, (cohort.year_from, cohort.year_to))
     by_country = geography.country_organism_counts(isolates, metadata, cohort)
     # Both tallies hold every record, so only one of them may count it.
     drugs_and_isolates = union_batches(cells, isolates.withColumn(COPIES, F.lit(0)))
@@ -76,9 +71,22 @@ def refresh_dashboard(
         "cohort_trend": cohorts.trend(cells, cohort),
         "panel_median_mic": medians,
         "mic_matrix": cohorts.mic_matrix(medians, drugs),
-        "top_antibiotics_for_organism": cohorts.top_antibiotics(cells, detail_organism, years),
+        "top_antibiotics_for_organism": most_tested,
         "country_breakdown": geography.country_breakdown(by_country),
         "africa_spotlight": geography.region_spotlight(records, metadata, africa, cohort),
         "africa_share": geography.region_share(isolates, metadata, africa, cohort),
     }
     return write_datasets(records.sparkSession, datasets, folder)
+
+
+def _with_defaults(
+    options: list[Row], organisms: Sequence[str] | None, years: tuple[int, int] | None, detail: str | None
+) -> tuple[Cohort, str | None]:
+    """The cohort and the detail organism, with what is not chosen taken from the filter options."""
+    offered = [row.organism for row in options]
+    if absent := {*(organisms or ()), detail} - {None, *offered}:
+        log.warning("There are no records of %s", ", ".join(sorted(absent)))
+    if years is None:
+        has_years = options and options[0].year_min is not None
+        years = (options[0].year_min, options[0].year_max) if has_years else DASHBOARD_YEARS
+    return Cohort(organisms, *years), detail or next(iter(organisms or offered), None)

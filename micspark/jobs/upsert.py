@@ -53,6 +53,7 @@ class CurrentRecords:
         return malformed
 
     def read(self) -> DataFrame:
+        """The current laboratory records, each with the time of its version."""
         current = lab_only(self._table.read())
         return current.select("record_id", "genome_id", "antibiotic", "measurement_value", "version_at")
 
@@ -64,6 +65,7 @@ class CurrentGenomes:
         self._table = KeyedTable(spark, f"{folder}/current_genomes", _GENOME_VERSION)
 
     def merge_genomes(self, genomes: DataFrame, timed_by: str = "fetched_at") -> None:
+        """Merge metadata rows. Those without a genome id are ignored."""
         self._table.merge(genomes.withColumn("version_at", F.col(timed_by)))
 
     def merge_lookups(self, lookups: DataFrame) -> None:
@@ -71,4 +73,5 @@ class CurrentGenomes:
         self.merge_genomes(lookup_log.answers(lookups), timed_by="requested_at")
 
     def read(self) -> DataFrame:
+        """The nine metadata columns of every genome, and the time of that version."""
         return self._table.read().select(*schemas.METADATA.names, "version_at")

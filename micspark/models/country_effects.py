@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from micspark.analytics.enrichment import latest_metadata
-from micspark.analytics.geography import COUNTRY
 from micspark.analytics.levels import isolate_profiles
 from micspark.functions.rounding import level_to_mic
 from micspark.operators.joins import collect_small
-from micspark.schemas import PAIR
+from micspark.schemas import COUNTRY, PAIR
 from micspark.scratch import materialize
 
 FEW_CELLS = 500_000
@@ -38,25 +37,8 @@ def country_adjusted_mic(
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects are not unique")
-    origins = latest_metadata(genomes, COUNTRY).where(F.col(COUNTRY).isNotNull())
-    cells = materialize(
-        isolate_profiles(records)
-        .join(origins, "genome_id")
-        .select("organism", COUNTRY, F.inline("levels"))
-        .groupBy(*PAIR, COUNTRY)
-        .agg(F.count("*").alias("n"), F.avg("level").alias("level")),
-        "country_cells",
-    )
-    countries = (
-        cells.withColumn("pair_level", _pair_mean("level"))
-        .groupBy(COUNTRY)
-        .agg(
-            F.sum("n").alias("observations"),
-            (F.sum(F.col("n") * F.col("level")) / F.sum("n")).alias("mean_level"),
-            F.sum(F.col("n") * (F.col("level") - F.col("pair_level"))).alias("excess"),
-        )
-    )
-    rows = sorted(collect_small(countries, _MAX_COUNTRIES))
+    cells = materialize(_cells(records, genomes), "country_cells")
+    rows = sorted(collect_small(_country_totals(cells), _MAX_COUNTRIES))
     names = pa.array([row[COUNTRY] for row in rows], pa.string())
     observations, mean_level, excess = np.array([row[1:] for row in rows], dtype=float).reshape(-1, 3).T
 
@@ -75,6 +57,31 @@ def country_adjusted_mic(
     )
 
 
+def _cells(records: DataFrame, genomes: DataFrame) -> DataFrame:
+    """The number ``n`` and mean ``level`` of the isolates of each organism, antibiotic and country."""
+    origins = latest_metadata(genomes, COUNTRY).where(F.col(COUNTRY).isNotNull())
+    return (
+        isolate_profiles(records)
+        .join(origins, "genome_id")
+        .select("organism", COUNTRY, F.inline("levels"))
+        .groupBy(*PAIR, COUNTRY)
+        .agg(F.count("*").alias("n"), F.avg("level").alias("level"))
+    )
+
+
+def _country_totals(cells: DataFrame) -> DataFrame:
+    """Per country: its levels, their mean, and by how much in all they exceed their pairs' means."""
+    return (
+        cells.withColumn("pair_level", _pair_mean("level"))
+        .groupBy(COUNTRY)
+        .agg(
+            F.sum("n").alias("observations"),
+            (F.sum(F.col("n") * F.col("level")) / F.sum("n")).alias("mean_level"),
+            F.sum(F.col("n") * (F.col("level") - F.col("pair_level"))).alias("excess"),
+        )
+    )
+
+
 def _pair_mean(value: str) -> Column:
     pair = Window.partitionBy(*PAIR)
     return F.sum(F.col("n") * F.col(value)).over(pair) / F.sum("n").over(pair)

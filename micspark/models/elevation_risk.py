@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from micspark.analytics.enrichment import latest_metadata
-from micspark.analytics.geography import COUNTRY
 from micspark.analytics.levels import isolate_profiles, with_elevated
 from micspark.analytics.lookups import restrict_to_panel
 from micspark.models.fitting import FOLDS, fold_of_isolate
+from micspark.operators.quantiles import with_wins
 from micspark.operators.skew import join_lookup
-from micspark.operators.tally import COPIES, tally, total, with_wins
-from micspark.schemas import ISOLATE, PAIR
+from micspark.operators.tally import COPIES, tally, total
+from micspark.schemas import COUNTRY, ISOLATE, PAIR
 from micspark.scratch import materialize
 
 _ORIGIN = [COUNTRY, "host_group"]

@@ -9,14 +9,17 @@ _FAR = 35.0
 
 
 def log_density(z: np.ndarray) -> np.ndarray:
+    """The log of the density at ``z``."""
     return -0.5 * (z**2 + math.log(2 * math.pi))
 
 
 def cdf(z: np.ndarray) -> np.ndarray:
+    """The probability of at most ``z``."""
     return 0.5 * np.vectorize(math.erfc, otypes=[float])(-z / math.sqrt(2))
 
 
 def log_cdf(z: np.ndarray) -> np.ndarray:
+    """The log of ``cdf``, also where that underflows."""
     far = np.minimum(z, -_FAR)
     series = log_density(far) - np.log(-far) + np.log1p(-(far**-2) + 3 * far**-4 - 15 * far**-6)
     return np.where(z < -_FAR, series, np.log(cdf(np.maximum(z, -_FAR))))

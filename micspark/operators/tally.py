@@ -1,4 +1,4 @@
-"""Tallies, and exact order statistics computed from them.
+"""Counting rows before shuffling them.
 
 A tally is a table in which each row stands for ``copies`` equal rows. It is combined within each task
 before any shuffle, so a hot key costs one row per task. Functions that count with ``row_count`` take
@@ -8,19 +8,13 @@ plain rows and tallies alike, which lets several reports share one scan.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from micspark.operators.joins import input_bytes
 from micspark.scratch import materialize
 from micspark.session import run_together
 
 COPIES = "copies"
-ONE_TASK_BYTES = 128 * 1024 * 1024
-
-_FINEST_VALUE = 1e-6
-_BANDS_PER_E_FOLD = 1024
 
 
 def weight(df: DataFrame) -> Column:
@@ -58,70 +52,3 @@ def marginal_tallies(df: DataFrame, keys: Sequence[str], *columns: str) -> DataF
     copies = F.when(F.grouping(columns[0]) == 0, row_count(df)).otherwise(0)
     sets = [[*keys, column] for column in columns]
     return df.groupingSets(sets, *keys, *columns).agg(copies.alias(COPIES))
-
-
-def with_positions(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add ``n``, the non-null values of the group, and ``upto``, how many are at most this row's.
-
-    Levels and years are small integers, so a group has few. Concentrations should be a few dozen dilutions
-    too, but nothing stops a source from reporting millions. Unless the whole input would fit one task, they
-    are counted in narrow bands on a log scale, and only the bands' totals meet the rest of their group.
-    """
-    group = Window.partitionBy(*keys)
-    counted = F.sum(F.when(F.col(value).isNotNull(), F.col(COPIES)).otherwise(0))
-    if histogram.schema[value].dataType != DoubleType() or input_bytes(histogram) <= ONE_TASK_BYTES:
-        return histogram.withColumns({"upto": counted.over(group.orderBy(value)), "n": counted.over(group)})
-
-    step = F.signum(value) * F.rint(F.log1p(F.abs(value) / _FINEST_VALUE) * _BANDS_PER_E_FOLD)
-    # Structs are equal even where their fields are null, so a null key stays a group.
-    banded = histogram.withColumn("band", F.struct(*keys, step.alias("step")))
-    group = Window.partitionBy(*(F.col("band")[key] for key in keys))
-    bands = banded.groupBy("band").agg(counted.alias("size"))
-    offsets = bands.select(
-        "band",
-        (F.sum("size").over(group.orderBy("band.step")) - F.col("size")).alias("below"),
-        F.sum("size").over(group).alias("n"),
-    )
-    upto = F.col("below") + counted.over(Window.partitionBy("band").orderBy(value))
-    return banded.join(offsets, "band").withColumn("upto", upto).drop("band", "below")
-
-
-def value_at(value: str, position: Column) -> Column:
-    """Aggregate over ``with_positions``: the value at a sorted position, counted from 1."""
-    return F.min(F.when(F.col("upto") >= position, F.col(value)))
-
-
-def quantile(value: str, numerator: int, denominator: int) -> Column:
-    """Aggregate over ``with_positions``: the value at position ``ceil(n * numerator / denominator)``."""
-    return value_at(value, F.expr(f"(n * {numerator} + {denominator - 1}) div {denominator}"))
-
-
-def describe(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group: ``rows``, then ``n, min, median, max, mean`` of the non-null values, all exact.
-
-    The median of an even group averages its middle two. Spark drops the columns that are not used.
-    """
-    histogram = tally(df, *keys, value)
-    middle_two = quantile(value, 1, 2) + value_at(value, F.expr("n div 2 + 1"))
-    return (
-        with_positions(histogram, keys, value)
-        .groupBy(*keys)
-        .agg(
-            F.sum(COPIES).alias("rows"),
-            F.max("n").alias("n"),
-            F.min(value).alias("min"),
-            (middle_two / 2).alias("median"),
-            F.max(value).alias("max"),
-            F.try_divide(F.sum(F.col(value) * F.col(COPIES)), F.max("n")).alias("mean"),
-        )
-    )
-
-
-def with_wins(histogram: DataFrame, keys: Sequence[str], value: str, ours: str, theirs: str) -> DataFrame:
-    """Compare two samples that are counted per distinct value in the columns ``ours`` and ``theirs``.
-
-    Adds ``wins``: the pairs of one member from each sample in which ours has this value and is the higher,
-    ties counting half. Its sum is the Mann-Whitney statistic, found without forming any pair.
-    """
-    upto = F.sum(theirs).over(Window.partitionBy(*keys).orderBy(value))
-    return histogram.withColumn("wins", F.col(ours) * (upto - F.col(theirs) / 2))

@@ -45,6 +45,7 @@ class Archive:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """One of ``TABLES``, or its built-in stand-in if the archive has none."""
         if name in BUILT_IN and not filesystem.exists(self.spark, f"{self.folder}/{name}.parquet"):
             return BUILT_IN[name](self.spark)
         return self._spread(name, self._scan(name))
@@ -71,9 +72,11 @@ class Archive:
         return normalize_records(self.stream("ast_records"), self.table("pathogens"), keep=["fetched_at"])
 
     def panel(self, name: str) -> DataFrame:
+        """The pairs of the 'clinical' or the 'heatmap' panel."""
         return panel_pairs(self.table("drug_panels"), name)
 
     def region(self, name: str) -> DataFrame:
+        """The countries of one region."""
         return region_members(self.table("region_countries"), name)
 
     def _scan(self, name: str) -> DataFrame:
@@ -94,4 +97,5 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def output_store(spark: SparkSession, out_dir: str | None) -> Store:
+    """The store in ``output_folder``."""
     return Store(spark, output_folder(spark, out_dir))

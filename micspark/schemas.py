@@ -106,6 +106,7 @@ DRUG_PANELS = struct(panel=TEXT, organism=TEXT, antibiotic=TEXT)
 REGION_COUNTRIES = struct(country=TEXT, region_name=TEXT)
 COHORTS = struct(cohort_id=LONG, organisms=ArrayType(TEXT), year_from=INT, year_to=INT)
 
-# Compound keys. A genome id that occurs under two organism labels counts as two isolates.
+# Common keys. A genome id that occurs under two organism labels counts as two isolates.
 ISOLATE = ["organism", "genome_id"]
 PAIR = ["organism", "antibiotic"]
+COUNTRY = "isolation_country"

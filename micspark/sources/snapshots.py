@@ -38,6 +38,7 @@ class SnapshotStore:
         self._manifest = Table(spark, f"{root}/manifest", _MANIFEST)
 
     def is_empty(self) -> bool:
+        """Whether no snapshot was ever saved. One without records counts as saved."""
         return self._manifest.row_count() == 0
 
     def save(self, log: PageLog, pathogens: DataFrame) -> None:

@@ -53,6 +53,7 @@ class Table:
         return max(editions, default=None)
 
     def exists(self) -> bool:
+        """Whether the table was ever published, even without rows."""
         return self.edition() is not None
 
     def row_count(self) -> int:

@@ -32,6 +32,7 @@ class LandedFiles:
     folder: str
 
     def start(self, files: DataFrame, pathogens: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start from a stream of files, such as ``raw_files.stream_raw_folder``."""
         status = F.when(F.col("objects").isNull(), "quarantined").otherwise("loaded").alias("status")
         raw = (
             with_objects(snapshot_files(files))
@@ -63,6 +64,8 @@ class RecordUpserts:
     folder: str
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start from raw records of any evidence, timed by ``fetched_at``."""
+
         def merge(batch: DataFrame, _batch_id: int) -> None:
             CurrentRecords(batch.sparkSession, self.folder).merge_records(batch)
 
@@ -70,6 +73,7 @@ class RecordUpserts:
         return runner.start(versions.writeStream.foreachBatch(merge), self.folder, "current_records", interval)
 
     def read(self) -> DataFrame:
+        """The current laboratory records as of the last finished batch."""
         return CurrentRecords(self.spark, self.folder).read()
 
 
@@ -86,11 +90,14 @@ class LateMetadataEnrichment:
     folder: str
 
     def start_records(self, raw: DataFrame, pathogens: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start appending the laboratory records of a raw stream."""
         records = normalize_records(raw, pathogens, keep=["fetched_at"])
         writer = records.writeStream.format("parquet").option("path", f"{self.folder}/arrived_records")
         return runner.start(writer, self.folder, "arrived_records", interval)
 
     def start_genomes(self, genomes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start merging a stream of metadata, timed by ``fetched_at``."""
+
         def merge(batch: DataFrame, _batch_id: int) -> None:
             CurrentGenomes(batch.sparkSession, self.folder).merge_genomes(batch)
 

@@ -7,14 +7,13 @@ from pyspark.sql.types import StructType
 
 from micspark.analytics.cohorts import DEFAULT_COHORT, Cohort
 from micspark.analytics.enrichment import latest_metadata, with_countries
-from micspark.analytics.geography import COUNTRY
 from micspark.analytics.levels import usable_mics
 from micspark.analytics.lookups import restrict_to_panel
 from micspark.analytics.reports import pair_mic_statistics
 from micspark.functions.dates import iso_date, utc_day
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.tally import COPIES, tally
-from micspark.schemas import DOUBLE, INSTANT, ISOLATE, LONG, PAIR, TEXT, struct
+from micspark.schemas import COUNTRY, DOUBLE, INSTANT, ISOLATE, LONG, PAIR, TEXT, struct
 from micspark.scratch import materialize
 from micspark.sources.keyed_table import KeyedTable
 from micspark.sources.tables import Table, write_dataset

@@ -32,7 +32,10 @@ def frame(spark, schema, rows):
 
 def write_parquet(path, schema, rows):
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), path)
+    # Under a hidden name first, so that a running stream never sees half a file.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(arrow_table(schema, rows), hidden)
+    hidden.rename(path)
 
 
 def rows_of(df, *columns):

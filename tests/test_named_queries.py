@@ -1,5 +1,7 @@
 """Every ready-made query, against its SQL statement where it has one."""
 
+import csv
+
 import pytest
 
 from micspark.plans.catalog import named_queries
@@ -10,14 +12,17 @@ from tests.compare import assert_matches_sql, connect
 QUERIES = named_queries()
 STATEMENTS = statements()
 
-IN_REPORT_ORDER = {
-    "records_by_organism",
+EXPORTED = (
     "organism_summary",
     "top_antibiotics_per_organism",
     "top_pairs_mic",
     "yearly_coverage",
     "typing_methods",
     "clinical_pairs_mic",
+)
+IN_REPORT_ORDER = {
+    *EXPORTED,
+    "records_by_organism",
     "top_antibiotics_for_organism",
     "top_countries_by_genomes",
     "top_countries_by_records",
@@ -43,3 +48,22 @@ def test_query_matches_its_statement(spark, archive, name):
 def test_estimates_are_numbers_whatever_the_input(spark, archive, name):
     for row in QUERIES[name](spark, archive).toArrow().to_pylist():
         assert all(value == value for value in row.values()), row
+
+
+def test_each_stored_dashboard_data_set_equals_the_query_of_its_name(spark, archive, tmp_path):
+    names = [row.dataset for row in QUERIES["refresh_dashboard"](spark, archive, str(tmp_path)).collect()]
+    assert len(names) == 10
+    for name in names:
+        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), connect(archive), STATEMENTS[name])
+
+
+def test_another_program_reads_the_exported_reports_in_full(spark, archive, tmp_path):
+    QUERIES["export_reports"](spark, archive, str(tmp_path))
+    for path, name in zip(sorted(tmp_path.glob("q*/*.tsv")), EXPORTED, strict=True):
+        expected = connect(archive).sql(STATEMENTS[name])
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *lines = csv.reader(file, delimiter="\t")
+        assert header == expected.columns
+        for line, row in zip(lines, expected.fetchall(), strict=True):
+            values = [text or None if value is None else type(value)(text) for text, value in zip(line, row)]
+            assert values == pytest.approx(list(row))

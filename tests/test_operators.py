@@ -16,9 +16,10 @@ from micspark.operators.components import connected_components
 from micspark.operators.moments import co_moments
 from micspark.operators.neighbors import nearest_neighbors
 from micspark.operators.projection import union_batches
+from micspark.operators.quantiles import describe
 from micspark.operators.ranking import greatest_per_key, leading_rows, shuffled_ranks
 from micspark.operators.skew import hot_keys
-from micspark.operators.tally import describe, tally
+from micspark.operators.tally import tally
 from micspark.operators.timeline import with_adjacent_events
 from tests.brute_force import components_of
 from tests.builders import frame, nulls_last, rows_of, sorted_rows
@@ -26,7 +27,7 @@ from tests.builders import frame, nulls_last, rows_of, sorted_rows
 
 @pytest.mark.parametrize("one_task_bytes", [0, 2**30])
 def test_describe_is_exact_for_rows_and_for_their_tally(spark, monkeypatch, one_task_bytes):
-    monkeypatch.setattr("micspark.operators.tally.ONE_TASK_BYTES", one_task_bytes)
+    monkeypatch.setattr("micspark.operators.quantiles.ONE_TASK_BYTES", one_task_bytes)
     rng = random.Random(0)
     rows = [(group, rng.choice([None, -1.0, 0.5, 2.0, 64.0])) for group in range(40) for _ in range(group)]
     rows += [(None, None), *((-1, rng.choice([rng.gauss(0, 1e-6), rng.gauss(4, 0.01)])) for _ in range(3000))]

@@ -98,7 +98,7 @@ def test_a_control_strain_is_split_in_the_enriched_view(spark, skewed, tmp_path)
     "name", ["top_pairs_mic", "africa_spotlight", "mixed_unit_bias", "approx_mic_quantiles", "mic_distribution"]
 )
 def test_banded_quantiles_give_the_same_rows_from_one_scan(spark, tmp_path, monkeypatch, settings, name):
-    monkeypatch.setattr("micspark.operators.tally.ONE_TASK_BYTES", 0)
+    monkeypatch.setattr("micspark.operators.quantiles.ONE_TASK_BYTES", 0)
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     write_awkward_archive(tmp_path)
     result = named_queries()[name](spark, str(tmp_path))

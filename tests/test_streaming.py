@@ -10,12 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from micspark import schemas
+from micspark.plans.archive import Archive
 from micspark.plans.statements import statements
 from micspark.plans.streams import queries
 from micspark.sources.keyed_table import KeyedTable
 from micspark.sources.raw_files import stream_raw_folder
 from micspark.streaming.ingestion import LandedFiles
 from micspark.streaming.runner import finish
+from micspark.streaming.summaries import MonthlyCoverage
 from tests.awkward_archive import write_awkward_archive
 from tests.builders import KP, at, genome, raw_record, rows_of, sorted_rows, write_parquet
 from tests.compare import assert_matches_sql, connect
@@ -122,6 +124,22 @@ def test_country_counts_survive_a_stop_between_their_two_writes(inbox, monkeypat
     assert rows_of(inbox.run(queries.stream_country_counts)) == [("Kenya", KP, 2, 1)]
 
 
+def test_a_running_stream_keeps_its_table_current(spark, inbox):
+    inbox.deliver([raw_record(fetched_at=at())])
+    coverage = MonthlyCoverage(spark, str(inbox.folder / "out"))
+    query = coverage.start(Archive(spark, str(inbox.folder)).record_stream(), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(coverage.read()) == [("2020-06", KP, 1, 1)]
+        inbox.deliver([raw_record(date_inserted="2024-01-01", fetched_at=at(days)) for days in (30.9, 31)])
+        # The first wait may be ended by a trigger that had listed the folder just before the delivery.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert sorted_rows(coverage.read()) == [("2020-06", KP, 1, 1), ("2024-01", KP, 2, 1)]
+    finally:
+        query.stop()
+
+
 def test_files_landing_in_a_folder_are_loaded_once_or_quarantined(spark, pathogens, tmp_path):
     raw, landed = tmp_path / "raw", LandedFiles(spark, str(tmp_path / "out"))
     (raw / "site").mkdir(parents=True)

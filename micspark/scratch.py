@@ -6,6 +6,7 @@ optimizer learns their true size, which is what lets later joins broadcast them
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,10 +30,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/micspark/{name}_{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, parquet_options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute ``df`` once and return it without its lineage. It lasts as long as the application."""
     spark = df.sparkSession
     folder = new_folder(spark, name)
     filesystem.make_temporary_folder(spark, folder)
-    df.write.mode("append").parquet(folder)
+    df.write.mode("append").options(**(parquet_options or {})).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

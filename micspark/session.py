@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -25,6 +26,8 @@ TUNING = {
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``TUNING`` applied. ``settings`` take precedence over it."""
+    # Spark's own default of 1 GB cannot hold a page per core. Any explicit memory setting overrides this.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "8g")
     conf = SparkConf().setAppName("micspark").setAll(list({**TUNING, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)

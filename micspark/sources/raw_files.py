@@ -16,7 +16,7 @@ from micspark.operators.joins import collect_small
 from micspark.operators.projection import union_batches, with_column_once
 from micspark.scratch import materialize
 
-LARGE_FILE_BYTES = 128 * 1024 * 1024
+LARGE_FILE_BYTES = 32 * 1024 * 1024
 
 # By default a file stream skips a file that is dated a week before the newest, as a late copy may well be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)

@@ -18,36 +18,27 @@ from micspark.operators.quantiles import describe
 from micspark.operators.tally import COPIES, row_count, tally
 from micspark.schemas import COUNTRY, ISOLATE
 
+_DIMENSIONS = ["organism", "year_inserted", COUNTRY]
+
 
 def coverage_cube(records: DataFrame, genomes: DataFrame) -> DataFrame:
     """Records, isolates and antibiotics by organism, year and country, with every subtotal, all exact.
 
     ``rolled_up`` adds 4 if the organism is summed over, 2 for the year and 1 for the country.
     """
-    dimensions = ["organism", "year_inserted", COUNTRY]
-    located = (
-        records.groupBy(*ISOLATE, "year_inserted")
-        .agg(row_count(records).alias(COPIES), F.collect_set("antibiotic").alias("drugs"))
-        .join(latest_metadata(genomes, COUNTRY), "genome_id", "left")
-    )
-    # Isolates and drugs go on rows of their own, so the drugs collapse before the cube repeats each row.
-    is_isolate = F.col("antibiotic").isNull()
-    members = located.withColumn("antibiotic", F.explode(F.array_append("drugs", F.lit(None)))).withColumns(
-        {"genome_id": F.when(is_isolate, F.col("genome_id")), COPIES: F.when(is_isolate, F.col(COPIES))}
-    )
+    member = ["footprint", "antibiotic"]
     return (
-        tally(members, *dimensions, "genome_id", "antibiotic")
-        .groupingSets(
-            [[*subset, "genome_id", "antibiotic"] for subset in _subsets(dimensions)],
-            "genome_id",
-            "antibiotic",
-            *dimensions,
+        _cube_members(records, genomes)
+        .groupingSets([[*member, *subset] for subset in _subsets(_DIMENSIONS)], *member, *_DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("records").alias("records"),
+            F.max("isolates").alias("isolates"),
         )
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum(COPIES).alias(COPIES))
-        .groupBy("rolled_up", *dimensions)
+        .groupBy("rolled_up", *_DIMENSIONS)
         .agg(
-            F.sum(COPIES).alias("records"),
-            F.count("genome_id").alias("isolates"),
+            F.sum("records").alias("records"),
+            F.sum("isolates").alias("isolates"),
             F.count("antibiotic").alias("antibiotics"),
         )
     )
@@ -143,6 +134,30 @@ def reporting_lag(records: DataFrame, genomes: DataFrame, years: tuple[int, int]
     )
 
 
+def _cube_members(records: DataFrame, genomes: DataFrame) -> DataFrame:
+    """Per finest cell: a row for each ``antibiotic``, and one for each ``footprint`` with its counts.
+
+    A genome's footprint is a digest of the cells that it occurs in. Genomes with one footprint fall into the
+    same subtotals, so they can be counted before the cube, which then repeats footprints instead of genomes.
+    """
+    located = (
+        records.groupBy(*ISOLATE, "year_inserted")
+        .agg(row_count(records).alias("records"), F.collect_set("antibiotic").alias("drugs"))
+        .join(latest_metadata(genomes, COUNTRY), "genome_id", "left")
+    )
+    cells = F.sort_array(F.collect_list(F.struct(*_DIMENSIONS)).over(Window.partitionBy("genome_id")))
+    counts_genome = F.col("antibiotic").isNull()
+    return (
+        located.withColumn("footprint", F.unhex(F.sha2(F.to_json(cells), 256)))
+        .withColumn("antibiotic", F.explode(F.array_append("drugs", F.lit(None))))
+        .groupBy(*_DIMENSIONS, F.when(counts_genome, F.col("footprint")).alias("footprint"), "antibiotic")
+        .agg(
+            F.sum(F.when(counts_genome, F.col("records"))).alias("records"),
+            F.count(F.when(counts_genome, F.col("genome_id"))).alias("isolates"),
+        )
+    )
+
+
 def _subsets(names: list[str]) -> list[tuple[str, ...]]:
     return [subset for size in range(len(names) + 1) for subset in combinations(names, size)]
 

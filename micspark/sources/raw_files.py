@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from micspark import filesystem, schemas
-from micspark.functions.json_text import object_array
+from micspark.functions.json_text import is_json, object_array
 from micspark.operators.joins import collect_small
 from micspark.operators.projection import union_batches, with_column_once
 from micspark.scratch import materialize
@@ -82,7 +82,9 @@ def _paths_above(found: DataFrame, size: int) -> list[str]:
 def _read_by_record(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Cut files at the text between two records. JSON strings hold no raw line breaks, so it is unambiguous."""
     piece = F.col("value")
-    opens, closes = piece.rlike(r"\A\s*\["), piece.rlike(r"\}\n?\]\s*\z")
+    opens = piece.rlike(r"\A\s*\[")
+    # A file that is laid out in another way stays one piece.
+    closes = piece.rlike(r"\n  \}\s*\]\s*\z") | (opens & is_json(piece))
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     pieces = (
         spark.read.text([filesystem.literal(name) for name in paths], lineSep=_BETWEEN_RECORDS)

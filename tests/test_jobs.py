@@ -73,6 +73,8 @@ def test_large_files_are_split_and_load_the_same(spark, pathogens, tmp_path, set
     texts = {
         "indented+ [1]": whole + "\n",
         "compact": json.dumps(json.loads(whole)),
+        "windows": whole.replace("\n", "\r\n"),
+        "inline lists": body(*"abcdefgh", notes="here").replace('"here"', '[{"a": 1}]'),
         "cut after a field": whole[: whole.rindex(',\n    "genome_id"')],
         "cut after a record": whole.removesuffix("\n]"),
         "headless": whole[whole.index('"id"') :],
@@ -91,8 +93,8 @@ def test_large_files_are_split_and_load_the_same(spark, pathogens, tmp_path, set
         return files.count(), [sorted_rows(df) for df in (store.records.read(), *audits.values())]
 
     (files, expected), (pieces, actual) = loaded(None), loaded(1000)
-    assert files == 12 and pieces > 1000
-    assert actual == expected and len(expected[0]) == 402
+    assert files == 16 and pieces > 1000
+    assert actual == expected and len(expected[0]) == 3 * 201 + 9
 
 
 def test_nothing_is_written_without_a_matching_file(spark, pathogens, store, tmp_path):

@@ -20,6 +20,11 @@ from micspark.schemas import DOUBLE, INT, LONG, struct
 _LEVEL_WEIGHTS, _TREND_WEIGHTS = (grid.ravel() for grid in np.meshgrid([1.0, 0.8, 0.6, 0.4], [0.0, 0.2, 0.5]))
 _DAMPING = 0.9
 
+# Errors grow with the volume, so an error counts this much less with each year. That leaves about ten
+# degrees of freedom, for which Student's t gives this width for 95%.
+_MEMORY = 0.85
+_INTERVAL_WIDTH = 2.23
+
 # The square root of a Poisson count has this standard deviation; no forecast can be surer.
 _COUNTING_NOISE = 0.5
 
@@ -41,9 +46,10 @@ _FORECAST = struct(
 def forecast_record_volume(records: DataFrame, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """Per organism, the records expected in the year after ``years``, which must all be complete.
 
-    ``low`` and ``high`` bound a rough 95% interval. ``backtest_mae`` is the error of forecasting each
-    past year from those before it, and ``naive_mae`` that of repeating the previous year. ``falling_off``
-    is true if the last year had no records or fell below its own interval. Silent years count as zero.
+    ``low`` and ``high`` bound a nominal 95% interval, which holds about nine times in ten for a noisy, fast
+    growing series. ``backtest_mae`` is the error of forecasting each past year from those before it, and
+    ``naive_mae`` that of repeating the previous year. ``falling_off`` is true if the last year had no records
+    or fell below its own interval. Silent years count as zero.
     """
     yearly = tally(records.where(F.col("year_inserted").between(*years)), "organism", "year_inserted")
     return (
@@ -71,13 +77,15 @@ def _forecast(series: np.ndarray) -> np.ndarray:
     """The next value, and the low and high end of its interval. All weights are tried side by side."""
     roots = np.sqrt(series)
     level = np.full(len(_LEVEL_WEIGHTS), roots[0])
-    trend, squared_error = np.zeros((2, len(level)))
+    trend, squared_error, recent_error = np.zeros((3, len(level)))
     for observed in roots[1:]:
         trend *= _DAMPING
         error = observed - level - trend
         level += trend + _LEVEL_WEIGHTS * error
         trend += _LEVEL_WEIGHTS * _TREND_WEIGHTS * error
         squared_error += error**2
+        recent_error = _MEMORY * recent_error + error**2
     best = squared_error.argmin()
-    spread = max(np.sqrt(squared_error[best] / max(len(series) - 2, 1)), _COUNTING_NOISE)
-    return np.maximum(level[best] + _DAMPING * trend[best] + np.array([0, -2, 2]) * spread, 0) ** 2
+    remembered_years = (_MEMORY ** np.arange(max(len(series) - 1, 1))).sum()
+    margin = _INTERVAL_WIDTH * max(np.sqrt(recent_error[best] / remembered_years), _COUNTING_NOISE)
+    return np.maximum(level[best] + _DAMPING * trend[best] + np.array([0, -margin, margin]), 0) ** 2

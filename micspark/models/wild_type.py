@@ -25,8 +25,8 @@ from micspark.schemas import DOUBLE, LONG, PAIR, struct
 MIN_STUDIES = 5
 MIN_WILD_TYPE = 100
 
-# A peak must reach this share of the tallest one; lower bumps are noise.
-_PEAK_SHARE = 0.2
+# A peak must reach a fifth of the tallest one, or a twentieth if it is this high. Lower bumps are noise.
+_SURE_HEIGHT = 20
 
 # The search grid, in dilutions from the peak: levels looked at, then candidate means and deviations.
 _OFFSETS = np.arange(-6, 6)
@@ -38,7 +38,8 @@ def wild_type_cutoffs(records: DataFrame, coverage: float = 0.99, min_isolates:
     """Per organism and antibiotic: the fitted wild type, its cut-off, and the share of isolates above it.
 
     All studies are pooled and an isolate counts once, however many of them report it. A reading '> x'
-    counts as the next dilution. ``tentative`` marks estimates from too few studies or isolates.
+    counts as the next dilution. ``tentative`` marks estimates from too few studies or isolates. Where
+    fewer than about one isolate in twenty is wild type, the next population up is mistaken for it.
     """
     doubling = F.when(F.col("measurement_sign") == ">", 2).otherwise(1)
     histograms = (
@@ -89,4 +90,5 @@ def _first_peak(level: np.ndarray, count: np.ndarray) -> float:
     """The lowest clear peak of the smoothed histogram. It need not be the tallest: resistance can be commoner."""
     height = np.maximum(2 - np.abs(level[:, None] - level), 0) @ count
     rises = np.append((np.diff(level) == 1) & (np.diff(height) > 0), False)
-    return level[np.argmax(~rises & (height >= _PEAK_SHARE * height.max()))]
+    high_enough = height >= np.clip(_SURE_HEIGHT, height.max() / 20, height.max() / 5)
+    return level[np.argmax(~rises & high_enough)]

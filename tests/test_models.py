@@ -81,7 +81,7 @@ def test_the_bootstrap_interval_matches_resampling_the_isolates(spark, heatmap):
     assert rows_of(distribution_fits.median_mic_confidence(records.repartition(3), heatmap)) == [interval]
 
 
-@pytest.mark.parametrize("resistant", [0, 400, 2500])
+@pytest.mark.parametrize("resistant", [0, 400, 2500, 13_500])
 def test_the_cutoff_ends_the_wild_type_even_when_it_is_the_minority(spark, resistant):
     rng = np.random.default_rng(0)
     levels = np.ceil([*rng.normal(-2.3, 0.8, 1500), *rng.normal(5, 1, resistant), -12])

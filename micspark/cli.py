@@ -16,6 +16,7 @@ from micspark.analytics.lookups import panel_pairs, region_members
 from micspark.analytics.sampling import COLD_START_RECORDS
 from micspark.domain import AFRICA
 from micspark.jobs import dashboard, download, enrich, export, load, warehouse
+from micspark.jobs.upsert import CurrentRecords
 from micspark.plans.archive import BUILT_IN, Archive
 from micspark.plans.catalog import named_queries
 from micspark.session import get_session
@@ -114,6 +115,10 @@ class Commands:
             options.detail,
         )
 
+    def merge(self) -> Audits:
+        """Merge raw files into a table with the current version of each record."""
+        return {"refused_files": CurrentRecords(self.spark, self.options.out).merge_files(self._files())}
+
     def watch(self) -> Audits:
         """Append raw files to a fact table as they land, setting malformed ones aside."""
         landed, files = LandedFiles(self.spark, self.options.out), stream_raw_folder(self.spark, self.options.raw)
@@ -187,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.refresh, "snapshots store out", one_of="service page-log", may_have=stage_options)
     command(Commands.cold_start, "store", one_of="service archive", may_have="limit database lists")
     command(Commands.dashboard, "store out", may_have="organisms years detail lists")
+    command(Commands.merge, "raw out")
     command(Commands.watch, "raw out", may_have="every lists")
     query = command(Commands.query, "archive", may_have="out work")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")

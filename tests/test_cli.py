@@ -4,6 +4,8 @@ import pytest
 
 from micspark import schemas
 from micspark.cli import main
+from micspark.jobs.upsert import CurrentRecords
+from micspark.streaming.ingestion import LandedFiles
 from tests.builders import KP, genome, page, raw_record, rows_of, write_parquet
 
 
@@ -39,6 +41,18 @@ def test_each_stage_runs_alone(spark, run):
     assert rows_of(spark.table("staged.amr_enriched"), "isolation_country") == [("Kenya",)] * 12
 
 
+def test_the_whole_chain(run, tmp_path):
+    assert run("refresh --page-log @/pages.parquet --snapshots @/snapshots --store @/store --out @/reports") == 0
+    assert len(list(tmp_path.glob("reports/*/*.tsv"))) == 6
+
+
+def test_merging_collapses_repeats_and_watching_keeps_them(spark, run, tmp_path):
+    for _ in range(2):
+        assert run("merge --raw @/raw --out @/current") == run("watch --raw @/raw --out @/landed") == 0
+    assert CurrentRecords(spark, str(tmp_path / "current")).read().count() == 1
+    assert LandedFiles(spark, str(tmp_path / "landed")).read().count() == 12
+
+
 def test_a_named_query(spark, run, data_dir, tmp_path):
     assert run(f"query organism_summary --archive {data_dir} --out @/results") == 0
     assert spark.read.parquet(str(tmp_path / "results" / "organism_summary")).count() == 7

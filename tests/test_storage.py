@@ -42,8 +42,9 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
     assert (tmp_path / "neighbour.txt").exists()
 
 
-@pytest.mark.parametrize("compact_at", [0.0, 0.9, 100.0])
-def test_merges_give_the_same_table_in_any_order_and_when_repeated(spark, tmp_path, compact_at):
+@pytest.mark.parametrize(("compact_at", "few_bytes"), [(0.0, 2**20), (0.9, 2**20), (100.0, 2**20), (2.0, 0)])
+def test_merges_give_the_same_table_in_any_order_and_when_repeated(spark, tmp_path, monkeypatch, compact_at, few_bytes):
+    monkeypatch.setattr("micspark.operators.joins.BROADCAST_BYTES", few_bytes)
     rng = random.Random(str(compact_at))
     batches = [
         [(rng.choice([None, *"abcdefghijkl"]), rng.randrange(3), rng.choice([None, "x", "y"])) for _ in range(9)]
@@ -57,6 +58,20 @@ def test_merges_give_the_same_table_in_any_order_and_when_repeated(spark, tmp_pa
         assert sorted_rows(table.read()) == sorted(winners.values())
 
 
+def test_a_stop_while_changes_are_folded_in_loses_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, compact_at=0)
+    table.merge(frame(spark, VERSIONS, [("a", 1, "old")]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("micspark.sources.keyed_table.empty_frame", stop)
+        table.merge(frame(spark, VERSIONS, [("a", 2, "new")]))
+    assert rows_of(table.read()) == [("a", 2, "new")]
+    table.merge(frame(spark, VERSIONS, [("b", 1, "next")]))
+    assert sorted_rows(table.read()) == [("a", 2, "new"), ("b", 1, "next")]
+
+
 def test_reports_keep_their_order_and_awkward_text(spark, tmp_path):
     texts = ["tab\there", '"quoted"', " outer ", "line\nbreak", "cr\r\nlf", "\r", "é\U0001f9a0", "#1", "\\", "", None]
     rows = list(zip(itertools.cycle(texts), range(300)))
@@ -100,6 +115,14 @@ def test_start_up_creates_only_what_is_missing(spark, tmp_path):
     assert (store.records.edition(), store.metadata.edition()) == editions
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(3).write.saveAsTable("occupied.amr_records")
+    with pytest.raises(ValueError, match="another database"):
+        Store(spark, str(tmp_path), "occupied").publish_view()
+    assert spark.table("occupied.amr_records").count() == 3
+
+
 def test_a_database_name_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="database name"):
         Store(spark, str(tmp_path), "a; b")
@@ -110,7 +133,13 @@ def test_intermediate_results_live_in_the_shared_folder(spark):
     assert files and all(scratch.shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    chosen = [None]
+
+    def session_on(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(session_on("yarn"))
+    assert scratch.shared_folder(session_on("local[2]")) == scratch.shared_folder(session_on("local[2]")) == chosen[1]

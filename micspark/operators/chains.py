@@ -1,6 +1,7 @@
 """Following linked lists that are stored one link per row."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.skew import hot_keys, split_by_keys
 from micspark.scratch import materialize
+from micspark.session import run_together
 
 SHORT_CHAIN = 1024
 
@@ -45,18 +47,24 @@ def _walk(links: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
 
 def _double_pointers(reached: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """With the first ``stride`` nodes known and links that jump ``stride`` ahead, find twice as many."""
-    node_key = [*keys, "node"]
-    jumps = links.where(F.col("next") != F.col("node"))
-    stride = 1
+    jumps, stride = links, 1
     while True:
-        ahead = broadcast_if_small(reached).join(jumps, node_key).select(
-            *keys, F.col("next").alias("node"), (F.col("step") + stride).alias("step")
-        )
-        first_visits = reached.unionByName(ahead).groupBy(*node_key).agg(F.min("step").alias("step"))
-        reached = materialize(first_visits, "reached")
+        steps = {"reach": partial(_extended, reached, jumps, keys, stride), "jump": partial(_doubled, jumps, keys)}
+        reached, jumps = run_together(links.sparkSession, steps).values()
         stride *= 2
         if reached.where(F.col("step") == stride - 1).isEmpty():
             return reached
-        arrivals = jumps.select(*keys, F.col("node").alias("origin"), F.col("next").alias("node"))
-        doubled = arrivals.join(jumps, node_key).select(*keys, F.col("origin").alias("node"), "next")
-        jumps = materialize(doubled.where(F.col("next") != F.col("node")), "jumps")
+
+
+def _extended(reached: DataFrame, jumps: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
+    departures = broadcast_if_small(reached).join(jumps, [*keys, "node"]).where(F.col("next").isNotNull())
+    ahead = departures.select(*keys, F.col("next").alias("node"), (F.col("step") + stride).alias("step"))
+    first_visits = reached.unionByName(ahead).groupBy(*keys, "node").agg(F.min("step").alias("step"))
+    return materialize(first_visits, "reached")
+
+
+def _doubled(jumps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Jumps of twice the length. One that ends nowhere, or where it began, can reach nothing new."""
+    arrivals = jumps.select(*keys, F.col("node").alias("origin"), F.col("next").alias("node"))
+    doubled = arrivals.join(jumps, [*keys, "node"]).select(*keys, F.col("origin").alias("node"), "next")
+    return materialize(doubled.where(F.col("next") != F.col("node")), "jumps")

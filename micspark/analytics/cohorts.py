@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from micspark.analytics.lookups import restrict_to_panel
 from micspark.analytics.reports import pair_mic_statistics
 from micspark.domain import DASHBOARD_YEARS, HEATMAP_DRUGS
-from micspark.operators.tally import row_count
+from micspark.operators.tally import COPIES, marginal_tallies, row_count, total
 from micspark.schemas import PAIR
 
 
@@ -63,11 +63,12 @@ def kpis(records: DataFrame, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
 
 def headline_figures(records: DataFrame, *keys: str) -> DataFrame:
     """Records and distinct isolates, antibiotics and years, overall or per ``keys``."""
-    return records.groupBy(*keys).agg(
-        row_count(records).alias("total_records"),
-        F.count_distinct("genome_id").alias("unique_isolates"),
-        F.count_distinct("antibiotic").alias("antibiotics_tracked"),
-        F.count_distinct("year_inserted").alias("years_covered"),
+    distinct_values = marginal_tallies(records, keys, "genome_id", "antibiotic", "year_inserted")
+    return distinct_values.groupBy(*keys).agg(
+        total(COPIES).alias("total_records"),
+        F.count("genome_id").alias("unique_isolates"),
+        F.count("antibiotic").alias("antibiotics_tracked"),
+        F.count("year_inserted").alias("years_covered"),
     )
 
 

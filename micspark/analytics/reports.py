@@ -12,7 +12,7 @@ from micspark.analytics.lookups import restrict_to_panel
 from micspark.domain import REPORT_YEARS
 from micspark.functions.rounding import round_mic
 from micspark.operators.quantiles import describe
-from micspark.operators.tally import row_count
+from micspark.operators.tally import COPIES, marginal_tallies, row_count
 from micspark.schemas import PAIR
 
 
@@ -24,11 +24,12 @@ def records_by_organism(records: DataFrame) -> DataFrame:
 def organism_summary(records: DataFrame) -> DataFrame:
     """Records, distinct antibiotics and distinct isolates per organism."""
     return (
-        records.groupBy("organism")
+        marginal_tallies(records, ["organism"], "antibiotic", "genome_id")
+        .groupBy("organism")
         .agg(
-            row_count(records).alias("total_records"),
-            F.count_distinct("antibiotic").alias("antibiotics_tested"),
-            F.count_distinct("genome_id").alias("unique_isolates"),
+            F.sum(COPIES).alias("total_records"),
+            F.count("antibiotic").alias("antibiotics_tested"),
+            F.count("genome_id").alias("unique_isolates"),
         )
         .orderBy(F.desc("total_records"), "organism")
     )

@@ -115,6 +115,11 @@ def test_the_draw_has_the_exact_size_is_fair_and_repeats(spark):
     assert sample == drawn(records.orderBy(F.desc("genome_id")), 1) != drawn(records, 2)
 
 
+def test_a_share_that_is_inexact_in_binary_draws_no_extra_isolate(spark):
+    hundred = facts(spark, [fact(str(n)) for n in range(100)])
+    assert sampling.draw_isolates(hundred, share=0.07).where("sampled").count() == 7
+
+
 def test_the_sampled_store_holds_whole_isolates(spark, data_dir, tmp_path):
     draw = estimates.sample_whole_isolates(spark, data_dir, str(tmp_path), share=0.25)
     stored = Store(spark, str(tmp_path)).records.read().groupBy("organism", "genome_id").count()

@@ -156,6 +156,13 @@ def test_a_later_run_replaces_only_its_own_day(spark, pathogens, tmp_path):
     assert [json.loads(text) for (text,) in rows_of(snapshots.records(), "record_json")] == [raw_record(id="d")]
 
 
+def test_a_run_that_was_resumed_completes_its_snapshot(spark, pathogens, tmp_path):
+    snapshots, pages = SnapshotStore(spark, str(tmp_path)), [page("*", "a", body("a")), page("a", None, body("b"))]
+    for logged, expected in ((pages[:1], ("failed", 1)), (pages, ("complete", 2))):
+        stored = download_snapshots(page_log(spark, logged), pathogens, snapshots)["snapshots"]
+        assert rows_of(stored, "status", "records") == [expected]
+
+
 def test_a_refresh_that_stops_at_any_table_can_be_run_again(spark, pathogens, clinical, store, tmp_path, monkeypatch):
     requests = page_log(spark, [page("*", None, body("a", "b"))])
     source = table_source(genomes(spark, [genome("573.1", "Kenya")]))

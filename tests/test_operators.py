@@ -117,6 +117,7 @@ def test_nearest_neighbors_are_exact(spark, tile_size):
     rng = np.random.default_rng(0)
     groups = {
         "spread": [*rng.integers(-5, 6, (250, 4)).tolist(), *[[0, 0, 0, 0]] * 120, [90, -90, 0, 3]],
+        "line": [[place] for place in range(130)],
         "few": [[1], [1], [7]],
         "alone": [[2, 2]],
     }

@@ -118,6 +118,7 @@ def test_nearest_neighbors_are_exact(spark, tile_size):
     groups = {
         "spread": [*rng.integers(-5, 6, (250, 4)).tolist(), *[[0, 0, 0, 0]] * 120, [90, -90, 0, 3]],
         "line": [[place] for place in range(130)],
+        "copies across tile edges": [[place // 7] for place in range(210)],
         "few": [[1], [1], [7]],
         "alone": [[2, 2]],
     }

@@ -5,8 +5,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from micspark.operators.components import unite
-
 _ROWS_AT_ONCE = 256
 _FIRST_BLOCK, _LARGEST_BLOCK = 64, 2048
 
@@ -35,7 +33,7 @@ def connect_cases(cases: pa.Table, rule: LinkRule) -> pa.Table:
     root, asking, leader = np.arange(len(cases)), np.arange(len(cases)), None
     waiting, size = np.random.default_rng(0).permutation(len(cases)), _FIRST_BLOCK
     while len(waiting) and len(asking):
-        root = unite(root, *profiles.new_links(asking, waiting[:size], root))
+        root = _unite(root, *profiles.new_links(asking, waiting[:size], root))
         waiting, size = waiting[size:], min(2 * size, _LARGEST_BLOCK)
         if size == _LARGEST_BLOCK:
             leader = np.bincount(root).argmax() if leader is None else leader
@@ -102,3 +100,14 @@ class _Profiles:
 
 def _bitmaps(truth: np.ndarray) -> np.ndarray:
     return np.packbits(truth, axis=1)
+
+
+def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root[i]`` is the lowest node that node i reaches. Returns it as it is with the edges ``a, b`` added."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+    return root

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from micspark.functions.parsing import pmid_list
-from micspark.operators.components import SMALL_GRAPH, connected_components
+from micspark.operators.components import connected_components
 from micspark.operators.skew import join_lookup
 from micspark.operators.tally import COPIES, marginal_tallies
 from micspark.scratch import materialize
@@ -66,7 +66,7 @@ def dominant_sources(records: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
-def study_families(records: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
+def study_families(records: DataFrame) -> DataFrame:
     """Group publications that share isolates, directly or through others.
 
     Each genome ties its publications to the lowest of them. That connects exactly what pairing them all
@@ -78,7 +78,7 @@ def study_families(records: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFr
     ties = join_lookup(links, anchors, ["genome_id"]).groupBy("pmid", "anchor").agg(F.count("*").alias("genomes"))
     ties = materialize(ties, "ties")
 
-    components = connected_components(ties.select(F.col("pmid").alias("a"), F.col("anchor").alias("b")), small_graph)
+    components = connected_components(ties.select(F.col("pmid").alias("a"), F.col("anchor").alias("b")))
     # A genome is counted at its anchor only, so a family's genomes add up without being listed again.
     anchored = F.when(F.col("pmid") == F.col("anchor"), F.col("genomes")).otherwise(0)
     members = (

@@ -43,6 +43,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(target)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``make_temporary_folder`` early. Refuses any other path."""
+    system, target = _locate(spark, path)
+    if not system.cancelDeleteOnExit(target):
+        raise OSError(f"{path} is not a temporary folder of this application")
+    system.delete(target, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

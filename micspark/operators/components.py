@@ -1,54 +1,35 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from micspark.scratch import materialize
-
-SMALL_GRAPH = 1_000_000
+from micspark.operators.skew import HOT_ROWS, salted_join, split_plan
+from micspark.scratch import discard, materialize
 
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
+def connected_components(edges: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """``node, component`` for every node that the bigint edges ``a, b`` connect to another.
 
     A component is named by one of its nodes. In each pass every node merges into the neighbour with the
     lowest hash, which shrinks any graph by a constant share, so even a long chain takes logarithmically
-    many passes. Once at most ``small_graph`` edges remain, one task joins up what is left.
+    many passes. The edges of a node that has more than ``hot_rows`` are joined in several tasks.
     """
     graph = materialize(_simplified(edges), "edges")
-    merges = []
-    while graph.count() > small_graph:
-        merge = materialize(_lowest_neighbours(graph, seed=len(merges)), "merges")
-        merges.append(merge)
-        for end in ("a", "b"):
-            graph = graph.join(merge.withColumnRenamed("node", end), end)
-            graph = graph.withColumn(end, F.col("component")).drop("component")
-        graph = materialize(_simplified(graph), "edges")
-
-    labels = graph.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
-    for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = merge.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+    passes = []
+    while size := graph.count():
+        may_be_hot = hot_rows if size > hot_rows else None
+        merge = materialize(_lowest_neighbours(graph, seed=len(passes)), "merges")
+        passes.append((merge, may_be_hot))
+        contracted = _relabel(_relabel(graph, "a", merge, may_be_hot), "b", merge, may_be_hot)
+        graph, finished = materialize(_simplified(contracted), "edges"), graph
+        discard(finished)
+
+    labels = passes.pop()[0] if passes else graph.toDF("node", "component")
+    for merge, may_be_hot in reversed(passes):
+        labels = _relabel(merge, "component", labels, may_be_hot)
     return labels
 
 
-def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``root[i]`` is the lowest node that node i reaches. Returns it as it is with the edges ``a, b`` added."""
-    root = root.copy()
-    while (apart := root[a] != root[b]).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-    return root
-
-
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
@@ -63,9 +44,8 @@ def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if received := list(batches):
-        edges = pa.Table.from_batches(received)
-        nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-        lowest = unite(np.arange(len(nodes)), *np.split(ends, 2))
-        yield pa.record_batch({"node": nodes, "component": nodes[lowest]})
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot_rows: int | None) -> DataFrame:
+    """Replace the nodes in ``column`` by their labels, where they have one."""
+    hubs = split_plan(rows, [column], hot_rows) if hot_rows else None
+    joined = salted_join(rows, labels.toDF(column, "label"), [column], hubs, "left")
+    return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from micspark.operators.joins import broadcast_if_small
 from micspark.scratch import materialize
 
 HOT_ROWS = 200_000
+# No key beyond this many of the most common can hold more than a ten-thousandth of a table.
+_SPLIT_KEYS = 10_000
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int = HOT_ROWS) -> DataFrame | None:
@@ -30,3 +32,55 @@ def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     the hot key's partition, which it cannot do while one side of the join is still an aggregation.
     """
     return df.join(broadcast_if_small(materialize(lookup, "lookup")), list(keys), how)
+
+
+def split_plan(df: DataFrame, keys: Sequence[str], max_rows: int = HOT_ROWS) -> DataFrame | None:
+    """Into how many ``parts`` each common key, null included, must be cut to leave ``max_rows`` in each.
+
+    Keys are named by their ``key_hash``, so the plan has a fixed greatest size. None if no key needs cutting.
+    """
+    return plan_from_counts(df.groupBy(*keys).count(), keys, max_rows)
+
+
+def plan_from_counts(counts: DataFrame, keys: Sequence[str], max_rows: int = HOT_ROWS) -> DataFrame | None:
+    """``split_plan`` from a table that already has the ``count`` of each key."""
+    common = counts.where(F.col("count") > max_rows).select(
+        F.xxhash64(*keys).alias("key_hash"), F.ceil(F.col("count") / max_rows).alias("parts")
+    )
+    plan = common.orderBy(F.desc("parts")).limit(_SPLIT_KEYS).dropDuplicates(["key_hash"]).toArrow()
+    return counts.sparkSession.createDataFrame(plan) if len(plan) else None
+
+
+def salted_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    plan: DataFrame | None,
+    how: str = "inner",
+    spread_by: Sequence[Column | str] | None = None,
+) -> DataFrame:
+    """``df.join(lookup, keys, how)`` for an inner or a left join, with hot keys cut as ``split_plan`` says.
+
+    The rows of a hot key are dealt to its parts by the hash of ``spread_by``, by default all of their
+    columns, and its lookup rows are repeated for each part. Other rows are joined as they are.
+    """
+    if plan is None:
+        return df.join(lookup, list(keys), how)
+
+    def with_parts(side: DataFrame) -> DataFrame:
+        listed = F.broadcast(plan.toDF("_key_hash", "_parts"))
+        return side.join(listed, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+
+    parts = F.coalesce("_parts", F.lit(1))
+    own_part = F.pmod(F.xxhash64(*(spread_by or df.columns)), parts)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    dealt = with_parts(df).select(*df.columns, own_part.alias("_part"))
+    repeated = with_parts(lookup).select(*lookup.columns, every_part.alias("_part"))
+    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
+
+
+def join_skewed(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = HOT_ROWS
+) -> DataFrame:
+    """``salted_join`` with the hot keys counted first. It reads ``df`` twice, so that should be cheap to read."""
+    return salted_join(df, lookup, keys, split_plan(df, keys, max_rows), how)

@@ -7,11 +7,14 @@ optimizer learns their true size, which is what lets later joins broadcast them
 import tempfile
 import uuid
 from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from micspark import filesystem
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -30,10 +33,26 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/micspark/{name}_{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str, parquet_options: Mapping[str, int] | None = None) -> DataFrame:
-    """Compute ``df`` once and return it without its lineage. It lasts as long as the application."""
+def materialize(df: DataFrame, name: str, parquet_options: Mapping[str, int | str] | None = None) -> DataFrame:
+    """Compute ``df`` once and return it without its lineage. It lasts until ``discard`` or the application's end."""
     spark = df.sparkSession
     folder = new_folder(spark, name)
     filesystem.make_temporary_folder(spark, folder)
     df.write.mode("append").options(**(parquet_options or {})).parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def discard(*results: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again."""
+    for result in results:
+        filesystem.remove_temporary_folder(result.sparkSession, _FOLDERS.pop(result))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished writes before the next large shuffle begins.
+
+    It drops them when their plans are garbage collected, which on a quiet driver happens every half hour.
+    """
+    spark._jvm.System.gc()

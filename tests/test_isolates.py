@@ -97,7 +97,7 @@ def test_a_drug_set_at_exactly_the_threshold_is_frequent(spark):
 
 
 def test_study_families_from_stored_citations_by_contraction_alone(spark, data_dir):
-    families = publications.study_families(Archive(spark, data_dir).records(), small_graph=0)
+    families = publications.study_families(Archive(spark, data_dir).records())
     assert_matches_sql(families, connect(data_dir), statements()["study_families"])
 
 

@@ -100,14 +100,14 @@ def test_follow_chains(spark, short_chain):
     assert sorted_rows(followed, "chain", "step", "node") == expected
 
 
-@pytest.mark.parametrize("small_graph", [0, 150, 10**6])
-def test_connected_components(spark, small_graph):
+@pytest.mark.parametrize("hot_rows", [20, 10**6])
+def test_connected_components(spark, hot_rows):
     rng = random.Random(0)
     path = list(itertools.pairwise(rng.sample(range(300), 300)))
     star = [(1000, leaf) for leaf in range(1000, 1200)]
     sparse = [(rng.randrange(-400, -1), rng.randrange(-400, -1)) for _ in range(180)]
     edges = path + star + sparse + sparse[:20] + [(5000, 5000)]
-    labels = connected_components(frame(spark, "a long, b long", edges), small_graph)
+    labels = connected_components(frame(spark, "a long, b long", edges), hot_rows)
     found = rows_of(labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
     assert sorted(nodes for (nodes,) in found) == [nodes for nodes in components_of(edges) if len(nodes) > 1]
 

@@ -79,20 +79,17 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be between 0 and 3")
     spark = fingerprints.sparkSession
-    points = (
-        fingerprints.select("fingerprint")
-        .withColumn("syndrome", _syndrome(F.col("fingerprint")))
-        .withColumn("home", F.expr("fingerprint ^ if(syndrome = 0, 0L, shiftleft(1L, syndrome))"))
-    )
+    word = F.col("fingerprint")
+    points = fingerprints.select(word, _syndrome(word).alias("syndrome"), _home(word).alias("home"))
     residents = points.select(F.col("home").alias("anchor"), F.col("fingerprint").alias("b"))
     visitors = (
         points.repartition(shuffle_width(spark), F.xxhash64("fingerprint"))
         .join(F.broadcast(_flips_to_anchors(spark, _COVERING_RADIUS + max_distance)), "syndrome")
-        .withColumn("anchor", F.col("fingerprint").bitwiseXOR(F.col("flips")))
+        .withColumn("anchor", word.bitwiseXOR(F.col("flips")))
         .where(F.col("anchor") >= F.col("home"))
         .select("anchor", F.col("fingerprint").alias("a"))
     )
-    share_a_home = _distance("a", "anchor") <= _COVERING_RADIUS
+    share_a_home = _home(F.col("a")) == F.col("anchor")
     return (
         visitors.join(residents.hint("shuffle_hash"), "anchor")
         .where((_distance("a", "b") <= max_distance) & (~share_a_home | (F.col("a") < F.col("b"))))
@@ -148,6 +145,12 @@ def _syndrome(word: Column) -> Column:
     return sum(parity(check) for check in range(6))
 
 
+def _home(word: Column) -> Column:
+    """The nearest anchor: a syndrome other than zero is the position of the one bit to flip."""
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), _syndrome(word))
+    return word.bitwiseXOR(flip.bitwiseAND(~1))
+
+
 def _flips_to_anchors(spark: SparkSession, reach: int) -> DataFrame:
     """``syndrome, flips``: every mask of at most ``reach`` bits, and the syndrome of the words it turns into anchors."""
     choices = [positions for size in range(reach + 1) for positions in combinations(range(64), size)]

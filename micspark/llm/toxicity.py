@@ -37,10 +37,13 @@ MAX_FEATURES = 2000
 
 _WORD = re.compile(r"[^\W_]+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7, 8)
 _SWAPS = pa.schema({"removed": pa.list_(pa.int32()), "added": pa.list_(pa.int32()), "weight": pa.float64()})
 _MAX_SWEEPS = 200
-_RIDGE = 0.02
+# Chance gives a feature so high a chi-square statistic about once in 100,000 times.
+_SIGNIFICANT = 20.0
+# The log ratio of a feature's rates in toxic and other texts at which the ridge penalty applies as it is given.
+_STRONG_EVIDENCE = 4.0
 
 
 @dataclass(frozen=True)
@@ -66,8 +69,8 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    pairing: float = 5.0,
-    sparsity: float = 0.5,
+    pairing: float = 20.0,
+    ridge: float = 0.5,
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
     id_column: str = "doc_id",
@@ -79,15 +82,15 @@ def fit_toxicity(
     Other labels and null ids are ignored. Of conflicting labels toxic wins, and of several texts with one id the
     greatest. Without examples of both labels, every text gets the smoothed base rate.
 
-    The fit sees a hash sample of at most ``max_examples`` ids, and the ``max_features`` features that point most
-    strongly to toxicity. No feature can count against it, so padding an insult with harmless text does not hide it.
-    ``pairing`` is the weight of one sentence's counterfactuals and ``sparsity`` the L1 penalty, both measured in
-    labelled examples.
+    The fit sees a hash sample of at most ``max_examples`` ids, with both labels weighted equally, and at most
+    ``max_features`` features that point significantly to toxicity. No feature can count against it, so padding an
+    insult with harmless text does not hide it. ``pairing`` is the weight of one sentence's counterfactuals, measured
+    in labelled examples. ``ridge`` shrinks the weights, and much more so for features that harmless texts have too.
     """
     texts = docs.select(id_column, text_column).toDF("id", "text")
     sample = _sample(texts, labels.select(id_column, label_column).toDF("id", "label"), max_examples)
     size, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    features = _telling_features(sample, size, toxic, max_features) if 0 < toxic < size else []
+    features = _telling_features(sample, size, toxic, max_features) if 0 < toxic < size else {}
     if not features:
         return ToxicityModel({}, log((toxic + 1) / (size - toxic + 1)))
 
@@ -96,7 +99,8 @@ def fit_toxicity(
     examples = sample.groupBy(present("text").alias("present"), "label").count().orderBy("present", "label").toArrow()
     swaps = _swaps(sample, index, identity_terms).orderBy("removed", "added").toArrow()
     discard(sample)
-    weights, intercept = _minimise_loss(examples, swaps, len(features), pairing, sparsity)
+    ridges = ridge * (_STRONG_EVIDENCE / np.array(list(features.values()))) ** 4
+    weights, intercept = _minimise_loss(examples, swaps, pairing, ridges)
     return ToxicityModel({name: weight for name, weight in zip(features, weights.tolist()) if weight}, intercept)
 
 
@@ -128,18 +132,20 @@ def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame
     return materialize(examples.select("label", "text"), "examples")
 
 
-def _telling_features(sample: DataFrame, size: int, toxic: int, max_features: int) -> list[str]:
-    """The features that are most over-represented in toxic examples, by the chi-square statistic."""
+def _telling_features(sample: DataFrame, size: int, toxic: int, max_features: int) -> dict[str, float]:
+    """The features most over-represented in toxic examples, by chi-square, with the log ratio of their two rates."""
     features_of = F.pandas_udf(lambda texts: texts.map(lambda text: list(_features(_words(text)))), "array<string>")
     counts = (
         sample.select("label", F.explode_outer(features_of("text")).alias("feature"))
         .groupBy("feature")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
     )
-    excess = F.col("toxic") - F.col("texts") * (toxic / size)
-    strength = excess * excess / (F.col("texts") * (size + 1 - F.col("texts")))
-    telling = counts.where(F.col("feature").isNotNull() & (F.col("toxic") > 1) & (excess > 0))
-    return [row.feature for row in telling.orderBy(strength.desc(), "feature").take(max_features)]
+    rate, texts, hits = toxic / size, F.col("texts"), F.col("toxic")
+    excess = hits - texts * rate
+    chi_square = excess * excess * size / (texts * (size + 1 - texts) * rate * (1 - rate))
+    log_ratio = F.log((hits / rate + 0.5) / ((texts - hits) / (1 - rate) + 0.5))
+    telling = counts.where(F.col("feature").isNotNull() & (hits > 1) & (excess > 0) & (chi_square > _SIGNIFICANT))
+    return dict(telling.orderBy(chi_square.desc(), "feature").select("feature", log_ratio).take(max_features))
 
 
 def _swaps(sample: DataFrame, index: Mapping[str, int], identity_terms: Sequence[Sequence[str]]) -> DataFrame:
@@ -165,11 +171,11 @@ def _swaps(sample: DataFrame, index: Mapping[str, int], identity_terms: Sequence
     return swaps.groupBy("removed", "added").agg(F.round(F.sum("weight"), 6).alias("weight"))
 
 
-def _minimise_loss(
-    examples: pa.Table, swaps: pa.Table, features: int, pairing: float, sparsity: float
-) -> tuple[np.ndarray, float]:
+def _minimise_loss(examples: pa.Table, swaps: pa.Table, pairing: float, ridges: np.ndarray) -> tuple[np.ndarray, float]:
     """Non-negative weights and the intercept, by coordinate descent with clipped Newton steps."""
-    labels, counts = examples["label"].to_numpy(), examples["count"].to_numpy()
+    features, labels, counts = len(ridges), examples["label"].to_numpy().astype(int), examples["count"].to_numpy()
+    class_sizes = np.bincount(labels, counts)
+    counts = counts * class_sizes.max() / class_sizes[labels]
     having = _rows_by_feature(examples["present"], features)
     removing, adding = (_rows_by_feature(swaps[side], features) for side in ("removed", "added"))
     stiffness = pairing * swaps["weight"].to_numpy()
@@ -178,7 +184,7 @@ def _minimise_loss(
 
     def derivatives(rows: np.ndarray | slice) -> tuple[float, float]:
         scores = (1 + np.tanh(logits[rows] / 2)) / 2
-        return counts[rows] @ (scores - labels[rows]), counts[rows] @ (scores * (1 - scores)) + _RIDGE
+        return counts[rows] @ (scores - labels[rows]), counts[rows] @ (scores * (1 - scores)) + 1e-9
 
     for _ in range(_MAX_SWEEPS):
         slope, curvature = derivatives(slice(None))
@@ -187,7 +193,7 @@ def _minimise_loss(
         logits += step
         for feature, (rows, removed, added) in enumerate(zip(having, removing, adding)):
             slope, curvature = derivatives(rows)
-            slope += sparsity + _RIDGE * weights[feature]
+            slope, curvature = slope + ridges[feature] * weights[feature], curvature + ridges[feature]
             if len(removed) or len(added):
                 slope += stiffness[removed] @ logit_changes[removed] - stiffness[added] @ logit_changes[added]
                 curvature += stiffness[removed].sum() + stiffness[added].sum()

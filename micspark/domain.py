@@ -37,20 +37,20 @@ PATHOGENS = (
 # Drugs per pathogen: the clinically critical ones, and those shown in the dashboard's heatmap.
 DRUG_PANELS = {
     "clinical": {
-        "Enterococcus faecium": "ampicillin daptomycin linezolid vancomycin",
-        "Staphylococcus aureus": "daptomycin linezolid oxacillin vancomycin",
-        "Klebsiella pneumoniae": "colistin imipenem meropenem tigecycline",
-        "Acinetobacter baumannii": "ciprofloxacin colistin imipenem meropenem",
-        "Pseudomonas aeruginosa": "ciprofloxacin colistin imipenem meropenem",
-        "Enterobacter cloacae": "ceftriaxone ciprofloxacin imipenem meropenem",
+        "Enterococcus faecium": ("ampicillin", "daptomycin", "linezolid", "vancomycin"),
+        "Staphylococcus aureus": ("daptomycin", "linezolid", "oxacillin", "vancomycin"),
+        "Klebsiella pneumoniae": ("colistin", "imipenem", "meropenem", "tigecycline"),
+        "Acinetobacter baumannii": ("ciprofloxacin", "colistin", "imipenem", "meropenem"),
+        "Pseudomonas aeruginosa": ("ciprofloxacin", "colistin", "imipenem", "meropenem"),
+        "Enterobacter cloacae": ("ceftriaxone", "ciprofloxacin", "imipenem", "meropenem"),
     },
     "heatmap": {
-        "Enterococcus faecium": "ampicillin daptomycin gentamicin linezolid teicoplanin vancomycin",
-        "Staphylococcus aureus": "ciprofloxacin daptomycin gentamicin linezolid oxacillin vancomycin",
-        "Klebsiella pneumoniae": "amikacin ciprofloxacin colistin gentamicin imipenem meropenem",
-        "Acinetobacter baumannii": "amikacin ciprofloxacin colistin gentamicin imipenem meropenem",
-        "Pseudomonas aeruginosa": "amikacin ciprofloxacin colistin imipenem meropenem tobramycin",
-        "Enterobacter cloacae": "amikacin ceftriaxone ciprofloxacin gentamicin imipenem meropenem",
+        "Enterococcus faecium": ("ampicillin", "daptomycin", "gentamicin", "linezolid", "teicoplanin", "vancomycin"),
+        "Staphylococcus aureus": ("ciprofloxacin", "daptomycin", "gentamicin", "linezolid", "oxacillin", "vancomycin"),
+        "Klebsiella pneumoniae": ("amikacin", "ciprofloxacin", "colistin", "gentamicin", "imipenem", "meropenem"),
+        "Acinetobacter baumannii": ("amikacin", "ciprofloxacin", "colistin", "gentamicin", "imipenem", "meropenem"),
+        "Pseudomonas aeruginosa": ("amikacin", "ciprofloxacin", "colistin", "imipenem", "meropenem", "tobramycin"),
+        "Enterobacter cloacae": ("amikacin", "ceftriaxone", "ciprofloxacin", "gentamicin", "imipenem", "meropenem"),
     },
 }
 
@@ -58,16 +58,63 @@ AFRICA = "Africa"
 
 # The 54 African countries, spelt as isolation_country must be to count.
 AFRICAN_COUNTRIES = (
-    "Algeria, Angola, Benin, Botswana, Burkina Faso, Burundi, Cameroon, Cape Verde, "
-    "Central African Republic, Chad, Comoros, Congo, Democratic Republic of the Congo, Djibouti, "
-    "Egypt, Equatorial Guinea, Eritrea, Eswatini, Ethiopia, Gabon, Gambia, Ghana, Guinea, "
-    "Guinea-Bissau, Ivory Coast, Kenya, Lesotho, Liberia, Libya, Madagascar, Malawi, Mali, "
-    "Mauritania, Mauritius, Morocco, Mozambique, Namibia, Niger, Nigeria, Rwanda, "
-    "Sao Tome and Principe, Senegal, Seychelles, Sierra Leone, Somalia, South Africa, South Sudan, "
-    "Sudan, Tanzania, Togo, Tunisia, Uganda, Zambia, Zimbabwe"
-).split(", ")
+    "Algeria",
+    "Angola",
+    "Benin",
+    "Botswana",
+    "Burkina Faso",
+    "Burundi",
+    "Cameroon",
+    "Cape Verde",
+    "Central African Republic",
+    "Chad",
+    "Comoros",
+    "Congo",
+    "Democratic Republic of the Congo",
+    "Djibouti",
+    "Egypt",
+    "Equatorial Guinea",
+    "Eritrea",
+    "Eswatini",
+    "Ethiopia",
+    "Gabon",
+    "Gambia",
+    "Ghana",
+    "Guinea",
+    "Guinea-Bissau",
+    "Ivory Coast",
+    "Kenya",
+    "Lesotho",
+    "Liberia",
+    "Libya",
+    "Madagascar",
+    "Malawi",
+    "Mali",
+    "Mauritania",
+    "Mauritius",
+    "Morocco",
+    "Mozambique",
+    "Namibia",
+    "Niger",
+    "Nigeria",
+    "Rwanda",
+    "Sao Tome and Principe",
+    "Senegal",
+    "Seychelles",
+    "Sierra Leone",
+    "Somalia",
+    "South Africa",
+    "South Sudan",
+    "Sudan",
+    "Tanzania",
+    "Togo",
+    "Tunisia",
+    "Uganda",
+    "Zambia",
+    "Zimbabwe",
+)
 
-HEATMAP_DRUGS = tuple(sorted({drug for drugs in DRUG_PANELS["heatmap"].values() for drug in drugs.split()}))
+HEATMAP_DRUGS = tuple(sorted({drug for drugs in DRUG_PANELS["heatmap"].values() for drug in drugs}))
 
 
 def default_pathogens(spark: SparkSession) -> DataFrame:
@@ -81,7 +128,7 @@ def default_drug_panels(spark: SparkSession) -> DataFrame:
         (panel, organism, drug)
         for panel, organisms in DRUG_PANELS.items()
         for organism, drugs in organisms.items()
-        for drug in drugs.split()
+        for drug in drugs
     ]
     return _literal_table(spark, rows, schemas.DRUG_PANELS)
 

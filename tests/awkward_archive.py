@@ -29,21 +29,22 @@ def write_awkward_archive(folder, seed=1):
         "lookup_responses": [_lookup(rng, number) for number in range(25)],
     }
     tables["ast_records"] += tables["ast_records"][:300]
-    _write(folder, tables)
+    write_archive(folder, tables)
 
 
 def write_empty_archive(folder):
     """Only the lists, and the one empty file and page without which the loads refuse to run."""
     least = {"raw_files": [("d/x_amr_20240101.json", at(), "[]")], "api_pages": [page("*", None, "[]", request_id=1)]}
-    _write(folder, least)
+    write_archive(folder, least)
 
 
-def _write(folder, tables):
+def write_archive(folder, tables):
+    """The given tables, with the built-in lists, four countries and five saved cohorts. Other tables are empty."""
     pairs = [
         (panel, organism, drug)
         for panel, organisms in domain.DRUG_PANELS.items()
         for organism, drugs in organisms.items()
-        for drug in drugs.split()
+        for drug in drugs
     ]
     lists = {
         "pathogens": domain.PATHOGENS,

@@ -2,7 +2,9 @@
 
 import re
 from typing import Any
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """How a Python task reaches a qualified path: Arrow's file system for it, and the location there."""
+    scheme, _, rest = path.partition(":")
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def literal(path: str) -> str:
     """The glob pattern that matches only this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

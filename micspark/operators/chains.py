@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.skew import hot_keys, split_by_keys
-from micspark.scratch import materialize
+from micspark.scratch import discard, materialize
 from micspark.session import run_together
 
 SHORT_CHAIN = 1024
@@ -50,7 +50,9 @@ def _double_pointers(reached: DataFrame, links: DataFrame, keys: Sequence[str])
     jumps, stride = links, 1
     while True:
         steps = {"reach": partial(_extended, reached, jumps, keys, stride), "jump": partial(_doubled, jumps, keys)}
+        finished = (reached, jumps) if stride > 1 else ()
         reached, jumps = run_together(links.sparkSession, steps).values()
+        discard(*finished)
         stride *= 2
         if reached.where(F.col("step") == stride - 1).isEmpty():
             return reached

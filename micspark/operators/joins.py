@@ -1,7 +1,10 @@
 """Size-checked ways of bringing small tables to every task."""
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 LOOKUP_ROWS = 100_000
@@ -45,3 +48,9 @@ def collect_small(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> list[Row]:
     if len(rows) > max_rows:
         raise LookupTooLarge(f"Expected at most {max_rows} rows of {', '.join(df.columns)}")
     return rows
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """The reverse of ``collect_small``. Going through Arrow lets the optimizer see the size, and starts no Python task."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)))

@@ -33,11 +33,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/micspark/{name}_{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """Create a ``new_folder`` that is removed when the application ends."""
+    folder = new_folder(spark, name)
+    filesystem.make_temporary_folder(spark, folder)
+    return folder
+
+
 def materialize(df: DataFrame, name: str, parquet_options: Mapping[str, int | str] | None = None) -> DataFrame:
     """Compute ``df`` once and return it without its lineage. It lasts until ``discard`` or the application's end."""
     spark = df.sparkSession
-    folder = new_folder(spark, name)
-    filesystem.make_temporary_folder(spark, folder)
+    folder = temporary_folder(spark, name)
     df.write.mode("append").options(**(parquet_options or {})).parquet(folder)
     stored = spark.read.schema(df.schema).parquet(folder)
     _FOLDERS[stored] = folder

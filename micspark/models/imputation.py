@@ -4,17 +4,17 @@ An organism's levels are modelled as jointly normal, so the estimate is the cond
 whichever drugs the isolate was tested for. Isolates are split into folds and each is estimated by a model
 fitted to the other folds. A measured level is estimated without looking at it, so the errors on measured
 cells are honest.
-"""
 
-from collections.abc import Iterator
-from typing import NamedTuple
+Every drug name can predict. A model is the sparse moments of the pairs that were tested together, and the only
+dense matrices are those of one isolate's own drugs.
+"""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from micspark.analytics.levels import isolate_profiles
 from micspark.analytics.lookups import panel_drugs
@@ -23,8 +23,10 @@ from micspark.operators.joins import collect_small
 from micspark.operators.moments import SUMS, co_moments
 from micspark.schemas import DOUBLE, INT, PAIR, TEXT, struct
 from micspark.scratch import materialize
+from micspark.session import shuffle_width
 
-PREDICTOR_DRUGS = 48
+_ISOLATES_PER_TASK = 50_000
+_MATRIX_ENTRIES_AT_ONCE = 2_000_000
 
 # A correlation seen in n isolates is shrunk by n / (n + this).
 _SHRINKAGE = 10
@@ -36,37 +38,35 @@ _EIGENVALUE_FLOOR = 0.2
 _ESTIMATES = struct(organism=TEXT, genome_id=TEXT, antibiotic=TEXT, level=INT, estimate=DOUBLE)
 
 
-class _Model(NamedTuple):
-    """A normal distribution over ``drugs``, of which the first ``targets`` are to be estimated."""
-
-    drugs: list[str]
-    targets: int
-    mean: np.ndarray
-    covariance: np.ndarray
-
-
 def impute_levels(records: DataFrame, panel: DataFrame, folds: int = FOLDS) -> DataFrame:
     """For each isolate and panel drug of its organism: the measured ``level``, if any, and an ``estimate``."""
     targets = {row.organism: row.drugs for row in collect_small(panel_drugs(panel))}
     profiles = isolate_profiles(records.where(F.col("organism").isin(list(targets)))).select(
         "organism", "genome_id", fold_of_isolate(folds).alias("fold"), "levels.antibiotic", "levels.level"
     )
-    profiles = materialize(profiles.sortWithinPartitions("organism", "fold"), "profiles")
+    profiles = materialize(profiles, "profiles")
+    parts = profiles.count() // (folds * _ISOLATES_PER_TASK) + 1
+
+    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
+    models = (
+        co_moments(profiles, ["organism", "fold"], F.col("antibiotic"), F.col("level"))
+        .select(F.col("organism").alias("of_organism"), F.explode(other_folds).alias("for_fold"), "a", "b", *SUMS)
+        .groupBy("of_organism", "for_fold", "a", "b")
+        .agg(*(F.sum(name).alias(name) for name in SUMS))
+        .withColumn("for_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    )
+    isolates = profiles.withColumn("part", F.pmod(F.hash("genome_id"), F.lit(parts)))
 
-    moments = _predictor_moments(profiles, [drug for drugs in targets.values() for drug in drugs])
-    models = {
-        (organism, fold): _fit(moments[(moments["organism"] == organism) & (moments["fold"] != fold)], drugs)
-        for organism, drugs in targets.items()
-        for fold in range(folds)
-    }
+    def estimate(some: pa.Table, moments: pa.Table) -> pa.Table:
+        if not len(some):
+            return to_arrow_schema(_ESTIMATES).empty_table()
+        return _estimate_panel(some, moments, targets[some["organism"][0].as_py()])
 
-    def estimate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = ["organism", "fold"]
-            for key, rows in batch.select(keys).to_pandas().groupby(keys).indices.items():
-                yield _estimate_panel(models[key], batch.take(rows))
+    def grouped(side: DataFrame, *keys: str) -> GroupedData:
+        return side.repartition(shuffle_width(records.sparkSession), *keys).groupBy(*keys)
 
-    return profiles.mapInArrow(estimate_batches, _ESTIMATES)
+    tasks = grouped(isolates, "organism", "fold", "part").cogroup(grouped(models, "of_organism", "for_fold", "for_part"))
+    return tasks.applyInArrow(estimate, _ESTIMATES)
 
 
 def imputation_error(estimates: DataFrame) -> DataFrame:
@@ -84,74 +84,77 @@ def imputation_error(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _predictor_moments(profiles: DataFrame, panel_names: list[str]) -> pd.DataFrame:
-    """The moments among the panel's drugs and the most tested ones: a table of fixed size."""
-    tests = profiles.select(F.explode("antibiotic").alias("drug")).groupBy("drug").count()
-    most_tested = tests.orderBy(F.desc("count"), "drug").take(PREDICTOR_DRUGS)
-    predictors = sorted({*panel_names, *(row.drug for row in most_tested)})
-    readings = F.filter(F.arrays_zip("antibiotic", "level"), lambda reading: reading["antibiotic"].isin(predictors))
-    narrowed = profiles.withColumn("readings", readings)
-    moments = co_moments(narrowed, ["organism", "fold"], F.col("readings.antibiotic"), F.col("readings.level"))
-    return moments.toArrow().to_pandas()
-
-
-def _fit(moments: pd.DataFrame, targets: list[str]) -> _Model:
-    drugs = pd.Index([*targets, *sorted(set(moments["a"]) - set(targets))])
-    cell = (drugs.get_indexer(moments["a"]), drugs.get_indexer(moments["b"]))
-    half = {name: np.zeros((len(drugs), len(drugs))) for name in SUMS}
-    for name, matrix in half.items():
-        np.add.at(matrix, cell, moments[name].to_numpy())
-
-    def whole(of_a: str, of_b: str) -> np.ndarray:
-        """Entry i, j sums a power of drug i's level over the isolates that also have drug j."""
-        return half[of_a] + half[of_b].T - np.diag(half[of_b].diagonal())
-
-    n, first, second = whole("n", "n"), whole("sum_a", "sum_b"), whole("sum_aa", "sum_bb")
-    tested = n.diagonal()
-    typical = first.trace() / max(tested.sum(), 1)
-    mean = np.where(tested > 0, first.diagonal() / np.maximum(tested, 1), typical)[:, None]
-
-    products = whole("sum_ab", "sum_ab") - first * mean.T - first.T * mean + n * mean * mean.T
-    squares = np.maximum(second - 2 * first * mean + n * mean**2, 1e-6)
-    correlation = products / np.sqrt(squares * squares.T) * n / (n + _SHRINKAGE)
-    np.fill_diagonal(correlation, 1)
-    eigenvalues, axes = np.linalg.eigh(correlation)
-    deviation = np.sqrt((squares.diagonal() + 1) / (tested + 1))
-    covariance = (axes * np.maximum(eigenvalues, _EIGENVALUE_FLOOR)) @ axes.T * np.outer(deviation, deviation)
-    return _Model(list(drugs), len(targets), mean.ravel(), covariance)
-
-
-def _estimate_panel(model: _Model, isolates: pa.RecordBatch) -> pa.RecordBatch:
-    row = np.repeat(np.arange(len(isolates)), isolates["antibiotic"].value_lengths())
-    column = pc.index_in(isolates["antibiotic"].flatten(), pa.array(model.drugs)).fill_null(-1).to_numpy()
-    known = column >= 0
-    levels = np.full((len(isolates), len(model.drugs)), np.nan)
-    levels[row[known], column[known]] = isolates["level"].flatten().to_numpy()[known]
-
-    each = np.repeat(np.arange(len(isolates)), model.targets)
-    names = pa.array(model.drugs, isolates["organism"].type)
-    return pa.record_batch(
+class _Model:
+    """Each drug's mean and deviation, and the correlations of the pairs that were seen. Other pairs have none."""
+
+    def __init__(self, moments: pa.Table, drugs: pa.Array):
+        a, b = (pc.index_in(moments[end], drugs).to_numpy().astype(np.int64) for end in "ab")
+        n, sum_a, sum_b, sum_aa, sum_bb, sum_ab = (moments[name].to_numpy().astype(float) for name in SUMS)
+        tested, first = (np.bincount(a[a == b], sums[a == b], len(drugs)) for sums in (n, sum_a))
+        self.mean = np.where(tested > 0, first / np.maximum(tested, 1), first.sum() / max(tested.sum(), 1))
+
+        mean_a, mean_b = self.mean[a], self.mean[b]
+        squares_a = np.maximum(sum_aa - 2 * sum_a * mean_a + n * mean_a**2, 1e-6)
+        squares_b = np.maximum(sum_bb - 2 * sum_b * mean_b + n * mean_b**2, 1e-6)
+        products = sum_ab - sum_a * mean_b - sum_b * mean_a + n * mean_a * mean_b
+        self.deviation = np.sqrt((np.bincount(a[a == b], squares_a[a == b], len(drugs)) + 1) / (tested + 1))
+
+        pairs = np.append(_pair_codes(a, b), np.iinfo(np.int64).max)
+        order = pairs.argsort()
+        self._pairs = pairs[order]
+        self._correlations = np.append(products / np.sqrt(squares_a * squares_b) * n / (n + _SHRINKAGE), 0)[order]
+
+    def correlations(self, drugs: np.ndarray) -> np.ndarray:
+        """An invertible correlation matrix for each row of drug numbers."""
+        wanted = _pair_codes(drugs[:, :, None], drugs[:, None, :])
+        found = self._pairs.searchsorted(wanted)
+        known = np.where(self._pairs[found] == wanted, self._correlations[found], 0)
+        eigenvalues, axes = np.linalg.eigh(np.where(np.eye(drugs.shape[1], dtype=bool), 1, known))
+        return (axes * np.maximum(eigenvalues, _EIGENVALUE_FLOOR)[:, None, :]) @ axes.mT
+
+    def conditional_means(self, drugs: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """Each cell's mean given the other measured cells of its row. An untested cell is NaN."""
+        measured, correlations = ~np.isnan(levels), self.correlations(drugs)
+        scores = np.nan_to_num((levels - self.mean[drugs]) / self.deviation[drugs])
+        both_measured = measured[:, :, None] & measured[:, None, :]
+        precision = np.linalg.inv(np.where(both_measured, correlations, np.eye(drugs.shape[1])))
+        pull = np.einsum("rij,rj->ri", precision, scores)
+        # The leave-one-out identity of the normal distribution: the cell's own value cancels.
+        left_out = scores - pull / np.einsum("rii->ri", precision)
+        expected = np.where(measured, left_out, np.einsum("rij,rj->ri", correlations, pull))
+        return self.mean[drugs] + self.deviation[drugs] * expected
+
+
+def _pair_codes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.minimum(a, b) << 32 | np.maximum(a, b)
+
+
+def _estimate_panel(isolates: pa.Table, moments: pa.Table, targets: list[str]) -> pa.Table:
+    names, values = isolates["antibiotic"].combine_chunks(), isolates["level"].combine_chunks().flatten().to_numpy()
+    drugs = pa.concat_arrays([pa.array(targets, moments["a"].type), names.flatten(), *moments["a"].chunks]).unique()
+    model, width = _Model(moments, drugs), len(targets)
+    row, drug = names.value_parent_indices().to_numpy(), pc.index_in(names.flatten(), drugs).to_numpy()
+    on_panel = drug < width
+    levels = np.full((len(isolates), width), np.nan)
+    levels[row[on_panel], drug[on_panel]] = values[on_panel]
+
+    # An isolate's row is the panel followed by its other drugs. Rows of one length are solved together.
+    others, counts = np.flatnonzero(~on_panel), np.bincount(row[~on_panel], minlength=len(isolates))
+    firsts, estimates = counts.cumsum() - counts, np.empty_like(levels)
+    for count in np.unique(counts):
+        alike, step = np.flatnonzero(counts == count), _MATRIX_ENTRIES_AT_ONCE // (width + count) ** 2 + 1
+        for rows in np.split(alike, range(step, len(alike), step)):
+            readings = others[firsts[rows, None] + np.arange(count)]
+            own_drugs = np.hstack([np.tile(np.arange(width), (len(rows), 1)), drug[readings]])
+            estimates[rows] = model.conditional_means(own_drugs, np.hstack([levels[rows], values[readings]]))[:, :width]
+
+    each = np.repeat(np.arange(len(isolates)), width)
+    return pa.table(
         {
             "organism": isolates["organism"].take(each),
             "genome_id": isolates["genome_id"].take(each),
-            "antibiotic": names.take(np.tile(np.arange(model.targets), len(isolates))),
-            "level": pa.array(levels[:, : model.targets].ravel(), from_pandas=True).cast(pa.int32()),
-            "estimate": _conditional_means(model, levels)[:, : model.targets].ravel(),
+            "antibiotic": drugs.take(np.tile(np.arange(width), len(isolates))),
+            "level": pa.array(levels.ravel(), from_pandas=True).cast(pa.int32()),
+            "estimate": estimates.ravel(),
         }
     )
-
-
-def _conditional_means(model: _Model, levels: np.ndarray) -> np.ndarray:
-    """Each cell's mean given the other measured cells of its row. Rows with as many are solved together."""
-    measured = ~np.isnan(levels)
-    counts = measured.sum(axis=1)
-    pull, left_out = np.zeros((2, *levels.shape))
-    for count in np.unique(counts[counts > 0]):
-        rows = np.flatnonzero(counts == count)
-        drugs = np.nonzero(measured[rows])[1].reshape(len(rows), count)
-        cells = (rows[:, None], drugs)
-        precision = np.linalg.inv(model.covariance[drugs[:, :, None], drugs[:, None, :]])
-        pull[cells] = np.einsum("rij,rj->ri", precision, levels[cells] - model.mean[drugs])
-        # The leave-one-out identity of the normal distribution: the cell's own value cancels.
-        left_out[cells] = levels[cells] - pull[cells] / np.einsum("rii->ri", precision)
-    return np.where(measured, left_out, model.mean + pull @ model.covariance)

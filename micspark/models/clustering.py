@@ -1,31 +1,31 @@
 """Typical MIC profiles of each organism, by k-means.
 
-Profiles lie on a grid of whole dilutions, so the isolates reduce to grid cells with counts, and weighted
-k-means on those is k-means on the isolates. Should an organism occupy too many cells for one task, the
-grid is coarsened until it does not. Means and distances always come from the exact profiles.
+Isolates reduce to distinct profiles with counts, and weighted k-means on those is k-means on the isolates. Each
+seeding and Lloyd step is one Spark aggregation over the profiles, for all organisms and restarts at once. Only
+the centres, whose number the panel fixes, are held in between.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from micspark.analytics.levels import panel_profiles
 from micspark.analytics.lookups import panel_drugs
-from micspark.operators.joins import broadcast_if_small, collect_small
-from micspark.operators.skew import join_lookup
+from micspark.operators.joins import collect_small, small_table
 from micspark.operators.tally import COPIES, tally
 from micspark.schemas import ISOLATE
 from micspark.scratch import materialize
-from micspark.session import shuffle_width
-
-MAX_CELLS = 100_000
 
 _RESTARTS = 8
-_LLOYD_STEPS = 100
-_CLUSTER = ["organism", "cluster"]
+_LLOYD_STEPS = 30
+# The search ends when no organism's best sum of squares falls by more than this share in a step.
+_TOLERANCE = 0.002
+
+# One search: an organism and the number of the restart.
+_Run = tuple[str, int]
 
 
 class Clustering(NamedTuple):
@@ -35,87 +35,101 @@ class Clustering(NamedTuple):
     clusters: DataFrame
 
 
-def cluster_profiles(
-    records: DataFrame, panel: DataFrame, k: int = 4, seed: int = 0, max_cells: int = MAX_CELLS
-) -> Clustering:
-    """Group the isolates tested on their whole panel. Cluster 1 is an organism's most susceptible."""
-    profiles = materialize(panel_profiles(records, panel), "profiles")
-    gridded = _on_grid(profiles, max_cells)
+class _Partition(NamedTuple):
+    """The non-empty clusters of the profiles nearest to each of the ``centres``."""
 
-    def assign(cells: pd.DataFrame) -> pd.DataFrame:
-        return _assign_cells(cells, k, seed)
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    squares: float
 
-    assignment = (
-        tally(gridded, "organism", "cell")
-        .repartition(shuffle_width(records.sparkSession), "organism")
-        .groupBy("organism")
-        .applyInPandas(assign, "organism string, cell array<int>, cluster int")
-    )
-    assigned = join_lookup(gridded, assignment, ["organism", "cell"])
-
-    means = (
-        assigned.select(*_CLUSTER, F.posexplode("profile").alias("drug", "level"))
-        .groupBy(*_CLUSTER, "drug")
-        .agg(F.avg("level").alias("level"), F.count("*").alias("isolates"))
-        .groupBy(*_CLUSTER, "isolates")
-        .agg(F.sort_array(F.collect_list(F.struct("drug", "level")))["level"].alias("mean_profile"))
+
+def cluster_profiles(records: DataFrame, panel: DataFrame, k: int = 4, seed: int = 0) -> Clustering:
+    """Group the isolates tested on their whole panel. Cluster 1 is an organism's most susceptible."""
+    spark = records.sparkSession
+    profiles = materialize(panel_profiles(records, panel), "profiles")
+    distinct = materialize(tally(profiles, "organism", "profile"), "distinct_profiles")
+    best = _lloyd(distinct, _seeded_centres(distinct, k, seed))
+
+    described = [
+        (organism, int(nearest), number, int(found.sizes[nearest]), found.means[nearest].tolist())
+        for organism, found in best.items()
+        for number, nearest in enumerate(found.means.sum(axis=1).argsort(kind="stable"), 1)
+    ]
+    clusters = small_table(
+        spark, described, "organism string, nearest int, cluster int, isolates long, mean_profile array<double>"
     )
-    means = materialize(means, "cluster_means")
-    squares = F.zip_with("profile", "mean_profile", lambda level, mean: (level - mean) * (level - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda summed, square: summed + square))
+    assigned = _with_nearest(profiles, {(organism, 0): found.centres for organism, found in best.items()})
+    distance = F.sqrt(_squared_distance(F.col("mean_profile"))).alias("distance")
     return Clustering(
-        assigned.join(broadcast_if_small(means), _CLUSTER).select(*ISOLATE, "cluster", distance.alias("distance")),
-        means.join(panel_drugs(panel), "organism").select(*_CLUSTER, "isolates", "drugs", "mean_profile"),
+        assigned.join(F.broadcast(clusters), ["organism", "nearest"]).select(*ISOLATE, "cluster", distance),
+        clusters.join(panel_drugs(panel), "organism").select("organism", "cluster", "isolates", "drugs", "mean_profile"),
     )
 
 
-def _on_grid(profiles: DataFrame, max_cells: int) -> DataFrame:
-    """Add each profile's ``cell`` on the finest grid on which its organism occupies at most ``max_cells``."""
-    width, widest = F.lit(1), 1
-    while True:
-        gridded = profiles.withColumn("cell", _cell_of_profile(width))
-        occupied = gridded.groupBy("organism").agg(F.count_distinct("cell").alias("cells"))
-        crowded = [row.organism for row in collect_small(occupied) if row.cells > max(max_cells, 1)]
-        if not crowded:
-            return gridded
-        widest += max(1, widest // 2)
-        width = F.when(F.col("organism").isin(crowded), widest).otherwise(width)
-
-
-def _cell_of_profile(width: Column) -> Column:
-    return F.transform("profile", lambda level: F.floor(level / width + 0.5).cast("int"))
-
-
-def _assign_cells(cells: pd.DataFrame, k: int, seed: int) -> pd.DataFrame:
-    cells = cells.iloc[np.lexsort(np.stack(cells["cell"]).T)]
-    points, weights = np.stack(cells["cell"]).astype(float), cells[COPIES].to_numpy(dtype=float)
-    rng = np.random.default_rng(seed)
-    runs = [_k_means(points, weights, min(k, len(points)), rng) for _ in range(_RESTARTS)]
-    _, labels, centres = min(runs, key=lambda run: run[0])
-    number = np.argsort(np.argsort(centres.sum(axis=1))) + 1
-    return cells[["organism", "cell"]].assign(cluster=number[labels])
-
+def _seeded_centres(distinct: DataFrame, k: int, seed: int) -> dict[_Run, np.ndarray]:
+    """k-means++: each next centre wins a race of exponential clocks, whose rates are weight times squared distance."""
+    organisms = [row.organism for row in collect_small(distinct.select("organism").distinct())]
+    chosen = {(organism, restart): [] for organism in organisms for restart in range(_RESTARTS)}
+    for number in range(k):
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "restart", "profile"), F.lit(2**52)) + 0.5) / 2**52
+        rate = F.col(COPIES) * F.coalesce("squared", F.lit(1.0))
+        winners = (
+            _with_nearest(distinct, chosen)
+            .where(rate > 0)
+            .groupBy("organism", "restart")
+            .agg(F.min_by("profile", -F.log(uniform) / rate))
+        )
+        for organism, restart, profile in collect_small(winners):
+            chosen[organism, restart].append(profile)
+    return {run: np.array(centres, float) for run, centres in chosen.items()}
+
+
+def _lloyd(distinct: DataFrame, centres: dict[_Run, np.ndarray]) -> dict[str, _Partition]:
+    """Each organism's best partition. A run ends when it stands still or would leave a cluster empty."""
+    best: dict[str, _Partition] = {}
+    for _ in range(_LLOYD_STEPS):
+        before, found = dict(best), _partitions(distinct, centres)
+        for (organism, _), partition in sorted(found.items()):
+            if organism not in best or partition.squares < best[organism].squares:
+                best[organism] = partition
+        centres = {run: moved.means for run, moved in found.items() if not np.array_equal(moved.means, moved.centres)}
+        if not centres or before and all(best[name].squares >= (1 - _TOLERANCE) * before[name].squares for name in best):
+            break
+    return best
 
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """One run from a k-means++ start: its cost, labels and centres. No cluster is left empty."""
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
+def _partitions(distinct: DataFrame, centres: dict[_Run, np.ndarray]) -> dict[_Run, _Partition]:
+    """The sums are whole numbers, so the result does not depend on the order of the rows."""
+    powers = [F.sum(F.col(COPIES) * power) for power in (1, F.col("level"), F.col("level") * F.col("level"))]
+    sums = (
+        _with_nearest(distinct, centres)
+        .select("organism", "restart", "nearest", COPIES, F.posexplode("profile").alias("drug", "level"))
+        .groupBy("organism", "restart", "nearest", "drug")
+        .agg(*powers)
+    )
+    cells = defaultdict(list)
+    for organism, restart, _, _, *moments in sorted(collect_small(sums)):
+        cells[organism, restart].append(moments)
+    found = {}
+    for run in (run for run, listed in cells.items() if len(listed) == centres[run].size):
+        count, first, second = np.array(cells[run], float).T.reshape(3, *centres[run].shape)
+        found[run] = _Partition(centres[run], count[:, 0], first / count, (second - first**2 / count).sum())
+    return found
+
+
+def _with_nearest(profiles: DataFrame, centres: dict[_Run, np.ndarray | list]) -> DataFrame:
+    """Each row once per ``restart`` of its organism, with its ``nearest`` centre and the ``squared`` distance to it."""
+    rows = [(*run, np.array(points, float).tolist()) for run, points in centres.items()]
+    runs = small_table(profiles.sparkSession, rows, "organism string, restart int, centres array<array<double>>")
+    return (
+        profiles.join(F.broadcast(runs), "organism")
+        .withColumn("distances", F.transform("centres", _squared_distance))
+        .withColumn("squared", F.array_min("distances"))
+        .withColumn("nearest", F.array_position("distances", F.col("squared")) - 1)
+    )
 
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(rng.choice(len(points), p=odds / odds.sum()))
-        odds = weights * squared_distances(points[chosen]).min(axis=1)
 
-    nearest = squared_distances(points[chosen]).argmin(axis=1)
-    for _ in range(_LLOYD_STEPS):
-        labels = nearest
-        membership = (labels == np.arange(k)[:, None]) * weights
-        centres = membership @ points / membership.sum(axis=1)[:, None]
-        distances = squared_distances(centres)
-        nearest = distances.argmin(axis=1)
-        if np.array_equal(nearest, labels) or not np.bincount(nearest, minlength=k).all():
-            break
-    return (membership.T * distances).sum(), labels, centres
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda level, mean: (level - mean) * (level - mean))
+    return F.aggregate(squares, F.lit(0.0), lambda summed, square: summed + square)

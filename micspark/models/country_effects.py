@@ -8,7 +8,6 @@ country, which conjugate gradients solve from the count and sum of each (pair, c
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,20 +19,13 @@ from micspark.operators.joins import collect_small
 from micspark.schemas import COUNTRY, PAIR
 from micspark.scratch import materialize
 
-FEW_CELLS = 500_000
-
 _MAX_COUNTRIES = 2_000_000
 
-# Maps one value per country to, per country, the sum over its levels of their pair's mean value.
-_PairMeans = Callable[[np.ndarray], np.ndarray]
-
 
-def country_adjusted_mic(
-    records: DataFrame, genomes: DataFrame, penalty: float = 1.0, few_cells: int = FEW_CELLS
-) -> DataFrame:
+def country_adjusted_mic(records: DataFrame, genomes: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Each country's ``crude_mic`` and ``adjusted_fold``; above 1 means higher MICs on the same tests.
 
-    Up to ``few_cells`` cells are solved in memory. Beyond that, each step is a Spark job over the cells.
+    Each step is a Spark job over the cells. Only one number per country is held between the steps.
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects are not unique")
@@ -42,9 +34,8 @@ def country_adjusted_mic(
     names = pa.array([row[COUNTRY] for row in rows], pa.string())
     observations, mean_level, excess = np.array([row[1:] for row in rows], dtype=float).reshape(-1, 3).T
 
-    pair_means = _in_memory(cells, names) if cells.count() <= few_cells else _on_cluster(cells, names)
     diagonal = observations + penalty
-    effect = _conjugate_gradients(lambda x: diagonal * x - pair_means(x), excess, diagonal)
+    effect = _conjugate_gradients(lambda x: diagonal * x - _pair_means(cells, names, x), excess, diagonal)
     # The effects sum to zero, and that is the one direction in which rounding errors are not damped.
     effect -= effect.sum() / max(len(effect), 1)
 
@@ -87,30 +78,16 @@ def _pair_mean(value: str) -> Column:
     return F.sum(F.col("n") * F.col(value)).over(pair) / F.sum("n").over(pair)
 
 
-def _in_memory(cells: DataFrame, names: pa.Array) -> _PairMeans:
-    table = cells.toArrow().to_pandas()
-    pair, n = table.groupby(PAIR).ngroup().to_numpy(), table["n"].to_numpy()
-    country = pd.Index(names.to_pandas()).get_indexer(table[COUNTRY])
-
-    def pair_means(values: np.ndarray) -> np.ndarray:
-        means = np.bincount(pair, n * values[country]) / np.bincount(pair, n)
-        return np.bincount(country, n * means[pair])
-
-    return pair_means
-
-
-def _on_cluster(cells: DataFrame, names: pa.Array) -> _PairMeans:
-    def pair_means(values: np.ndarray) -> np.ndarray:
-        vector = cells.sparkSession.createDataFrame(pa.table({COUNTRY: names, "value": values}))
-        sums = (
-            cells.join(vector, COUNTRY)
-            .withColumn("mean", _pair_mean("value"))
-            .groupBy(COUNTRY)
-            .agg(F.sum(F.col("n") * F.col("mean")))
-        )
-        return np.array([amount for _, amount in sorted(collect_small(sums, len(names)))])
-
-    return pair_means
+def _pair_means(cells: DataFrame, names: pa.Array, values: np.ndarray) -> np.ndarray:
+    """Given a value per country: per country, the sum over its levels of their pair's mean value."""
+    vector = cells.sparkSession.createDataFrame(pa.table({COUNTRY: names, "value": values}))
+    sums = (
+        cells.join(vector, COUNTRY)
+        .withColumn("mean", _pair_mean("value"))
+        .groupBy(COUNTRY)
+        .agg(F.sum(F.col("n") * F.col("mean")))
+    )
+    return np.array([amount for _, amount in sorted(collect_small(sums, len(names)))])
 
 
 def _conjugate_gradients(

@@ -12,6 +12,7 @@ from micspark.session import shuffle_width
 
 TILE_SIZE = 2048
 
+_FAN_OUT = 8
 _QUERIES_AT_ONCE = 1024
 _FOUND = "group string, tile long, vector array<int>, found array<struct<distance: int, neighbor: string>>"
 
@@ -22,7 +23,8 @@ def nearest_neighbors(points: DataFrame, k: int, tile_size: int = TILE_SIZE) ->
     Equal vectors are searched for once and ``k + 1`` of them stand for all, so the search grows with the
     distinct vectors, not the points. Those are cut into tiles along a Z-order curve. A vector is first
     searched in its own tile, and then only in the tiles whose bounding box is nearer than its worst
-    match so far, which leaves the result exact.
+    match so far, which leaves the result exact. It finds those by descending a tree of boxes, so it meets
+    logarithmically many boxes, not all.
     """
     points = materialize(points.select("group", "id", "vector"), "points")
     copy_no = F.row_number().over(Window.partitionBy("group", "vector").orderBy("id"))
@@ -48,16 +50,30 @@ def _z_order(vector: str) -> list[Column]:
 
 
 def _promising_tiles(at_home: DataFrame, tiles: DataFrame, wanted: int) -> DataFrame:
-    boxes = tiles.groupBy("group", "tile").agg(*bounding_box("vector"))
     radius = F.coalesce(F.get("found", wanted - 1)["distance"], F.lit(2**31 - 1))
-    unsettled = (
-        at_home.select("group", "vector", F.col("tile").alias("home"), radius.alias("radius"))
+    probes = (
+        at_home.select("group", "vector", F.col("tile").alias("home"), radius.alias("radius"), F.lit(0).alias("box"))
         .where(F.col("radius") > 0)
         .repartition(shuffle_width(tiles.sparkSession), "group", "vector")
     )
     gaps = F.transform("vector", lambda x, i: F.greatest(F.col("low")[i] - x, x - F.col("high")[i], F.lit(0)))
     within_reach = F.aggregate(gaps, F.lit(0), lambda distance, gap: distance + gap) < F.col("radius")
-    return join_lookup(unsettled, boxes, ["group"]).where((F.col("tile") != F.col("home")) & within_reach)
+    for boxes in _box_levels(tiles):
+        probes = probes.select("group", "vector", "home", "radius", F.col("box").cast("long").alias("parent"))
+        probes = join_lookup(probes, boxes, ["group", "parent"]).where(within_reach)
+    return probes.where(F.col("tile") != F.col("home"))
+
+
+def _box_levels(tiles: DataFrame) -> list[DataFrame]:
+    """The levels of each group's tree of boxes, from the top down to the tiles: ``group, parent, box, low, high``."""
+    number = F.row_number().over(Window.partitionBy("group").orderBy("tile")) - 1
+    leaves = materialize(tiles.groupBy("group", "tile").agg(*bounding_box("vector")).withColumn("box", number), "boxes")
+    parent = F.expr(f"box div {_FAN_OUT}")
+    levels, last_box = [leaves.withColumn("parent", parent)], leaves.agg(F.max("box")).first()[0] or 0
+    while last_box := last_box // _FAN_OUT:
+        corners = levels[0].select("group", F.col("parent").alias("box"), F.explode(F.array("low", "high")).alias("corner"))
+        levels.insert(0, corners.groupBy("group", "box").agg(*bounding_box("corner")).withColumn("parent", parent))
+    return levels
 
 
 def _search(probes: DataFrame, tiles: DataFrame, wanted: int) -> DataFrame:

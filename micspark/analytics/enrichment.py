@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from micspark import schemas
 from micspark.functions.rounding import percent_of
 from micspark.operators.ranking import greatest_per_key
-from micspark.operators.skew import join_lookup
+from micspark.operators.skew import HOT_ROWS, join_lookup, join_skewed
 from micspark.operators.tally import COPIES, row_count, tally
 
 # Given a DataFrame of distinct ``genome_id`` values, returns their metadata.
@@ -39,9 +39,9 @@ def tested_metadata(records: DataFrame, source: MetadataSource) -> DataFrame:
     return conform_metadata(source(distinct_genome_ids(records)))
 
 
-def enrich_records(records: DataFrame, metadata: DataFrame) -> DataFrame:
+def enrich_records(records: DataFrame, metadata: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The rows of the enriched view, for records and metadata that are not in a store."""
-    joined = records.join(metadata, "genome_id", "left")
+    joined = join_skewed(records.select(*schemas.ENRICHED_FROM_RECORD), metadata, ["genome_id"], "left", hot_rows)
     return joined.select(*schemas.ENRICHED_FROM_RECORD, *schemas.ENRICHED_FROM_METADATA)
 
 

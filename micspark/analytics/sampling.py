@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.ranking import leading_rows, shuffled_ranks
+from micspark.operators.skew import HOT_ROWS, join_skewed
 from micspark.operators.tally import COPIES, row_count
 from micspark.schemas import ISOLATE
 from micspark.scratch import materialize
@@ -49,6 +50,6 @@ def draw_isolates(records: DataFrame, share: float = 0.1, seed: int = 0) -> Data
     return ranked.select(*ISOLATE, "records", (F.col("rank") <= quota).alias("sampled"))
 
 
-def sampled_records(records: DataFrame, draw: DataFrame) -> DataFrame:
+def sampled_records(records: DataFrame, draw: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """All records of the isolates that ``draw_isolates`` sampled."""
-    return records.join(broadcast_if_small(draw.where("sampled").select(*ISOLATE)), ISOLATE, "left_semi")
+    return join_skewed(records, draw.where("sampled").select(*ISOLATE), ISOLATE, "left_semi", hot_rows)

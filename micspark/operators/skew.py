@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from micspark.operators.joins import broadcast_if_small
+from micspark.operators.joins import broadcast_if_small, is_small
 from micspark.scratch import materialize
 
 HOT_ROWS = 200_000
@@ -28,10 +29,10 @@ def split_by_keys(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]
 def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a computed table onto rows among which one key may be very common.
 
-    The lookup is written out first. If it proves small it is broadcast. If not, adaptive execution splits
-    the hot key's partition, which it cannot do while one side of the join is still an aggregation.
+    The lookup is written out first. If it proves small it is broadcast, and if not, hot keys are split.
     """
-    return df.join(broadcast_if_small(materialize(lookup, "lookup")), list(keys), how)
+    stored = materialize(lookup, "lookup")
+    return df.join(F.broadcast(stored), list(keys), how) if is_small(stored) else join_skewed(df, stored, keys, how)
 
 
 def split_plan(df: DataFrame, keys: Sequence[str], max_rows: int = HOT_ROWS) -> DataFrame | None:
@@ -52,17 +53,12 @@ def plan_from_counts(counts: DataFrame, keys: Sequence[str], max_rows: int = HOT
 
 
 def salted_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    plan: DataFrame | None,
-    how: str = "inner",
-    spread_by: Sequence[Column | str] | None = None,
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], plan: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """``df.join(lookup, keys, how)`` for an inner or a left join, with hot keys cut as ``split_plan`` says.
+    """``df.join(lookup, keys, how)`` for an inner join or any left one, with hot keys cut as ``split_plan`` says.
 
-    The rows of a hot key are dealt to its parts by the hash of ``spread_by``, by default all of their
-    columns, and its lookup rows are repeated for each part. Other rows are joined as they are.
+    The rows of a hot key are dealt to its parts, and its lookup rows are repeated for each part. The deal goes by
+    a row's values and the partition it is in, which spreads exact copies too and repeats when a task is run again.
     """
     if plan is None:
         return df.join(lookup, list(keys), how)
@@ -72,7 +68,8 @@ def salted_join(
         return side.join(listed, F.xxhash64(*keys) == F.col("_key_hash"), "left")
 
     parts = F.coalesce("_parts", F.lit(1))
-    own_part = F.pmod(F.xxhash64(*(spread_by or df.columns)), parts)
+    plain = [field.name for field in df.schema if isinstance(field.dataType, (NumericType, StringType))]
+    own_part = F.when(parts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *plain), parts)).otherwise(0)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     dealt = with_parts(df).select(*df.columns, own_part.alias("_part"))
     repeated = with_parts(lookup).select(*lookup.columns, every_part.alias("_part"))

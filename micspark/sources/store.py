@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from micspark import filesystem, schemas
+from micspark.operators.skew import HOT_ROWS, split_plan
+from micspark.schemas import LONG, struct
 from micspark.sources.tables import Table, empty_frame, write_datasets
 
 log = logging.getLogger(__name__)
@@ -15,6 +17,7 @@ log = logging.getLogger(__name__)
 RECORDS = "amr_records"
 METADATA = "genome_metadata"
 ENRICHED = "amr_enriched"
+HOT_GENOMES = "hot_genomes"
 
 Audits = dict[str, DataFrame]
 
@@ -28,10 +31,12 @@ class Store:
     The default database name is derived from the root, so two stores never share a view. A name of your
     own must be given to every job that writes to the store.
 
-    Records are partitioned by organism and sorted by year, which are what a cohort filters on.
+    Records are partitioned by organism and sorted by year, which are what a cohort filters on. The table
+    ``hot_genomes`` lists the genomes, null included, that have more than ``hot_rows`` records. The view joins
+    those in parts, as ``skew.salted_join`` does.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, hot_rows: int = HOT_ROWS):
         self.spark = spark
         self.root = filesystem.qualify(spark, root)
         self.database = database or f"amr_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
@@ -40,11 +45,15 @@ class Store:
         self.view_name = f"{self.database}.{ENRICHED}"
         self.records = Table(spark, f"{self.root}/{RECORDS}", schemas.RECORDS, partition_by=["organism"])
         self.metadata = Table(spark, f"{self.root}/{METADATA}", schemas.METADATA)
+        self._hot_genomes = Table(spark, f"{self.root}/{HOT_GENOMES}", struct(key_hash=LONG, parts=LONG))
+        self._hot_rows = hot_rows
 
     def replace_records(self, records: DataFrame, expected_rows: int | None = None) -> int:
         """Replace the fact table and return its verified row count."""
         rows = self.records.replace(records.sortWithinPartitions("organism", "year_inserted"), expected_rows)
         self._follow(RECORDS, self.records)
+        if self._hot_genomes.exists():
+            self._find_hot_genomes()
         log.info("Published %d records at %s", rows, self.records.path)
         return rows
 
@@ -62,6 +71,7 @@ class Store:
         """Create or replace the enriched view, and point the tables' names at their current rows."""
         self._follow(RECORDS, self.records)
         self._follow(METADATA, self.metadata)
+        self._follow(HOT_GENOMES, self._hot_genomes)
         self._create_missing_tables()
         self._define_view("CREATE OR REPLACE VIEW")
 
@@ -82,13 +92,30 @@ class Store:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root + '/catalog')}")
         self._register(RECORDS, self.records)
         self._register(METADATA, self.metadata)
+        self._find_hot_genomes()
+        self._register(HOT_GENOMES, self._hot_genomes)
+
+    def _find_hot_genomes(self) -> None:
+        """Count the current records' genomes, unless that has been done."""
+        counted, current = self._hot_genomes.edition(), self.records.edition()
+        if counted is None or counted.version < current.version:
+            plan = split_plan(self.records.read(), ["genome_id"], self._hot_rows) if current.rows > self._hot_rows else None
+            self._hot_genomes.replace(plan or empty_frame(self.spark, self._hot_genomes.schema), version=current.version)
+            self._follow(HOT_GENOMES, self._hot_genomes)
 
     def _define_view(self, create: str) -> None:
-        # Records are the preserved side, which adaptive execution can split if one genome dominates them.
+        def with_part(rows: str, part: str) -> str:
+            return (
+                f"(SELECT /*+ BROADCAST(hot) */ listed.*, {part} AS part FROM {rows} AS listed "
+                f"LEFT JOIN {self.database}.{HOT_GENOMES} AS hot ON xxhash64(genome_id) = key_hash)"
+            )
+
+        placed = f"(SELECT *, _metadata.row_index + _metadata.file_size AS place FROM {self.database}.{RECORDS})"
+        records = with_part(placed, "place % coalesce(parts, 1)")
+        metadata = with_part(f"{self.database}.{METADATA}", "explode(sequence(0, coalesce(parts, 1) - 1))")
         columns = ", ".join(schemas.ENRICHED_FROM_RECORD + schemas.ENRICHED_FROM_METADATA)
         self.spark.sql(
-            f"{create} {self.view_name} AS SELECT {columns} "
-            f"FROM {self.database}.{RECORDS} LEFT JOIN {self.database}.{METADATA} USING (genome_id)"
+            f"{create} {self.view_name} AS SELECT {columns} FROM {records} LEFT JOIN {metadata} USING (genome_id, part)"
         )
 
     def _register(self, name: str, table: Table) -> None:

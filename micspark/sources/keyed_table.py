@@ -1,13 +1,31 @@
 """A stored table that holds the latest version of each key and takes merges."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
-from micspark.operators.joins import is_small
+from micspark import filesystem
+from micspark.operators.joins import small_table
 from micspark.operators.ranking import greatest_per_key
+from micspark.schemas import INT, LONG, struct
+from micspark.scratch import discard, materialize
 from micspark.sources.tables import Table, empty_frame
 
+PART_ROWS = 1_000_000
+
+_MANIFEST = struct(parts=INT, rows=LONG, slots=MapType(INT, INT))
+
+
+class _Layout(NamedTuple):
+    """Keys are hashed to ``parts`` parts. ``slots`` names the current folder of each part that has rows."""
+
+    parts: int
+    rows: int
+    slots: dict[int, int]
+
 
 class KeyedTable:
     """One row per key: the greatest version ever merged in.
@@ -15,44 +33,67 @@ class KeyedTable:
     The first column of ``schema`` is the key, and versions compare by the others from left to right.
     Taking a maximum is indifferent to order and repetition, so a merge may be repeated at any point.
 
-    A merge rewrites only the recent changes, so a small one does not cost a rewrite of a large table. They
-    are folded into the base once those rewrites have cost about ``compact_at`` times the base's rows.
+    Rows are partitioned by the hash of their key, into parts of at most about ``part_rows`` whose number doubles as
+    the table grows. A merge rewrites only the parts that it has keys for, each into the idle one of its two
+    folders, and then publishes them all at once in a manifest. A read is a plain scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, compact_at: float = 1.0):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part_rows: int = PART_ROWS):
         self.key, *self._order = schema.names
-        self._base = Table(spark, f"{path}/base", schema)
-        self._recent = Table(spark, f"{path}/recent", schema)
-        self._compact_at = compact_at
+        self._spark, self._schema, self._part_rows = spark, schema, part_rows
+        self._data = f"{path}/parts"
+        self._manifest = Table(spark, f"{path}/manifest", _MANIFEST)
 
     def read(self) -> DataFrame:
-        """The winning version of every key. While the recent changes are few, the base is not shuffled."""
-        base = self._base.read_or_empty()
-        if self._recent.row_count() == 0:
-            return base
-        recent = self._recent.read()
-        if not is_small(recent.select(self.key)):
-            return self._winners(base.unionByName(recent))
-        changed = F.broadcast(recent.select(self.key))
-        contested = base.join(changed, self.key, "left_semi").unionByName(recent)
-        return base.join(changed, self.key, "left_anti").unionByName(self._winners(contested))
+        """The winning version of every key."""
+        layout = self._layout()
+        return self._scan(layout, layout.slots)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those parts that could hold one of the keys."""
+        layout = self._layout()
+        return self._scan(layout, self._parts_of(keys, layout.parts))
 
     def merge(self, versions: DataFrame) -> None:
         """Insert new keys and update those that have a greater version. Null keys are ignored."""
-        versions = versions.select(self.key, *self._order).dropna(subset=[self.key])
-        base, recent = self._base.edition(), self._recent.edition()
-        if base is None:
-            self._base.replace(self._winners(versions))
-            return
-
-        # Both parts are numbered from one counter, so the difference is the merges since the last fold.
-        number = max(base.version, recent.version if recent else 0) + 1
-        changes = self._winners(self._recent.read_or_empty().unionByName(versions))
-        pending = self._recent.replace(changes, version=number)
-        if pending * (number - base.version) > self._compact_at * base.rows:
-            # A stop between these two writes leaves the changes in both parts, which reads the same.
-            self._base.replace(self.read(), version=number + 1)
-            self._recent.replace(empty_frame(self._recent.spark, self._recent.schema), version=number + 1)
-
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        return greatest_per_key(versions, [self.key], self._order)
+        versions = versions.select(*self._schema.names).to(self._schema).dropna(subset=[self.key])
+        changes = materialize(greatest_per_key(versions, [self.key], self._order), "changes")
+        if count := changes.count():
+            self._rewrite(changes, count)
+        discard(changes)
+
+    def _rewrite(self, changes: DataFrame, count: int) -> None:
+        layout = self._layout()
+        parts = max(layout.parts, 2 ** ((layout.rows + count - 1) // self._part_rows).bit_length())
+        touched = self._parts_of(changes, parts) if parts == layout.parts else set(layout.slots)
+        stored = self._scan(layout, touched)
+        contenders = stored.unionByName(changes).withColumn("part", self._part(parts)).repartition("part")
+        in_first_slot = [part for part, slot in layout.slots.items() if slot == 0 and part in touched]
+        written = Observation()
+        (
+            greatest_per_key(contenders, ["part", self.key], self._order)
+            .withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
+            .observe(written, F.count("*").alias("rows"), F.collect_set("part").alias("parts"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("part", "slot")
+            .parquet(self._data)
+        )
+        slots = {part: slot for part, slot in layout.slots.items() if part not in touched}
+        slots |= {part: 1 - layout.slots.get(part, 1) for part in written.get["parts"]}
+        rows = layout.rows - stored.count() + written.get["rows"]
+        self._manifest.replace(small_table(self._spark, [(parts, rows, slots)], _MANIFEST))
+
+    def _layout(self) -> _Layout:
+        return _Layout(*self._manifest.read().first()) if self._manifest.exists() else _Layout(1, 0, {})
+
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(parts)).cast("int")
+
+    def _parts_of(self, keys: DataFrame, parts: int) -> set[int]:
+        return {part for (part,) in keys.select(self._part(parts)).distinct().collect()}
+
+    def _scan(self, layout: _Layout, parts: Iterable[int]) -> DataFrame:
+        root = filesystem.literal(self._data)
+        folders = [f"{root}/part={part}/slot={layout.slots[part]}" for part in parts if part in layout.slots]
+        return self._spark.read.schema(self._schema).parquet(*folders) if folders else empty_frame(self._spark, self._schema)

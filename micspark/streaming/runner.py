@@ -5,10 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from micspark.session import shuffle_width
-
-_SMALL_STATE_PARTITIONS = 8
-
 
 def start(writer: DataStreamWriter, folder: str, name: str, interval: str | None) -> StreamingQuery:
     """Start a query with its checkpoint under ``folder``.
@@ -22,19 +18,12 @@ def start(writer: DataStreamWriter, folder: str, name: str, interval: str | None
 def start_aggregate(
     totals: DataFrame, publish: Callable[[DataFrame], object], folder: str, name: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a streaming aggregation with few groups, and ``publish`` all of them after each batch.
+    """Start a streaming aggregation, and ``publish`` all its groups after each batch.
 
-    Every state partition writes a file per batch, and their number is fixed when a query first starts. So
-    it starts with a few, not with the thousands that suit the cluster's shuffles.
+    Its state keeps the number of shuffle partitions that the session had when the query first started.
     """
-    spark = totals.sparkSession
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda groups, _batch_id: publish(groups))
-    width = shuffle_width(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(width, _SMALL_STATE_PARTITIONS))
-    try:
-        return start(writer, folder, name, interval)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", width)
+    return start(writer, folder, name, interval)
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from micspark.analytics.cohorts import DEFAULT_COHORT, Cohort
 from micspark.analytics.enrichment import latest_metadata, with_countries
@@ -14,7 +14,7 @@ from micspark.functions.dates import iso_date, utc_day
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.tally import COPIES, tally
 from micspark.schemas import COUNTRY, DOUBLE, INSTANT, ISOLATE, LONG, PAIR, TEXT, struct
-from micspark.scratch import materialize
+from micspark.scratch import materialize, temporary_folder
 from micspark.sources.keyed_table import KeyedTable
 from micspark.sources.tables import Table, write_dataset
 from micspark.streaming import runner
@@ -85,19 +85,24 @@ class CountryCounts(_Summary):
     """The world map's enriched records and exact isolates per country and organism.
 
     State: the counts, whose version is the last batch added to them, and a table of the isolates seen.
-    A batch is tallied per isolate before anything else, which disarms a hot genome.
+    A batch is tallied per isolate before anything else, which disarms a hot genome. The isolates seen and the
+    genomes' countries are partitioned by key, and a batch reads only the parts that its own keys fall into.
     """
 
     name = "country_counts"
     schema = struct(isolation_country=TEXT, organism=TEXT, records=LONG, isolates=LONG)
 
     _SEEN = struct(isolate=struct(organism=TEXT, genome_id=TEXT), last_batch=LONG)
+    _ORIGINS = struct(genome_id=TEXT, countries=ArrayType(struct(isolation_country=TEXT, copies=LONG)))
 
     def start(
         self, records: DataFrame, metadata: DataFrame, cohort: Cohort = DEFAULT_COHORT, interval: str | None = None
     ) -> StreamingQuery:
         """Start from cleaned records. Countries are those that ``metadata`` gives now."""
-        origins = materialize(tally(metadata, "genome_id", COUNTRY), "genome_countries")
+        origins_folder = temporary_folder(self.table.spark, "genome_countries")
+        countries = F.collect_list(F.struct(COUNTRY, COPIES)).alias("countries")
+        by_genome = tally(metadata, "genome_id", COUNTRY).groupBy("genome_id").agg(countries)
+        KeyedTable(self.table.spark, origins_folder, self._ORIGINS).merge(by_genome)
 
         def add(batch: DataFrame, batch_id: int) -> None:
             seen = KeyedTable(batch.sparkSession, f"{self.table.path}/seen_isolates", self._SEEN)
@@ -106,7 +111,9 @@ class CountryCounts(_Summary):
             # The counts go first. If the job stops between the two steps, the replay skips them.
             edition = self.table.edition()
             if edition is None or edition.version < batch_id:
-                self.table.replace(self._counts_after(arrivals, seen.read(), origins), version=batch_id)
+                origins = KeyedTable(batch.sparkSession, origins_folder, self._ORIGINS).read_around(arrivals)
+                origins = origins.select("genome_id", F.inline("countries"))
+                self.table.replace(self._counts_after(arrivals, seen.read_around(arrivals), origins), version=batch_id)
             seen.merge(arrivals.withColumn("last_batch", F.lit(batch_id)))
 
         identified = cohort.select(records).select(*ISOLATE).where(F.col("genome_id").isNotNull())

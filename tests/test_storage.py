@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from micspark import schemas, scratch
+from micspark import filesystem, schemas, scratch
 from micspark.schemas import LONG, TEXT, struct
 from micspark.sources import tsv
 from micspark.sources.keyed_table import KeyedTable
@@ -42,15 +42,14 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
     assert (tmp_path / "neighbour.txt").exists()
 
 
-@pytest.mark.parametrize(("compact_at", "few_bytes"), [(0.0, 2**20), (0.9, 2**20), (100.0, 2**20), (2.0, 0)])
-def test_merges_give_the_same_table_in_any_order_and_when_repeated(spark, tmp_path, monkeypatch, compact_at, few_bytes):
-    monkeypatch.setattr("micspark.operators.joins.BROADCAST_BYTES", few_bytes)
-    rng = random.Random(str(compact_at))
+@pytest.mark.parametrize("part_rows", [1, 5, 1000])
+def test_merges_give_the_same_table_in_any_order_and_when_repeated(spark, tmp_path, part_rows):
+    rng = random.Random(part_rows)
     batches = [
         [(rng.choice([None, *"abcdefghijkl"]), rng.randrange(3), rng.choice([None, "x", "y"])) for _ in range(9)]
         for _ in range(4)
     ]
-    table, merged = KeyedTable(spark, str(tmp_path), VERSIONS, compact_at), []
+    table, merged = KeyedTable(spark, str(tmp_path), VERSIONS, part_rows), []
     for batch in [*batches, [], batches[1]]:
         table.merge(frame(spark, VERSIONS, batch))
         merged += [row for row in batch if row[0] is not None]
@@ -58,20 +57,30 @@ def test_merges_give_the_same_table_in_any_order_and_when_repeated(spark, tmp_pa
         assert sorted_rows(table.read()) == sorted(winners.values())
 
 
-def test_a_stop_while_changes_are_folded_in_loses_nothing(spark, tmp_path, monkeypatch):
+def test_a_merge_that_stops_before_it_is_published_changes_nothing(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    table = KeyedTable(spark, str(tmp_path), VERSIONS, compact_at=0)
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, part_rows=2)
     table.merge(frame(spark, VERSIONS, [("a", 1, "old")]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("micspark.sources.keyed_table.empty_frame", stop)
-        table.merge(frame(spark, VERSIONS, [("a", 2, "new")]))
-    assert rows_of(table.read()) == [("a", 2, "new")]
-    table.merge(frame(spark, VERSIONS, [("b", 1, "next")]))
+        patch.setattr(Table, "replace", stop)
+        table.merge(frame(spark, VERSIONS, [(key, 2, "lost") for key in "axyz"]))
+    assert rows_of(table.read()) == [("a", 1, "old")]
+    table.merge(frame(spark, VERSIONS, [("a", 2, "new"), ("b", 1, "next")]))
     assert sorted_rows(table.read()) == [("a", 2, "new"), ("b", 1, "next")]
 
 
+def test_a_small_merge_touches_one_part_and_a_read_needs_no_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, part_rows=100)
+    table.merge(frame(spark, VERSIONS, [(str(key), 1, "old") for key in range(1000)]))
+    before, change = set(table.read().inputFiles()), frame(spark, VERSIONS, [("7", 2, "new")])
+    table.merge(change)
+    assert len(before) == 16 and len(before - set(table.read().inputFiles())) == 1
+    assert ("7", 2, "new") in (nearby := rows_of(table.read_around(change))) and len(nearby) < 100
+    assert table.read().count() == 1000 and "Exchange" not in table.read()._jdf.queryExecution().toString()
+
+
 def test_reports_keep_their_order_and_awkward_text(spark, tmp_path):
     texts = ["tab\there", '"quoted"', " outer ", "line\nbreak", "cr\r\nlf", "\r", "é\U0001f9a0", "#1", "\\", "", None]
     rows = list(zip(itertools.cycle(texts), range(300)))
@@ -133,6 +142,16 @@ def test_intermediate_results_live_in_the_shared_folder(spark):
     assert files and all(scratch.shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_only_the_applications_own_scratch_folders_can_be_removed(spark, tmp_path):
+    numbers = scratch.materialize(spark.range(3), "numbers")
+    file = numbers.inputFiles()[0]
+    scratch.discard(numbers)
+    assert not filesystem.exists(spark, file)
+    with pytest.raises(OSError, match="not a temporary folder"):
+        filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder():
     chosen = [None]
 

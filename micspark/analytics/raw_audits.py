@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from micspark import schemas
 from micspark.domain import LABORATORY, TOTAL
-from micspark.functions.json_text import ANY_OBJECT, json_string, json_type, object_array
+from micspark.functions.json_text import field_types, json_string, object_count, object_fields
 from micspark.operators.projection import union_batches
 from micspark.operators.skew import join_lookup
 from micspark.operators.tally import row_count, total
 from micspark.schemas import ANY_JSON, TEXT, struct
 from micspark.sources.page_log import PageLog
-from micspark.sources.raw_files import file_records, snapshot_files, with_objects
+from micspark.sources.raw_files import file_records, parsed_files, snapshot_files
 
 # A record has changed between two snapshots if one of these fields has.
 _COMPARED = struct(genome_id=TEXT, antibiotic=TEXT, measurement=TEXT, measurement_unit=TEXT, evidence=TEXT)
@@ -27,17 +26,16 @@ _DATED_NAME = r"(?s)\A(.*)_amr_[0-9]{8}\.json\z"
 
 def file_counts(files: DataFrame) -> DataFrame:
     """Per snapshot file: ``folder``, whether it is ``valid``, and its raw and laboratory records if so."""
-    objects = F.col("objects")
-    laboratory = F.filter(objects, lambda record: record["evidence"] == LABORATORY)
-    valid = F.bool_and(objects.isNotNull())
-    return (
-        with_objects(snapshot_files(files), struct(evidence=TEXT))
-        .groupBy("folder", F.col("file_path").alias("source_file"))
-        .agg(
-            valid.alias("valid"),
-            F.when(valid, F.sum(F.array_size(objects))).alias("raw_records"),
-            F.when(valid, F.sum(F.array_size(laboratory))).alias("lab_records"),
-        )
+    return parsed_counts(parsed_files(files, struct(evidence=TEXT)))
+
+
+def parsed_counts(parsed: DataFrame) -> DataFrame:
+    """``file_counts`` of what ``parsed_files`` has read."""
+    valid = F.bool_and("well_formed")
+    return parsed.groupBy("folder", F.col("file_path").alias("source_file")).agg(
+        valid.alias("valid"),
+        F.when(valid, F.count_if("is_record")).alias("raw_records"),
+        F.when(valid, F.count_if(F.col("evidence") == LABORATORY)).alias("lab_records"),
     )
 
 
@@ -55,6 +53,13 @@ def file_load_audit(counts: DataFrame) -> DataFrame:
     return union_batches(twice, nothing).groupBy("source_file").agg(F.bool_and("valid").alias("valid"), *sums)
 
 
+def snapshot_counts(raw: DataFrame, names: DataFrame) -> DataFrame:
+    """The ``raw_records`` and ``lab_records`` of each named ``snapshot``, zeros included."""
+    laboratory = F.count_if(F.col("evidence") == LABORATORY)
+    counts = raw.groupBy("snapshot").agg(F.count("*").alias("raw_records"), laboratory.alias("lab_records"))
+    return names.join(counts, "snapshot", "full").fillna(0)
+
+
 def ingest_summary(raw: DataFrame, pathogens: DataFrame, key: str = "taxon_id") -> DataFrame:
     """Raw ``records`` of any evidence for each pathogen's ``name``, zeros included, and their TOTAL."""
     counts = raw.groupBy(key).agg(row_count(raw).alias("records"))
@@ -65,13 +70,11 @@ def ingest_summary(raw: DataFrame, pathogens: DataFrame, key: str = "taxon_id")
 
 def field_census(files: DataFrame) -> DataFrame:
     """Schema drift: records and files per top-level field and JSON type, and whether the load keeps it."""
-    records = F.explode(object_array(F.col("file_text"), MapType(TEXT, ANY_JSON))).alias("record")
     return (
         snapshot_files(files)
-        .select("file_path", records)
-        .select("file_path", F.explode("record").alias("field", "value"))
-        .groupBy("field", json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("records"), F.count_distinct("file_path").alias("files"))
+        .select("file_path", F.inline(field_types(F.col("file_text"))))
+        .groupBy("field", "json_type")
+        .agg(F.sum("objects").alias("records"), F.count_distinct("file_path").alias("files"))
         .withColumn("loaded", F.col("field").isin(schemas.JSON_RECORD.names))
     )
 
@@ -107,7 +110,7 @@ def snapshot_diff(files: DataFrame) -> DataFrame:
 
 def combine_sources(archive: DataFrame, files: DataFrame, pages: PageLog) -> DataFrame:
     """One raw batch of the 'archive' rows, 'file' objects and 'page' records. Repeats and predictions stay."""
-    page_fields = F.inline_outer(F.array(F.from_json("record_json", _COMBINED)))
+    page_fields = F.inline_outer(F.array(object_fields(F.col("record_json"), _COMBINED)))
     batches = {
         "file": file_records(snapshot_files(files).select("file_text"), _COMBINED),
         "page": pages.records().select(page_fields),
@@ -126,8 +129,9 @@ def _comparison_sides(dated: DataFrame) -> DataFrame:
     side_type = "struct<new_file: string, old_file: string, is_new: boolean>"
     both_ends = F.filter("sides", lambda side: side["new_file"].isNotNull() & side["old_file"].isNotNull())
     return (
-        with_objects(dated, ANY_OBJECT)
-        .where(F.col("objects").isNotNull())
+        dated.groupBy(path)
+        .agg(F.bool_and(object_count(F.col("file_text")).isNotNull()).alias("valid"))
+        .where("valid")
         .select(path, F.array(as_new.cast(side_type), as_old.cast(side_type)).alias("sides"))
         .withColumn("sides", both_ends)
         .where(F.array_size("sides") > 0)

@@ -20,7 +20,7 @@ from micspark.jobs.upsert import CurrentRecords
 from micspark.plans.archive import BUILT_IN, Archive
 from micspark.plans.catalog import named_queries
 from micspark.session import get_session
-from micspark.sources.raw_files import LARGE_FILE_BYTES, read_raw_folder, stream_raw_folder
+from micspark.sources.raw_files import read_raw_folder
 from micspark.sources.service import RecordService, ServiceFailed
 from micspark.sources.snapshots import SnapshotStore
 from micspark.sources.store import Audits, Store
@@ -30,6 +30,9 @@ from micspark.streaming.runner import finish
 
 _ROWS_SHOWN = 40
 
+# The findings that list input which a job had to do without.
+_GAPS = ("failed_downloads", "refused_files")
+
 # Every option, by name: the keyword arguments that argparse gets for it.
 _OPTIONS = {
     "raw": {"metavar": "DIR", "help": "folder of *_amr_*.json files"},
@@ -68,7 +71,7 @@ class Commands:
         """Replace the fact table from raw files or downloaded snapshots."""
         if self.options.snapshots:
             return load.load_snapshots(self._snapshots(), self._list("pathogens"), self._store())
-        return load.load_raw_files(self._files(), self._list("pathogens"), self._store())
+        return load.load_raw_files(self._files(), self._list("pathogens"), self._store(), keep_if_refused=True)
 
     def enrich(self) -> Audits:
         """Look up the tested genomes and publish the enriched view."""
@@ -80,7 +83,9 @@ class Commands:
 
     def build(self) -> Audits:
         """Load raw files and enrich them."""
-        return warehouse.build_warehouse(self._files(), self._list("pathogens"), self._store(), self._metadata_source())
+        return warehouse.build_warehouse(
+            self._files(), self._list("pathogens"), self._store(), self._metadata_source(), keep_if_refused=True
+        )
 
     def refresh(self) -> Audits:
         """Download, load, enrich and export."""
@@ -121,8 +126,8 @@ class Commands:
 
     def watch(self) -> Audits:
         """Append raw files to a fact table as they land, setting malformed ones aside."""
-        landed, files = LandedFiles(self.spark, self.options.out), stream_raw_folder(self.spark, self.options.raw)
-        finish(landed.start(files, self._list("pathogens"), self.options.every))
+        landed = LandedFiles(self.spark, self.options.out)
+        finish(landed.watch(self.options.raw, self._list("pathogens"), self.options.every))
         return {"quarantine": landed.quarantine()}
 
     def query(self) -> Audits:
@@ -140,7 +145,7 @@ class Commands:
         return SnapshotStore(self.spark, self.options.snapshots)
 
     def _files(self) -> DataFrame:
-        return read_raw_folder(self.spark, self.options.raw, split_above=LARGE_FILE_BYTES)
+        return read_raw_folder(self.spark, self.options.raw)
 
     def _list(self, name: str) -> DataFrame:
         folder = self.options.lists or self.options.archive
@@ -200,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one sub-command and return the exit status."""
+    """Run one sub-command. The exit status is 1 if it was refused, and 3 if it finished without some of its input."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("micspark").setLevel(logging.INFO)
@@ -212,4 +217,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     for name, finding in findings.items():
         print(name)
         finding.show(_ROWS_SHOWN, truncate=80)
+    if gaps := [name for name in _GAPS if name in findings and not findings[name].isEmpty()]:
+        print(f"micspark: the result is incomplete; see {' and '.join(gaps)}", file=sys.stderr)
+        return 3
     return 0

@@ -1,71 +1,76 @@
-"""Strict reading of JSON documents held in a text column.
+"""Reading JSON documents held in a text column, in Arrow batches.
 
-Spark's JSON functions are lenient: they accept single quotes, keep what they read before an error and
-ignore whatever follows the first value. A damaged download must not pass for a whole one, so these
-functions return null unless the text is exactly one well-formed document.
+These functions return null unless the text is exactly one well-formed document in UTF-8, and they change no
+value: see ``strict_json``.
 """
 
+from collections import Counter
 from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from micspark.schemas import ANY_JSON, TEXT, struct
-
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
-_SEAL = 8
+from micspark.functions import strict_json
+from micspark.schemas import ANY_JSON, INT, LONG, TEXT, struct
 
 # The JSON type for each SQL type of a variant. All others are numbers.
 _JSON_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object', 'VOID', 'null')"
 
-# Parsing against a struct without fields checks that a value is an object and builds nothing.
-ANY_OBJECT = struct()
+# Python objects take many times the space of their text, so only about this much is loaded at a time.
+_BYTES_AT_ONCE = 1024 * 1024
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is one complete JSON document."""
-    return _read_document(text, TEXT, lambda _: F.lit(True)).isNotNull()
+    return _read(text, lambda document: strict_json.type_name(strict_json.load(document)), TEXT).isNotNull()
 
 
-def object_array(text: Column, fields: StructType | MapType) -> Column:
-    """The objects of a JSON array, cut down to ``fields``. Null if the text is anything else."""
-    return _read_document(
-        text, ArrayType(fields), lambda items: F.when(F.forall(items, F.isnotnull), items)
-    )
+def object_array(text: Column, fields: StructType) -> Column:
+    """The objects of a JSON array, cut down to ``fields``. Null if the text is anything else.
 
+    A field is text, in which other values than strings become their JSON text, or a variant.
+    """
+    pick = _picker(fields)
+    objects = _read(text, lambda document: list(map(pick, _objects(document))), ArrayType(_all_text(fields)))
+    return F.transform(objects, lambda picked: _with_variants(picked, fields))
 
-def answer_size(http_status: Column, body: Column) -> Column:
-    """The number of items in a service's answer, or null if the request failed.
 
-    A request succeeded if its status is 200 and its body is JSON. The items are the body's array, or
-    its ``data`` array; any other JSON holds none.
-    """
-    size = F.coalesce(
-        F.array_size(_items(body, ANY_OBJECT)), F.array_size(_items(body, TEXT)), F.when(is_json(body), 0)
-    )
-    return F.when(http_status == 200, size)
+def object_fields(text: Column, fields: StructType) -> Column:
+    """The ``fields`` of one JSON object, as in ``object_array``. Null if the text is anything else."""
+    pick = _picker(fields)
 
+    def read(document: str) -> tuple[str | None, ...] | None:
+        return pick(item) if isinstance(item := strict_json.load(document), dict) else None
 
-def answer_items(body: Column) -> Column:
-    """Each item of a service's answer as one line of JSON. Null if the body holds no array of items.
+    return _with_variants(_read(text, read, _all_text(fields)), fields)
+
+
+def object_count(text: Column) -> Column:
+    """The size of ``object_array``."""
+    return _read(text, lambda document: len(_objects(document)), INT)
+
+
+def field_types(text: Column) -> Column:
+    """How many ``objects`` of a JSON array of objects have each top-level ``field`` with each ``json_type``."""
+
+    def census(document: str) -> list[tuple[str, str, int]]:
+        kinds = Counter((key, strict_json.type_name(value)) for item in _objects(document) for key, value in item.items())
+        return [(strict_json.as_text(key), kind, count) for (key, kind), count in kinds.items()]
+
+    return _read(text, census, ArrayType(struct(field=TEXT, json_type=TEXT, objects=LONG)))
 
-    Values are unchanged, though a number may be spelt differently: 1e3 as 1000.0.
-    """
 
-    def requoted(text: Column, value: Column) -> Column:
-        return F.when(json_type(value) == "string", F.to_json(value)).otherwise(text)
+def answer_items(http_status: Column, body: Column) -> Column:
+    """Each item of a service's answer as one line of JSON, or null if the request failed.
 
-    # Read as text, a string loses its quotes. Only an answer that is not all objects pays to find those.
-    texts = _items(body, TEXT)
-    texts = F.when(_items(body, ANY_OBJECT).isNotNull(), texts).otherwise(
-        F.zip_with(texts, _items(body, ANY_JSON), requoted)
-    )
-    return F.transform(texts, lambda text: F.coalesce(text, F.lit("null")))
+    A request succeeded if its status is 200 and its body is JSON. The items are the body's array, or
+    its ``data`` array; any other JSON holds none.
+    """
+    return _read(F.when(http_status == 200, body), strict_json.answer_items, ArrayType(TEXT))
 
 
 def json_type(value: Column) -> Column:
@@ -79,28 +84,41 @@ def json_string(value: Column) -> Column:
     return F.when(json_type(value) == "string", value.cast("string"))
 
 
-def _items(body: Column, item: DataType) -> Column:
-    bare = _read_document(body, ArrayType(item), lambda items: items)
-    wrapped = _read_document(body, struct(data=ArrayType(item)), lambda envelope: envelope["data"])
-    return F.when(body.rlike(r"\A\s*\["), bare).otherwise(wrapped)
+def _read(text: Column, read: Callable[[str], Any], result: DataType) -> Column:
+    """``read`` applied to each text, or null where that finds it malformed."""
+    kind = to_arrow_type(result)
 
+    def read_one(document: bytes | None) -> Any:
+        try:
+            return read((document or b"").decode())
+        except strict_json.MALFORMED:
+            return None
 
-def _read_document(text: Column, shape: DataType, then: Callable[[Column], Column]) -> Column:
-    """``then(document)`` if the text is one JSON value of the given shape, else null.
+    def read_json(documents: pa.Array) -> pa.Array:
+        step = len(documents) * _BYTES_AT_ONCE // (documents.nbytes + 1) + 1
+        slices = (documents[start : start + step] for start in range(0, len(documents) + 1, step))
+        return pa.concat_arrays([pa.array(list(map(read_one, some.to_pylist())), kind) for some in slices])
 
-    The text is parsed as the head of a list that ends in a run of nulls. Trailing content, even a stray
-    bracket that closes the list early, then gives a syntax error or a list with another ending.
-    """
-    parsed = F.from_json(
-        F.concat(F.lit('{"sealed":['), text, F.lit(",null" * _SEAL + "]}")),
-        struct(sealed=ArrayType(shape), rejected=TEXT),
-        _STRICT,
-    )
-
-    def checked(outer: Column) -> Column:
-        values = outer["sealed"]
-        intact = (F.array_size(values) == 1 + _SEAL) & F.forall(F.slice(values, 2, _SEAL), F.isnull)
-        return F.when(outer["rejected"].isNull() & intact, then(values[0]))
-
-    # Passing the result through a one-element array parses once, however often it is used.
-    return F.transform(F.array(parsed), checked)[0]
+    return F.arrow_udf(read_json, result)(text.cast("binary"))
+
+
+def _objects(document: str) -> list[dict[str, Any]]:
+    items = strict_json.load(document)
+    if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+        raise ValueError("Not an array of objects")
+    return items
+
+
+def _picker(fields: StructType) -> Callable[[dict[str, Any]], tuple[str | None, ...]]:
+    readers = [(field.name, strict_json.dump if field.dataType == ANY_JSON else strict_json.as_text) for field in fields]
+    return lambda item: tuple([read(item.get(name)) for name, read in readers])
+
+
+def _all_text(fields: StructType) -> StructType:
+    return struct(**dict.fromkeys(fields.names, TEXT))
+
+
+def _with_variants(picked: Column, fields: StructType) -> Column:
+    for name in (field.name for field in fields if field.dataType == ANY_JSON):
+        picked = picked.withField(name, F.try_parse_json(picked[name]))
+    return picked

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from micspark.analytics.raw_audits import ingest_summary
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.tally import COPIES
-from micspark.sources.page_log import PageLog
+from micspark.sources.page_log import DOWNLOAD, PageLog
 from micspark.sources.snapshots import SnapshotStore
 from micspark.sources.store import Audits
 from micspark.sources.tables import write_dataset
@@ -16,10 +16,10 @@ def download_snapshots(requests: DataFrame, pathogens: DataFrame, snapshots: Sna
     """Store each pathogen's downloads, and report the stored ``snapshots`` and ``records_per_pathogen``.
 
     ``requests`` is an archived page log, or a fresh one from ``RecordService.fetch_pages``. A download
-    that fails keeps its earlier pages, is marked 'failed', and does not hold up the others.
+    that fails keeps its earlier pages, is listed in ``failed_downloads``, and does not hold up the others.
     """
     wanted = requests.join(broadcast_if_small(pathogens), "taxon_id", "left_semi")
-    snapshots.save(PageLog(wanted), pathogens)
+    saved = snapshots.save(PageLog(wanted), pathogens)
 
     folder = f"{snapshots.root}/audits"
     listing = write_dataset(snapshots.listing(), folder, "snapshots")
@@ -28,4 +28,5 @@ def download_snapshots(requests: DataFrame, pathogens: DataFrame, snapshots: Sna
     return {
         "snapshots": listing.select("snapshot", "run_id", "status", "pages", "records"),
         "records_per_pathogen": totals,
+        "failed_downloads": saved.where(F.col("status") == "failed").select(*DOWNLOAD, "pages"),
     }

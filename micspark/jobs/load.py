@@ -10,33 +10,34 @@ from micspark.analytics import raw_audits
 from micspark.analytics.cleaning import normalize_records
 from micspark.analytics.quality import null_profile
 from micspark.analytics.reports import records_by_organism
+from micspark.functions.json_text import object_fields
 from micspark.operators.joins import broadcast_if_small
-from micspark.operators.projection import unpack_objects
 from micspark.operators.tally import total
-from micspark.scratch import materialize
-from micspark.sources.raw_files import NoRawFiles, file_records, snapshot_files
-from micspark.sources.snapshots import SnapshotStore
+from micspark.scratch import discard, materialize
+from micspark.sources.raw_files import NoRawFiles, parsed_files
+from micspark.sources.snapshots import SnapshotStore, snapshot_name
 from micspark.sources.store import Audits, Store
 
 log = logging.getLogger(__name__)
 
 
-def load_raw_files(files: DataFrame, pathogens: DataFrame, store: Store) -> Audits:
+def load_raw_files(files: DataFrame, pathogens: DataFrame, store: Store, keep_if_refused: bool = False) -> Audits:
     """Load the laboratory records of the snapshot files, for instance those of ``read_raw_folder``.
 
-    Every file is checked before the store is touched. A folder with a malformed file is refused whole,
+    Every file is parsed, once, before the store is touched. A folder with a malformed file is refused whole,
     as a partial delivery would skew the comparison of pathogens. The new table is published only if it
-    holds as many rows as the check counted, and a delivery that is refused entirely empties nothing.
+    holds as many rows as the audit counted. With ``keep_if_refused``, a delivery that is refused entirely
+    raises ``NoRawFiles`` instead of emptying the table.
     """
-    files = snapshot_files(files)
-    if files.select("file_path").isEmpty():
-        raise NoRawFiles("No file is named like *_amr_*.json")
-    counts = materialize(raw_audits.file_counts(files), "file_counts")
+    parsed = materialize(parsed_files(files), "parsed_files")
+    counts = materialize(raw_audits.parsed_counts(parsed), "file_counts")
 
     folders = counts.groupBy("folder").agg(F.bool_and("valid").alias("valid"), total("lab_records").alias("rows"))
     expected_rows, accepted_folders, refused_folders = folders.agg(
         total(F.when(F.col("valid"), F.col("rows"))), F.count_if("valid"), F.count_if(~F.col("valid"))
     ).first()
+    if not accepted_folders and not refused_folders:
+        raise NoRawFiles("No file is named like *_amr_*.json")
     audits = store.save_audits(
         {
             "file_counts": raw_audits.file_load_audit(counts),
@@ -45,21 +46,29 @@ def load_raw_files(files: DataFrame, pathogens: DataFrame, store: Store) -> Audi
     )
     if refused_folders:
         log.warning("Folders refused for malformed files: %d; see the refused_files audit", refused_folders)
-    if not accepted_folders and store.records.row_count():
+    if keep_if_refused and not accepted_folders and store.records.row_count():
         raise NoRawFiles(f"Every folder was refused, so the fact table is kept; see {store.root}/audits/refused_files")
 
-    accepted = files.join(broadcast_if_small(audits["refused_files"]), "folder", "left_anti")
-    store.replace_records(normalize_records(file_records(accepted), pathogens), expected_rows)
+    accepted = parsed.join(broadcast_if_small(audits["refused_files"]), "folder", "left_anti")
+    store.replace_records(normalize_records(accepted, pathogens), expected_rows)
+    discard(parsed, counts)
     return audits | _audit_records(store)
 
 
 def load_snapshots(snapshots: SnapshotStore, pathogens: DataFrame, store: Store) -> Audits:
-    """Load every stored snapshot. A record that is in several of them counts each time."""
+    """Load every stored snapshot, and report the raw and laboratory records of each as ``snapshot_counts``.
+
+    A record that is in several of them counts each time. The table must hold as many rows as were counted.
+    """
     if snapshots.is_empty():
         raise NoRawFiles(f"There are no snapshots at {snapshots.root}")
-    raw = unpack_objects(snapshots.records(), "record_json", schemas.JSON_RECORD)
-    store.replace_records(normalize_records(raw, pathogens))
-    return _audit_records(store)
+    fields = F.inline(F.array(object_fields(F.col("record_json"), schemas.JSON_RECORD)))
+    raw = materialize(snapshots.records().select(snapshot_name().alias("snapshot"), fields), "parsed_snapshots")
+    audits = store.save_audits({"snapshot_counts": raw_audits.snapshot_counts(raw, snapshots.names())})
+    expected_rows = audits["snapshot_counts"].agg(total("lab_records")).first()[0]
+    store.replace_records(normalize_records(raw, pathogens), expected_rows)
+    discard(raw)
+    return audits | _audit_records(store)
 
 
 def load_archive(raw: DataFrame, pathogens: DataFrame, store: Store) -> int:

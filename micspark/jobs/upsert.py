@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from micspark import schemas
 from micspark.analytics.cleaning import lab_only
-from micspark.analytics.raw_audits import file_counts, malformed_files
+from micspark.analytics.raw_audits import malformed_files, parsed_counts
 from micspark.functions.parsing import mic_value
 from micspark.operators.joins import broadcast_if_small
 from micspark.schemas import DOUBLE, INSTANT, TEXT, struct
-from micspark.scratch import materialize
+from micspark.scratch import discard, materialize
 from micspark.sources import lookup_log
 from micspark.sources.keyed_table import KeyedTable
-from micspark.sources.raw_files import file_records, snapshot_files
+from micspark.sources.raw_files import parsed_files
 
 _VERSIONED_FIELDS = struct(id=TEXT, evidence=TEXT, genome_id=TEXT, antibiotic=TEXT, measurement_value=TEXT)
 
@@ -47,9 +47,10 @@ class CurrentRecords:
 
     def merge_files(self, files: DataFrame) -> DataFrame:
         """Merge snapshot files as of when they landed. Returns the malformed ones, whose folders are refused."""
-        malformed = materialize(malformed_files(file_counts(files)), "refused_files")
-        accepted = snapshot_files(files).join(broadcast_if_small(malformed), "folder", "left_anti")
-        self.merge_records(file_records(accepted, _VERSIONED_FIELDS), timed_by="landed_at")
+        parsed = materialize(parsed_files(files, _VERSIONED_FIELDS), "parsed_files")
+        malformed = materialize(malformed_files(parsed_counts(parsed)), "refused_files")
+        self.merge_records(parsed.join(broadcast_if_small(malformed), "folder", "left_anti"), timed_by="landed_at")
+        discard(parsed)
         return malformed
 
     def read(self) -> DataFrame:

@@ -16,10 +16,14 @@ from micspark.sources.store import Audits, Store
 
 
 def build_warehouse(
-    files: DataFrame, pathogens: DataFrame, store: Store, metadata_source: MetadataSource | None = None
+    files: DataFrame,
+    pathogens: DataFrame,
+    store: Store,
+    metadata_source: MetadataSource | None = None,
+    keep_if_refused: bool = False,
 ) -> Audits:
     """From raw snapshot files to the fact table, the metadata and the enriched view, with all audits."""
-    return load_raw_files(files, pathogens, store) | enrich_store(store, metadata_source)
+    return load_raw_files(files, pathogens, store, keep_if_refused) | enrich_store(store, metadata_source)
 
 
 def full_refresh(

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from micspark.functions.json_text import object_fields
+
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression, such as parsing a file.
@@ -19,9 +21,9 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def unpack_objects(df: DataFrame, json_column: str, fields: StructType) -> DataFrame:
     """Replace a column of JSON texts by their top-level ``fields``. Rows that hold no object are dropped."""
-    objects = df.where(F.col(json_column).startswith("{"))
     carried = [name for name in df.columns if name != json_column]
-    return objects.select(*carried, F.inline(F.array(F.from_json(json_column, fields))))
+    objects = df.where(F.col(json_column).startswith("{"))
+    return objects.select(*carried, F.inline(F.array(object_fields(F.col(json_column), fields))))
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

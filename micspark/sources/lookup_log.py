@@ -35,8 +35,8 @@ def plan_batches(genome_ids: DataFrame, batch_size: int = BATCH_SIZE) -> DataFra
 
 def answers(lookups: DataFrame) -> DataFrame:
     """One row per answered object: ``requested_at`` and the nine metadata columns, as text."""
-    items = F.explode(answer_items(F.col("body"))).alias("answer")
-    answered = lookups.where(F.col("http_status") == 200).select("requested_at", items)
+    items = F.explode(answer_items(F.col("http_status"), F.col("body"))).alias("answer")
+    answered = lookups.select("requested_at", items)
     return unpack_objects(answered, "answer", schemas.METADATA)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from micspark.domain import TOTAL
-from micspark.functions.json_text import answer_items, answer_size, json_string
+from micspark.functions.json_text import answer_items, json_string
 from micspark.operators.chains import SHORT_CHAIN, follow_chains
 from micspark.operators.joins import as_list, broadcast_if_small
 from micspark.operators.projection import with_column_once
@@ -21,17 +21,21 @@ FIRST_CURSOR = "*"
 RUN = ["folder", "run_id"]
 DOWNLOAD = [*RUN, "taxon_id"]
 
+# A page is some 10 MB. By default Parquet would buffer a hundred before it first looks at their size.
+LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 4 * 1024 * 1024}
+
 
 class PageLog:
     """The downloads in a log with the schema ``schemas.PAGE_LOG``.
 
-    Creating one resolves the cursor chains, from the pages' cursors and sizes alone. Bodies are read
-    again only for the pages that were followed.
+    Creating one splits every body into its items, once, and stores those. The cursor chains are then resolved
+    from the pages' cursors and sizes alone.
     """
 
     def __init__(self, requests: DataFrame, short_chain: int = SHORT_CHAIN):
-        self._requests = requests
-        self._answers = materialize(_last_answers(requests), "answers")
+        split = requests.withColumn("items", answer_items(F.col("http_status"), F.col("body"))).drop("body")
+        self._requests = materialize(split.withColumn("records", F.array_size("items")), "pages", LARGE_ROWS)
+        self._answers = materialize(_last_answers(self._requests), "answers")
         links = self._answers.select(
             *DOWNLOAD,
             F.col("cursor_mark").alias("node"),
@@ -55,14 +59,14 @@ class PageLog:
         return outcomes.join(ends, DOWNLOAD, "left")
 
     def pages(self) -> DataFrame:
-        """The followed pages that hold records: the download, ``page_no`` from 1, and ``body``."""
+        """The followed pages that hold records: the download, ``page_no`` from 1, and their ``items``."""
         followed = self._trail.where(F.col("records") > 0).select(*DOWNLOAD, "request_id", "page_no")
-        bodies = self._requests.join(broadcast_if_small(followed), [*DOWNLOAD, "request_id"])
-        return bodies.select(*DOWNLOAD, "page_no", "body")
+        pages = self._requests.join(broadcast_if_small(followed), [*DOWNLOAD, "request_id"])
+        return pages.select(*DOWNLOAD, "page_no", "items")
 
     def records(self) -> DataFrame:
         """Every record of the followed pages: the download, ``page_no``, ``position``, ``record_json``."""
-        items = F.posexplode(answer_items(F.col("body"))).alias("position", "record_json")
+        items = F.posexplode("items").alias("position", "record_json")
         return self.pages().select(*DOWNLOAD, "page_no", items).withColumn("position", F.col("position") + 1)
 
     def identified_records(self) -> DataFrame:
@@ -101,8 +105,7 @@ class PageLog:
 def _last_answers(requests: DataFrame) -> DataFrame:
     """Per download and cursor: its last request's outcome, and the latest time it was asked for."""
     return (
-        with_column_once(requests, "records", answer_size(F.col("http_status"), F.col("body")))
-        .groupBy(*DOWNLOAD, "cursor_mark")
+        requests.groupBy(*DOWNLOAD, "cursor_mark")
         .agg(
             F.max(F.struct("request_id", "next_cursor_mark", "records")).alias("last"),
             F.max("requested_at").alias("requested_at"),

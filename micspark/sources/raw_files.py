@@ -1,61 +1,89 @@
 """Raw snapshot files: one JSON array of test records each, named ``<short name>_amr_<day>.json``.
 
-A *files* DataFrame has one row per file: ``file_path, landed_at, file_text``. It may come from a folder
-or from a table, and may be a stream.
+A *files* DataFrame has rows of ``file_path, landed_at, file_text``. It may come from a folder or from a table,
+and may be a stream. A large file may fill several rows, each an array of some of its records; it is malformed if
+any of them is.
 """
 
-from urllib.parse import unquote
+import io
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from micspark import filesystem, schemas
-from micspark.functions.json_text import is_json, object_array
-from micspark.operators.joins import collect_small
-from micspark.operators.projection import union_batches, with_column_once
+from micspark.functions.json_text import object_array
+from micspark.functions.strict_json import array_parts
+from micspark.operators.projection import with_column_once
+from micspark.schemas import INSTANT, LONG, TEXT, struct
 from micspark.scratch import materialize
+from micspark.session import shuffle_width
 
-LARGE_FILE_BYTES = 32 * 1024 * 1024
+PART_CHARACTERS = 8 * 1024 * 1024
 
 # By default a file stream skips a file that is dated a week before the newest, as a late copy may well be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-_MAX_LARGE_FILES = 2_000_000
-_BETWEEN_RECORDS = "\n  },\n  {"
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*_amr_*.json"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# A folder has no length.
+_LISTING = struct(file_path=TEXT, landed_at=INSTANT, length=LONG)
 
 
 class NoRawFiles(FileNotFoundError):
     """There is no snapshot to load."""
 
 
-def read_raw_folder(spark: SparkSession, folder: str, split_above: int | None = None) -> DataFrame:
-    """The snapshot files in a folder and its sub-folders, as a files DataFrame.
+def list_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path, landed_at, length`` of every snapshot file under a folder, even an empty or hidden one.
 
-    A file is read by one task and must stay under 2 GB. With ``split_above``, a file of more bytes that is
-    indented by two spaces is instead read by many tasks, as one row per record, each an array of its own.
-    Loads and merges accept such rows, since they refuse a whole folder if any row of it is malformed.
+    Its sub-folders are listed in parallel, and the list never leaves the executors.
     """
     if not filesystem.exists(spark, folder):
         raise NoRawFiles(f"There is no folder {folder}")
-    found = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
+    root = spark.range(0, 1, 1, 1).select(F.lit(filesystem.qualify(spark, folder)).alias("file_path")).to(_LISTING)
+    children = root.mapInArrow(partial(_open_folders, recursive=False), _LISTING)
+    children = children.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    files = children.mapInArrow(partial(_open_folders, recursive=True), _LISTING).where(F.col("length").isNotNull())
+    return materialize(snapshot_files(files).drop("folder"), "listing")
 
-    # Spark lists zero-length files but does not scan them, and an empty snapshot must be refused.
-    listed = spark.createDataFrame([(unquote(uri),) for uri in found.inputFiles()], "path string")
-    unscanned = listed.select(_file_path()).subtract(found.select(_file_path()))
-    large = [] if split_above is None else _paths_above(found, split_above)
-    if not large:
-        return union_batches(_as_files(found), _as_malformed(unscanned))
-    small = found.where(F.col("length") <= split_above)
-    return union_batches(_as_files(small), _as_malformed(unscanned), _read_by_record(spark, large))
+
+def read_raw_folder(spark: SparkSession, folder: str, part_characters: int = PART_CHARACTERS) -> DataFrame:
+    """The files of ``list_raw_folder`` as a files DataFrame.
+
+    Each is streamed by one task and cut between records into rows of about ``part_characters``, so neither its
+    size nor its layout matters.
+    """
+    schema = to_arrow_schema(schemas.RAW_FILES)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for part in _file_parts(file["file_path"], part_characters):
+                yield pa.RecordBatch.from_pylist([file | {"file_text": part}], schema)
+
+    listing = list_raw_folder(spark, folder).repartition(shuffle_width(spark), "file_path")
+    return listing.mapInArrow(read, schemas.RAW_FILES)
 
 
 def stream_raw_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The snapshot files that land in a folder, as a stream. Spark passes over zero-length files."""
+    """The snapshot files that land in a folder, each under 2 GB, as a stream. It lacks the ``unstreamed_files``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**ANY_FILE_AGE)
-    return _as_files(reader.options(**_FOLDER_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder))
+    return reader.options(**_FOLDER_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder).select(
+        F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("file_path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("file_text"),
+    )
+
+
+def unstreamed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of the snapshots that Spark's streams pass over: empty, or hidden by a leading _ or dot."""
+    below_folder = F.substr("file_path", F.lit(len(filesystem.qualify(spark, folder)) + 1))
+    return list_raw_folder(spark, folder).where((F.col("length") == 0) | below_folder.rlike("/[_.]")).select("file_path")
 
 
 def snapshot_files(files: DataFrame) -> DataFrame:
@@ -75,42 +103,34 @@ def file_records(files: DataFrame, fields: StructType = schemas.JSON_RECORD) ->
     return files.select(*carried, F.inline(object_array(F.col("file_text"), fields)))
 
 
-def _paths_above(found: DataFrame, size: int) -> list[str]:
-    return [row.path for row in collect_small(found.where(F.col("length") > size).select("path"), _MAX_LARGE_FILES)]
-
+def parsed_files(files: DataFrame, fields: StructType = schemas.JSON_RECORD) -> DataFrame:
+    """``file_records`` of the snapshot files, with all that it takes to audit them without parsing them again.
 
-def _read_by_record(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Cut files at the text between two records. JSON strings hold no raw line breaks, so it is unambiguous."""
-    piece = F.col("value")
-    opens = piece.rlike(r"\A\s*\[")
-    # A file that is laid out in another way stays one piece.
-    closes = piece.rlike(r"\n  \}\s*\]\s*\z") | (opens & is_json(piece))
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    pieces = (
-        spark.read.text([filesystem.literal(name) for name in paths], lineSep=_BETWEEN_RECORDS)
-        .select(piece, path.alias("path"), F.col("_metadata.file_modification_time").alias("landed_at"))
-        .select(piece, _file_path(), "landed_at")
-    )
-    text = F.concat(F.when(opens, "").otherwise("[{"), piece, F.when(closes, "").otherwise("}]"))
-
-    # A file that was cut off between two fields leaves only well-formed pieces, but none that closes it.
-    ends = pieces.groupBy("file_path").agg(((F.count_if(opens) == 1) & (F.count_if(closes) == 1)).alias("whole"))
-    cut_off = materialize(ends.where(~F.col("whole")).select("file_path"), "cut_off_files")
-    return union_batches(pieces.select("file_path", "landed_at", text.alias("file_text")), _as_malformed(cut_off))
-
-
-def _as_malformed(paths: DataFrame) -> DataFrame:
-    return paths.withColumn("file_text", F.lit(""))
-
-
-def _as_files(binary: DataFrame) -> DataFrame:
-    return binary.select(
-        _file_path(),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-
-
-def _file_path() -> Column:
-    """One spelling for a path without a host, which listings and scans write differently."""
-    return F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("file_path")
+    Each row says whether it ``is_record`` and comes from ``well_formed`` text. Text without records has one row.
+    """
+    parsed = with_objects(snapshot_files(files), fields)
+    flags = {"well_formed": F.col("objects").isNotNull(), "is_record": F.get("objects", 0).isNotNull()}
+    return parsed.withColumns(flags).select("*", F.inline_outer("objects")).drop("objects")
+
+
+def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace the folders of a listing by what they hold."""
+    schema = to_arrow_schema(_LISTING)
+    for batch in batches:
+        yield batch.filter(batch["length"].is_valid()).cast(schema)
+        for folder in batch["file_path"].filter(batch["length"].is_null()).to_pylist():
+            system, location = filesystem.arrow_location(folder)
+            itself = system.get_file_info(location)
+            entries = [itself] if itself.is_file else system.get_file_info(pyarrow.fs.FileSelector(location, False, recursive))
+            paths = [folder + entry.path.removeprefix(location) for entry in entries]
+            yield pa.record_batch([paths, [entry.mtime for entry in entries], [entry.size for entry in entries]], schema=schema)
+
+
+def _file_parts(path: str, characters: int) -> Iterator[str]:
+    """A file that is not UTF-8 ends in an empty part, which is malformed."""
+    system, location = filesystem.arrow_location(path)
+    with io.TextIOWrapper(system.open_input_stream(location, compression=None), "utf-8", newline="") as file:
+        try:
+            yield from array_parts(iter(partial(file.read, characters), ""))
+        except UnicodeDecodeError:
+            yield ""

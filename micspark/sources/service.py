@@ -28,15 +28,12 @@ from micspark.operators.joins import collect_small
 from micspark.operators.projection import unpack_objects
 from micspark.scratch import materialize
 from micspark.sources import lookup_log
-from micspark.sources.page_log import FIRST_CURSOR, PageLog
+from micspark.sources.page_log import FIRST_CURSOR, LARGE_ROWS, PageLog
 
 # What the service expects in a request, and the response header that names the next page.
 _HEADERS = {"accept": "application/json", "content-type": "application/rqlquery+x-www-form-urlencoded"}
 _CURSOR_HEADER = "X-Cursor-Mark"
 
-# A page is some 10 MB. By default Parquet would buffer a hundred before it first looks at their size.
-_LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 4 * 1024 * 1024}
-
 
 class Response(NamedTuple):
     """The outcome of one GET. ``status`` is None if no answer came."""
@@ -104,7 +101,7 @@ class RecordService:
                     yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
         tasks = pathogens.sparkSession.range(len(taxa), numPartitions=max(len(taxa), 1))
-        return materialize(tasks.mapInArrow(download, schemas.PAGE_LOG), "page_log", _LARGE_ROWS)
+        return materialize(tasks.mapInArrow(download, schemas.PAGE_LOG), "page_log", LARGE_ROWS)
 
     def first_records(self, pathogens: DataFrame, lab_records: int) -> DataFrame:
         """Raw records (``schemas.JSON_RECORD``) that include each pathogen's first ``lab_records`` results.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from micspark import filesystem
 from micspark.functions.dates import utc_day
-from micspark.functions.json_text import answer_items
 from micspark.operators.joins import broadcast_if_small
 from micspark.operators.ranking import greatest_per_key
 from micspark.schemas import LONG, TEXT, struct
@@ -41,10 +40,10 @@ class SnapshotStore:
         """Whether no snapshot was ever saved. One without records counts as saved."""
         return self._manifest.row_count() == 0
 
-    def save(self, log: PageLog, pathogens: DataFrame) -> None:
+    def save(self, log: PageLog, pathogens: DataFrame) -> DataFrame:
         """Store every download of a pathogen, even a failed or empty one, under the UTC day it ended.
 
-        Of downloads with the same name, stored ones included, the highest ``run_id`` is kept.
+        Of downloads with the same name, stored ones included, the highest ``run_id`` is kept. Returns the new ones.
         """
         stored = self._manifest.read_or_empty()
         incoming = materialize(_winning_downloads(log, pathogens, stored), "snapshots")
@@ -55,13 +54,14 @@ class SnapshotStore:
         lines = (
             pages.unionByName(blanks, allowMissingColumns=True)
             .repartition(shuffle_width(self.spark), *SNAPSHOT, part)
-            .select(*SNAPSHOT, F.explode_outer(answer_items(F.col("body"))).alias("record_json"))
+            .select(*SNAPSHOT, F.explode_outer("items").alias("record_json"))
         )
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*SNAPSHOT).text(self._lines)
 
         untouched = stored.join(incoming, SNAPSHOT, "left_anti")
         self._manifest.replace(untouched.unionByName(incoming.select(*_MANIFEST.names)))
+        return incoming
 
     def records(self) -> DataFrame:
         """Every stored record: ``record_json, folder, short_name, day``."""
@@ -70,14 +70,19 @@ class SnapshotStore:
         lines = self.spark.read.schema(_LINES).text(self._lines)
         return lines.where(F.col("record_json") != "").fillna("", ["folder"])
 
+    def names(self) -> DataFrame:
+        """The name of each stored ``snapshot``."""
+        return self._manifest.read().select(snapshot_name().alias("snapshot"))
+
     def listing(self) -> DataFrame:
         """One row per stored snapshot: its name, manifest entry and the ``records`` counted in its files."""
         counted = self.records().groupBy(*SNAPSHOT).agg(F.count("*").alias("records"))
         listed = self._manifest.read().join(counted, SNAPSHOT, "left").fillna(0, ["records"])
-        return listed.select(_snapshot_name().alias("snapshot"), "*")
+        return listed.select(snapshot_name().alias("snapshot"), "*")
 
 
-def _snapshot_name() -> Column:
+def snapshot_name() -> Column:
+    """``<folder>/<short name>_amr_<day>``."""
     return F.format_string("%s/%s_amr_%s", *SNAPSHOT)
 
 

@@ -11,12 +11,15 @@ from micspark import filesystem, schemas
 from micspark.analytics.cleaning import normalize_records, parse_fields, with_organism
 from micspark.domain import LABORATORY
 from micspark.jobs.upsert import CurrentGenomes, CurrentRecords
+from micspark.operators.joins import small_table
+from micspark.operators.skew import HOT_ROWS, join_skewed
 from micspark.schemas import INSTANT, TEXT, struct
-from micspark.sources.raw_files import snapshot_files, with_objects
-from micspark.sources.tables import empty_frame
+from micspark.sources.raw_files import snapshot_files, stream_raw_folder, unstreamed_files, with_objects
+from micspark.sources.tables import Table, empty_frame
 from micspark.streaming import runner
 
 _LANDED = struct(schemas.RECORDS, source_file=TEXT, status=TEXT)
+_WATCHED = struct(folder=TEXT)
 _ARRIVED = struct(schemas.RECORDS, fetched_at=INSTANT)
 
 
@@ -32,7 +35,7 @@ class LandedFiles:
     folder: str
 
     def start(self, files: DataFrame, pathogens: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start from a stream of files, such as ``raw_files.stream_raw_folder``."""
+        """Start from a stream of files. For a real folder, use ``watch``."""
         status = F.when(F.col("objects").isNull(), "quarantined").otherwise("loaded").alias("status")
         raw = (
             with_objects(snapshot_files(files))
@@ -43,13 +46,25 @@ class LandedFiles:
         writer = rows.writeStream.format("parquet").partitionBy("status").option("path", f"{self.folder}/landed")
         return runner.start(writer, self.folder, "landed", interval)
 
+    def watch(self, raw_folder: str, pathogens: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start from the files that are moved into a folder. The quarantine then also covers those it cannot see."""
+        files = stream_raw_folder(self.spark, raw_folder)
+        self._watched().replace(small_table(self.spark, [(filesystem.qualify(self.spark, raw_folder),)], _WATCHED))
+        return self.start(files, pathogens, interval)
+
     def read(self) -> DataFrame:
         """The fact table, with each record's ``source_file``."""
         return self._with_status("loaded")
 
     def quarantine(self) -> DataFrame:
-        """The ``source_file`` of each file that was not one complete JSON array of objects."""
-        return self._with_status("quarantined").select("source_file")
+        """The ``source_file`` of each file that is not one complete JSON array of objects, or is hidden."""
+        malformed = self._with_status("quarantined").select("source_file")
+        if not self._watched().exists():
+            return malformed
+        return malformed.union(unstreamed_files(self.spark, self._watched().read().first().folder)).distinct()
+
+    def _watched(self) -> Table:
+        return Table(self.spark, f"{self.folder}/watched", _WATCHED)
 
     def _with_status(self, status: str) -> DataFrame:
         rows = _read_sink(self.spark, f"{self.folder}/landed", _LANDED)
@@ -104,10 +119,11 @@ class LateMetadataEnrichment:
         versions = genomes.select(*schemas.METADATA.names, "fetched_at")
         return runner.start(versions.writeStream.foreachBatch(merge), self.folder, "current_genomes", interval)
 
-    def read(self) -> DataFrame:
+    def read(self, hot_rows: int = HOT_ROWS) -> DataFrame:
         """Each record once, with its genome's latest metadata and when that was fetched, as ``metadata_at``."""
         genomes = CurrentGenomes(self.spark, self.folder).read().withColumnRenamed("version_at", "metadata_at")
-        return _read_sink(self.spark, f"{self.folder}/arrived_records", _ARRIVED).join(genomes, "genome_id", "left")
+        records = _read_sink(self.spark, f"{self.folder}/arrived_records", _ARRIVED)
+        return join_skewed(records, genomes, ["genome_id"], "left", hot_rows)
 
 
 def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -64,3 +64,14 @@ def test_refusals_are_one_line_and_a_failing_status(run, data_dir, capsys):
     assert run("query mic_creep --archive @/missing") == 1
     assert run(f"cold-start --archive {data_dir} --store @/store --limit 0") == 1
     assert capsys.readouterr().err.count("micspark: ") == 4
+
+
+def test_a_job_that_lacks_some_of_its_input_says_so_in_its_status(run, tmp_path, capsys):
+    stopped = [page("*", "unanswered", json.dumps([raw_record()]), request_id=1)]
+    write_parquet(tmp_path / "stopped.parquet", schemas.PAGE_LOG, stopped)
+    assert run("download --page-log @/stopped.parquet --snapshots @/snapshots") == 3
+    assert "failed_downloads" in capsys.readouterr().err
+    (tmp_path / "raw" / "late").mkdir()
+    (tmp_path / "raw" / "late" / "K_amr_1.json").write_text("[")
+    assert run("load --raw @/raw --store @/store") == 3
+    assert run("load --raw @/raw/late --store @/store") == 1

@@ -8,7 +8,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from micspark.functions import dates, json_text, parsing, rounding
+from micspark.functions import dates, json_text, parsing, rounding, strict_json
 from micspark.schemas import TEXT, struct
 from tests.builders import at, frame, rows_of
 
@@ -122,8 +122,8 @@ def strictly_loaded(text):
 def test_json_is_read_exactly_when_it_is_well_formed(spark):
     def read(text):
         objects = json_text.object_array(text, struct(id=TEXT))
-        size = json_text.answer_size(F.lit(200), text)
-        return F.struct(json_text.is_json(text), F.array_size(objects), size, json_text.answer_items(text))
+        items = json_text.answer_items(F.lit(200), text)
+        return F.struct(json_text.is_json(text), F.array_size(objects), F.array_size(items), items)
 
     documents = damaged_documents()
     for text, result in zip(documents, evaluate(spark, read, documents)):
@@ -139,3 +139,15 @@ def test_json_is_read_exactly_when_it_is_well_formed(spark):
         assert objects == (len(expected) if all_objects else None), text
         assert size == (len(expected) if loaded else None), text
         assert [json.loads(item) for item in items or []] == expected, text
+
+
+def test_cutting_an_array_into_parts_changes_neither_its_items_nor_its_validity():
+    longer = [f'[{{"a": "\\ud83d\\ude00"}}, -1.5e+3, [true, null],\n{text[1:]}' for text in damaged_documents()]
+    for number, text in enumerate(damaged_documents() + longer):
+        size = number % 9 + 1
+        parts = strict_json.array_parts(text[start : start + size] for start in range(0, len(text), size))
+        whole, loaded = strictly_loaded(text), [strictly_loaded(part) for part in parts]
+        if whole and isinstance(whole[0], list):
+            assert [item for (part,) in loaded for item in part] == whole[0], text
+        else:
+            assert not all(part and isinstance(part[0], list) for part in loaded), text

@@ -1,22 +1,25 @@
 """Properties of the plans that decide whether they hold on a large cluster."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from micspark import schemas
-from micspark.analytics import agreement, cohorts, geography
-from micspark.operators import joins
+from micspark.analytics import agreement, cohorts, enrichment, geography, sampling
+from micspark.jobs.upsert import CurrentGenomes
+from micspark.operators import joins, neighbors
 from micspark.operators.skew import join_lookup
 from micspark.plans.archive import Archive
 from micspark.plans.catalog import named_queries
 from micspark.plans.statements import statements
 from micspark.sources.page_log import PageLog
 from micspark.sources.store import Store
+from micspark.streaming.ingestion import LateMetadataEnrichment
 from tests.awkward_archive import write_awkward_archive
-from tests.builders import KP
+from tests.builders import KP, at, rows_of
 from tests.compare import assert_matches_sql, connect
 
 # The archive's columns that each query may read, beside evidence and taxon_id.
@@ -84,14 +87,59 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_control_strain_is_split_in_the_enriched_view(spark, skewed, tmp_path):
-    store = Store(spark, str(tmp_path))
-    store.replace_records(skewed.to(schemas.RECORDS))
-    store.replace_metadata(skewed.select("genome_id", F.lit("Kenya").alias("isolation_country")).distinct())
+def in_the_view(spark, records, metadata, folder):
+    store = Store(spark, str(folder), hot_rows=1000)
+    store.replace_records(records.limit(1))
+    store.replace_metadata(metadata)
     store.publish_view()
-    enriched = store.enriched()
-    assert len(enriched.collect()) == 60_000
-    assert "skew=true" in plan_of(enriched)
+    store.replace_records(records)
+    return store.enriched()
+
+
+def in_an_extract(spark, records, metadata, folder):
+    return enrichment.enrich_records(records, metadata, hot_rows=1000)
+
+
+def in_a_sample(spark, records, metadata, folder):
+    sampled = sampling.sampled_records(records, sampling.draw_isolates(records, share=1), hot_rows=1000)
+    return sampled.withColumn("isolation_country", F.lit("Kenya"))
+
+
+def after_two_metadata_merges(spark, records, metadata, folder):
+    records.write.parquet(f"{folder}/arrived_records")
+    for day, country in enumerate(["Ghana", "Kenya"]):
+        version = metadata.withColumns({"isolation_country": F.lit(country), "fetched_at": F.lit(at(day))})
+        CurrentGenomes(spark, str(folder)).merge_genomes(version)
+    return LateMetadataEnrichment(spark, str(folder)).read(hot_rows=1000)
+
+
+@pytest.mark.parametrize("joined", [in_the_view, in_an_extract, in_a_sample, after_two_metadata_merges])
+def test_no_task_holds_a_whole_control_strain_or_all_null_ids(spark, skewed, settings, tmp_path, joined):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    nameless = spark.range(0, 20_000, numPartitions=4).selectExpr("string(id) AS record_id", "'x' AS organism")
+    records = skewed.unionByName(nameless, allowMissingColumns=True).to(schemas.RECORDS)
+    metadata = skewed.select("genome_id", F.lit("Kenya").alias("isolation_country")).distinct().to(schemas.METADATA)
+    rows = rows_of(joined(spark, records, metadata, tmp_path), F.spark_partition_id(), "record_id", "isolation_country")
+    assert len(rows) == len({record_id for _, record_id, _ in rows}) == (60_000 if joined is in_a_sample else 80_000)
+    assert sum(country == "Kenya" for *_, country in rows) == 60_000
+    assert max(Counter(task for task, *_ in rows).values()) < 7000
+
+
+def test_neighbour_search_meets_about_linearly_many_boxes(spark, monkeypatch):
+    def box_tests(points):
+        joins_made = []
+
+        def counted(df, lookup, keys):
+            joined = join_lookup(df, lookup, keys)
+            joins_made.append(joined.count() if "parent" in keys else 0)
+            return joined
+
+        monkeypatch.setattr(neighbors, "join_lookup", counted)
+        vector = "transform(sequence(1, 4), axis -> pmod(hash(id, axis), 16)) AS vector"
+        neighbors.nearest_neighbors(spark.range(points).selectExpr("'x' AS group", "string(id) AS id", vector), 5, 16)
+        return sum(joins_made)
+
+    assert 0 < box_tests(8000) < 7 * box_tests(2000)
 
 
 @pytest.mark.parametrize(

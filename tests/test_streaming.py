@@ -14,7 +14,6 @@ from micspark.plans.archive import Archive
 from micspark.plans.statements import statements
 from micspark.plans.streams import queries
 from micspark.sources.keyed_table import KeyedTable
-from micspark.sources.raw_files import stream_raw_folder
 from micspark.streaming.ingestion import LandedFiles
 from micspark.streaming.runner import finish
 from micspark.streaming.summaries import MonthlyCoverage
@@ -148,6 +147,11 @@ def test_files_landing_in_a_folder_are_loaded_once_or_quarantined(spark, pathoge
     for day, text in enumerate([json.dumps([raw_record()]), '[{"id": ', "[]", json.dumps([raw_record()])]):
         (raw / "site" / f"K_amr_{day}.json").write_text(text)
         backdate(raw / "site" / f"K_amr_{day}.json", days=30 * day)
-        finish(landed.start(stream_raw_folder(spark, str(raw)), pathogens))
+        finish(landed.watch(str(raw), pathogens))
     assert [path[-12:] for (path,) in sorted_rows(landed.read(), "source_file")] == ["K_amr_0.json", "K_amr_3.json"]
     assert [path[-12:] for (path,) in rows_of(landed.quarantine())] == ["K_amr_1.json"]
+
+    (raw / "site" / "K_amr_4.json").touch()
+    (raw / "site" / "_K_amr_5.json").write_text(json.dumps([raw_record()]))
+    finish(landed.watch(str(raw), pathogens))
+    assert [path[-6:] for (path,) in sorted_rows(landed.quarantine())] == ["1.json", "4.json", "5.json"]

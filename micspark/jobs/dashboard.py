@@ -59,7 +59,6 @@ def refresh_dashboard(
     cohort, detail_organism = _with_defaults(collect_small(options), chosen, years, detail_organism)
 
     medians = cohorts.panel_median_mic(cells, heatmap_panel, cohort)
-    drugs = sorted({row.antibiotic for row in collect_small(heatmap_panel)})
     most_tested = cohorts.top_antibiotics(cells, detail_organism, (cohort.year_from, cohort.year_to))
     by_country = geography.country_organism_counts(isolates, metadata, cohort)
     # Both tallies hold every record, so only one of them may count it.
@@ -70,7 +69,7 @@ def refresh_dashboard(
         "cohort_by_organism": cohorts.by_organism(cells, cohort),
         "cohort_trend": cohorts.trend(cells, cohort),
         "panel_median_mic": medians,
-        "mic_matrix": cohorts.mic_matrix(medians, drugs),
+        "mic_matrix": cohorts.mic_matrix(medians),
         "top_antibiotics_for_organism": most_tested,
         "country_breakdown": geography.country_breakdown(by_country),
         "africa_spotlight": geography.region_spotlight(records, metadata, africa, cohort),

@@ -3,13 +3,17 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from micspark import domain, schemas
 from micspark.analytics.enrichment import table_source
 from micspark.analytics.lookups import region_members
+from micspark.analytics.raw_audits import combine_sources
 from micspark.jobs import dashboard, enrich, load, warehouse
 from micspark.jobs.download import download_snapshots
 from micspark.jobs.upsert import CurrentGenomes, CurrentRecords
+from micspark.sources import lookup_log
+from micspark.sources.page_log import PageLog
 from micspark.sources.raw_files import NoRawFiles, read_raw_folder
 from micspark.sources.snapshots import SnapshotStore
 from micspark.sources.store import Store
@@ -67,7 +71,7 @@ def test_loading_a_folder_refuses_sub_folders_with_a_malformed_file(spark, patho
     assert rows_of(audits["records_by_organism"]) == [(KP, 3)]
 
 
-def test_large_files_are_split_and_load_the_same(spark, pathogens, tmp_path, settings):
+def test_large_files_are_split_and_load_the_same(spark, pathogens, tmp_path):
     awkward = {"genome_name": "\n  },\n  {", "pmid": [1, None], "notes": [{"a": 1}, {"b": [{}]}]}
     whole = body(*map(str, range(200)), **awkward)
     texts = {
@@ -75,6 +79,9 @@ def test_large_files_are_split_and_load_the_same(spark, pathogens, tmp_path, set
         "compact": json.dumps(json.loads(whole)),
         "windows": whole.replace("\n", "\r\n"),
         "inline lists": body(*"abcdefgh", notes="here").replace('"here"', '[{"a": 1}]'),
+        "empty last record": whole.removesuffix("\n]") + ",\n  {}\n]",
+        "last record on one line": whole.removesuffix("\n]") + f",\n  {json.dumps(raw_record())}\n]",
+        "comma after the last record": whole.removesuffix("\n]") + ",\n]",
         "cut after a field": whole[: whole.rindex(',\n    "genome_id"')],
         "cut after a record": whole.removesuffix("\n]"),
         "headless": whole[whole.index('"id"') :],
@@ -84,17 +91,69 @@ def test_large_files_are_split_and_load_the_same(spark, pathogens, tmp_path, set
         (tmp_path / "raw" / folder).mkdir(parents=True)
         (tmp_path / "raw" / folder / "K_amr_1.json").write_text(text)
         (tmp_path / "raw" / folder / "S_amr_1.json").write_text(body("small"))
-    settings({"spark.sql.files.maxPartitionBytes": "20k"})
 
-    def loaded(split_above):
-        store = Store(spark, str(tmp_path / f"store_{split_above}"))
-        files = read_raw_folder(spark, str(tmp_path / "raw"), split_above)
+    def loaded(part_characters):
+        store = Store(spark, str(tmp_path / f"store_{part_characters}"))
+        files = read_raw_folder(spark, str(tmp_path / "raw"), part_characters)
         audits = load.load_raw_files(files, pathogens, store)
-        return files.count(), [sorted_rows(df) for df in (store.records.read(), *audits.values())]
+        sizes = [size for (size,) in rows_of(files.where("file_path NOT LIKE '%doubled%'").selectExpr("len(file_text)"))]
+        return sizes, [sorted_rows(df) for df in (store.records.read(), *audits.values())]
 
-    (files, expected), (pieces, actual) = loaded(None), loaded(1000)
-    assert files == 16 and pieces > 1000
-    assert actual == expected and len(expected[0]) == 3 * 201 + 9
+    (files, expected), (parts, actual) = loaded(10**7), loaded(1000)
+    assert len(files) == 20 and max(parts) < 3000
+    assert actual == expected and len(expected[0]) == 4 * 201 + 202 + 9
+
+
+def test_no_matching_file_goes_unreported(spark, pathogens, store, tmp_path):
+    for name in ("s/_K_amr_2.json", "_in/K_amr_3.json", ".old/deep/K_amr_4.json", "K_amr_5.json", "latin/K_amr_6.json"):
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_text(body("é").replace("\\u00e9", "é"), "latin-1" if "latin" in name else "utf-8")
+    audits = load.load_raw_files(read_raw_folder(spark, str(tmp_path / "raw")), pathogens, store)
+    assert rows_of(store.records.read(), "record_id") == [("é",)] * 4
+    assert rows_of(audits["refused_files"], "source_file") == [(f"file:{tmp_path}/raw/latin/K_amr_6.json",)]
+
+
+def test_each_text_is_read_once(spark, pathogens, store, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    files = raw_files(spark, {"d/K_amr_1.json": body("a"), "e/K_amr_1.json": "["}).withColumn("file_text", counted("file_text"))
+    load.load_raw_files(files, pathogens, store)
+    assert reads.value == 2
+    CurrentRecords(spark, str(tmp_path)).merge_files(files)
+    assert reads.value == 4
+    requests = page_log(spark, [page("*", None, body("a", "b"))]).withColumn("body", counted("body"))
+    assert len(PageLog(requests).identified_records().collect()) == 2 and reads.value == 5
+
+
+def test_numbers_keep_their_spelling_on_every_way_in(spark, pathogens, store, tmp_path):
+    record = (
+        '{"genome_id": 573.10, "measurement": 0.0005, "date_inserted": 20210304.5, "evidence": "Laboratory Method", '
+        '"antibiotic": 0.12345678901234567890123, "id": 1e400, "measurement_unit": [-0, {"a": 1.50}], "host_name": 1E2}'
+    )
+    columns = ["genome_id", "measurement", "date_inserted", "antibiotic", "measurement_unit"]
+    values = ("573.10", "0.0005", "20210304.5", "0.12345678901234567890123", '[-0,{"a":1.50}]', "1e400")
+    files = raw_files(spark, {"d/K_amr_1.json": f"[{record}]"})
+    requests = page_log(spark, [page("*", None, f'{{"data": [{record}]}}')])
+    snapshots = SnapshotStore(spark, str(tmp_path / "snapshots"))
+    download_snapshots(requests, pathogens, snapshots)
+    assert rows_of(PageLog(requests).records(), "record_json") == rows_of(snapshots.records(), "record_json") == [(record,)]
+    for job, source in ((load.load_raw_files, files), (load.load_snapshots, snapshots)):
+        job(source, pathogens, store)
+        assert rows_of(store.records.read(), *columns, "record_id", "year_inserted") == [(*values, 2021)]
+    combined = combine_sources(frame(spark, schemas.ARCHIVED_RECORDS, []), files, PageLog(requests))
+    assert rows_of(combined, *columns, "id") == [values] * 2
+    lookups = frame(spark, schemas.LOOKUP_LOG, [{"http_status": 200, "body": f"[{record}]"}])
+    assert rows_of(lookup_log.answers(lookups), "genome_id", "host_name") == [("573.10", "1E2")]
+
+
+def test_loading_snapshots_counts_each_one(spark, pathogens, store, tmp_path):
+    mixed = json.dumps([raw_record(), raw_record(evidence=domain.PREDICTED), 7])
+    snapshots = SnapshotStore(spark, str(tmp_path / "snapshots"))
+    download_snapshots(page_log(spark, [page("*", None, mixed), page("*", None, "[]", taxon_id=1280)]), pathogens, snapshots)
+    assert sorted_rows(load.load_snapshots(snapshots, pathogens, store)["snapshot_counts"]) == [
+        ("site/K_pneumoniae_amr_20240101", 3, 1),
+        ("site/S_aureus_amr_20240101", 0, 0),
+    ]
 
 
 def test_nothing_is_written_without_a_matching_file(spark, pathogens, store, tmp_path):
@@ -107,11 +166,14 @@ def test_nothing_is_written_without_a_matching_file(spark, pathogens, store, tmp
     assert not (tmp_path / "store").exists()
 
 
-def test_a_delivery_that_is_refused_entirely_keeps_the_fact_table(spark, pathogens, store):
+def test_a_delivery_that_is_refused_entirely_keeps_the_fact_table_on_request(spark, pathogens, store):
     load.load_raw_files(raw_files(spark, {"d/K_amr_1.json": body("a")}), pathogens, store)
+    refused = raw_files(spark, {"d/K_amr_1.json": body("a"), "d/K_amr_2.json": "["})
     with pytest.raises(NoRawFiles, match="refused"):
-        load.load_raw_files(raw_files(spark, {"d/K_amr_1.json": body("a"), "d/K_amr_2.json": "["}), pathogens, store)
+        load.load_raw_files(refused, pathogens, store, keep_if_refused=True)
     assert store.records.read().count() == 1
+    load.load_raw_files(refused, pathogens, store)
+    assert store.records.read().count() == 0
 
 
 def test_a_build_without_a_source_keeps_the_metadata(spark, pathogens, store):
@@ -203,6 +265,13 @@ def test_a_cold_start_caps_laboratory_records_and_spares_an_existing_store(spark
     assert store.metadata.read().columns == schemas.METADATA.names
 
 
+def test_the_stored_matrix_keeps_its_columns_when_the_panel_changes(spark, heatmap, tmp_path):
+    africa = region_members(domain.default_region_countries(spark), domain.AFRICA)
+    narrower = heatmap.where("antibiotic != 'tobramycin'")
+    stored = dashboard.refresh_dashboard(facts(spark, [fact()] * 10), genomes(spark, []), narrower, africa, str(tmp_path))
+    assert stored["mic_matrix"].columns == ["organism", *domain.HEATMAP_DRUGS]
+
+
 def test_dashboard_choices(spark, heatmap, tmp_path):
     records = facts(spark, [fact(), fact(antibiotic="oxacillin", organism=SA, year_inserted=2012)])
     africa = region_members(domain.default_region_countries(spark), domain.AFRICA)

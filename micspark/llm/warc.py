@@ -15,7 +15,6 @@ from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +92,7 @@ def write_warc(
         frames = (compressor.compress(_serialise(record)) for batch in batches for record in batch.to_pylist())
         for first_frame in frames:
             path = f"{folder}/{run[:8]}-{uuid.uuid4().hex}.warc.zst"
-            system, location = _locate(f"{path}.open")
+            system, location = filesystem.arrow_location(f"{path}.open")
             system.create_dir(location.rpartition("/")[0])
             with system.open_output_stream(location, compression=None, buffer_size=_BATCH_BYTES) as file:
                 file.write(_dictionary_frame(dictionary) + first_frame)
@@ -120,7 +119,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            system, location = _locate(path)
+            system, location = filesystem.arrow_location(path)
             with system.open_input_stream(location, compression=None, buffer_size=_BATCH_BYTES) as file:
                 for offset, length, record in _frames(file):
                     waiting.append({"path": path, "offset": offset, "length": length, **_parse(record)})
@@ -238,13 +237,7 @@ def _frames(file: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
 def _publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give the files their final names. A second attempt skips those that already have them."""
     for batch in batches:
-        for system, location in map(_locate, batch["path"].to_pylist()):
+        for system, location in map(filesystem.arrow_location, batch["path"].to_pylist()):
             if not system.get_file_info(location).is_file:
                 system.move(f"{location}.open", location)
         yield batch
-
-
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and location of a qualified Hadoop path."""
-    scheme, _, rest = path.partition(":")
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -2,7 +2,8 @@
 
 Counts are smoothed with a damped trend (Gardner and McKenzie, 1985) on the square-root scale, where
 their noise is about even and a year of zero is no outlier. The smoothing weights are those with the least
-one-step-ahead error.
+one-step-ahead error. Yearly volumes are often close to a random walk, for which nothing beats repeating the last
+year, so the smoothed forecast is used only once it has been significantly better than that in the years before.
 """
 
 from functools import partial
@@ -63,18 +64,38 @@ def forecast_record_volume(records: DataFrame, years: tuple[int, int] = REPORT_Y
 def _forecast_and_backtest(last_year: int, year: np.ndarray, count: np.ndarray) -> tuple:
     series = np.bincount((year - year[0]).astype(int), count, minlength=last_year - int(year[0]) + 1)
     history = (len(series), int(series[-1]))
+    forecasts = _rolling_forecasts(series)
     if len(series) <= _MIN_HISTORY:
-        return *history, _forecast(series)[0], None, None, None, None, bool(series[-1] == 0)
+        return *history, forecasts[-1, 0], None, None, None, None, bool(series[-1] == 0)
 
-    past = np.array([_forecast(series[:known]) for known in range(_MIN_HISTORY, len(series))])
-    errors = np.abs(past[:, 0] - series[_MIN_HISTORY:])
+    errors = np.abs(forecasts[_MIN_HISTORY - 1 : -1, 0] - series[_MIN_HISTORY:])
     naive_errors = np.abs(np.diff(series)[_MIN_HISTORY - 1 :])
-    falling_off = bool(series[-1] == 0 or series[-1] < past[-1, 1])
-    return *history, *_forecast(series), errors.mean(), naive_errors.mean(), falling_off
+    falling_off = bool(series[-1] == 0 or series[-1] < forecasts[-2, 1])
+    return *history, *forecasts[-1], errors.mean(), naive_errors.mean(), falling_off
 
 
-def _forecast(series: np.ndarray) -> np.ndarray:
-    """The next value, and the low and high end of its interval. All weights are tried side by side."""
+def _rolling_forecasts(series: np.ndarray) -> np.ndarray:
+    """Row i: the forecast, low and high for the year after year i, from the years up to i alone."""
+    smoothed, margins = np.array([_smooth(series[: year + 1]) for year in range(len(series))]).T
+    gains = np.abs(np.diff(series)) - np.abs(smoothed[:-1].round() - series[1:])
+    trusted = [_is_significant(gains[:year]) for year in range(len(series))]
+    forecasts = np.where(trusted, smoothed, series)
+    roots = np.sqrt(forecasts)
+    return np.column_stack([forecasts, np.maximum(roots - margins, 0) ** 2, (roots + margins) ** 2])
+
+
+def _is_significant(gains: np.ndarray) -> bool:
+    """Whether the mean gain in accuracy is clearly positive (Diebold and Mariano, 1995)."""
+    if len(gains) < _MIN_HISTORY:
+        return False
+    # Close to the 97.5% point of Student's t for every number of degrees of freedom from two on.
+    degrees = len(gains) - 1
+    critical = 1.96 + 2.3 / degrees + 4.7 / degrees**2
+    return gains.mean() > critical * gains.std(ddof=1) / np.sqrt(len(gains))
+
+
+def _smooth(series: np.ndarray) -> tuple[float, float]:
+    """The next value, and the margin of error of its square root. All weights are tried side by side."""
     roots = np.sqrt(series)
     level = np.full(len(_LEVEL_WEIGHTS), roots[0])
     trend, squared_error, recent_error = np.zeros((3, len(level)))
@@ -88,4 +109,4 @@ def _forecast(series: np.ndarray) -> np.ndarray:
     best = squared_error.argmin()
     remembered_years = (_MEMORY ** np.arange(max(len(series) - 1, 1))).sum()
     margin = _INTERVAL_WIDTH * max(np.sqrt(recent_error[best] / remembered_years), _COUNTING_NOISE)
-    return np.maximum(level[best] + _DAMPING * trend[best] + np.array([0, -margin, margin]), 0) ** 2
+    return max(level[best] + _DAMPING * trend[best], 0) ** 2, margin

@@ -94,8 +94,7 @@ def test_the_cutoff_ends_the_wild_type_even_when_it_is_the_minority(spark, resis
     assert (flat.non_wild_type_share, flat.studies, flat.tentative) == (0.0, 0, True)
 
 
-@pytest.mark.parametrize("few_cells", [0, 1000])
-def test_country_effects_equal_a_direct_ridge_solution(spark, few_cells):
+def test_country_effects_equal_a_direct_ridge_solution(spark):
     rng = np.random.default_rng(0)
     countries = ["", "Kenya", "USA", "Île", "apart"]
     observed = [(rng.integers(3), rng.integers(4), rng.integers(-4, 6)) for _ in range(200)] + [(3, 4, 2)]
@@ -108,7 +107,7 @@ def test_country_effects_equal_a_direct_ridge_solution(spark, few_cells):
     effects = np.linalg.solve(design.T @ design + np.diag([0] * 4 + [1] * 5), design.T @ levels)[4:]
 
     records = facts(spark, [*records, fact("stateless")])
-    adjusted = country_effects.country_adjusted_mic(records, genomes(spark, metadata), few_cells=few_cells)
+    adjusted = country_effects.country_adjusted_mic(records, genomes(spark, metadata))
     assert {row[0]: row[1:] for row in rows_of(adjusted)} == {
         name: pytest.approx((own.sum(), 2 ** levels[own].mean(), 2**effect), rel=1e-9)
         for name, own, effect in zip(countries, design.T[4:] == 1, effects)
@@ -136,6 +135,15 @@ def test_an_estimate_never_depends_on_the_cell_it_estimates(spark, heatmap):
     assert high["meropenem"] == (None, pytest.approx(5, abs=0.7))
 
 
+def test_the_rarest_of_many_drugs_still_predicts(spark, heatmap):
+    rng = np.random.default_rng(0)
+    levels = rng.integers(-6, 7, 400)
+    records = [fact(f"g{n}", drug, level) for n, level in enumerate(levels) for drug in ("amikacin", "rare twin")]
+    records += [fact(f"other{n}", f"common{drug}", rng.integers(5)) for n in range(420) for drug in range(60)]
+    error = imputation.imputation_error(imputation.impute_levels(facts(spark, records), heatmap)).first()
+    assert error.measured_cells == 400 and error.held_out_rmse < 0.25 * error.baseline_rmse
+
+
 def test_imputation_beats_the_pair_mean(spark, data_dir, tmp_path):
     cells = queries.impute_untested_mics(spark, data_dir, str(tmp_path)).toPandas().dropna()
     error = ((cells["estimate"] - cells["level"]) ** 2).mean() ** 0.5
@@ -174,15 +182,14 @@ def test_origin_improves_on_the_pair_alone(spark, data_dir, tmp_path):
     assert reported["model"] == pytest.approx(area(tests["probability"]), abs=1e-4)
 
 
-@pytest.mark.parametrize("max_cells", [40, 10_000])
-def test_clustering_recovers_planted_profiles(spark, heatmap, max_cells):
+def test_clustering_recovers_planted_profiles(spark, heatmap):
     rng = np.random.default_rng(0)
     centres = np.array([[0] * 6, [8, 8, 0, 0, 0, 0], [0, 0, 0, 8, 8, 8], [8] * 6])
     planted = np.repeat(range(4), [150, 50, 30, 10])
     profiles = centres[planted] + rng.integers(-1, 2, (240, 6))
     records = [fact(f"{n:03}", *entry) for n, levels in enumerate(profiles) for entry in zip(DRUGS, levels)]
     records += [fact(f"{n}", drug, n % 2, organism=AB) for n in range(5) for drug in DRUGS]
-    members, clusters = clustering.cluster_profiles(facts(spark, records), heatmap, max_cells=max_cells)
+    members, clusters = clustering.cluster_profiles(facts(spark, records), heatmap)
 
     means = np.array([profiles[planted == cluster].mean(axis=0) for cluster in range(4)])
     found = sorted_rows(members)
@@ -199,6 +206,7 @@ def test_clusters_explain_most_of_the_variation(spark, data_dir, tmp_path):
         between = sizes @ ((means - np.average(means, axis=0, weights=sizes)) ** 2).sum(axis=1)
         within = (members.loc[members["organism"] == organism, "distance"] ** 2).sum()
         assert within <= 0.5 * (within + between)
+        assert sorted(clusters["cluster"]) == [1, 2, 3, 4] and sizes.all()
 
 
 def test_a_suggestion_never_depends_on_the_isolates_own_label(spark):
@@ -246,3 +254,10 @@ def test_forecasts_follow_the_trend_and_flag_a_collapse(spark):
     assert (steady.forecast_year, steady.forecast_records) == (2027, 100) and steady.low < 100 < steady.high
     assert growing.forecast_records == pytest.approx(220, rel=0.05) and growing.backtest_mae < growing.naive_mae
     assert (new.years_observed, new.last_year_records, new.low) == (1, 7, None)
+
+
+@pytest.mark.parametrize("sample, allowed", [("sf0.1", 1), ("sf0.01", 1.01)])
+def test_forecasts_keep_up_with_repeating_last_year(spark, data_dir, sample, allowed):
+    """In the small sample, smoothing earns its place on one series and then loses 0.6% in the years after."""
+    forecasts = queries.forecast_record_volume(spark, data_dir.replace("sf0.01", sample)).collect()
+    assert len(forecasts) == 7 and all(row.backtest_mae <= allowed * row.naive_mae for row in forecasts)

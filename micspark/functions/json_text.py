@@ -58,7 +58,8 @@ def field_types(text: Column) -> Column:
     """How many ``objects`` of a JSON array of objects have each top-level ``field`` with each ``json_type``."""
 
     def census(document: str) -> list[tuple[str, str, int]]:
-        kinds = Counter((key, strict_json.type_name(value)) for item in _objects(document) for key, value in item.items())
+        members = (member for item in _objects(document) for member in item.items())
+        kinds = Counter((key, strict_json.type_name(value)) for key, value in members)
         return [(strict_json.as_text(key), kind, count) for (key, kind), count in kinds.items()]
 
     return _read(text, census, ArrayType(struct(field=TEXT, json_type=TEXT, objects=LONG)))
@@ -110,7 +111,8 @@ def _objects(document: str) -> list[dict[str, Any]]:
 
 
 def _picker(fields: StructType) -> Callable[[dict[str, Any]], tuple[str | None, ...]]:
-    readers = [(field.name, strict_json.dump if field.dataType == ANY_JSON else strict_json.as_text) for field in fields]
+    reader_of = {ANY_JSON: strict_json.dump, TEXT: strict_json.as_text}
+    readers = [(field.name, reader_of[field.dataType]) for field in fields]
     return lambda item: tuple([read(item.get(name)) for name, read in readers])
 
 

@@ -61,9 +61,10 @@ def cluster_profiles(records: DataFrame, panel: DataFrame, k: int = 4, seed: int
     )
     assigned = _with_nearest(profiles, {(organism, 0): found.centres for organism, found in best.items()})
     distance = F.sqrt(_squared_distance(F.col("mean_profile"))).alias("distance")
+    with_drugs = clusters.join(panel_drugs(panel), "organism")
     return Clustering(
         assigned.join(F.broadcast(clusters), ["organism", "nearest"]).select(*ISOLATE, "cluster", distance),
-        clusters.join(panel_drugs(panel), "organism").select("organism", "cluster", "isolates", "drugs", "mean_profile"),
+        with_drugs.select("organism", "cluster", "isolates", "drugs", "mean_profile"),
     )
 
 
@@ -94,7 +95,8 @@ def _lloyd(distinct: DataFrame, centres: dict[_Run, np.ndarray]) -> dict[str, _P
             if organism not in best or partition.squares < best[organism].squares:
                 best[organism] = partition
         centres = {run: moved.means for run, moved in found.items() if not np.array_equal(moved.means, moved.centres)}
-        if not centres or before and all(best[name].squares >= (1 - _TOLERANCE) * before[name].squares for name in best):
+        gains = (best[organism].squares < (1 - _TOLERANCE) * earlier.squares for organism, earlier in before.items())
+        if not centres or (before and not any(gains)):
             break
     return best
 

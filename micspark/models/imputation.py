@@ -65,8 +65,11 @@ def impute_levels(records: DataFrame, panel: DataFrame, folds: int = FOLDS) -> D
     def grouped(side: DataFrame, *keys: str) -> GroupedData:
         return side.repartition(shuffle_width(records.sparkSession), *keys).groupBy(*keys)
 
-    tasks = grouped(isolates, "organism", "fold", "part").cogroup(grouped(models, "of_organism", "for_fold", "for_part"))
-    return tasks.applyInArrow(estimate, _ESTIMATES)
+    return (
+        grouped(isolates, "organism", "fold", "part")
+        .cogroup(grouped(models, "of_organism", "for_fold", "for_part"))
+        .applyInArrow(estimate, _ESTIMATES)
+    )
 
 
 def imputation_error(estimates: DataFrame) -> DataFrame:

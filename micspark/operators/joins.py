@@ -51,6 +51,7 @@ def collect_small(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> list[Row]:
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
-    """The reverse of ``collect_small``. Going through Arrow lets the optimizer see the size, and starts no Python task."""
+    """The reverse of ``collect_small``. Through Arrow, the optimizer sees the size and no Python task is started."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))

@@ -71,7 +71,7 @@ def _box_levels(tiles: DataFrame) -> list[DataFrame]:
     parent = F.expr(f"box div {_FAN_OUT}")
     levels, last_box = [leaves.withColumn("parent", parent)], leaves.agg(F.max("box")).first()[0] or 0
     while last_box := last_box // _FAN_OUT:
-        corners = levels[0].select("group", F.col("parent").alias("box"), F.explode(F.array("low", "high")).alias("corner"))
+        corners = levels[0].selectExpr("group", "parent AS box", "explode(array(low, high)) AS corner")
         levels.insert(0, corners.groupBy("group", "box").agg(*bounding_box("corner")).withColumn("parent", parent))
     return levels
 

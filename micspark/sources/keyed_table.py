@@ -96,4 +96,6 @@ class KeyedTable:
     def _scan(self, layout: _Layout, parts: Iterable[int]) -> DataFrame:
         root = filesystem.literal(self._data)
         folders = [f"{root}/part={part}/slot={layout.slots[part]}" for part in parts if part in layout.slots]
-        return self._spark.read.schema(self._schema).parquet(*folders) if folders else empty_frame(self._spark, self._schema)
+        if not folders:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)

@@ -83,7 +83,8 @@ def stream_raw_folder(spark: SparkSession, folder: str, files_per_batch: int = 1
 def unstreamed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` of the snapshots that Spark's streams pass over: empty, or hidden by a leading _ or dot."""
     below_folder = F.substr("file_path", F.lit(len(filesystem.qualify(spark, folder)) + 1))
-    return list_raw_folder(spark, folder).where((F.col("length") == 0) | below_folder.rlike("/[_.]")).select("file_path")
+    passed_over = (F.col("length") == 0) | below_folder.rlike("/[_.]")
+    return list_raw_folder(spark, folder).where(passed_over).select("file_path")
 
 
 def snapshot_files(files: DataFrame) -> DataFrame:
@@ -120,10 +121,12 @@ def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterato
         yield batch.filter(batch["length"].is_valid()).cast(schema)
         for folder in batch["file_path"].filter(batch["length"].is_null()).to_pylist():
             system, location = filesystem.arrow_location(folder)
-            itself = system.get_file_info(location)
-            entries = [itself] if itself.is_file else system.get_file_info(pyarrow.fs.FileSelector(location, False, recursive))
-            paths = [folder + entry.path.removeprefix(location) for entry in entries]
-            yield pa.record_batch([paths, [entry.mtime for entry in entries], [entry.size for entry in entries]], schema=schema)
+            itself, contents = system.get_file_info(location), pyarrow.fs.FileSelector(location, recursive=recursive)
+            entries = [
+                {"file_path": folder + info.path.removeprefix(location), "landed_at": info.mtime, "length": info.size}
+                for info in ([itself] if itself.is_file else system.get_file_info(contents))
+            ]
+            yield pa.RecordBatch.from_pylist(entries, schema)
 
 
 def _file_parts(path: str, characters: int) -> Iterator[str]:

@@ -19,6 +19,8 @@ METADATA = "genome_metadata"
 ENRICHED = "amr_enriched"
 HOT_GENOMES = "hot_genomes"
 
+_SPLIT_PLAN = struct(key_hash=LONG, parts=LONG)
+
 Audits = dict[str, DataFrame]
 
 
@@ -45,7 +47,7 @@ class Store:
         self.view_name = f"{self.database}.{ENRICHED}"
         self.records = Table(spark, f"{self.root}/{RECORDS}", schemas.RECORDS, partition_by=["organism"])
         self.metadata = Table(spark, f"{self.root}/{METADATA}", schemas.METADATA)
-        self._hot_genomes = Table(spark, f"{self.root}/{HOT_GENOMES}", struct(key_hash=LONG, parts=LONG))
+        self._hot_genomes = Table(spark, f"{self.root}/{HOT_GENOMES}", _SPLIT_PLAN)
         self._hot_rows = hot_rows
 
     def replace_records(self, records: DataFrame, expected_rows: int | None = None) -> int:
@@ -99,8 +101,9 @@ class Store:
         """Count the current records' genomes, unless that has been done."""
         counted, current = self._hot_genomes.edition(), self.records.edition()
         if counted is None or counted.version < current.version:
-            plan = split_plan(self.records.read(), ["genome_id"], self._hot_rows) if current.rows > self._hot_rows else None
-            self._hot_genomes.replace(plan or empty_frame(self.spark, self._hot_genomes.schema), version=current.version)
+            may_be_hot = current.rows > self._hot_rows
+            plan = split_plan(self.records.read(), ["genome_id"], self._hot_rows) if may_be_hot else None
+            self._hot_genomes.replace(plan or empty_frame(self.spark, _SPLIT_PLAN), version=current.version)
             self._follow(HOT_GENOMES, self._hot_genomes)
 
     def _define_view(self, create: str) -> None:

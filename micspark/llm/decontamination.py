@@ -82,4 +82,5 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _distinct_phrases(windows: DataFrame) -> DataFrame:
-    return materialize(windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
+    phrases = windows.select("words").distinct()
+    return materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")

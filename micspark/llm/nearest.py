@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from micspark.llm.arrays import spread
 from micspark.llm.kd_tree import KdSplits, KdTree, box_distances
 from micspark.llm.rows import number_rows
-from micspark.scratch import materialize
+from micspark.scratch import discard, materialize
 from micspark.session import shuffle_width
 
 PROJECTIONS = 12
@@ -85,8 +85,9 @@ class ProjectionIndex:
         A cell that still holds more than ``cell_rows``, such as one full of copies, is searched in shards.
         """
         length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
-        usable = vectors.select("row", F.col("vector").cast("array<double>")).withColumn("length", length)
-        usable = materialize(usable, "vectors").where((F.col("length") > 0) & (F.col("length") < float("inf")))
+        doubles = vectors.select("row", F.col("vector").cast("array<double>"))
+        measured = materialize(doubles.withColumn("length", length), "vectors")
+        usable = measured.where((F.col("length") > 0) & (F.col("length") < float("inf")))
         rows, width, radius = usable.agg(F.count("*"), F.max(F.size("vector")), F.max("length")).first()
         directions = np.random.default_rng(seed).standard_normal(((width or 0) + 1, projections))
         projection = _Projection(directions, radius or 1.0)
@@ -100,6 +101,7 @@ class ProjectionIndex:
         cell_of = F.arrow_udf(lambda some: pa.array(splits.leaf_of(_as_matrix(some, projections))), "long")
         points = usable.select("row", "vector", project("vector").alias("projection"))
         points = materialize(points.withColumn("cell", cell_of("projection")), "points")
+        discard(measured)
         axes = [F.col("projection")[axis] for axis in range(projections)]
         cells = points.groupBy("cell").agg(
             F.ceil(F.count("*") / cell_rows).alias("shards"),
@@ -109,7 +111,7 @@ class ProjectionIndex:
         return cls(points, cells.toArrow(), projection, splits)
 
     def search(self, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> DataFrame:
-        """``query, rank, row, score`` of the k best other rows found for each of the ``queries``, a part of ``points``."""
+        """``query, rank, row, score`` of the k best other rows found for each usable ``row, vector`` of the queries."""
         projection, splits, cells = self.projection, self.splits, self.cells["cell"].to_numpy()
         dimensions = projection.directions.shape[1]
         lows, highs = (_as_matrix(self.cells[side].combine_chunks(), dimensions) for side in ("lows", "highs"))
@@ -137,7 +139,7 @@ class ProjectionIndex:
         return _best(at_home.drop("rank").unionByName(elsewhere), k)
 
     def _visit(self, visits: DataFrame, k: int, quantile: float) -> DataFrame:
-        """Search for each ``query, vector, cell, floor``. A task gets one shard of a cell and one block of its visitors."""
+        """Search for each ``query, vector, cell, floor``. A task gets a shard of a cell and a block of visitors."""
         spark, projection = visits.sparkSession, self.projection
         blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("blocks"))
         grid = materialize(blocks.join(spark.createDataFrame(self.cells.select(["cell", "shards"])), "cell"), "grid")
@@ -148,13 +150,12 @@ class ProjectionIndex:
             placed = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
             return placed.repartition(shuffle_width(spark), "cell", "shard", "block").groupBy("cell", "shard", "block")
 
-        return (
-            dealt(self.points, "row", "shard", "block")
-            .cogroup(dealt(visits.select("query", "vector", "cell", "floor"), "query", "block", "shard"))
-            .applyInArrow(
-                lambda points, queries: _search_shard(points, queries, projection, k, quantile), from_arrow_schema(_HITS)
-            )
-        )
+        def search(points: pa.Table, queries: pa.Table) -> pa.Table:
+            return _search_shard(points, queries, projection, k, quantile)
+
+        visitors = dealt(visits.select("query", "vector", "cell", "floor"), "query", "block", "shard")
+        shards = dealt(self.points, "row", "shard", "block")
+        return shards.cogroup(visitors).applyInArrow(search, from_arrow_schema(_HITS))
 
 
 def nearest_neighbours(

@@ -47,7 +47,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Per sequence of packed ``token_pieces``: its ``length``, its ``ids``, and its pieces' ``offsets`` and ``doc_ids``.
+    """Per sequence of packed ``token_pieces``: its ``length`` and ``ids``, and its pieces' ``offsets, doc_ids``.
 
     The offsets are the boundaries that an attention mask needs.
     """

@@ -73,7 +73,7 @@ def find_passages(
 def remove_passages(
     docs: DataFrame, rule: PassageRule = PassageRule(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Per document: its id, the removed word ``spans``, their size ``n_removed``, ``source_ids``, ``repeated``, ``text``.
+    """Per document: its id, the removed word ``spans``, their size ``n_removed``, ``source_ids, repeated, text``.
 
     The first occurrence of a passage stays; ``repeated`` marks its document as well as those of the copies. A word
     goes together with the white space after it. Null and short texts are unchanged; a repeated row is a later copy.
@@ -157,7 +157,7 @@ def _signature_runs(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Ite
 
 
 def _candidates(runs: DataFrame, rule: PassageRule) -> DataFrame:
-    """``row, source, shift, start, end``: compare the passages that start in this range with those ``shift`` further."""
+    """``row, source, shift, start, end``: compare the passages that start here with those ``shift`` further."""
     order = ["signature", "row", "first"]
     chained = runs.repartitionByRange(*order).sortWithinPartitions(*order)
     chained = materialize(chained.mapInArrow(_link_neighbours, from_arrow_schema(_LINKS)), "links")
@@ -227,7 +227,8 @@ def _verify(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataF
             "size": F.col("end") - F.col("start") + rule.min_words - 1,
         }
     )
-    wanted = sides.groupBy("holder").agg(F.collect_list(F.struct(*key, "is_source", "from", "size"))).toDF("row", "wanted")
+    requests = F.collect_list(F.struct(*key, "is_source", "from", "size"))
+    wanted = sides.groupBy("holder").agg(requests).toDF("row", "wanted")
     schema = f"wanted {wanted.schema['wanted'].dataType.elementType.simpleString()}, text binary"
     excerpts = texts.join(broadcast_if_small(materialize(wanted, "wanted")), "row").mapInArrow(cut, schema)
     excerpts = materialize(excerpts.select("wanted.*", "text"), "excerpts", COMPACT)
@@ -249,7 +250,8 @@ def _compare(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[p
         row, source, shift, start = (block[name].to_numpy() for name in ("row", "source", "shift", "start"))
         pair, first = spread(start, np.array([len(excerpt) // 4 for excerpt in excerpts]))
         heads, tails = slice(len(own) - rule.min_words + 1), slice(rule.min_words - 1, None)
-        in_own, in_other = ((pair[heads] == pair[tails]) & (side[heads] > 0) & (side[tails] > 0) for side in (own, other))
+        in_one_excerpt = pair[heads] == pair[tails]
+        in_own, in_other = (in_one_excerpt & (side[heads] > 0) & (side[tails] > 0) for side in (own, other))
 
         shingles = [_gram_hashes(side, rule.shingle_words) for side in (own, other)]
         union = _distinct_per_passage(shingles, rule.shingles)
@@ -258,8 +260,9 @@ def _compare(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[p
         if len(at := np.flatnonzero(matching)):
             runs = run_starts(at - np.arange(len(at)), pair[at])
             lowest, counts, at = np.minimum.reduceat(similarity[at], runs), np.diff(runs, append=len(at)), at[runs]
-            blank, of = [None] * len(at), pair[at]
-            yield pa.record_batch([blank, row[of], first[at], counts, blank, source[of], shift[of], lowest], schema=_VERDICTS)
+            blank, of = pa.nulls(len(at)), pair[at]
+            columns = [blank, row[of], first[at], counts, blank, source[of], shift[of], lowest]
+            yield pa.record_batch(columns, schema=_VERDICTS)
 
         own_hash, other_hash = (_gram_hashes(side, rule.min_words).view(np.int64) for side in (own, other))
         at = np.flatnonzero(in_own & ~matching)

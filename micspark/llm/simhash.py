@@ -152,7 +152,7 @@ def _home(word: Column) -> Column:
 
 
 def _flips_to_anchors(spark: SparkSession, reach: int) -> DataFrame:
-    """``syndrome, flips``: every mask of at most ``reach`` bits, and the syndrome of the words it turns into anchors."""
+    """``syndrome, flips``: every mask of at most ``reach`` bits, and the syndrome that it cancels."""
     choices = [positions for size in range(reach + 1) for positions in combinations(range(64), size)]
     syndromes = np.array([reduce(xor, positions, 0) for positions in choices], np.int32)
     masks = np.array([reduce(or_, (1 << bit for bit in positions), 0) for positions in choices], np.uint64)

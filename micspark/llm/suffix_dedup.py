@@ -40,7 +40,9 @@ BUCKET_SUFFIXES = 40_000
 
 _SAMPLES_PER_BUCKET = 32
 _WINDOWS_AT_ONCE = 2**16
-_ANCHORS = pa.schema({"row": pa.int64(), "lead": pa.int64()} | dict.fromkeys(["at", "first", "last", "again"], pa.int32()))
+_ANCHORS = pa.schema(
+    {"row": pa.int64(), "lead": pa.int64()} | dict.fromkeys(["at", "first", "last", "again"], pa.int32())
+)
 _SUFFIXES = pa.schema(
     {"row": pa.int64(), "at": pa.int32(), "again": pa.int32(), "before": pa.binary(), "suffix": pa.binary()}
 )

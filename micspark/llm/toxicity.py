@@ -159,8 +159,9 @@ def _swaps(sample: DataFrame, index: Mapping[str, int], identity_terms: Sequence
         for words in [] if _words(text).isdisjoint(stand_ins) else map(_words, _SENTENCE_END.split(text)):
             for term in words & stand_ins.keys():
                 rest, weight = _known(words - {term}, index), 1 / len(stand_ins[term])
-                for before, after in ((_known({term}, index), _known({other}, index)) for other in stand_ins[term]):
-                    yield {"removed": sorted(before - after - rest), "added": sorted(after - before - rest), "weight": weight}
+                before = _known({term}, index) - rest
+                for after in (_known({other}, index) - rest for other in stand_ins[term]):
+                    yield {"removed": sorted(before - after), "added": sorted(after - before), "weight": weight}
 
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in (text.as_py() for batch in batches for text in batch["text"]):

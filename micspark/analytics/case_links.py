@@ -23,12 +23,12 @@ class LinkRule:
 
 
 def connect_cases(cases: pa.Table, rule: LinkRule) -> pa.Table:
-    """Edges ``a, b`` from each linked case (``row_id, day, levels``) to the first case of its cluster.
+    """Edges ``a, b`` from each linked case (``node, day, levels``) to the first case of its cluster.
 
     Cases are compared with one growing block of the others after another. Those that have joined the leading
     cluster stop asking: any link that could still matter has an end outside it, and is found from there.
     """
-    cases = cases.sort_by("row_id")
+    cases = cases.sort_by("node")
     profiles = _Profiles(cases, rule)
     root, asking, leader = np.arange(len(cases)), np.arange(len(cases)), None
     waiting, size = np.random.default_rng(0).permutation(len(cases)), _FIRST_BLOCK
@@ -39,9 +39,9 @@ def connect_cases(cases: pa.Table, rule: LinkRule) -> pa.Table:
             leader = np.bincount(root).argmax() if leader is None else leader
             asking = asking[root[asking] != root[leader]]
 
-    row_id = cases["row_id"].to_numpy()
+    node = cases["node"].to_numpy()
     linked = root != np.arange(len(cases))
-    return pa.table({"a": row_id[linked], "b": row_id[root[linked]]})
+    return pa.table({"a": node[linked], "b": node[root[linked]]})
 
 
 class _Profiles:

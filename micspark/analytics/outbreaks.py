@@ -4,6 +4,10 @@ Links are never listed, since a clonal outbreak has quadratically many. Isolates
 country, day and profile become one case. Cases are cut into tiles by place, time and their levels on
 the most tested drugs, and only tiles whose bounds allow a link are compared. Each comparison yields at
 most one edge per case, just enough to connect what its links connect.
+
+Where one place and time fills many tiles, each is first compared with the next alone. The large clusters that
+this finds get tiles of their own, which need no comparing with each other. What remains is to compare the cases
+outside those clusters with the rest.
 """
 
 import pyarrow as pa
@@ -39,13 +43,14 @@ def outbreak_clusters(
     """
     profiles = isolate_profiles(records).where(F.array_size("levels") >= rule.min_common)
     isolates = materialize(profiles.join(_undisputed_origins(genomes), "genome_id"), "dated_isolates")
-    cases = _tiled_cases(isolates, rule, tile_size)
-    edges = _spanning_edges(_compared_cases(cases, rule), rule)
+    cases = _with_cores(_tiled_cases(isolates, rule, tile_size), rule, tile_size)
+    in_one_core = F.col("a.core").isNotNull() & F.col("a.core").eqNullSafe(F.col("b.core"))
+    components = connected_components(_spanning_edges(_compared_cases(cases, rule, ~in_one_core), rule))
 
     linked_cases = (
-        cases.join(connected_components(edges).withColumnRenamed("node", "row_id"), "row_id", "left")
-        .where(F.col("component").isNotNull() | (F.col(COPIES) > 1))
-        .select(*_CASE, F.coalesce("component", "row_id").alias("component"))
+        join_lookup(cases, components, ["node"], "left")
+        .where(F.coalesce("component", "core").isNotNull() | (F.col(COPIES) > 1))
+        .select(*_CASE, F.coalesce("component", "node").alias("component"))
     )
     members = join_lookup(isolates, linked_cases, _CASE).select(*ISOLATE, COUNTRY, "component")
     members = materialize(members, "cluster_members")
@@ -86,15 +91,31 @@ def _tiled_cases(isolates: DataFrame, rule: LinkRule, tile_size: int) -> DataFra
     return with_tiles(cases, [*_SCENE, "markers", "levels", "day"], tile_size)
 
 
+def _with_cores(cases: DataFrame, rule: LinkRule, tile_size: int) -> DataFrame:
+    """Tile the cases anew by ``core``: the cluster of over a tile's cases that adjacent tiles put them in, if any.
+
+    A core is one ``node`` of the graph, and so is each case outside all cores.
+    """
+    cases = cases.withColumns({"node": F.col("row_id"), "core": F.lit(None).cast("long")})
+    adjacent = F.col("a.tile") + 1 == F.col("b.tile")
+    labels = materialize(connected_components(_spanning_edges(_compared_cases(cases, rule, adjacent), rule)), "labels")
+    large = labels.groupBy("component").count().where(F.col("count") > tile_size)
+    cores = join_lookup(labels, large, ["component"]).select("node", F.col("component").alias("core"))
+    cases = cases.drop("core").join(cores, "node", "left").withColumn("node", F.coalesce("core", "node"))
+    return with_tiles(cases, [*_SCENE, "core", "row_id"], tile_size)
+
+
 def _level_on(drug: Column) -> Column:
     return F.get("levels", F.array_position("levels.antibiotic", drug).cast("int") - 1)["level"]
 
 
-def _compared_cases(cases: DataFrame, rule: LinkRule) -> DataFrame:
-    """Each case once per ``comparison`` that it is in: of its tile with itself, or with one it may link to."""
+def _compared_cases(cases: DataFrame, rule: LinkRule, wanted: Column) -> DataFrame:
+    """Each case once per ``comparison`` that it is in: of the ``wanted`` tiles ``a`` and ``b`` that may hold a link."""
+    shared_core = F.when((F.count("core") == F.count("*")) & (F.min("core") == F.max("core")), F.min("core"))
     bounds = cases.groupBy(*_TILE).agg(
         F.min("row_id").alias("id"),
         F.count("*").alias("cases"),
+        shared_core.alias("core"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         *bounding_box("markers"),
@@ -109,7 +130,8 @@ def _compared_cases(cases: DataFrame, rule: LinkRule) -> DataFrame:
         return F.array_max(gaps) <= rule.max_steps
 
     pairs = earlier.join(later, _SCENE).where(
-        ((F.col("a.id") < F.col("b.id")) | ((F.col("a.id") == F.col("b.id")) & (F.col("a.cases") > 1)))
+        wanted
+        & ((F.col("a.id") < F.col("b.id")) | ((F.col("a.id") == F.col("b.id")) & (F.col("a.cases") > 1)))
         & (F.col("b.first_day") - F.col("a.last_day") <= rule.max_days)
         & reaches_up_to("a", "b")
         & reaches_up_to("b", "a")
@@ -118,7 +140,7 @@ def _compared_cases(cases: DataFrame, rule: LinkRule) -> DataFrame:
         F.struct(F.col("a.id").alias("a"), F.col("b.id").alias("b")).alias("comparison"),
         F.explode(F.array_distinct(F.array("a", "b"))).alias("part"),
     ).select("comparison", *(f"part.{name}" for name in _TILE))
-    return join_lookup(cases, members, _TILE).select("comparison", "row_id", "day", "levels")
+    return join_lookup(cases, members, _TILE).select("comparison", "node", "day", "levels")
 
 
 def _spanning_edges(compared: DataFrame, rule: LinkRule) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from micspark.analytics import antibiograms, publications, sampling
+from micspark.analytics import antibiograms, outbreaks, publications, sampling
 from micspark.analytics.case_links import LinkRule, connect_cases
 from micspark.analytics.outbreaks import outbreak_clusters
 from micspark.plans.archive import Archive
@@ -54,6 +54,28 @@ def test_outbreak_clusters_equal_comparing_all_pairs(spark, tile_size):
     assert sorted_rows(found, "genome_id", "cluster_id", "cluster_size") == expected
 
 
+def test_a_crowded_place_with_sparse_panels_costs_about_linearly_many_comparisons(spark, monkeypatch):
+    compared, spanning_edges = [], outbreaks._spanning_edges
+
+    def counted(cases, rule):
+        compared[-1] += cases.count()
+        return spanning_edges(cases, rule)
+
+    monkeypatch.setattr(outbreaks, "_spanning_edges", counted)
+    for size in (600, 2400):
+        rng = np.random.default_rng(0)
+        levels = np.where(rng.random((size, 12)).argsort() < 9, np.rint(rng.normal(0, 0.8, (size, 12))), np.nan)
+        clashes = (np.abs(levels[:case] - levels[case]) > 1 for case in range(size))
+        links = [(case, other) for case, clash in enumerate(clashes) for other in np.flatnonzero(~clash.any(axis=1))]
+        records = [fact(f"{case:04}", str(drug), levels[case, drug]) for case, drug in np.argwhere(~np.isnan(levels))]
+        metadata = [genome(f"{case:04}", "Kenya", collection_date="2020-01-01") for case in range(size)]
+        compared.append(0)
+        found = outbreak_clusters(facts(spark, records), genomes(spark, metadata), tile_size=100)
+        expected = [(f"{case:04}", len(cluster)) for cluster in components_of(links) for case in cluster]
+        assert sorted_rows(found, "genome_id", "cluster_size") == sorted(expected)
+    assert compared[1] < 6 * compared[0]
+
+
 @pytest.mark.parametrize("rule", [LinkRule(), LinkRule(max_days=3, min_common=6, max_steps=2)])
 def test_cases_that_stop_asking_lose_no_link(rule):
     rng = np.random.default_rng(0)
@@ -70,7 +92,7 @@ def test_cases_that_stop_asking_lose_no_link(rule):
         [{"antibiotic": drug, "level": int(level)} for drug, level in zip("abcdefghi", own) if level >= 0]
         for own in levels
     ]
-    edges = connect_cases(pa.table({"row_id": range(6000), "day": days, "levels": readings}), rule)
+    edges = connect_cases(pa.table({"node": range(6000), "day": days, "levels": readings}), rule)
     expected = {case: cluster[0] for cluster in components_of(links) for case in cluster[1:]}
     assert dict(zip(edges["a"].to_pylist(), edges["b"].to_pylist())) == expected
     assert 1000 < len(expected) < 5900

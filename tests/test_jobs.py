@@ -96,7 +96,9 @@ def test_large_files_are_split_and_load_the_same(spark, pathogens, tmp_path):
         store = Store(spark, str(tmp_path / f"store_{part_characters}"))
         files = read_raw_folder(spark, str(tmp_path / "raw"), part_characters)
         audits = load.load_raw_files(files, pathogens, store)
-        sizes = [size for (size,) in rows_of(files.where("file_path NOT LIKE '%doubled%'").selectExpr("len(file_text)"))]
+        sizes = [
+            size for (size,) in rows_of(files.where("file_path NOT LIKE '%doubled%'").selectExpr("len(file_text)"))
+        ]
         return sizes, [sorted_rows(df) for df in (store.records.read(), *audits.values())]
 
     (files, expected), (parts, actual) = loaded(10**7), loaded(1000)
@@ -107,7 +109,9 @@ def test_large_files_are_split_and_load_the_same(spark, pathogens, tmp_path):
 def test_no_matching_file_goes_unreported(spark, pathogens, store, tmp_path):
     for name in ("s/_K_amr_2.json", "_in/K_amr_3.json", ".old/deep/K_amr_4.json", "K_amr_5.json", "latin/K_amr_6.json"):
         (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "raw" / name).write_text(body("é").replace("\\u00e9", "é"), "latin-1" if "latin" in name else "utf-8")
+        (tmp_path / "raw" / name).write_text(
+            body("é").replace("\\u00e9", "é"), "latin-1" if "latin" in name else "utf-8"
+        )
     audits = load.load_raw_files(read_raw_folder(spark, str(tmp_path / "raw")), pathogens, store)
     assert rows_of(store.records.read(), "record_id") == [("é",)] * 4
     assert rows_of(audits["refused_files"], "source_file") == [(f"file:{tmp_path}/raw/latin/K_amr_6.json",)]
@@ -116,7 +120,8 @@ def test_no_matching_file_goes_unreported(spark, pathogens, store, tmp_path):
 def test_each_text_is_read_once(spark, pathogens, store, tmp_path):
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda text: reads.add(1) or text)
-    files = raw_files(spark, {"d/K_amr_1.json": body("a"), "e/K_amr_1.json": "["}).withColumn("file_text", counted("file_text"))
+    files = raw_files(spark, {"d/K_amr_1.json": body("a"), "e/K_amr_1.json": "["})
+    files = files.withColumn("file_text", counted("file_text"))
     load.load_raw_files(files, pathogens, store)
     assert reads.value == 2
     CurrentRecords(spark, str(tmp_path)).merge_files(files)
@@ -136,7 +141,8 @@ def test_numbers_keep_their_spelling_on_every_way_in(spark, pathogens, store, tm
     requests = page_log(spark, [page("*", None, f'{{"data": [{record}]}}')])
     snapshots = SnapshotStore(spark, str(tmp_path / "snapshots"))
     download_snapshots(requests, pathogens, snapshots)
-    assert rows_of(PageLog(requests).records(), "record_json") == rows_of(snapshots.records(), "record_json") == [(record,)]
+    assert rows_of(PageLog(requests).records(), "record_json") == [(record,)]
+    assert rows_of(snapshots.records(), "record_json") == [(record,)]
     for job, source in ((load.load_raw_files, files), (load.load_snapshots, snapshots)):
         job(source, pathogens, store)
         assert rows_of(store.records.read(), *columns, "record_id", "year_inserted") == [(*values, 2021)]
@@ -149,7 +155,9 @@ def test_numbers_keep_their_spelling_on_every_way_in(spark, pathogens, store, tm
 def test_loading_snapshots_counts_each_one(spark, pathogens, store, tmp_path):
     mixed = json.dumps([raw_record(), raw_record(evidence=domain.PREDICTED), 7])
     snapshots = SnapshotStore(spark, str(tmp_path / "snapshots"))
-    download_snapshots(page_log(spark, [page("*", None, mixed), page("*", None, "[]", taxon_id=1280)]), pathogens, snapshots)
+    download_snapshots(
+        page_log(spark, [page("*", None, mixed), page("*", None, "[]", taxon_id=1280)]), pathogens, snapshots
+    )
     assert sorted_rows(load.load_snapshots(snapshots, pathogens, store)["snapshot_counts"]) == [
         ("site/K_pneumoniae_amr_20240101", 3, 1),
         ("site/S_aureus_amr_20240101", 0, 0),
@@ -241,7 +249,7 @@ def test_a_refresh_that_stops_at_any_table_can_be_run_again(spark, pathogens, cl
         return warehouse.full_refresh(requests, pathogens, source, clinical, snapshots, store, str(tmp_path / "out"))
 
     monkeypatch.setattr(Table, "replace", stop_once)
-    for _ in ("manifest", "records", "metadata"):
+    for _ in ("manifest", "records", "metadata", "hot genomes"):
         with pytest.raises(InterruptedError):
             refresh()
     assert rows_of(refresh()["q1_records_by_organism"]) == [(KP, 2, 1, 1, 1)]
@@ -268,7 +276,9 @@ def test_a_cold_start_caps_laboratory_records_and_spares_an_existing_store(spark
 def test_the_stored_matrix_keeps_its_columns_when_the_panel_changes(spark, heatmap, tmp_path):
     africa = region_members(domain.default_region_countries(spark), domain.AFRICA)
     narrower = heatmap.where("antibiotic != 'tobramycin'")
-    stored = dashboard.refresh_dashboard(facts(spark, [fact()] * 10), genomes(spark, []), narrower, africa, str(tmp_path))
+    stored = dashboard.refresh_dashboard(
+        facts(spark, [fact()] * 10), genomes(spark, []), narrower, africa, str(tmp_path)
+    )
     assert stored["mic_matrix"].columns == ["organism", *domain.HEATMAP_DRUGS]
 
 

@@ -57,7 +57,9 @@ def test_surveillance_gaps(expect):
         "surveillance_gaps",
         [("Chad", 573, "Africa", KP, 0, 0, None), ("Kenya", 573, "Africa", KP, 2, 1, 2026)],
         ast_records=[*(record("a", year=year) for year in (1999, 2000, 2026, 2027)), record("b"), record(taxon_id=9)],
-        genomes=[genome("a", "Chad", fetched_at=at(-1)), genome("a", "Kenya"), genome("a", "Kenya"), genome("b", "kenya")],
+        genomes=[
+            genome("a", "Chad", fetched_at=at(-1)), genome("a", "Kenya"), genome("a", "Kenya"), genome("b", "kenya")
+        ],
         region_countries=[("Chad", "Africa"), ("Kenya", "Africa")],
         pathogens=[(573, KP, "K")],
     )
@@ -85,7 +87,9 @@ def test_publication_summary(expect):
 
 
 def test_mic_distribution(expect):
-    values = [("a", "0.06", "<="), ("a", "0.064", "="), ("b", "0.06", "<="), ("c", "8", ">"), ("c", "8", "="), ("c", "1", "=")]
+    values = [
+        ("a", "0.06", "<="), ("a", "0.064", "="), ("b", "0.06", "<="), ("c", "8", ">"), ("c", "8", "="), ("c", "1", "=")
+    ]
     records = [record(name, measurement_value=value, measurement_sign=sign) for name, value, sign in values]
     records += [record("d", 3), record("e", measurement_unit="mm"), record("f", measurement_value="0")]
     expect("mic_distribution", [(*MERO, -4, 2, 1, 0.5, 0.5), (*MERO, 3, 2, 1, 0.5, 1.0)], ast_records=records)
@@ -105,7 +109,9 @@ def test_mic_creep(expect):
 
 
 def test_africa_vs_rest_mic(expect):
-    isolates = [("a", 1, "Kenya"), ("b", 3, "Ghana"), ("c", 1, "USA"), ("d", 2, "USA"), ("e", 0, "USA"), ("f", 9, "Mars")]
+    isolates = [
+        ("a", 1, "Kenya"), ("b", 3, "Ghana"), ("c", 1, "USA"), ("d", 2, "USA"), ("e", 0, "USA"), ("f", 9, "Mars")
+    ]
     records = [*(record(name, level) for name, level, _ in isolates), record("a", antibiotic="colistin")]
     metadata = [genome(name, country) for name, _, country in isolates]
     expect("africa_vs_rest_mic", [(*MERO, 2, 3, 4.0, 2.0, 4.5 / 6)], ast_records=records, genomes=metadata)
@@ -118,7 +124,15 @@ def test_lab_vs_predicted_agreement(expect):
 
 
 def test_typing_method_agreement(expect):
-    tests = [("a", 1, "Broth"), ("a", 0, "Broth"), ("a", 2, "agar"), ("a", 5, None), ("b", 4, "Broth"), ("b", 2, "agar"), ("b", 4, "")]
+    tests = [
+        ("a", 1, "Broth"),
+        ("a", 0, "Broth"),
+        ("a", 2, "agar"),
+        ("a", 5, None),
+        ("b", 4, "Broth"),
+        ("b", 2, "agar"),
+        ("b", 4, ""),
+    ]
     records = [record(name, level, laboratory_typing_method=method) for name, level, method in tests]
     rows = [("", "Broth", 1, 1, 0.0), ("", "agar", 1, 0, -2.0), ("Broth", "agar", 2, 1, -0.5)]
     expect("typing_method_agreement", rows, ast_records=records)
@@ -133,13 +147,19 @@ def test_retest_discrepancies(expect):
 
 def test_isolate_antibiograms(expect):
     records = [*map(record, "abcde", [-9, -1, 1, 2, 2]), record("d", -9), record("e", 7, antibiotic="Zeta")]
-    rows = [("a", 1, 0, "meropenem=-9"), ("b", 1, 0, "meropenem=-1"), ("c", 1, 0, "meropenem=1"), ("d", 1, 1, "meropenem=2")]
-    expect("isolate_antibiograms", [(KP, *row) for row in [*rows, ("e", 2, 1, "Zeta=7;meropenem=2")]], ast_records=records)
+    rows = [
+        ("a", 1, 0, "meropenem=-9"), ("b", 1, 0, "meropenem=-1"), ("c", 1, 0, "meropenem=1"), ("d", 1, 1, "meropenem=2")
+    ]
+    expect(
+        "isolate_antibiograms", [(KP, *row) for row in [*rows, ("e", 2, 1, "Zeta=7;meropenem=2")]], ast_records=records
+    )
 
 
 def test_drug_mic_correlation(expect):
     levels = {"up": range(10), "down": range(0, -20, -2), "flat": [1] * 10 + [5], "rare": range(9)}
-    records = [record(str(n), level, antibiotic=drug) for drug, series in levels.items() for n, level in enumerate(series)]
+    records = [
+        record(str(n), level, antibiotic=drug) for drug, series in levels.items() for n, level in enumerate(series)
+    ]
     rows = [(KP, "down", "flat", 10, None), (KP, "down", "up", 10, -1.0), (KP, "flat", "up", 10, None)]
     expect("drug_mic_correlation", rows, ast_records=records)
 
@@ -157,9 +177,17 @@ def test_approx_dominant_sources(expect):
 
 
 def test_raw_field_census(expect):
-    files = [file("K_amr_1.json", {"id": "a", "x": {"id": 1}}, {"id": "a", "x": None}), file("K_amr_2.json", {"id": "b"}, {"id": 1.5})]
+    files = [
+        file("K_amr_1.json", {"id": "a", "x": {"id": 1}}, {"id": "a", "x": None}),
+        file("K_amr_2.json", {"id": "b"}, {"id": 1.5}),
+    ]
     files += [file("K_AMR_3.json", {"id": True}), file("K_amr_4.json", {"id": []}, 7)]
-    rows = [("id", "number", 1, 1, True), ("id", "string", 3, 2, True), ("x", "null", 1, 1, False), ("x", "object", 1, 1, False)]
+    rows = [
+        ("id", "number", 1, 1, True),
+        ("id", "string", 3, 2, True),
+        ("x", "null", 1, 1, False),
+        ("x", "object", 1, 1, False),
+    ]
     expect("raw_field_census", rows, raw_files=files)
 
 
@@ -188,13 +216,19 @@ def test_validate_records(expect):
 
 def test_antibiotic_spelling_variants(expect):
     names = ["colistin", "colistin", "Colistin", "Colistin", " colistin", "É", "é", "co listin", None]
-    rows = [(name, "colistin", "Colistin", count) for name, count in [(" colistin", 1), ("Colistin", 2), ("colistin", 2)]]
+    rows = [
+        (name, "colistin", "Colistin", count) for name, count in [(" colistin", 1), ("Colistin", 2), ("colistin", 2)]
+    ]
     expect("antibiotic_spelling_variants", rows, ast_records=[record(antibiotic=name) for name in names])
 
 
 def test_snapshot_double_counting(expect):
     records = [record(id=name) for name in ("copy", "copy", "later", "revised", None, None)]
-    records += [record(id="later", fetched_at=at(1)), record(id="revised", measurement_value=None), record(id="copy", taxon_id=1280)]
+    records += [
+        record(id="later", fetched_at=at(1)),
+        record(id="revised", measurement_value=None),
+        record(id="copy", taxon_id=1280),
+    ]
     expect("snapshot_double_counting", [(KP, 8, 2, 3, 3, 1, 1), (SA, 1, 0, 1, 0, 0, 0)], ast_records=records)
 
 
@@ -207,12 +241,20 @@ def test_mixed_unit_bias(expect):
 
 def test_join_key_audit(expect):
     metadata = [genome("a", "Kenya"), genome("b"), genome("b"), genome("b"), genome("c", "Kenya"), genome("c")]
-    rows = [("conflicting", 1, 1, 2), ("no_key", 1, 0, 1), ("repeated", 2, 1, 6), ("single", 1, 1, 1), ("unmatched", 2, 2, 2)]
+    rows = [
+        ("conflicting", 1, 1, 2),
+        ("no_key", 1, 0, 1),
+        ("repeated", 2, 1, 6),
+        ("single", 1, 1, 1),
+        ("unmatched", 2, 2, 2),
+    ]
     expect("join_key_audit", [(KP, *row) for row in rows], ast_records=list(map(record, [*"abbcde", None])), genomes=metadata)
 
 
 def test_unlisted_country_names(expect):
-    countries = [("a", " KENYA"), ("a", " KENYA"), ("b", "Chan"), ("b", "Chana"), ("b", "Chada"), ("b", "Ghad"), ("b", "Chand")]
+    countries = [
+        ("a", " KENYA"), ("a", " KENYA"), ("b", "Chan"), ("b", "Chana"), ("b", "Chada"), ("b", "Ghad"), ("b", "Chand")
+    ]
     countries += [("c", "Ghaa"), ("c", "Chaa"), ("c", "ha"), ("d", ""), ("d", "USA"), ("untested", "Mars")]
     rows = [("", 1, 1, None, None), (" KENYA", 4, 1, "Kenya", 0), ("ha", 1, 1, "Chad", 2)]
     rows += [(name, 1, 1, "Chad", 1) for name in ("Chan", "Chada", "Ghad", "Chand", "Chaa")]
@@ -223,16 +265,25 @@ def test_unlisted_country_names(expect):
 def test_genome_country_history(expect):
     lookups = [(0, "Ghana"), (0, "Kenya"), (0, None), (1, "Kenya"), (2, None), (3, "Kenya"), (3, "Kenya")]
     rows = [("a", 1, "Kenya", at(0), at(2)), ("a", 2, None, at(2), at(3)), ("a", 3, "Kenya", at(3), None)]
-    expect("genome_country_history", rows, genomes=[genome("a", country, fetched_at=at(day)) for day, country in lookups])
+    expect(
+        "genome_country_history", rows, genomes=[genome("a", country, fetched_at=at(day)) for day, country in lookups]
+    )
 
 
 def test_union_record_sources(expect):
     expect(
         "union_record_sources",
-        [("archive", "r1", None, at()), *[("file", "7", "true", None)] * 2, ("page", "p", None, None), ("page", None, None, None)],
+        [
+            ("archive", "r1", None, at()),
+            *[("file", "7", "true", None)] * 2,
+            ("page", "p", None, None),
+            ("page", None, None, None),
+        ],
         ["source", "id", "computational_method", "fetched_at"],
         ast_records=[record(evidence=None)],
-        raw_files=[file("d/K_amr_1.json", *[{"id": 7, "computational_method": True}] * 2), ("d/K_amr_2.json", at(), "[{}")],
+        raw_files=[
+            file("d/K_amr_1.json", *[{"id": 7, "computational_method": True}] * 2), ("d/K_amr_2.json", at(), "[{}")
+        ],
         api_pages=[page("*", None, '[{"id": "p"}, 3]', request_id=1), page("unreached", None, "[{}]", request_id=2)],
     )
 
@@ -263,9 +314,20 @@ def test_distinct_genome_ids(expect):
 
 
 def test_saved_cohort_kpis(expect):
-    records = [record("a", year=2000), record("a", year=2026), record(None, taxon_id=9, antibiotic=None), record("b", year=2027)]
+    records = [
+        record("a", year=2000),
+        record("a", year=2026),
+        record(None, taxon_id=9, antibiotic=None),
+        record("b", year=2027),
+    ]
     records += [record("s", year=1999, taxon_id=1280)]
-    rows = [(1, False, 3, 1, 1, 3), (2, True, *[None] * 4), (3, False, 0, 0, 0, 0), (4, False, 1, 1, 1, 1), (5, False, 0, 0, 0, 0)]
+    rows = [
+        (1, False, 3, 1, 1, 3),
+        (2, True, *[None] * 4),
+        (3, False, 0, 0, 0, 0),
+        (4, False, 1, 1, 1, 1),
+        (5, False, 0, 0, 0, 0),
+    ]
     expect("saved_cohort_kpis", rows, ast_records=records)
 
 
@@ -287,6 +349,8 @@ def test_saved_cohort_heatmaps(expect):
 )
 def test_counts_by_country_and_extracts(expect, name, columns, rows):
     records = [record("a", id="1", year=2000), record("a", id="2", taxon_id=1280), record("a", id="3", year=2027)]
-    records += [record("b", id="4", antibiotic="meropenem "), record("c", id="5"), record("d", id="6"), record(None, id="7")]
+    records += [
+        record("b", id="4", antibiotic="meropenem "), record("c", id="5"), record("d", id="6"), record(None, id="7")
+    ]
     metadata = [genome("a", "Kenya"), genome("a", "Kenya"), genome("b", "Kenya "), genome("c", ""), genome("d")]
     expect(name, rows, columns, ast_records=records, genomes=metadata)

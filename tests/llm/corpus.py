@@ -12,7 +12,9 @@ CLASHING = ["row", "id", "value", "original", "spans", "count", "fingerprint", "
 
 def prose(seed, words):
     generator = random.Random(seed)
-    return " ".join("".join(generator.choices("abcdefghijklmnopqrstuvwxyzé", k=generator.randint(2, 8))) for _ in range(words))
+    return " ".join(
+        "".join(generator.choices("abcdefghijklmnopqrstuvwxyzé", k=generator.randint(2, 8))) for _ in range(words)
+    )
 
 
 def edited(text, *positions, word="changed"):

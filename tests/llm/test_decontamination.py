@@ -39,7 +39,14 @@ def benchmark(spark, items):
 def test_the_sample_matches_brute_force(spark, data_dir, sample_rows):
     overlap = plain_overlap(sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text"))
     expected = [
-        (doc_id, words, hit, len(items), hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(), hit > 0)
+        (
+            doc_id,
+            words,
+            hit,
+            len(items),
+            hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(),
+            hit > 0,
+        )
         for doc_id, words, hit, items in overlap
     ]
     assert sorted(queries.benchmark_overlap(spark, data_dir).collect()) == sorted(expected)
@@ -49,7 +56,9 @@ def test_the_sample_matches_brute_force(spark, data_dir, sample_rows):
 def test_odd_rows_and_items_match_brute_force(spark):
     leak = prose("leak", 14).split()
     long_tail = " ".join(prose("long", 60_000).split()[-12:])
-    items = [(1, " ".join(leak)), (1, " ".join(leak)), (10, "La la"), (9, "la, LA!"), (2, None), (3, "..."), (4, long_tail)]
+    items = [
+        (1, " ".join(leak)), (1, " ".join(leak)), (10, "La la"), (9, "la, LA!"), (2, None), (3, "..."), (4, long_tail)
+    ]
     items += [(None, prose("twice", 11)), (5, "É")]
     rows = [
         (20, "start " + "-".join(leak[:12]).title().replace("É", "é")),
@@ -63,7 +72,9 @@ def test_odd_rows_and_items_match_brute_force(spark):
     assert in_any_order(found.collect()) == in_any_order(expected)
     kept = drop_contaminated(docs, benchmark(spark, items))
     assert kept.columns == docs.columns
-    assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(r for r, e in zip(rows, expected) if not e[2])
+    assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(
+        r for r, e in zip(rows, expected) if not e[2]
+    )
 
 
 @pytest.mark.parametrize("slop", [0, 2])
@@ -76,7 +87,9 @@ def test_phrase_and_proximity_search_match_a_pattern(spark, slop):
         for number, phrase in enumerate(phrases):
             matches = re.finditer(f"(?=({'.*?'.join(phrase)}))", text)
             expected += [(row, number, *match.span(1)) for match in matches if len(match[1]) <= len(phrase) + slop]
-    index = PositionalIndex.build(number_rows(documents(spark, [" ".join(text) for text in texts]), "doc_id", "text").texts())
+    index = PositionalIndex.build(
+        number_rows(documents(spark, [" ".join(text) for text in texts]), "doc_id", "text").texts()
+    )
     listed = [(number, [letter.encode() for letter in phrase]) for number, phrase in enumerate([*phrases, ""])]
     found = index.search(spark.createDataFrame(listed, "phrase_id long, words array<binary>"), slop, block_bytes=60)
     assert sorted(found.collect()) == sorted(expected)

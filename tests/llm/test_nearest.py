@@ -38,7 +38,8 @@ def test_recall_on_the_sample(spark, data_dir, sample_rows):
 def test_recall_across_cells_with_unequal_lengths_and_a_hot_vector(spark):
     generator = np.random.default_rng(0)
     centres = generator.standard_normal((12, 24))
-    vectors = (centres[np.arange(3000) % 12] + generator.standard_normal((3000, 24)) / 2) * generator.uniform(0.5, 1, (3000, 1))
+    vectors = centres[np.arange(3000) % 12] + generator.standard_normal((3000, 24)) / 2
+    vectors *= generator.uniform(0.5, 1, (3000, 1))
     vectors[::3] = vectors[0]
     table = embeddings(spark, list(enumerate(vectors.tolist())))
     found = nearest_neighbours(table, lambda vec_id: vec_id % 50 == 0, 10, cell_rows=200).collect()

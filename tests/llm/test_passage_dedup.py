@@ -74,7 +74,9 @@ def test_a_dissimilar_passage_between_two_copies_hides_neither(spark):
 
 def test_a_passage_in_many_documents_stays_once_with_few_matches(spark):
     passage, generator = prose("hot", 60), random.Random(0)
-    docs = documents(spark, [f"{prose(n, generator.randint(60, 90))} {passage} {prose(-n - 1, 60)}" for n in range(300)])
+    docs = documents(
+        spark, [f"{prose(n, generator.randint(60, 90))} {passage} {prose(-n - 1, 60)}" for n in range(300)]
+    )
     covered = defaultdict(list)
     for match in find_passages(docs).collect():
         covered[match.doc_id].append(match.end - match.start)
@@ -85,7 +87,9 @@ def test_a_passage_in_many_documents_stays_once_with_few_matches(spark):
 
 def test_odd_rows_and_repeats_within_a_document(spark):
     passage, short = prose("inner", 50), prose("short", 49)
-    rows = [*odd_rows(), (7, f" {passage}\n{passage.upper().replace('É', 'é')}"), (8, "ha " * 500), (9, short), (10, short)]
+    rows = [
+        *odd_rows(), (7, f" {passage}\n{passage.upper().replace('É', 'é')}"), (8, "ha " * 500), (9, short), (10, short)
+    ]
     result = remove_passages(documents(spark, rows)).collect()
     changed = [(row.doc_id, row.text, row.source_ids) for row in result if row.n_removed]
     assert sorted(changed) == [(4, "", [4]), (7, f" {passage}\n", [7]), (8, "ha " * 50, [8])]

@@ -58,7 +58,9 @@ def test_odd_pairs_are_kept_with_a_status(spark):
         (4, [(None, None), None, long_answer], [(None, ""), ("assistant", None)]),
     ]
     result = formatted(spark, pairs).collect()
-    assert [pair.status for pair in result] == ["identical", "identical", "no_prompt", "no_prompt", "no_completion", "ok"]
+    assert [pair.status for pair in result] == [
+        "identical", "identical", "no_prompt", "no_prompt", "no_completion", "ok"
+    ]
     assert (result[-1].prompt, result[-1].rejected) == ("<<unknown:>>\n<<assistant:", ">>\n")
     assert trained(result[-1].chosen, result[-1].chosen_mask) == long_answer[1] + ">>"
     assert formatted(spark, []).collect() == []

@@ -35,7 +35,9 @@ def test_anchors_find_every_close_pair_once(spark, max_distance):
     generator = random.Random(max_distance)
     centres = [0, 2**63, 2**64 - 1, generator.getrandbits(64)]
     bits = [0, 1, 2, 3, 17, 40, 62, 63]
-    values = {centre ^ sum(1 << bit for bit in generator.sample(bits, size)) for centre in centres for size in [*range(5)] * 8}
+    values = {
+        centre ^ sum(1 << bit for bit in generator.sample(bits, size)) for centre in centres for size in [*range(5)] * 8
+    }
     table = spark.createDataFrame([(value - (value >> 63 << 64),) for value in values], "fingerprint long")
     found = [sorted(value % 2**64 for value in pair) for pair in simhash.close_pairs(table, max_distance).collect()]
     assert sorted(found) == [[a, b] for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= max_distance]

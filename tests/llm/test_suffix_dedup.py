@@ -38,7 +38,9 @@ def test_the_sample_matches_brute_force(spark, data_dir, sample_rows):
     assert sorted(queries.repeated_substrings(spark, data_dir).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("size, letters, bucket_suffixes", [(1, "abcdefgh", 500), (9, "ab\0é", 100), (20, "aaaaab", 150)])
+@pytest.mark.parametrize(
+    "size, letters, bucket_suffixes", [(1, "abcdefgh", 500), (9, "ab\0é", 100), (20, "aaaaab", 150)]
+)
 def test_random_strings_across_many_buckets(spark, size, letters, bucket_suffixes):
     generator = random.Random(size)
     texts = ["".join(generator.choices(letters, k=generator.randint(0, 200))) for _ in range(60)]

@@ -40,14 +40,17 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
     for row in scored:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
-    flagged = [mean(row.predicted for row in scored if row.held_out and labels.get(row.doc_id) == label) for label in (0, 1)]
+    flagged = [
+        mean(row.predicted for row in scored if row.held_out and labels.get(row.doc_id) == label) for label in (0, 1)
+    ]
     assert flagged[0] < 0.005 and flagged[1] > 0.85
 
 
 def test_held_out_labels_are_never_learnt(spark, data_dir, tmp_path):
     queries.read_table(spark, data_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic) AS toxic"
-    queries.read_table(spark, data_dir, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, data_dir, "labels")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert queries.toxicity_model(spark, str(tmp_path)) == queries.toxicity_model(spark, data_dir)
 
 

@@ -48,8 +48,10 @@ def plan_from_counts(counts: DataFrame, keys: Sequence[str], max_rows: int = HOT
     common = counts.where(F.col("count") > max_rows).select(
         F.xxhash64(*keys).alias("key_hash"), F.ceil(F.col("count") / max_rows).alias("parts")
     )
-    plan = common.orderBy(F.desc("parts")).limit(_SPLIT_KEYS).dropDuplicates(["key_hash"]).toArrow()
-    return counts.sparkSession.createDataFrame(plan) if len(plan) else None
+    if not (parts := dict(common.orderBy(F.desc("parts")).take(_SPLIT_KEYS))):
+        return None
+    listed = F.arrays_zip(F.lit(list(parts)), F.lit(list(parts.values())))
+    return counts.sparkSession.range(1).select(F.inline(listed.cast("array<struct<key_hash: long, parts: long>>")))
 
 
 def salted_join(

@@ -36,7 +36,8 @@ def plain_deduplication(rows, max_distance=3):
 
     forms = list({form(line) for _, text in rows for line in text.split("\n")} - {()})
     prints = np.array([plain_fingerprint(words) for words in forms], np.uint64)
-    close = [(a, b) for a in range(len(forms)) for b in np.flatnonzero(np.bitwise_count(prints[:a] ^ prints[a]) <= max_distance)]
+    distances = (np.bitwise_count(prints[:a] ^ prints[a]) for a in range(len(forms)))
+    close = [(a, b) for a, to_earlier in enumerate(distances) for b in np.flatnonzero(to_earlier <= max_distance)]
     links = [(a, b) for a, b in close if 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))]
     group, seen = dict(zip(forms, lowest_connected(len(forms), links))), set()
     for doc_id, text in rows:

@@ -3,13 +3,18 @@
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``,
 ``labels`` and ``benchmark``. All stages but the last return the columns that they are given. Rows with a null or
 repeated id are documents like any other, and an empty table passes through as an empty table.
+
+As a program, it writes the finished sequences: ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from micspark.llm import decontamination, fuzzy_lines, packing, queries, simhash, toxicity
 from micspark.scratch import discard, materialize, release_shuffles
+from micspark.session import get_session
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             discard(previous)
         release_shuffles(spark)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(get_session(), options.data_dir)).write.parquet(options.out_dir)

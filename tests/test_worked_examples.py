@@ -248,7 +248,8 @@ def test_join_key_audit(expect):
         ("single", 1, 1, 1),
         ("unmatched", 2, 2, 2),
     ]
-    expect("join_key_audit", [(KP, *row) for row in rows], ast_records=list(map(record, [*"abbcde", None])), genomes=metadata)
+    records = [*map(record, "abbcde"), record(None)]
+    expect("join_key_audit", [(KP, *row) for row in rows], ast_records=records, genomes=metadata)
 
 
 def test_unlisted_country_names(expect):
@@ -259,7 +260,8 @@ def test_unlisted_country_names(expect):
     rows = [("", 1, 1, None, None), (" KENYA", 4, 1, "Kenya", 0), ("ha", 1, 1, "Chad", 2)]
     rows += [(name, 1, 1, "Chad", 1) for name in ("Chan", "Chada", "Ghad", "Chand", "Chaa")]
     rows += [(name, 1, 1, "Ghana", 1) for name in ("Chana", "Ghaa")]
-    expect("unlisted_country_names", rows, ast_records=list(map(record, "aabcd")), genomes=[genome(*row) for row in countries])
+    metadata = [genome(*row) for row in countries]
+    expect("unlisted_country_names", rows, ast_records=list(map(record, "aabcd")), genomes=metadata)
 
 
 def test_genome_country_history(expect):

@@ -11,14 +11,14 @@ near copies in linear time. Only the members that then remain outside the bucket
 with the others, so no link that could change a group is missed.
 """
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from micspark.llm.rows import Numbered, number_rows
 from micspark.operators.components import connected_components
-from micspark.operators.skew import join_skewed, plan_from_counts, salted_join
+from micspark.operators.skew import join_skewed, plan_from_counts, salted_join, split_plan
 from micspark.scratch import materialize, release_shuffles
 
 MAX_DISTANCE = 3
@@ -27,6 +27,8 @@ MIN_SIMILARITY = 0.8
 _FORM = ["form_hash", "fingerprint"]
 # A bucket's members are compared in parts of this size, so that a large bucket is shared among tasks.
 _PART_MEMBERS = 2000
+# The votes of a line of up to this size fit in 15 bits, even if lower-casing makes it half as long again.
+_SHORT_LINE_BYTES = 20_000
 
 
 def deduplicate_lines(
@@ -47,11 +49,12 @@ def deduplicate_lines(
     forms = materialize(first_lines.withColumn("node", F.monotonically_increasing_id()), "forms")
     release_shuffles(docs.sparkSession)
 
-    grouped = forms.join(_similar_forms(numbered, forms, max_distance, min_similarity), "node")
+    grouped = forms.join(_similar_forms(numbered, forms, max_distance, min_similarity).hint("shuffle_hash"), "node")
     grouped = materialize(grouped.select("component", "first"), "grouped_forms")
     keepers = grouped.groupBy("component").agg(F.min("first").alias("first"))
     variants = grouped.join(keepers, "first", "left_anti").select("first.*")
-    repeats = lines.select("row", "line").join(forms.select("first.*"), ["row", "line"], "left_anti")
+    firsts = forms.select("first.*").hint("shuffle_hash")
+    repeats = lines.select("row", "line").join(firsts, ["row", "line"], "left_anti")
     removed = repeats.unionByName(variants).groupBy("row").agg(F.collect_list("line").alias("removed"))
     removed = materialize(removed, "removed_lines")
     release_shuffles(docs.sparkSession)
@@ -85,61 +88,81 @@ def block_masks(forms: int, max_distance: int) -> list[int]:
 
 
 def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_remove(F.split(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]"), "")
 
 
 def _fingerprinted_lines(docs: Numbered) -> DataFrame:
-    """``row, line, form_hash, fingerprint`` of the lines that have words.
+    """``row, line, form_hash, fingerprint`` of the lines that have words."""
 
-    Each distinct word votes with its length, so the short words that all lines share do not draw them together.
-    One sum counts the votes for two bits, i in its lower half and i + 32 in its upper half.
+    def lines_of(texts: DataFrame) -> DataFrame:
+        return texts.select("row", F.posexplode(F.split("value", "\n")).alias("line", "content"))
+
+    def is_long(text: str) -> Column:
+        return F.octet_length(text) > _SHORT_LINE_BYTES
+
+    short_lines = lines_of(docs.table).where(~is_long("content"))
+    long_lines = lines_of(docs.table.where(is_long("value"))).where(is_long("content"))
+    return _simhash(short_lines, counter_bits=16).unionByName(_simhash(long_lines, counter_bits=32))
+
+
+def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """Each distinct word votes with its length, so the short words that all lines share do not draw them together.
+
+    A bigint sum holds the counters of several bits side by side. Their width does not change the fingerprint.
     """
-    lines = docs.table.select("row", F.posexplode(F.split("value", "\n")).alias("line", "content"))
-    words = lines.select("row", "line", _words("content").alias("words"))
     voters = (
-        words.select("row", "line", F.xxhash64("words").alias("form_hash"), F.array_distinct("words").alias("words"))
+        lines.select("row", "line", _words("content").alias("words"))
+        .select("row", "line", F.xxhash64("words").alias("form_hash"), F.array_distinct("words").alias("words"))
         .select("row", "line", "form_hash", F.explode_outer("words").alias("word"))
-        .withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
+        .withColumns({"hash": F.xxhash64("word"), "weight": F.coalesce(F.octet_length("word"), F.lit(0))})
     )
-    votes = [F.sum(F.expr(f"(shiftright(hash, {bit}) & {2**32 + 1}) * weight")).alias(f"v{bit}") for bit in range(32)]
-    bits = [
-        f"if((shiftright(v{bit % 32}, {bit // 32 * 32}) & {2**32 - 1}) > half, shiftleft(1L, {bit}), 0L)"
-        for bit in range(64)
-    ]
+    ones = sum(1 << bit for bit in range(0, 64, counter_bits))
+    sums = [F.expr(f"sum((shiftright(hash, {bit}) & {ones}) * weight) AS votes{bit}") for bit in range(counter_bits)]
+    counters = product(range(0, 64, counter_bits), range(counter_bits))
+    votes = [f"shiftright(votes{bit}, {shift}) & {2**counter_bits - 1}" for shift, bit in counters]
+    fingerprint = " | ".join(f"if(({count}) > half, shiftleft(1L, {bit}), 0L)" for bit, count in enumerate(votes))
     return (
         voters.groupBy("row", "line", "form_hash")
-        .agg(F.shiftright(F.sum("weight"), 1).alias("half"), *votes)
-        .where(F.col("half").isNotNull())
-        .select("row", "line", "form_hash", F.expr(" | ".join(bits)).alias("fingerprint"))
+        .agg(F.sum("weight").alias("weight"), *sums)
+        .where(F.col("weight") > 0)
+        .withColumn("half", F.shiftright("weight", 1))
+        .select("row", "line", "form_hash", F.expr(fingerprint).alias("fingerprint"))
     )
 
 
 def _similar_forms(docs: Numbered, forms: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """``node, component`` of the forms that are linked to another."""
+    """``node, component`` of the forms that share a bucket with another."""
     members = _bucket_members(forms, max_distance)
-    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint"))) <= max_distance
+    spelt = _spellings(docs, forms.join(members.select("node").distinct().hint("shuffle_hash"), "node"))
+    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other.fingerprint"))) <= max_distance
 
-    leaders = members.where(F.col("node") == F.col("leader")).select("key", F.col("fingerprint").alias("other_fingerprint"))
-    spokes = join_skewed(members, leaders, ["key"]).where(close).select("node", "leader")
-    links = _verified(docs, forms, spokes, min_similarity)
+    def as_others(some: DataFrame) -> DataFrame:
+        return some.select("key", F.struct("*").alias("other"))
 
-    members = members.join(connected_components(links), "node", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "node")), "members")
+    spokes = join_skewed(members, as_others(members.where("node = leader")), ["key"]).where(close)
+    groups = connected_components(_verified(spokes, spelt, min_similarity))
+    groups = materialize(_labelled(spelt.select("node", F.col("node").alias("component")), groups), "groups")
+
+    members = materialize(members.join(groups, "node"), "members")
     sizes = members.groupBy("key", "component").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = join_skewed(members, largest, ["key"]).where(F.col("component") != F.col("largest"))
-    outsiders = outsiders.select("key", *(F.col(name).alias(f"other_{name}") for name in ("node", "fingerprint", "component")))
-    untried = (F.col("node") != F.col("leader")) & (F.col("other_node") != F.col("leader"))
-    bridges = (
-        join_skewed(members, outsiders, ["key"], max_rows=_PART_MEMBERS)
-        .where(close & untried & (F.col("component") != F.col("other_component")))
-        .select("node", "other_node")
-    )
-    return connected_components(links.unionByName(_verified(docs, forms, bridges, min_similarity)))
+    outsiders = join_skewed(members, largest, ["key"]).where("component != largest")
+    untried = F.expr("component != other.component AND leader NOT IN (node, other.node)")
+    bridges = join_skewed(members, as_others(outsiders), ["key"], max_rows=_PART_MEMBERS).where(close & untried)
+    bridges = _verified(bridges, spelt, min_similarity)
+    for end in ("a", "b"):
+        bridges = join_skewed(bridges, groups.toDF(end, f"{end}_group"), [end])
+    return _labelled(groups, connected_components(bridges.select("a_group", "b_group").toDF("a", "b")))
+
+
+def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each node's ``component`` by the one that this has become part of, if any."""
+    joined = join_skewed(nodes, components.toDF("component", "merged"), ["component"], "left")
+    return joined.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _bucket_members(forms: DataFrame, max_distance: int) -> DataFrame:
-    """``key, node, fingerprint, leader`` for the buckets of all tables that hold more than one form."""
+    """``key, node, fingerprint, leader`` for the buckets, of all tables, that may hold two close fingerprints."""
     masks = block_masks(forms.count(), max_distance)
     keys = [F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask)) for table, mask in enumerate(masks)]
     entries = forms.select(F.explode(F.array(*keys)).alias("key"), "node", "fingerprint")
@@ -152,20 +175,31 @@ def _bucket_members(forms: DataFrame, max_distance: int) -> DataFrame:
     return members
 
 
-def _verified(docs: Numbered, forms: DataFrame, candidates: DataFrame, min_similarity: float) -> DataFrame:
-    """``a, b``: the pairs of different nodes among the candidates whose forms are similar enough."""
-    pairs = candidates.select(F.least(*candidates.columns).alias("a"), F.greatest(*candidates.columns).alias("b"))
+def _verified(candidates: DataFrame, spelt: DataFrame, min_similarity: float) -> DataFrame:
+    """``a, b``: the distinct pairs of a ``node`` and an ``other`` whose forms are similar enough."""
+    pairs = candidates.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
     pairs = materialize(pairs.where(F.col("a") < F.col("b")).distinct(), "candidates")
-    if pairs.isEmpty():
-        return pairs
-    spelt = _spellings(docs, forms.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi"))
-    for end in ("a", "b"):
-        pairs = join_skewed(pairs, spelt.toDF(end, f"{end}_words"), [end])
-    edits = F.floor(F.greatest(F.length("a_words"), F.length("b_words")) * (1 - min_similarity) + 1e-9).cast("int")
-    distance = F.call_function("levenshtein", F.col("a_words"), F.col("b_words"), edits)
-    links = materialize(pairs.where(distance >= 0).select("a", "b"), "links")
-    release_shuffles(forms.sparkSession)
-    return links
+    plans = {end: split_plan(pairs, [end]) for end in ("a", "b")}
+    for end, plan in plans.items():
+        pairs = salted_join(pairs, spelt.toDF(end, f"{end}_words"), [end], plan)
+    return materialize(_similar(pairs, min_similarity), "links")
+
+
+def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """``a, b`` of the pairs whose ``a_words`` and ``b_words`` are few enough edits apart.
+
+    The words that differ when both lines are aligned at one end bound the distance in linear time. That settles
+    most near copies, also of very long lines, and leaves the exact distance for the others.
+    """
+
+    def mismatches(a: Column, b: Column) -> Column:
+        letters = [F.regexp_extract_all(words, F.lit("."), 0) for words in (a, b)]
+        return F.size(F.array_remove(F.zip_with(*letters, lambda x, y: x.eqNullSafe(y)), True))
+
+    a, b = F.col("a_words"), F.col("b_words")
+    edits = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - min_similarity) + 1e-9).cast("int")
+    surely = (mismatches(a, b) <= edits) | (mismatches(F.reverse(a), F.reverse(b)) <= edits)
+    return pairs.where(surely | (F.call_function("levenshtein", a, b, edits) >= 0)).select("a", "b")
 
 
 def _spellings(docs: Numbered, forms: DataFrame) -> DataFrame:
@@ -176,6 +210,8 @@ def _spellings(docs: Numbered, forms: DataFrame) -> DataFrame:
 
     wanted = forms.groupBy("first.row").agg(F.collect_list(F.struct("node", "first.line")).alias("wanted"))
     lines = docs.table.join(wanted.hint("shuffle_hash"), "row").select("wanted", F.split("value", "\n").alias("lines"))
-    letters = F.array_join(F.transform(_words(F.get("lines", "line")), letter), "")
-    spelt = lines.select("lines", F.inline("wanted")).select("node", F.decode(F.unhex(letters), "UTF-32").alias("words"))
-    return materialize(spelt, "spellings")
+    picked = F.transform("wanted", lambda form: form.withField("content", F.get("lines", form["line"])))
+    words = F.decode(F.unhex(F.array_join(F.transform(_words("content"), letter), "")), "UTF-32")
+    spelt = materialize(lines.select(F.inline(picked)).select("node", words.alias("words")), "spellings")
+    release_shuffles(forms.sparkSession)
+    return spelt

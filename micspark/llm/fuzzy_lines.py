@@ -166,8 +166,12 @@ def _bucket_members(forms: DataFrame, max_distance: int) -> DataFrame:
     masks = block_masks(forms.count(), max_distance)
     keys = [F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask)) for table, mask in enumerate(masks)]
     entries = forms.select(F.explode(F.array(*keys)).alias("key"), "node", "fingerprint")
-    buckets = entries.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("leader"))
-    buckets = materialize(buckets.where(F.col("count") > 1), "buckets")
+    buckets = entries.groupBy("key").agg(
+        F.count("*").alias("count"), F.min("node").alias("leader"), F.bit_xor("fingerprint").alias("difference")
+    )
+    # Most shared buckets are two forms that meet by chance, and the aggregate already tells how far apart they are.
+    promising = (F.col("count") > 2) | (F.col("count") == 2) & (F.bit_count("difference") <= max_distance)
+    buckets = materialize(buckets.where(promising), "buckets")
     release_shuffles(forms.sparkSession)
     leaders = buckets.select("key", "leader").hint("shuffle_hash")
     members = materialize(salted_join(entries, leaders, ["key"], plan_from_counts(buckets, ["key"])), "members")

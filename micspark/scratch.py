@@ -7,14 +7,11 @@ optimizer learns their true size, which is what lets later joins broadcast them
 import tempfile
 import uuid
 from collections.abc import Mapping
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from micspark import filesystem
 
-_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -46,14 +43,14 @@ def materialize(df: DataFrame, name: str, parquet_options: Mapping[str, int | st
     folder = temporary_folder(spark, name)
     df.write.mode("append").options(**(parquet_options or {})).parquet(folder)
     stored = spark.read.schema(df.schema).parquet(folder)
-    _FOLDERS[stored] = folder
+    stored._scratch_folder = folder
     return stored
 
 
 def discard(*results: DataFrame) -> None:
     """Free the files of results of ``materialize`` that nothing will read again."""
     for result in results:
-        filesystem.remove_temporary_folder(result.sparkSession, _FOLDERS.pop(result))
+        filesystem.remove_temporary_folder(result.sparkSession, result._scratch_folder)
 
 
 def release_shuffles(spark: SparkSession) -> None:

@@ -112,8 +112,12 @@ def test_a_late_row_withdraws_an_alert(inbox):
 
 
 def test_country_counts_survive_a_stop_between_their_two_writes(inbox, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+    merge = KeyedTable.merge
+
+    def stop(table, versions):
+        if table.key == "isolate":
+            raise InterruptedError
+        merge(table, versions)
 
     inbox.deliver([raw_record(fetched_at=at())], [genome("573.1", "Kenya")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -27,7 +27,6 @@ from micspark.llm.arrays import WHITE_SPACE, binary_array, bounds_of, mix, run_s
 from micspark.llm.compact_windows import compact_windows, join_windows
 from micspark.llm.rows import COMPACT, Numbered, number_rows
 from micspark.llm.spans import merge_spans, or_no_spans, spans_per_row, total_length
-from micspark.operators.joins import broadcast_if_small
 from micspark.scratch import discard, materialize, release_shuffles
 
 # A run is ``count`` passages from the start ``first`` on; their first min-hash lies ``lead`` words after that.
@@ -36,7 +35,8 @@ _RUNS = pa.schema({"signature": pa.int64()} | _PLACE)
 _LINKS = pa.schema({"signature": pa.int64()} | _PLACE | {f"source_{name}": kind for name, kind in _PLACE.items()})
 _VERDICTS = pa.schema([*_RUNS, ("source", pa.int64()), ("shift", pa.int32()), ("similarity", pa.float64())])
 _WORD = re.compile(r"\S+\s*", re.ASCII)
-_EXCERPT_BYTES = 512 * 1024
+_BLOCK_BYTES = 1024 * 1024
+_PASSAGES_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def _matches(docs: Numbered, rule: PassageRule) -> DataFrame:
     discard(runs)
     by_signature = _verify(texts, candidates, rule)
     at_breaks = by_signature.where(F.isnull("source")).select(*_RUNS.names)
-    verbatim = _verify(texts, _candidates(at_breaks, rule), rule)
+    verbatim = _verify(texts, _not_yet_matched(_candidates(at_breaks, rule), by_signature), rule)
     return (
         by_signature.unionByName(verbatim)
         .where(F.col("source").isNotNull())
@@ -121,6 +121,12 @@ def _matches(docs: Numbered, rule: PassageRule) -> DataFrame:
     )
 
 
+def _not_yet_matched(candidates: DataFrame, verdicts: DataFrame) -> DataFrame:
+    matched = verdicts.selectExpr("row AS own", "source AS other", "shift AS moved", "first", "first + count AS last")
+    covered = F.expr("row = own AND source = other AND shift = moved AND first <= start AND end <= last")
+    return candidates.join(matched, covered, "left_anti")
+
+
 def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A uint32 hash of each word, which is never zero, and the bounds of the texts."""
     words, bounds = split_words(texts, WHITE_SPACE, lower=True)
@@ -139,7 +145,7 @@ def _gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def _signature_runs(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     multipliers = mix(np.arange(rule.bands * rule.band_hashes, dtype=np.uint64), 0).reshape(rule.bands, -1) | 1
-    for block, texts in text_blocks(batches, 1024 * 1024):
+    for block, texts in text_blocks(batches, _BLOCK_BYTES):
         words, bounds = _word_hashes(texts)
         if not (long_enough := np.diff(bounds) >= rule.min_words).any():
             continue
@@ -179,7 +185,12 @@ def _candidates(runs: DataFrame, rule: PassageRule) -> DataFrame:
         F.least("first", source_first).alias("start"),
         F.greatest(F.col("first") + F.col("count"), source_first + F.col("source_count")).alias("end"),
     )
-    candidates = materialize(merge_spans(ranges, ["row", "source", "shift"]), "candidates")
+    candidates = (
+        merge_spans(ranges, ["row", "source", "shift"])
+        .withColumn("start", F.explode(F.sequence("start", F.col("end") - 1, F.lit(_PASSAGES_AT_ONCE))))
+        .withColumn("end", F.least("end", F.col("start") + _PASSAGES_AT_ONCE))
+    )
+    candidates = materialize(candidates, "candidates")
     discard(chained)
     return candidates
 
@@ -209,7 +220,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataF
     """Runs of matching passages with their ``source``, and without one the single passages at a break in a chain."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, contents in text_blocks(batches):
+        for block, contents in text_blocks(batches, _BLOCK_BYTES):
             words, bounds = _word_hashes(contents)
             wanted, text = block["wanted"].flatten(), block["wanted"].value_parent_indices().to_numpy()
             sizes = wanted.field("size").to_numpy()
@@ -218,7 +229,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataF
             excerpts = binary_array(words.take(place, mode="clip") * inside, 4 * bounds_of(sizes))
             yield pa.record_batch({"wanted": wanted, "text": excerpts})
 
-    key = ["row", "source", "shift", "start"]
+    key = ["source", "row", "shift", "start"]
     sides = candidates.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_source"))
     sides = sides.withColumns(
         {
@@ -230,12 +241,12 @@ def _verify(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataF
     requests = F.collect_list(F.struct(*key, "is_source", "from", "size"))
     wanted = sides.groupBy("holder").agg(requests).toDF("row", "wanted")
     schema = f"wanted {wanted.schema['wanted'].dataType.elementType.simpleString()}, text binary"
-    excerpts = texts.join(broadcast_if_small(materialize(wanted, "wanted")), "row").mapInArrow(cut, schema)
+    excerpts = texts.join(wanted.hint("shuffle_hash"), "row").mapInArrow(cut, schema)
     excerpts = materialize(excerpts.select("wanted.*", "text"), "excerpts", COMPACT)
     release_shuffles(texts.sparkSession)
 
-    sources = excerpts.where("is_source").select(*key, F.col("text").alias("source_text"))
-    pairs = excerpts.where(~F.col("is_source")).join(sources, key)
+    own, other = (F.max(F.when(F.col("is_source") == side, F.col("text"))) for side in (False, True))
+    pairs = excerpts.repartition("source").groupBy(*key).agg(own.alias("text"), other.alias("source_text"))
     verdicts = pairs.mapInArrow(lambda batches: _compare(batches, rule), from_arrow_schema(_VERDICTS))
     verdicts = materialize(verdicts, "verdicts", COMPACT)
     discard(excerpts)
@@ -245,7 +256,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataF
 
 def _compare(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     """Compare excerpts of word hashes, in which zero stands for a place outside the text, passage by passage."""
-    for block, excerpts in text_blocks(batches, _EXCERPT_BYTES):
+    for block, excerpts in text_blocks(batches, _BLOCK_BYTES):
         own, other = (np.frombuffer(b"".join(side), "<u4") for side in (excerpts, block["source_text"].to_pylist()))
         row, source, shift, start = (block[name].to_numpy() for name in ("row", "source", "shift", "start"))
         pair, first = spread(start, np.array([len(excerpt) // 4 for excerpt in excerpts]))
@@ -272,8 +283,11 @@ def _compare(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[p
 
 
 def _single_passages(hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    columns = [hashes, rows, starts, np.ones_like(starts), np.zeros_like(starts), *[pa.nulls(len(rows))] * 3]
-    return pa.record_batch(columns, schema=_VERDICTS)
+    """Each passage once, although the candidates that share a source list it again and again."""
+    order = np.lexsort((starts, rows))
+    once = order[run_starts(rows[order], starts[order])]
+    columns = [hashes[once], rows[once], starts[once], np.ones_like(once), np.zeros_like(once)]
+    return pa.record_batch([*columns, *[pa.nulls(len(once))] * 3], schema=_VERDICTS)
 
 
 def _distinct_per_passage(sides: list[np.ndarray], width: int) -> np.ndarray:

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ from micspark.scratch import discard, materialize, release_shuffles
 _PLACE = {"row": pa.int64(), "first": pa.int32(), "count": pa.int32(), "lead": pa.int32()}
 _RUNS = pa.schema({"signature": pa.int64()} | _PLACE)
 _LINKS = pa.schema({"signature": pa.int64()} | _PLACE | {f"source_{name}": kind for name, kind in _PLACE.items()})
-_VERDICTS = pa.schema([*_RUNS, ("source", pa.int64()), ("shift", pa.int32()), ("similarity", pa.float64())])
+_MATCH = {"source": pa.int64(), "similarity": pa.float64()} | dict.fromkeys(["shift", "cut_from", "cut_to"], pa.int32())
+_VERDICTS = pa.schema({"signature": pa.int64()} | _PLACE | _MATCH)
 _WORD = re.compile(r"\S+\s*", re.ASCII)
 _BLOCK_BYTES = 1024 * 1024
 _PASSAGES_AT_ONCE = 100_000
@@ -75,15 +77,17 @@ def remove_passages(
 ) -> DataFrame:
     """Per document: its id, the removed word ``spans``, their size ``n_removed``, ``source_ids, repeated, text``.
 
-    The first occurrence of a passage stays; ``repeated`` marks its document as well as those of the copies. A word
-    goes together with the white space after it. Null and short texts are unchanged; a repeated row is a later copy.
+    The first occurrence of a passage stays; ``repeated`` marks its document as well as those of the copies. A copy
+    is cut from its first to its last shingle that the source has too, each word with the white space after it.
+    Null and short texts are unchanged, and a repeated row is a later copy.
     """
     numbered = number_rows(docs, id_column, text_column)
     matches = _matches(numbered, rule)
     copies = numbered.with_id(matches, "source", "source_id").select("row", "source_id")
     involved = copies.unionByName(matches.select(F.col("source").alias("row")), allowMissingColumns=True)
     involved = involved.groupBy("row").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
-    found = materialize(involved.join(spans_per_row(matches.select("row", "start", "end")), "row", "left"), "spans")
+    cuts = matches.select("row", "cut_from", "cut_to").toDF("row", "start", "end")
+    found = materialize(involved.join(spans_per_row(cuts), "row", "left"), "spans")
     return (
         numbered.table.join(found.hint("shuffle_hash"), "row", "left")
         .withColumn("spans", or_no_spans("spans"))
@@ -117,6 +121,8 @@ def _matches(docs: Numbered, rule: PassageRule) -> DataFrame:
             "source",
             (F.col("first") + F.col("shift")).alias("source_start"),
             "similarity",
+            "cut_from",
+            "cut_to",
         )
     )
 
@@ -271,9 +277,19 @@ def _compare(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[p
         if len(at := np.flatnonzero(matching)):
             runs = run_starts(at - np.arange(len(at)), pair[at])
             lowest, counts, at = np.minimum.reduceat(similarity[at], runs), np.diff(runs, append=len(at)), at[runs]
-            blank, of = pa.nulls(len(at)), pair[at]
-            columns = [blank, row[of], first[at], counts, blank, source[of], shift[of], lowest]
-            yield pa.record_batch(columns, schema=_VERDICTS)
+            shared = _shared_positions(*shingles, pair)
+            opening = shared[shared.searchsorted(at)]
+            closing = shared[shared.searchsorted(at + counts - 1 + rule.shingles) - 1]
+            yield _verdicts(
+                row=row[pair[at]],
+                first=first[at],
+                count=counts,
+                source=source[pair[at]],
+                similarity=lowest,
+                shift=shift[pair[at]],
+                cut_from=first[opening],
+                cut_to=first[closing] + rule.shingle_words,
+            )
 
         own_hash, other_hash = (_gram_hashes(side, rule.min_words).view(np.int64) for side in (own, other))
         at = np.flatnonzero(in_own & ~matching)
@@ -286,8 +302,19 @@ def _single_passages(hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray) -
     """Each passage once, although the candidates that share a source list it again and again."""
     order = np.lexsort((starts, rows))
     once = order[run_starts(rows[order], starts[order])]
-    columns = [hashes[once], rows[once], starts[once], np.ones_like(once), np.zeros_like(once)]
-    return pa.record_batch([*columns, *[pa.nulls(len(once))] * 3], schema=_VERDICTS)
+    ones = np.ones_like(once)
+    return _verdicts(signature=hashes[once], row=rows[once], first=starts[once], count=ones, lead=0 * ones)
+
+
+def _verdicts(**columns: np.ndarray) -> pa.RecordBatch:
+    blank = pa.nulls(len(columns["row"]))
+    return pa.record_batch([columns.get(name, blank) for name in _VERDICTS.names], schema=_VERDICTS)
+
+
+def _shared_positions(own: np.ndarray, other: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """The positions of the shingles that the other excerpt of the same pair has too."""
+    salt = pair[: len(own)].astype(np.uint64)
+    return np.flatnonzero(pc.is_in(pa.array(own + salt), pa.array(other + salt)))
 
 
 def _distinct_per_passage(sides: list[np.ndarray], width: int) -> np.ndarray:

@@ -11,7 +11,7 @@ CLASHING = ["row", "id", "value", "original", "spans", "count", "fingerprint", "
 
 
 def prose(seed, words):
-    generator = random.Random(seed)
+    generator = random.Random(str(seed))
     return " ".join(
         "".join(generator.choices("abcdefghijklmnopqrstuvwxyzé", k=generator.randint(2, 8))) for _ in range(words)
     )

@@ -75,14 +75,15 @@ def test_a_dissimilar_passage_between_two_copies_hides_neither(spark):
 def test_a_passage_in_many_documents_stays_once_with_few_matches(spark):
     passage, generator = prose("hot", 60), random.Random(0)
     docs = documents(
-        spark, [f"{prose(n, generator.randint(60, 90))} {passage} {prose(-n - 1, 60)}" for n in range(300)]
+        spark, [f"{prose(n, generator.randint(60, 90))} {n} {passage} {n} {prose(-n - 1, 60)}" for n in range(300)]
     )
     covered = defaultdict(list)
     for match in find_passages(docs).collect():
         covered[match.doc_id].append(match.end - match.start)
     assert sorted(covered) == list(range(1, 300))
     assert all(60 <= max(sizes) <= 72 for sizes in covered.values())
-    assert sum(map(len, covered.values())) < 3 * 300
+    assert sum(map(len, covered.values())) < 2 * 300
+    assert sorted(row.n_removed for row in remove_passages(docs).collect()) == [0, *[60] * 299]
 
 
 def test_odd_rows_and_repeats_within_a_document(spark):

@@ -14,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from micspark.llm.arrays import NOT_ALPHANUMERIC, binary_array, bounds_of, split_words, spread, text_blocks
+from micspark.llm.arrays import NOT_ALPHANUMERIC, binary_array, bounds_of, run_starts, split_words, spread, text_blocks
 from micspark.llm.rows import COMPACT
 from micspark.operators.joins import broadcast_if_small
 from micspark.scratch import materialize
@@ -23,6 +24,7 @@ from micspark.session import shuffle_width
 
 PHRASE_BLOCK_BYTES = 128 * 1024 * 1024
 
+_CANDIDATES_AT_ONCE = 500_000
 _POSTINGS = "segment long, term binary, count long, postings binary"
 _MATCHES = pa.schema(dict.fromkeys(["row", "phrase_id", "start", "end"], pa.int64()))
 # No word is empty, so the empty term can hold a segment's documents: int64 pairs of row and first position.
@@ -76,9 +78,7 @@ class PositionalIndex:
             self.postings.join(broadcast_if_small(materialize(terms, "terms")), "term", "left_semi")
             .repartition(shuffle_width(spark), "segment")
             .groupBy("segment")
-            .applyInArrow(
-                lambda lists: _search_segment(lists, wanted.value, slop), "row long, phrase_id long, start long, end long"
-            )
+            .applyInArrow(lambda lists: _search_segment(lists, wanted.value, slop), from_arrow_schema(_MATCHES))
         )
         matches = materialize(matches, "matches")
         wanted.destroy()
@@ -133,42 +133,82 @@ def _documents(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return rows.copy(), starts.copy()
 
 
+class _PostingLists:
+    """The lists of one segment, decoded into one sorted array of ``list number << 32 | position``."""
+
+    def __init__(self, lists: pa.Table):
+        self.sizes = lists["count"].to_numpy()
+        self._starts = bounds_of(self.sizes)[:-1]
+        gaps = np.frombuffer(b"".join(lists["postings"].to_pylist()), "<u4")
+        running = bounds_of(gaps)
+        shifts = (np.arange(len(self.sizes)) << 32) - running[self._starts]
+        self._postings = np.append(running[1:] + np.repeat(shifts, self.sizes), np.iinfo(np.int64).max)
+
+    def positions(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every position in each of the lists, and which of them it is from."""
+        owner, posting = spread(self._starts[lists], self.sizes[lists])
+        return self._postings[posting] & 0xFFFFFFFF, owner
+
+    def next_from(self, lists: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """In each list the first position that is not before the given one; at least 2**32 if there is none."""
+        return self._postings[self._postings.searchsorted((lists << 32) + positions)] - (lists << 32)
+
+
 def _search_segment(lists: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
-    terms, postings = lists["term"].combine_chunks(), lists["postings"].to_pylist()
-    rows, doc_starts = _documents(postings[terms.index(_DOCUMENTS).as_py()])
-    positions = [np.frombuffer(gaps, "<u4").cumsum(dtype=np.int64) for gaps in postings]
-    list_of = pc.index_in(phrases.vocabulary, terms).fill_null(-1).to_numpy()[phrases.terms]
+    """Search all phrases side by side, in batches of a bounded number of candidates."""
+    is_documents = pc.field("term") == _DOCUMENTS
+    rows, doc_starts = _documents(lists.filter(is_documents)["postings"][0].as_py())
+    lists = lists.filter(~is_documents)
+    postings = _PostingLists(lists)
+    list_of = pc.index_in(phrases.vocabulary, lists["term"]).fill_null(-1).to_numpy().astype(np.int64)[phrases.terms]
+    rarest = np.minimum.reduceat(np.append(postings.sizes, 0)[list_of], phrases.bounds[:-1])
+    present = np.flatnonzero(rarest)
     found = [_MATCHES.empty_table()]
-    for phrase in np.flatnonzero(np.minimum.reduceat(list_of, phrases.bounds[:-1]) >= 0):
-        word_lists = [positions[number] for number in list_of[phrases.bounds[phrase] : phrases.bounds[phrase + 1]]]
-        if len(starts := _possible_starts(word_lists, slop)):
-            starts, ends = _shortest_matches(word_lists, starts, slop)
-            doc = doc_starts.searchsorted(starts, "right") - 1
-            ids = np.full(len(doc), phrases.ids[phrase])
-            matches = pa.table([rows[doc], ids, starts - doc_starts[doc], ends - doc_starts[doc]], schema=_MATCHES)
-            found.append(matches.filter(doc == doc_starts.searchsorted(ends) - 1))
-    return pa.concat_tables(found).combine_chunks()
-
-
-def _possible_starts(lists: list[np.ndarray], slop: int) -> np.ndarray:
-    """Intersect the words' lists, each moved back by its offset in the phrase, from the rarest word on."""
-    rarest, *others = sorted(range(len(lists)), key=lambda offset: len(lists[offset]))
-    starts = lists[rarest] - rarest
-    if slop:
-        starts = np.unique(starts[:, None] - np.arange(slop + 1))
-    for offset in others:
-        delay = lists[offset].take(lists[offset].searchsorted(starts + offset), mode="clip") - starts - offset
-        starts = starts[(delay >= 0) & (delay <= slop)]
-        if not len(starts):
-            break
-    return starts
-
-
-def _shortest_matches(lists: list[np.ndarray], starts: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keep the starts from which the words follow in order, and tell where each match ends."""
-    starts = last = starts[lists[0].take(lists[0].searchsorted(starts), mode="clip") == starts]
-    for offset, positions in enumerate(lists[1:], 1):
-        following = positions.take(positions.searchsorted(last, "right"), mode="clip")
-        fits = (following > last) & (following <= starts + offset + slop)
-        starts, last = starts[fits], following[fits]
-    return starts, last + 1
+    for batch in np.split(present, run_starts(rarest[present].cumsum() * (slop + 1) // _CANDIDATES_AT_ONCE))[1:]:
+        lengths = np.diff(phrases.bounds)[batch]
+        word_lists = list_of[spread(phrases.bounds[batch], lengths)[1]]
+        phrase, starts = _possible_starts(postings, word_lists, lengths, slop)
+        phrase, starts, ends = _shortest_matches(postings, word_lists, lengths, phrase, starts, slop)
+        doc = doc_starts.searchsorted(starts, "right") - 1
+        columns = [rows[doc], phrases.ids[batch[phrase]], starts - doc_starts[doc], ends - doc_starts[doc]]
+        found.append(pa.table(columns, schema=_MATCHES).filter(doc == doc_starts.searchsorted(ends) - 1))
+    return pa.concat_tables(found)
+
+
+def _possible_starts(
+    postings: _PostingLists, word_lists: np.ndarray, lengths: np.ndarray, slop: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Intersect each phrase's lists, moved back by their offsets in it, from its rarest word on.
+
+    ``word_lists`` has the lists of the words of one phrase after another. Returns phrase numbers and their starts.
+    """
+    firsts = bounds_of(lengths)[:-1]
+    owner, offsets = spread(np.zeros_like(lengths), lengths)
+    by_rarity = np.argsort(owner << 32 | postings.sizes[word_lists])
+    positions, phrase = postings.positions(word_lists[by_rarity[firsts]])
+    starts = (positions - offsets[by_rarity[firsts]][phrase])[:, None] - np.arange(slop + 1)
+    phrase, starts = np.divmod(np.unique((phrase[:, None] << 32 | starts)[starts >= 0]), 2**32)
+    for rank in range(1, lengths.max()):
+        word = by_rarity[firsts[phrase] + np.minimum(rank, lengths[phrase] - 1)]
+        due = starts + offsets[word]
+        in_place = postings.next_from(word_lists[word], due) <= due + slop
+        phrase, starts = phrase[in_place], starts[in_place]
+    return phrase, starts
+
+
+def _shortest_matches(
+    postings: _PostingLists,
+    word_lists: np.ndarray,
+    lengths: np.ndarray,
+    phrase: np.ndarray,
+    starts: np.ndarray,
+    slop: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep the starts from which the phrase's words follow in order, and tell where each match ends."""
+    firsts, ends = bounds_of(lengths)[:-1], starts.copy()
+    for offset in range(lengths.max()):
+        unfinished = offset < lengths[phrase]
+        ends[unfinished] = postings.next_from(word_lists[firsts[phrase[unfinished]] + offset], ends[unfinished]) + 1
+        fits = ends <= starts + offset + 1 + (slop if offset else 0)
+        phrase, starts, ends = phrase[fits], starts[fits], ends[fits]
+    return phrase, starts, ends

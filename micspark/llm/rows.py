@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -26,7 +26,7 @@ class Numbered:
 
     def texts(self) -> DataFrame:
         """``row, text``, with the value as UTF-8 bytes and null as empty."""
-        return self.table.select("row", F.coalesce(F.col("value").cast("binary"), F.lit(b"")).alias("text"))
+        return self.table.select("row", utf8("value").alias("text"))
 
     def with_id(self, df: DataFrame, row_column: str, name: str) -> DataFrame:
         """Add the id of the row that ``row_column`` refers to. Any number of rows may refer to the same one."""
@@ -35,6 +35,11 @@ class Numbered:
         return join_skewed(materialize(df, "references"), self.ids(name).toDF(row_column, name), [row_column], "left")
 
 
+def utf8(text: Column | str) -> Column:
+    """A text as its bytes, with null as empty."""
+    return F.coalesce(text, F.lit("")).cast("binary")
+
+
 def number_rows(df: DataFrame, id_column: str, value_column: str) -> Numbered:
     """Number the rows in the order of their ids, null ids last and equal ids by a hash of the value.
 

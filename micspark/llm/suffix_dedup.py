@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from micspark.llm.arrays import run_starts, text_blocks, window_minima
 from micspark.llm.multikey_quicksort import sort_strings
-from micspark.llm.rows import COMPACT, number_rows
+from micspark.llm.rows import COMPACT, number_rows, utf8
 from micspark.llm.spans import or_no_spans, spans_per_row, total_length
 from micspark.operators.skew import plan_from_counts, salted_join
 from micspark.scratch import discard, materialize, release_shuffles
@@ -78,7 +78,7 @@ def remove_repeats(
     across_boundaries = _having_twins(findings.where(F.col("digest").isNotNull()), "digest")
     spans = spans_per_row(findings.where(F.isnull("digest")).unionByName(across_boundaries).drop("digest"))
 
-    text = F.coalesce(F.col("value").cast("binary"), F.lit(b""))
+    text = utf8("value")
     return (
         numbered.table.join(materialize(spans, "spans").hint("shuffle_hash"), "row", "left")
         .withColumn("spans", or_no_spans("spans"))

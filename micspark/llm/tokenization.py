@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from micspark.llm.arrays import WHITE_SPACE, binary_array, bounds_of, offsets_of, split_words, spread, text_blocks
+from micspark.llm.rows import utf8
 
 ID_BYTES = 4
 
@@ -51,8 +52,7 @@ def token_pieces(
             columns = [block["id"].take(doc), piece.astype(np.int32), piece * max_length, lengths, pieces]
             yield pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])
 
-    text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
-    texts = docs.select(F.col(id_column).alias("id"), text.alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
     schema = f"id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from micspark import filesystem
-from micspark.llm.rows import Numbered, number_rows
+from micspark.llm.rows import Numbered, number_rows, utf8
 from micspark.operators.skew import join_skewed
 from micspark.scratch import materialize
 
@@ -141,7 +141,7 @@ def _record_id(run: str, row: str) -> Column:
 
 
 def _responses(pages: Numbered, url_column: str, run: str, date: datetime) -> DataFrame:
-    payload = F.coalesce(F.col("value").cast("binary"), F.lit(b""))
+    payload = utf8("value")
     return pages.table.select(
         "row",
         _record_id(run, "row").alias("record_id"),

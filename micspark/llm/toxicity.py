@@ -7,7 +7,8 @@ features the swap removes and adds, and equal swaps are merged before the fit.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import exp, fsum, log
 
@@ -15,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from micspark.llm.arrays import text_blocks
+from micspark.llm.rows import utf8
 from micspark.scratch import discard, materialize
 
 # Terms that name a group of people. Within one tuple, any of them can stand in for any other.
@@ -36,8 +39,10 @@ MAX_EXAMPLES = 20_000
 MAX_FEATURES = 2000
 
 _WORD = re.compile(r"[^\W_]+")
-_SENTENCE_END = re.compile(r"[.!?\n]+")
+_SENTENCE_END = re.compile(rb"[.!?\n]+")
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
+_COUNTED_BYTES = 1024 * 1024
+_COUNTS = pa.schema({"feature": pa.string(), "texts": pa.int64(), "toxic": pa.int64()})
 _SWAPS = pa.schema({"removed": pa.list_(pa.int32()), "added": pa.list_(pa.int32()), "weight": pa.float64()})
 _MAX_SWEEPS = 200
 # Chance gives a feature so high a chi-square statistic about once in 100,000 times.
@@ -57,12 +62,12 @@ class ToxicityModel:
         """The probability that the whole text is toxic. A null or empty text has that of the intercept alone."""
         stems = {feature[: _STEM_LENGTHS[0]] for feature in self.weights}
 
-        def probability(text: str | None) -> float:
+        def probability(text: bytes) -> float:
             relevant = [word for word in _words(text) if word[: _STEM_LENGTHS[0]] in stems]
             logit = self.intercept + fsum(self.weights.get(feature, 0.0) for feature in _features(relevant))
             return 1 / (1 + exp(min(-logit, 700)))
 
-        return F.pandas_udf(lambda texts: texts.map(probability).astype(float), "double")(text)
+        return _per_text(probability, utf8(text), pa.float64())
 
 
 def fit_toxicity(
@@ -95,8 +100,8 @@ def fit_toxicity(
         return ToxicityModel({}, log((toxic + 1) / (size - toxic + 1)))
 
     index = {feature: number for number, feature in enumerate(features)}
-    present = F.pandas_udf(lambda texts: texts.map(lambda text: sorted(_known(_words(text), index))), "array<int>")
-    examples = sample.groupBy(present("text").alias("present"), "label").count().orderBy("present", "label").toArrow()
+    present = _per_text(lambda text: sorted(_known(_words(text), index)), F.col("text"), pa.list_(pa.int32()))
+    examples = sample.groupBy(present.alias("present"), "label").count().orderBy("present", "label").toArrow()
     swaps = _swaps(sample, index, identity_terms).orderBy("removed", "added").toArrow()
     discard(sample)
     ridges = ridge * (_STRONG_EVIDENCE / np.array(list(features.values()))) ** 4
@@ -111,8 +116,15 @@ def drop_toxic(
     return docs.where(model.score(text_column) < threshold)
 
 
-def _words(text: str | None) -> set[str]:
-    return set(_WORD.findall((text or "").lower()))
+def _per_text(function: Callable[[bytes], object], text: Column, result: pa.DataType) -> Column:
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.array([function(text.as_py()) for text in texts], result)
+
+    return F.arrow_udf(apply, from_arrow_type(result))(text)
+
+
+def _words(text: bytes) -> set[str]:
+    return set(_WORD.findall(text.decode(errors="replace").lower()))
 
 
 def _features(words: Iterable[str]) -> set[str]:
@@ -128,23 +140,32 @@ def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame
     """``label, text``. The ids are chosen first, so only the sampled texts are shuffled."""
     valid = labels.withColumn("label", F.col("label").try_cast("double")).where("id IS NOT NULL AND label IN (0, 1)")
     chosen = valid.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
+    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.max(utf8("text")).alias("text"))
     return materialize(examples.select("label", "text"), "examples")
 
 
 def _telling_features(sample: DataFrame, size: int, toxic: int, max_features: int) -> dict[str, float]:
     """The features most over-represented in toxic examples, by chi-square, with the log ratio of their two rates."""
-    features_of = F.pandas_udf(lambda texts: texts.map(lambda text: list(_features(_words(text)))), "array<string>")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in text_blocks(batches, _COUNTED_BYTES):
+            in_any, in_toxic = Counter(), Counter()
+            for text, label in zip(texts, block["label"].to_pylist()):
+                in_any.update(found := _features(_words(text)))
+                in_toxic.update(found if label else ())
+            columns = [list(in_any), list(in_any.values()), [in_toxic[feature] for feature in in_any]]
+            yield pa.record_batch(columns, schema=_COUNTS)
+
     counts = (
-        sample.select("label", F.explode_outer(features_of("text")).alias("feature"))
+        sample.mapInArrow(count, from_arrow_schema(_COUNTS))
         .groupBy("feature")
-        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
     rate, texts, hits = toxic / size, F.col("texts"), F.col("toxic")
     excess = hits - texts * rate
     chi_square = excess * excess * size / (texts * (size + 1 - texts) * rate * (1 - rate))
     log_ratio = F.log((hits / rate + 0.5) / ((texts - hits) / (1 - rate) + 0.5))
-    telling = counts.where(F.col("feature").isNotNull() & (hits > 1) & (excess > 0) & (chi_square > _SIGNIFICANT))
+    telling = counts.where((hits > 1) & (excess > 0) & (chi_square > _SIGNIFICANT))
     return dict(telling.orderBy(chi_square.desc(), "feature").select("feature", log_ratio).take(max_features))
 
 
@@ -155,7 +176,7 @@ def _swaps(sample: DataFrame, index: Mapping[str, int], identity_terms: Sequence
     """
     stand_ins = {term: [other for other in group if other != term] for group in identity_terms for term in group}
 
-    def swaps_in(text: str | None) -> Iterator[dict[str, list[int] | float]]:
+    def swaps_in(text: bytes) -> Iterator[dict[str, list[int] | float]]:
         for words in [] if _words(text).isdisjoint(stand_ins) else map(_words, _SENTENCE_END.split(text)):
             for term in words & stand_ins.keys():
                 rest, weight = _known(words - {term}, index), 1 / len(stand_ins[term])

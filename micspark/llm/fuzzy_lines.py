@@ -11,7 +11,7 @@ near copies in linear time. Only the members that then remain outside the bucket
 with the others, so no link that could change a group is missed.
 """
 
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,15 +118,16 @@ def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
     )
     ones = sum(1 << bit for bit in range(0, 64, counter_bits))
     sums = [F.expr(f"sum((shiftright(hash, {bit}) & {ones}) * weight) AS votes{bit}") for bit in range(counter_bits)]
-    counters = product(range(0, 64, counter_bits), range(counter_bits))
-    votes = [f"shiftright(votes{bit}, {shift}) & {2**counter_bits - 1}" for shift, bit in counters]
-    fingerprint = " | ".join(f"if(({count}) > half, shiftleft(1L, {bit}), 0L)" for bit, count in enumerate(votes))
+    # Adding the bias carries into this bit of just those counters that hold more than half of the weight.
+    carry = counter_bits - 2
+    bias = F.expr(f"({2**carry - 1} - shiftright(weight, 1)) * {ones}")
+    won = (f"shiftleft(shiftright(votes{bit} + bias, {carry}) & {ones}, {bit})" for bit in range(counter_bits))
     return (
         voters.groupBy("row", "line", "form_hash")
         .agg(F.sum("weight").alias("weight"), *sums)
         .where(F.col("weight") > 0)
-        .withColumn("half", F.shiftright("weight", 1))
-        .select("row", "line", "form_hash", F.expr(fingerprint).alias("fingerprint"))
+        .withColumn("bias", bias)
+        .select("row", "line", "form_hash", F.expr(" | ".join(won)).alias("fingerprint"))
     )
 
 

@@ -6,22 +6,27 @@ from pyspark.sql import functions as F
 from micspark.operators.skew import HOT_ROWS, salted_join, split_plan
 from micspark.scratch import discard, materialize
 
+_EDGES_PER_TASK = 100_000
+_PASSES_PER_HASH = 4
+
 
 def connected_components(edges: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """``node, component`` for every node that the bigint edges ``a, b`` connect to another.
 
     A component is named by one of its nodes. In each pass every node merges into the neighbour with the
     lowest hash, which shrinks any graph by a constant share, so even a long chain takes logarithmically
-    many passes. The edges of a node that has more than ``hot_rows`` are joined in several tasks.
+    many passes. Keeping the hash for a few passes in a row finishes stars and dense groups at once. The
+    edges of a node that has more than ``hot_rows`` are joined in several tasks.
     """
     graph = materialize(_simplified(edges), "edges")
     passes = []
     while size := graph.count():
         may_be_hot = hot_rows if size > hot_rows else None
-        merge = materialize(_lowest_neighbours(graph, seed=len(passes)), "merges")
+        tasks, seed = size // _EDGES_PER_TASK + 1, len(passes) // _PASSES_PER_HASH
+        merge = materialize(_lowest_neighbours(graph, seed).coalesce(tasks), "merges")
         passes.append((merge, may_be_hot))
         contracted = _relabel(_relabel(graph, "a", merge, may_be_hot), "b", merge, may_be_hot)
-        graph, finished = materialize(_simplified(contracted), "edges"), graph
+        graph, finished = materialize(_simplified(contracted).coalesce(tasks), "edges"), graph
         discard(finished)
 
     labels = passes.pop()[0] if passes else graph.toDF("node", "component")

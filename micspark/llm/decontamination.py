@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from micspark.llm.arrays import bounds_of, spread, text_blocks
 from micspark.llm.inverted_index import PositionalIndex, index_words
-from micspark.llm.rows import number_rows
+from micspark.llm.rows import number_rows, utf8
 from micspark.llm.spans import or_no_spans, spans_per_row, total_length
 from micspark.operators.skew import join_skewed
-from micspark.scratch import materialize
+from micspark.scratch import discard, materialize
 
 WINDOW_WORDS = 10
 
@@ -59,8 +59,10 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which ``find_contamination`` finds no hit, with all their columns."""
     numbered = number_rows(docs, id_column, text_column)
-    matches = PositionalIndex.build(numbered.texts()).search(_distinct_phrases(_windows(benchmark, window_words)), slop)
+    index = PositionalIndex.build(numbered.texts())
+    matches = index.search(_distinct_phrases(_windows(benchmark, window_words)), slop)
     contaminated = materialize(matches.select("row").distinct(), "contaminated")
+    discard(index.postings)
     return numbered.table.join(contaminated, "row", "left_anti").select("original.*")
 
 
@@ -77,7 +79,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
             windows = pa.ListArray.from_arrays(bounds_of(widths[item]), listed)
             yield pa.record_batch({"item_id": block["item_id"].take(item), "words": windows})
 
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", F.col("text").cast("binary"))
+    items = benchmark.select("item_id", utf8("text").alias("text"))
     return items.mapInArrow(slide, f"item_id {items.dtypes[0][1]}, words array<binary>")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from micspark.llm.rows import Numbered, number_rows
 from micspark.operators.components import connected_components
 from micspark.operators.skew import join_skewed, plan_from_counts, salted_join, split_plan
-from micspark.scratch import materialize, release_shuffles
+from micspark.scratch import discard, materialize, release_shuffles
 
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
@@ -57,6 +57,7 @@ def deduplicate_lines(
     repeats = lines.select("row", "line").join(firsts, ["row", "line"], "left_anti")
     removed = repeats.unionByName(variants).groupBy("row").agg(F.collect_list("line").alias("removed"))
     removed = materialize(removed, "removed_lines")
+    discard(lines, forms, grouped)
     release_shuffles(docs.sparkSession)
 
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
@@ -75,12 +76,12 @@ def deduplicate_lines(
 
 
 def block_masks(forms: int, max_distance: int) -> list[int]:
-    """The bit masks of the pigeonhole tables, from the fewest blocks that give a table more keys than forms.
+    """The bit masks of the pigeonhole tables, from the fewest blocks that give a table eight keys for each form.
 
     The number of blocks only trades tables against chance collisions. It never changes which pairs are found.
     """
     blocks = max_distance + 1
-    while 64 * (blocks - max_distance) // blocks <= forms.bit_length():
+    while 2 ** (64 * (blocks - max_distance) // blocks) < 8 * forms:
         blocks += 1
     block_bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
     masks = map(sum, combinations(block_bits, blocks - max_distance))

@@ -6,6 +6,7 @@ from micspark.analytics import enrichment
 from micspark.analytics.enrichment import MetadataSource
 from micspark.operators.tally import tally
 from micspark.scratch import materialize
+from micspark.session import run_together
 from micspark.sources import lookup_log
 from micspark.sources.store import Audits, Store
 
@@ -19,9 +20,18 @@ def enrich_store(store: Store, source: MetadataSource | None) -> Audits:
     records = store.records.read()
     if source is not None:
         store.replace_metadata(enrichment.tested_metadata(records, source))
-    store.publish_view()
+    steps = {"view": store.publish_view, "audits": lambda: _audit_coverage(store, records)}
+    return run_together(store.spark, steps)["audits"]
 
-    metadata = store.metadata.read()
+
+def load_lookup_log(lookups: DataFrame, store: Store) -> Audits:
+    """Replace the metadata table by all answers in a lookup log, and report the ``failed_lookups``."""
+    store.replace_metadata(lookup_log.answers(lookups))
+    return store.save_audits({"failed_lookups": lookup_log.failed_requests(lookups)})
+
+
+def _audit_coverage(store: Store, records: DataFrame) -> Audits:
+    metadata = store.metadata.read_or_empty()
     view_rows = materialize(tally(enrichment.enriched_tally(records, metadata), "isolation_country"), "countries")
     return store.save_audits(
         {
@@ -31,9 +41,3 @@ def enrich_store(store: Store, source: MetadataSource | None) -> Audits:
             "top_countries_by_records": enrichment.top_countries_by_records(view_rows),
         }
     )
-
-
-def load_lookup_log(lookups: DataFrame, store: Store) -> Audits:
-    """Replace the metadata table by all answers in a lookup log, and report the ``failed_lookups``."""
-    store.replace_metadata(lookup_log.answers(lookups))
-    return store.save_audits({"failed_lookups": lookup_log.failed_requests(lookups)})

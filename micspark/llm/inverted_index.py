@@ -73,12 +73,17 @@ class PositionalIndex:
     def _search_block(self, phrases: DataFrame, slop: int) -> DataFrame:
         spark = phrases.sparkSession
         terms = phrases.select(F.explode(F.array_append("words", F.lit(_DOCUMENTS))).alias("term")).distinct()
-        wanted = spark.sparkContext.broadcast(_Phrases.of(phrases.toArrow()))
+        # Only the fields are sent: a broadcast does not carry its classes, and executors need not have this package.
+        wanted = spark.sparkContext.broadcast(vars(_Phrases.of(phrases.toArrow())))
+
+        def search(lists: pa.Table) -> pa.Table:
+            return _search_segment(lists, _Phrases(**wanted.value), slop)
+
         matches = (
             self.postings.join(broadcast_if_small(materialize(terms, "terms")), "term", "left_semi")
             .repartition(shuffle_width(spark), "segment")
             .groupBy("segment")
-            .applyInArrow(lambda lists: _search_segment(lists, wanted.value, slop), from_arrow_schema(_MATCHES))
+            .applyInArrow(search, from_arrow_schema(_MATCHES))
         )
         matches = materialize(matches, "matches")
         wanted.destroy()

@@ -56,6 +56,6 @@ def discard(*results: DataFrame) -> None:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished writes before the next large shuffle begins.
 
-    It drops them when their plans are garbage collected, which on a quiet driver happens every half hour.
+    It drops them when their plans are garbage collected, which may otherwise take half an hour.
     """
     spark._jvm.System.gc()

@@ -1,39 +1,43 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Only built-in Spark functions are used.
 
-A line's *form* is its lower-cased words, without punctuation and spacing. Two forms are linked if their 64-bit
-SimHash fingerprints differ in at most ``max_distance`` bits and their edit similarity, counted in words, is at
-least ``min_similarity``. Of all lines whose forms are connected, the first stays.
-
-Candidates come from the pigeonhole tables of Manku et al. (WWW 2007): when fingerprints are cut into blocks, at
-most ``max_distance`` blocks differ, so some choice of the others gives both the same key. A bucket of equal keys
-is never expanded into all its pairs. Each member is first compared with one leader, which connects a group of
-near copies in linear time. Only the members that then remain outside the bucket's largest group are compared
-with the others, so no link that could change a group is missed.
+A line's *form* is its lower-cased words, without punctuation and spacing. Two forms are linked if their edit
+similarity, counted in words, is at least ``min_similarity``. Of all lines whose forms are connected, the first stays.
+
+Candidates come from a prefix filter (Xiao, Wang and Lin, VLDB 2008). An edit spoils only the few word grams around
+it, so of more grams than the allowed edits can spoil, one is in the similar form too. All forms pick their grams in
+the same order, so two similar forms always pick a common one, the key of a bucket.
+
+Each member of a bucket is first compared with one leader, which connects a group of near copies in linear time.
+Only the members that then remain outside the bucket's largest group are compared with the others. Where those are
+many, as when unlike lines share a phrase, the members are bucketed anew by the same rule on their rarest words.
+No link that could change a group is missed.
 """
 
-from itertools import combinations
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from micspark.llm.rows import Numbered, number_rows
+from micspark.llm.rows import COMPACT, Numbered, number_rows
 from micspark.operators.components import connected_components
 from micspark.operators.skew import join_skewed, plan_from_counts, salted_join, split_plan
 from micspark.scratch import discard, materialize, release_shuffles
 
-MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 
-_FORM = ["form_hash", "fingerprint"]
+_FORM = ["form_hash", "second_hash"]
 # A bucket's members are compared in parts of this size, so that a large bucket is shared among tasks.
 _PART_MEMBERS = 2000
-# The votes of a line of up to this size fit in 15 bits, even if lower-casing makes it half as long again.
-_SHORT_LINE_BYTES = 20_000
+# A bucket with more outsiders is dealt out by rare words. That saves comparisons and never changes the groups.
+_CROWD = 30
+_GRAM_WORDS = 3
+_GRAM_HASH_BITS = 40
+# The keys are shuffled in so many passes, one after the other, to need less disk at once.
+_KEY_PASSES = 2
 
 
 def deduplicate_lines(
     docs: DataFrame,
-    max_distance: int = MAX_DISTANCE,
     min_similarity: float = MIN_SIMILARITY,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -43,13 +47,15 @@ def deduplicate_lines(
     Lines end at a line feed, and those that stay are unchanged. Lines without words always stay. A null text
     stays null and has no lines, and a text that loses all its lines becomes empty. A repeated row is a later copy.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     numbered = number_rows(docs, id_column, text_column)
-    lines = materialize(_fingerprinted_lines(numbered), "lines")
+    lines = materialize(_hashed_lines(numbered), "lines")
     first_lines = lines.groupBy(*_FORM).agg(F.min(F.struct("row", "line")).alias("first"))
     forms = materialize(first_lines.withColumn("node", F.monotonically_increasing_id()), "forms")
     release_shuffles(docs.sparkSession)
 
-    grouped = forms.join(_similar_forms(numbered, forms, max_distance, min_similarity).hint("shuffle_hash"), "node")
+    grouped = forms.join(_similar_forms(numbered, forms, min_similarity).hint("shuffle_hash"), "node")
     grouped = materialize(grouped.select("component", "first"), "grouped_forms")
     keepers = grouped.groupBy("component").agg(F.min("first").alias("first"))
     variants = grouped.join(keepers, "first", "left_anti").select("first.*")
@@ -75,114 +81,124 @@ def deduplicate_lines(
     )
 
 
-def block_masks(forms: int, max_distance: int) -> list[int]:
-    """The bit masks of the pigeonhole tables, from the fewest blocks that give a table eight keys for each form.
-
-    The number of blocks only trades tables against chance collisions. It never changes which pairs are found.
-    """
-    blocks = max_distance + 1
-    while 2 ** (64 * (blocks - max_distance) // blocks) < 8 * forms:
-        blocks += 1
-    block_bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    masks = map(sum, combinations(block_bits, blocks - max_distance))
-    return [mask - (mask >> 63 << 64) for mask in masks]
-
-
 def _words(line: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]"), "")
 
 
-def _fingerprinted_lines(docs: Numbered) -> DataFrame:
-    """``row, line, form_hash, fingerprint`` of the lines that have words."""
-
-    def lines_of(texts: DataFrame) -> DataFrame:
-        return texts.select("row", F.posexplode(F.split("value", "\n")).alias("line", "content"))
+def _edits(words: Column, min_similarity: float) -> Column:
+    """How many edits are allowed in so many words."""
+    return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
 
-    def is_long(text: str) -> Column:
-        return F.octet_length(text) > _SHORT_LINE_BYTES
 
-    short_lines = lines_of(docs.table).where(~is_long("content"))
-    long_lines = lines_of(docs.table.where(is_long("value"))).where(is_long("content"))
-    return _simhash(short_lines, counter_bits=16).unionByName(_simhash(long_lines, counter_bits=32))
+def _hashed_lines(docs: Numbered) -> DataFrame:
+    """``row, line, form_hash, second_hash`` of the lines that have words."""
+    lines = docs.table.select("row", F.posexplode(F.split("value", "\n")).alias("line", "content"))
+    worded = lines.where(F.col("content").rlike(r"[\p{L}\p{M}\p{N}]")).withColumn("words", _words("content"))
+    hashes = (F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_FORM))
+    return worded.select("row", "line", *hashes)
 
 
-def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """Each distinct word votes with its length, so the short words that all lines share do not draw them together.
+def _gram_keys(words: str, min_similarity: float) -> Column:
+    """Keys for a column of words, of which any two similar forms share one. Long grams go first, as they are rarer.
 
-    A bigint sum holds the counters of several bits side by side. Their width does not change the fingerprint.
+    Each word has a gram of itself and its neighbours, so an edit spoils at most ``width`` grams. A longer partner
+    allows more edits, but each word that it adds spoils one gram fewer, which outweighs that.
     """
-    voters = (
-        lines.select("row", "line", _words("content").alias("words"))
-        .select("row", "line", F.xxhash64("words").alias("form_hash"), F.array_distinct("words").alias("words"))
-        .select("row", "line", "form_hash", F.explode_outer("words").alias("word"))
-        .withColumns({"hash": F.xxhash64("word"), "weight": F.coalesce(F.octet_length("word"), F.lit(0))})
-    )
-    ones = sum(1 << bit for bit in range(0, 64, counter_bits))
-    sums = [F.expr(f"sum((shiftright(hash, {bit}) & {ones}) * weight) AS votes{bit}") for bit in range(counter_bits)]
-    # Adding the bias carries into this bit of just those counters that hold more than half of the weight.
-    carry = counter_bits - 2
-    bias = F.expr(f"({2**carry - 1} - shiftright(weight, 1)) * {ones}")
-    won = (f"shiftleft(shiftright(votes{bit} + bias, {carry}) & {ones}, {bit})" for bit in range(counter_bits))
-    return (
-        voters.groupBy("row", "line", "form_hash")
-        .agg(F.sum("weight").alias("weight"), *sums)
-        .where(F.col("weight") > 0)
-        .withColumn("bias", bias)
-        .select("row", "line", "form_hash", F.expr(" | ".join(won)).alias("fingerprint"))
-    )
+    width = max(size for size in range(1, _GRAM_WORDS + 1) if size == 1 or size * (1 - min_similarity) < 1 - 1e-6)
+
+    def gram(_: Column, at: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, at + (step - width // 2)) for step in range(width)))
+
+    def key(text: Column) -> Column:
+        length = F.shiftleft(F.octet_length(text).cast("long"), _GRAM_HASH_BITS)
+        return F.bitwise_not(length.bitwiseOR(F.shiftrightunsigned(F.xxhash64(text), 64 - _GRAM_HASH_BITS)))
 
+    keys = F.sort_array(F.transform(F.transform(words, gram), key))
+    return F.array_distinct(F.slice(keys, 1, _edits(F.size(words).cast("long") * width, min_similarity) + 1))
 
-def _similar_forms(docs: Numbered, forms: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+
+def _similar_forms(docs: Numbered, forms: DataFrame, min_similarity: float) -> DataFrame:
     """``node, component`` of the forms that share a bucket with another."""
-    members = _bucket_members(forms, max_distance)
+    members = _bucket_members(docs, forms, min_similarity)
     spelt = _spellings(docs, forms.join(members.select("node").distinct().hint("shuffle_hash"), "node"))
-    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other.fingerprint"))) <= max_distance
-
-    def as_others(some: DataFrame) -> DataFrame:
-        return some.select("key", F.struct("*").alias("other"))
 
-    spokes = join_skewed(members, as_others(members.where("node = leader")), ["key"]).where(close)
+    spokes = join_skewed(members, _as_others(members.where("node = leader")), ["key"])
     groups = connected_components(_verified(spokes, spelt, min_similarity))
     groups = materialize(_labelled(spelt.select("node", F.col("node").alias("component")), groups), "groups")
 
-    members = materialize(members.join(groups, "node"), "members")
-    sizes = members.groupBy("key", "component").count()
-    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = join_skewed(members, largest, ["key"]).where("component != largest")
-    untried = F.expr("component != other.component AND leader NOT IN (node, other.node)")
-    bridges = join_skewed(members, as_others(outsiders), ["key"], max_rows=_PART_MEMBERS).where(close & untried)
-    bridges = _verified(bridges, spelt, min_similarity)
+    members = _with_largest(members.where("node != leader").drop("leader").join(groups, "node"))
+    crowded = F.col("outsiders") > _CROWD
+    if not members.where(crowded).isEmpty():
+        crowd = spelt.join(members.where(crowded).select("node", "size", "component").distinct(), "node")
+        members = members.where(~crowded).unionByName(_with_largest(_by_rare_words(crowd, min_similarity)))
+    outsiders = _as_others(members.where("component != largest"))
+    bridges = join_skewed(members, outsiders, ["key"], max_rows=_PART_MEMBERS)
+    once = F.expr("component != other.component AND (component = largest OR node < other.node)")
+    bridges = _verified(bridges.where(once), spelt, min_similarity)
     for end in ("a", "b"):
         bridges = join_skewed(bridges, groups.toDF(end, f"{end}_group"), [end])
     return _labelled(groups, connected_components(bridges.select("a_group", "b_group").toDF("a", "b")))
 
 
+def _as_others(members: DataFrame) -> DataFrame:
+    return members.select("key", F.struct("*").alias("other"))
+
+
+def _with_largest(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, the ``largest`` of those, and the number of ``outsiders``."""
+    members = materialize(members, "members")
+    sizes = members.groupBy("key", "component").count()
+    buckets = sizes.groupBy("key").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    mixed = materialize(join_skewed(members, buckets.where("outsiders > 0"), ["key"]), "members")
+    discard(members)
+    return mixed
+
+
+def _by_rare_words(crowd: DataFrame, min_similarity: float) -> DataFrame:
+    """``key, node, size, component`` for the rarest words of each form, one more than its edits can remove."""
+    letters = F.explode(F.regexp_extract_all("words", F.lit("."), 0))
+    entries = crowd.withColumn("letter", letters).withColumn("key", F.xxhash64("letter"))
+    entries = materialize(entries.select("key", "node", "size", "component"), "crowd_words")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("count", "key"))
+    ranked = join_skewed(entries, entries.groupBy("key").count(), ["key"]).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= _edits(F.col("size"), min_similarity) + 1).select(*entries.columns)
+
+
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each node's ``component`` by the one that this has become part of, if any."""
     joined = join_skewed(nodes, components.toDF("component", "merged"), ["component"], "left")
     return joined.select("node", F.coalesce("merged", "component").alias("component"))
 
 
-def _bucket_members(forms: DataFrame, max_distance: int) -> DataFrame:
-    """``key, node, fingerprint, leader`` for the buckets, of all tables, that may hold two close fingerprints."""
-    masks = block_masks(forms.count(), max_distance)
-    keys = [F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask)) for table, mask in enumerate(masks)]
-    entries = forms.select(F.explode(F.array(*keys)).alias("key"), "node", "fingerprint")
-    buckets = entries.groupBy("key").agg(
-        F.count("*").alias("count"), F.min("node").alias("leader"), F.bit_xor("fingerprint").alias("difference")
-    )
-    # Most shared buckets are two forms that meet by chance, and the aggregate already tells how far apart they are.
-    promising = (F.col("count") > 2) | (F.col("count") == 2) & (F.bit_count("difference") <= max_distance)
-    buckets = materialize(buckets.where(promising), "buckets")
+def _bucket_members(docs: Numbered, forms: DataFrame, min_similarity: float) -> DataFrame:
+    """``key, node, size, leader`` for the buckets that hold more than one form."""
+    keys = _gram_keys("words", min_similarity).alias("keys")
+    keyed = materialize(_form_words(docs, forms).select("node", F.size("words").alias("size"), keys), "keys", COMPACT)
     release_shuffles(forms.sparkSession)
+    entries = keyed.select(F.explode("keys").alias("key"), "node", "size")
+    parts = [_sharing_keys(entries.where(F.pmod("key", F.lit(_KEY_PASSES)) == part)) for part in range(_KEY_PASSES)]
+    discard(keyed)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _sharing_keys(entries: DataFrame) -> DataFrame:
+    buckets = entries.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("leader"))
+    buckets = materialize(buckets.where("count > 1"), "buckets")
+    release_shuffles(entries.sparkSession)
     leaders = buckets.select("key", "leader").hint("shuffle_hash")
     members = materialize(salted_join(entries, leaders, ["key"], plan_from_counts(buckets, ["key"])), "members")
-    release_shuffles(forms.sparkSession)
+    discard(buckets)
+    release_shuffles(entries.sparkSession)
     return members
 
 
 def _verified(candidates: DataFrame, spelt: DataFrame, min_similarity: float) -> DataFrame:
     """``a, b``: the distinct pairs of a ``node`` and an ``other`` whose forms are similar enough."""
+    in_reach = F.abs(F.col("size") - F.col("other.size")) <= _edits(F.greatest("size", "other.size"), min_similarity)
+    candidates = candidates.where(in_reach)
     pairs = candidates.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
     pairs = materialize(pairs.where(F.col("a") < F.col("b")).distinct(), "candidates")
     plans = {end: split_plan(pairs, [end]) for end in ("a", "b")}
@@ -203,21 +219,26 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
         return F.size(F.array_remove(F.zip_with(*letters, lambda x, y: x.eqNullSafe(y)), True))
 
     a, b = F.col("a_words"), F.col("b_words")
-    edits = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - min_similarity) + 1e-9).cast("int")
+    edits = _edits(F.greatest(F.length(a), F.length(b)), min_similarity)
     surely = (mismatches(a, b) <= edits) | (mismatches(F.reverse(a), F.reverse(b)) <= edits)
     return pairs.where(surely | (F.call_function("levenshtein", a, b, edits) >= 0)).select("a", "b")
 
 
+def _form_words(docs: Numbered, forms: DataFrame) -> DataFrame:
+    """``node, words``, read from the first line of each form."""
+    wanted = forms.groupBy("first.row").agg(F.collect_list(F.struct("node", "first.line")).alias("wanted"))
+    lines = docs.table.join(wanted.hint("shuffle_hash"), "row").select("wanted", F.split("value", "\n").alias("lines"))
+    picked = F.transform("wanted", lambda form: form.withField("content", F.get("lines", form["line"])))
+    return lines.select(F.inline(picked)).select("node", _words("content").alias("words"))
+
+
 def _spellings(docs: Numbered, forms: DataFrame) -> DataFrame:
     """``node, words``, with each word written as one of 2**20 characters, so that ``levenshtein`` counts word edits."""
 
     def letter(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.hash(word), F.lit(2**20)) + 0x10000), 8, "0")
 
-    wanted = forms.groupBy("first.row").agg(F.collect_list(F.struct("node", "first.line")).alias("wanted"))
-    lines = docs.table.join(wanted.hint("shuffle_hash"), "row").select("wanted", F.split("value", "\n").alias("lines"))
-    picked = F.transform("wanted", lambda form: form.withField("content", F.get("lines", form["line"])))
-    words = F.decode(F.unhex(F.array_join(F.transform(_words("content"), letter), "")), "UTF-32")
-    spelt = materialize(lines.select(F.inline(picked)).select("node", words.alias("words")), "spellings")
+    words = F.decode(F.unhex(F.array_join(F.transform("words", letter), "")), "UTF-32")
+    spelt = materialize(_form_words(docs, forms).select("node", words.alias("words")), "spellings")
     release_shuffles(forms.sparkSession)
     return spelt

@@ -1,23 +1,15 @@
 import random
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
-import numpy as np
 import pytest
 import regex
-import xxhash
 
 from micspark.llm import fuzzy_lines, queries
-from micspark.llm.fuzzy_lines import block_masks, deduplicate_lines
+from micspark.llm.fuzzy_lines import deduplicate_lines
 from tests.llm.corpus import documents, edited, in_any_order, lowest_connected, odd_rows, prose, runs_python
 
 
-def plain_fingerprint(words):
-    distinct = [word.encode() for word in set(words)]
-    hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in distinct], np.uint64)
-    weights = np.array([len(word) for word in distinct])
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1) @ weights > weights.sum())
-
-
 def edit_distance(a, b):
     above = list(range(len(b) + 1))
     for i, word in enumerate(a, 1):
@@ -28,17 +20,29 @@ def edit_distance(a, b):
     return above[-1]
 
 
-def plain_deduplication(rows, max_distance=3):
+def similar_pairs(forms):
+    """All pairs at edit similarity 0.8, which needs four fifths of the longer form's words to be in the other."""
+    holders = defaultdict(list)
+    for a, words in enumerate(forms):
+        shared = Counter()
+        for word, count in Counter(words).items():
+            for occurrence in range(count):
+                shared.update(holders[word, occurrence])
+                holders[word, occurrence].append(a)
+        for b, count in shared.items():
+            longer = max(len(words), len(forms[b]))
+            if 5 * count >= 4 * longer and 5 * edit_distance(words, forms[b]) <= longer:
+                yield a, b
+
+
+def plain_deduplication(rows):
     """For rows in order of their ids: the id and the remaining text."""
 
     def form(line):
         return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
     forms = list({form(line) for _, text in rows for line in text.split("\n")} - {()})
-    prints = np.array([plain_fingerprint(words) for words in forms], np.uint64)
-    distances = (np.bitwise_count(prints[:a] ^ prints[a]) for a in range(len(forms)))
-    close = [(a, b) for a, to_earlier in enumerate(distances) for b in np.flatnonzero(to_earlier <= max_distance)]
-    links = [(a, b) for a, b in close if 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))]
+    links = list(similar_pairs(forms))
     group, seen = dict(zip(forms, lowest_connected(len(forms), links))), set()
     for doc_id, text in rows:
         kept = []
@@ -59,7 +63,7 @@ def test_the_sample_matches_brute_force(spark, data_dir, sample_rows):
 
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
-    """Reordered lines have the same fingerprint but are not similar, so a bucket's leader links only some members."""
+    """Reordered lines have the same words but are not similar, so each order must stay a group of its own."""
     monkeypatch.setattr(fuzzy_lines, "_PART_MEMBERS", 20)
     generator, words = random.Random(0), prose("crowd", 40).split()
     orders = [" ".join(generator.sample(words, len(words))) for _ in range(4)]
@@ -90,9 +94,30 @@ def test_a_very_long_line_and_its_near_copy(spark):
     ]
 
 
-@pytest.mark.parametrize("forms", [10, 10**6, 10**9, 10**11])
-def test_some_table_survives_any_three_differing_bits(forms):
-    masks = [mask % 2**64 for mask in block_masks(forms, 3)]
-    assert all(2 ** mask.bit_count() > forms for mask in masks)
-    for bits in combinations(range(0, 64, 3), 3):
-        assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
+def test_lines_go_up_to_the_last_allowed_edit_and_no_further(spark):
+    rows, expected = [], []
+    for size in (5, 10, 23, 50, 120):
+        for extra in (0, 1):
+            words = [f"w{size}x{extra}x{at}" for at in range(size)]
+            changed = range(0, 4 * (size // 5 + extra), 4)
+            line, copy = " ".join(words), " ".join(word * (1 + (at in changed)) for at, word in enumerate(words))
+            rows += [line, copy]
+            expected += [line, copy if extra else ""]
+    assert sorted(remaining(documents(spark, rows))) == list(enumerate(expected))
+
+
+def test_near_copies_that_share_only_a_common_phrase_are_found(spark):
+    """The long words of the phrase make the only keys, and many unlike lines have them too."""
+    phrase = " ".join(f"boilerplate{at}" for at in range(14))
+    lines = [f"{phrase} a{n} b{n} c{n} d{n} e{n} f{n}" for n in range(60)]
+    copies = [f"{phrase} a{n} x{n} c{n} y{n} e{n} z{n}" for n in range(60)]
+    assert sorted(remaining(documents(spark, lines + copies))) == list(enumerate(lines + [""] * 60))
+
+
+@pytest.mark.parametrize("percent", [30, 50, 60, 70, 80])
+def test_some_key_survives_any_allowed_edits(spark, percent):
+    forms = [list(words) for size in range(1, 8) for words in product(["a", "bbb"], repeat=size)]
+    table = spark.createDataFrame([(words,) for words in forms], "words array<string>")
+    keyed = table.select("words", fuzzy_lines._gram_keys("words", percent / 100)).collect()
+    for (a, a_keys), (b, b_keys) in combinations(keyed, 2):
+        assert set(a_keys) & set(b_keys) or 100 * edit_distance(a, b) > (100 - percent) * max(len(a), len(b))

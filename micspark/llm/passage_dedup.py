@@ -10,17 +10,20 @@
 4. Linked runs are aligned at their min-hash, and every passage in them is verified by exact Jaccard similarity.
 5. A dissimilar passage can stand between two copies in a chain. The passages on both sides of such a break are
    chained once more by a hash of all their words, so that no verbatim repeat is ever missed.
+6. A passage that still has no match is searched for among all earlier runs of its signature, until one matches or
+   none is left. Equal runs count once, a large signature is dealt into blocks, and only runs that hold one of the
+   passage's rarest shingles are compared, which any match must do.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +31,7 @@ from micspark.llm.arrays import WHITE_SPACE, binary_array, bounds_of, mix, run_s
 from micspark.llm.compact_windows import compact_windows, join_windows
 from micspark.llm.rows import COMPACT, Numbered, number_rows
 from micspark.llm.spans import merge_spans, or_no_spans, spans_per_row, total_length
+from micspark.operators.skew import plan_from_counts, salted_join, split_plan
 from micspark.scratch import discard, materialize, release_shuffles
 
 # A run is ``count`` passages from the start ``first`` on; their first min-hash lies ``lead`` words after that.
@@ -39,6 +43,8 @@ _VERDICTS = pa.schema({"signature": pa.int64()} | _PLACE | _MATCH)
 _WORD = re.compile(r"\S+\s*", re.ASCII)
 _BLOCK_BYTES = 1024 * 1024
 _PASSAGES_AT_ONCE = 100_000
+# The runs of a signature are dealt into parts of about this size, and every two parts are searched together.
+_PART_RUNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -106,24 +112,26 @@ def _matches(docs: Numbered, rule: PassageRule) -> DataFrame:
     texts = docs.texts()
     runs = texts.mapInArrow(lambda batches: _signature_runs(batches, rule), from_arrow_schema(_RUNS))
     runs = materialize(runs, "runs", COMPACT)
-    candidates = _candidates(runs, rule)
+    chains = _chains(runs)
     discard(runs)
-    by_signature = _verify(texts, candidates, rule)
-    at_breaks = by_signature.where(F.isnull("source")).select(*_RUNS.names)
-    verbatim = _verify(texts, _not_yet_matched(_candidates(at_breaks, rule), by_signature), rule)
-    return (
-        by_signature.unionByName(verbatim)
-        .where(F.col("source").isNotNull())
-        .select(
-            "row",
-            F.col("first").alias("start"),
-            (F.col("first") + F.col("count") - 1 + rule.min_words).alias("end"),
-            "source",
-            (F.col("first") + F.col("shift")).alias("source_start"),
-            "similarity",
-            "cut_from",
-            "cut_to",
-        )
+    by_signature = _verify(texts, _candidates(chains, rule), rule)
+    at_breaks = _chains(by_signature.where(F.isnull("source")).select(*_RUNS.names))
+    candidates = _candidates(at_breaks, rule)
+    discard(at_breaks)
+    verbatim = _verify(texts, _not_yet_matched(candidates, by_signature), rule)
+    in_chains = materialize(by_signature.unionByName(verbatim).where(F.col("source").isNotNull()), "matches")
+    discard(by_signature, verbatim, candidates)
+    further_back = _search_signatures(texts, _unsettled_runs(chains, in_chains), rule)
+    discard(chains)
+    return in_chains.unionByName(further_back).select(
+        "row",
+        F.col("first").alias("start"),
+        (F.col("first") + F.col("count") - 1 + rule.min_words).alias("end"),
+        "source",
+        (F.col("first") + F.col("shift")).alias("source_start"),
+        "similarity",
+        "cut_from",
+        "cut_to",
     )
 
 
@@ -168,23 +176,30 @@ def _signature_runs(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Ite
             yield pa.record_batch(columns, schema=_RUNS)
 
 
-def _candidates(runs: DataFrame, rule: PassageRule) -> DataFrame:
-    """``row, source, shift, start, end``: compare the passages that start here with those ``shift`` further."""
+def _chains(runs: DataFrame) -> DataFrame:
     order = ["signature", "row", "first"]
-    chained = runs.repartitionByRange(*order).sortWithinPartitions(*order)
-    chained = materialize(chained.mapInArrow(_link_neighbours, from_arrow_schema(_LINKS)), "links")
+    chains = runs.repartitionByRange(*order).sortWithinPartitions(*order)
+    chains = materialize(chains.mapInArrow(_link_neighbours, from_arrow_schema(_LINKS)), "links", COMPACT)
     release_shuffles(runs.sparkSession)
+    return chains
+
+
+def _links(chains: DataFrame) -> DataFrame:
+    """Every run but the first of its signature, with the run before it, also across partitions."""
     in_chain = Window.partitionBy("signature").orderBy("row", "first")
-    seams = chained.where(F.isnull("source_row")).withColumns({f"source_{x}": F.lag(x).over(in_chain) for x in _PLACE})
-    same_row = F.col("row") == F.col("source_row")
-    links = chained.unionByName(seams).where(~(same_row & (F.col("first") == F.col("source_first"))))
+    seams = chains.where(F.isnull("source_row")).withColumns({f"source_{x}": F.lag(x).over(in_chain) for x in _PLACE})
+    return chains.unionByName(seams).where("row != source_row OR first != source_first")
 
+
+def _candidates(chains: DataFrame, rule: PassageRule) -> DataFrame:
+    """``row, source, shift, start, end``: compare the passages that start here with those ``shift`` further."""
+    same_row = F.col("row") == F.col("source_row")
     distance = F.col("first") + F.col("lead") - F.col("source_first") - F.col("source_lead")
     # Text that repeats with a short period is compared with the nearest repetition that it does not overlap.
     period = F.greatest(distance, F.lit(1))
     shift = -F.when(same_row, period * F.ceil(rule.min_words / period)).otherwise(distance).cast("int")
     source_first = F.col("source_first") - shift
-    ranges = links.select(
+    ranges = _links(chains).select(
         "row",
         F.col("source_row").alias("source"),
         shift.alias("shift"),
@@ -196,9 +211,7 @@ def _candidates(runs: DataFrame, rule: PassageRule) -> DataFrame:
         .withColumn("start", F.explode(F.sequence("start", F.col("end") - 1, F.lit(_PASSAGES_AT_ONCE))))
         .withColumn("end", F.least("end", F.col("start") + _PASSAGES_AT_ONCE))
     )
-    candidates = materialize(candidates, "candidates")
-    discard(chained)
-    return candidates
+    return materialize(candidates, "candidates")
 
 
 def _link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,15 +228,14 @@ def _link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             batch = pa.concat_batches([last, batch])
         signatures = batch["signature"].to_numpy()
         earlier = np.flatnonzero(signatures[:-1] == signatures[1:])
-        places = [*batch.take(earlier + 1).columns[1:], *batch.take(earlier).columns[1:]]
-        yield pa.record_batch([pa.nulls(len(earlier), pa.int64()), *places], schema=_LINKS)
+        yield pa.record_batch([*batch.take(earlier + 1).columns, *batch.take(earlier).columns[1:]], schema=_LINKS)
         last = batch.take([len(batch) - 1])
     if last is not None:
         yield unlinked(last)
 
 
-def _verify(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """Runs of matching passages with their ``source``, and without one the single passages at a break in a chain."""
+def _excerpts(texts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests with ``text``: the hashes of the ``size`` words ``from`` a place in the row ``holder``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, contents in text_blocks(batches, _BLOCK_BYTES):
@@ -235,6 +247,17 @@ def _verify(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataF
             excerpts = binary_array(words.take(place, mode="clip") * inside, 4 * bounds_of(sizes))
             yield pa.record_batch({"wanted": wanted, "text": excerpts})
 
+    listed = F.collect_list(F.struct(*requests.drop("holder").columns))
+    wanted = requests.groupBy("holder").agg(listed).toDF("row", "wanted")
+    schema = f"wanted {wanted.schema['wanted'].dataType.elementType.simpleString()}, text binary"
+    excerpts = texts.join(wanted.hint("shuffle_hash"), "row").mapInArrow(cut, schema)
+    excerpts = materialize(excerpts.select("wanted.*", "text"), "excerpts", COMPACT)
+    release_shuffles(texts.sparkSession)
+    return excerpts
+
+
+def _verify(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    """Runs of matching passages with their ``source``, and without one the single passages at a break in a chain."""
     key = ["source", "row", "shift", "start"]
     sides = candidates.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_source"))
     sides = sides.withColumns(
@@ -244,12 +267,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataF
             "size": F.col("end") - F.col("start") + rule.min_words - 1,
         }
     )
-    requests = F.collect_list(F.struct(*key, "is_source", "from", "size"))
-    wanted = sides.groupBy("holder").agg(requests).toDF("row", "wanted")
-    schema = f"wanted {wanted.schema['wanted'].dataType.elementType.simpleString()}, text binary"
-    excerpts = texts.join(wanted.hint("shuffle_hash"), "row").mapInArrow(cut, schema)
-    excerpts = materialize(excerpts.select("wanted.*", "text"), "excerpts", COMPACT)
-    release_shuffles(texts.sparkSession)
+    excerpts = _excerpts(texts, sides.select("holder", *key, "is_source", "from", "size"))
 
     own, other = (F.max(F.when(F.col("is_source") == side, F.col("text"))) for side in (False, True))
     pairs = excerpts.repartition("source").groupBy(*key).agg(own.alias("text"), other.alias("source_text"))
@@ -298,6 +316,201 @@ def _compare(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[p
         yield _single_passages(other_hash[at], source[pair[at]], first[at] + shift[pair[at]])
 
 
+def _unsettled_runs(chains: DataFrame, matches: DataFrame) -> DataFrame:
+    """``signature, row, first, count, unmatched`` for the signatures in which a passage has sources left to try.
+
+    ``unmatched`` lists the passages without a match, counted from the run's first.
+    """
+    matched = spans_per_row(matches.selectExpr("row", "first AS start", "first + count AS end"))
+    none = F.array().cast("array<int>")
+
+    def covered(start: Column, count: Column | int) -> Column:
+        return F.exists(or_no_spans("spans"), lambda span: (span["start"] <= start) & (start + count <= span["end"]))
+
+    first, count = F.col("first"), F.col("count")
+    unmatched = F.filter(F.sequence(F.lit(0), count - 1), lambda offset: ~covered(first + offset, 1))
+    links = _links(chains).join(matched.hint("shuffle_hash"), "row", "left")
+    links = links.withColumn("unmatched", F.when(covered(first, count), none).otherwise(unmatched))
+    links = materialize(links.drop("spans", "lead", "source_lead"), "links", COMPACT)
+
+    last_row = F.max(F.when(F.size("unmatched") > 0, F.col("row"))).alias("last_row")
+    signatures = links.groupBy("signature").agg(F.count("*").alias("count"), last_row)
+    # A single link has already compared the only two runs of its signature.
+    signatures = materialize(signatures.where("count > 1 AND last_row IS NOT NULL"), "signatures")
+    plan = plan_from_counts(signatures, ["signature"], _PART_RUNS)
+    place = ["row", "first", "count"]
+    source = F.struct(*(F.col(f"source_{name}").alias(name) for name in place), none.alias("unmatched"))
+    runs = (
+        salted_join(links, signatures.drop("count").hint("shuffle_hash"), ["signature"], plan)
+        .select("signature", "last_row", F.inline(F.array(F.struct(*place, "unmatched"), source)))
+        .where("row <= last_row")
+        .groupBy("signature", *place)
+        .agg(F.max("unmatched").alias("unmatched"))
+    )
+    runs = materialize(runs, "unsettled_runs", COMPACT)
+    discard(links, signatures)
+    release_shuffles(chains.sparkSession)
+    return runs
+
+
+def _search_signatures(texts: DataFrame, runs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The matches of the ``unmatched`` passages with any earlier passage of the same signature."""
+    extent = {"holder": F.col("row"), "from": F.col("first"), "size": F.col("count") + rule.min_words - 1}
+    excerpts = _excerpts(texts, runs.withColumns(extent).drop("count"))
+    # The first of equal runs serves as the source for all; the others stay only if they seek a match themselves.
+    place = F.struct("row", "first")
+    equal = excerpts.groupBy("signature", "text", "unmatched", F.when(F.size("unmatched") > 0, place))
+    distinct = equal.agg(F.min(place).alias("place")).select("signature", "text", "unmatched", "place.*")
+    distinct = materialize(distinct, "distinct_runs", COMPACT)
+    discard(runs, excerpts)
+    release_shuffles(texts.sparkSession)
+
+    blocks = distinct.withColumn("block", F.col("signature"))
+    if (plan := split_plan(distinct, ["signature"], _PART_RUNS)) is not None:
+        parts = F.coalesce("parts", F.lit(1))
+        own = F.pmod(F.xxhash64("row", "first"), parts)
+        blocks = (
+            distinct.join(F.broadcast(plan), F.xxhash64("signature") == F.col("key_hash"), "left")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .where((parts == 1) | (F.col("other") != own))
+            .withColumn("block", F.xxhash64("signature", F.least(own, "other"), F.greatest(own, "other")))
+        )
+    blocks = blocks.select("block", "row", "first", "unmatched", "text")
+    blocks = blocks.repartition("block").sortWithinPartitions("block", "row", "first")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_blocks(batches):
+            yield _RunIndex(batch, rule).matches()
+
+    verdicts = materialize(blocks.mapInArrow(search, from_arrow_schema(_VERDICTS)).distinct(), "verdicts", COMPACT)
+    discard(distinct)
+    release_shuffles(texts.sparkSession)
+    return verdicts
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that no ``block`` lies in two of them."""
+    held = []
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        last = run_starts(blocks)[-1]
+        if last or held and held[-1]["block"][-1].as_py() != blocks[0]:
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+class _RunIndex:
+    """The shingles of runs that are sorted by block and place. A position counts words through all their excerpts."""
+
+    def __init__(self, runs: pa.RecordBatch, rule: PassageRule):
+        self.rule, self.unmatched = rule, runs["unmatched"]
+        self.rows, self.firsts = runs["row"].to_pylist(), runs["first"].to_pylist()
+        excerpts, blocks = runs["text"].to_pylist(), runs["block"].to_numpy()
+        sizes = np.array([len(excerpt) // 4 for excerpt in excerpts])
+        self.bounds = bounds_of(sizes)
+        self.shingles = _gram_hashes(np.frombuffer(b"".join(excerpts), "<u4"), rule.shingle_words)
+        run = np.repeat(np.arange(len(runs)), sizes)[: len(self.shingles)]
+        self.shingles += blocks.view(np.uint64)[run]
+
+        # The earlier holders of the shingle at position p are ``holders[heads[p]:heads[p] + earlier[p]]``.
+        order = self.shingles.argsort(kind="stable")
+        starts = run_starts(self.shingles[order])
+        heads = np.repeat(starts, np.diff(starts, append=len(order)))
+        self.holders, self.heads, self.earlier = run[order], np.empty_like(order), np.empty_like(order)
+        self.heads[order], self.earlier[order] = heads, np.arange(len(order)) - heads
+
+        # No passage of a run, or of its block, has fewer distinct shingles than this.
+        repeats = self.holders[1:][(heads[1:] == heads[:-1]) & (self.holders[1:] == self.holders[:-1])]
+        self.fewest = np.maximum(rule.shingles - np.bincount(repeats, minlength=len(runs)), 1)
+        starts = run_starts(blocks)
+        self.fewest_in_block = np.repeat(np.minimum.reduceat(self.fewest, starts), np.diff(starts, append=len(runs)))
+
+    def matches(self) -> pa.RecordBatch:
+        """Verdicts for the unmatched passages that have a source in their block."""
+        found, previous = [], None
+        for run, at in self._hopeful():
+            own = self._passage(at)
+            follows = previous is not None and previous[:2] == (run, at - 1)
+            match = follows and self._best(run, at, set(own), previous[2], [previous[3] + 1])
+            continued = bool(match)
+            if not (match := match or self._search(run, at, set(own))):
+                continue
+            similarity, source, source_at = match
+            previous, first, other = (run, at, source, source_at), self._start(run, at), set(self._passage(source_at))
+            shared = [first + offset for offset, shingle in enumerate(own) if shingle in other]
+            if not continued:
+                shift = self._start(source, source_at) - first
+                found.append(dict(row=self.rows[run], first=first, count=0, source=self.rows[source], shift=shift))
+            verdict = found[-1]
+            verdict["count"] += 1
+            verdict["similarity"] = min(similarity, verdict.get("similarity", 1.0))
+            verdict["cut_from"] = min(shared[0], verdict.get("cut_from", shared[0]))
+            verdict["cut_to"] = max(shared[-1] + self.rule.shingle_words, verdict.get("cut_to", 0))
+        return pa.RecordBatch.from_pylist(found, schema=_VERDICTS)
+
+    def _hopeful(self) -> Iterator[tuple[int, int]]:
+        """The run and position of each unmatched passage of which enough shingles occur earlier in its block."""
+        run = self.unmatched.value_parent_indices().to_numpy()
+        at = self.bounds[run] + self.unmatched.flatten().to_numpy()
+        known = bounds_of(self.earlier > 0)
+        enough = known[at + self.rule.shingles] - known[at] >= self._needed(self.fewest[run], self.fewest_in_block[run])
+        return zip(run[enough].tolist(), at[enough].tolist())
+
+    def _search(self, run: int, at: int, own: set[int]) -> tuple[float, int, int] | None:
+        """Try the holders of the passage's shingles, rarest first, until the rest are too few to make a match."""
+        width, tried = self.rule.shingles, {run}
+        needed = self._needed(len(own), self.fewest_in_block[run])
+        for passed, position in enumerate(at + self.earlier[at : at + width].argsort(kind="stable")):
+            if width - passed < needed:
+                break
+            if not self.earlier[position]:
+                continue
+            holders = self.holders[self.heads[position] :][: self.earlier[position]]
+            if width - passed < self._needed(len(own), width):
+                holders = holders[self._needed(len(own), self.fewest[holders]) <= width - passed]
+            for source in holders:
+                if source in tried:
+                    continue
+                tried.add(source)
+                begin, end = self.bounds[source : source + 2].tolist()
+                if len(own.intersection(self.shingles[begin : end - self.rule.shingle_words + 1].tolist())) < needed:
+                    continue
+                if match := self._best(run, at, own, int(source), range(begin, end)):
+                    return match
+        return None
+
+    def _best(
+        self, run: int, at: int, own: set[int], source: int, positions: Iterable[int]
+    ) -> tuple[float, int, int] | None:
+        """The similarity, run and position of the closest of these passages of ``source``, if it is a match."""
+        last = self.bounds[source + 1] - self.rule.min_words
+        if self.rows[source] == self.rows[run]:
+            last = min(last, self.bounds[source] + self._start(run, at) - self.rule.min_words - self.firsts[source])
+        best = None
+        for position in positions:
+            if position > last:
+                break
+            other = set(self._passage(position))
+            shared = len(own & other)
+            similarity = shared / (len(own) + len(other) - shared)
+            if similarity >= self.rule.min_similarity and (best is None or similarity > best[0]):
+                best = similarity, source, position
+        return best
+
+    def _needed(self, size: np.ndarray | int, other_size: np.ndarray | int) -> np.ndarray | float:
+        """How many shingles two matching sets of at least these sizes share."""
+        return (size + other_size) * self.rule.min_similarity / (1 + self.rule.min_similarity) - 1e-9
+
+    def _passage(self, at: int) -> list[int]:
+        return self.shingles[at : at + self.rule.shingles].tolist()
+
+    def _start(self, run: int, at: int) -> int:
+        return self.firsts[run] + at - int(self.bounds[run])
+
+
 def _single_passages(hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     """Each passage once, although the candidates that share a source list it again and again."""
     order = np.lexsort((starts, rows))

@@ -2,10 +2,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from micspark.llm import queries
+from micspark.llm import passage_dedup, queries
 from micspark.llm.compact_windows import compact_windows
 from micspark.llm.passage_dedup import PassageRule, find_passages, remove_passages
 from tests.llm.corpus import documents, edited, in_any_order, odd_rows, prose
@@ -72,6 +74,24 @@ def test_a_dissimilar_passage_between_two_copies_hides_neither(spark):
     assert {(match.doc_id, match.source_id) for match in found} == {(3 * n + 2, 3 * n) for n in range(100)}
 
 
+@pytest.mark.parametrize("part_runs", [10_000, 8])
+def test_many_dissimilar_variants_do_not_hide_a_near_copy(spark, monkeypatch, part_runs):
+    # The passages and their edits are made up for the test.
+    monkeypatch.setattr(passage_dedup, "_PART_RUNS", part_runs, raising=False)
+    passages = [prose(number, 50) for number in range(30)]
+    pairs = [(100 * n + at, text) for n, p in enumerate(passages) for at, text in ((0, p), (99, edited(p, 25)))]
+    between = [(100 * n + at, edited(p, 12, 36, word=f"v{at}")) for n, p in enumerate(passages) for at in range(1, 41)]
+    found = {(match.doc_id, match.source_id) for match in find_passages(documents(spark, pairs + between)).collect()}
+
+    signatures = defaultdict(set)
+    texts = pa.record_batch({"row": [row for row, _ in pairs], "text": [text.encode() for _, text in pairs]})
+    for batch in passage_dedup._signature_runs([texts], PassageRule()):
+        for run in batch.to_pylist():
+            signatures[run["row"]].add(run["signature"])
+    expected = {(row + 99, row) for row in range(0, 3000, 100) if signatures[row] & signatures[row + 99]}
+    assert found == expected and len(found) >= 27
+
+
 def test_a_passage_in_many_documents_stays_once_with_few_matches(spark):
     passage, generator = prose("hot", 60), random.Random(0)
     docs = documents(

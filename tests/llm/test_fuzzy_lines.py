@@ -121,3 +121,36 @@ def test_some_key_survives_any_allowed_edits(spark, percent):
     keyed = table.select("words", fuzzy_lines._gram_keys("words", percent / 100)).collect()
     for (a, a_keys), (b, b_keys) in combinations(keyed, 2):
         assert set(a_keys) & set(b_keys) or 100 * edit_distance(a, b) > (100 - percent) * max(len(a), len(b))
+
+
+@pytest.mark.parametrize("percent", [30, 60, 70, 80])
+def test_similar_forms_meet_in_a_bucket_of_their_rarest_grams(spark, percent):
+    generator, forms = random.Random(percent), set()
+    for number in range(120):
+        words = prose(number, generator.randint(1, 16)).split()
+        for _ in range(3):
+            forms.add(tuple(words))
+            at = generator.randrange(len(words) + 1)
+            words[at : at + generator.randrange(2)] = [f"x{number}"] * generator.randint(1, 2)
+    forms = sorted(forms | set(product(["a", "bbb"], repeat=4)) | set(product(["a", "bbb"], repeat=5)))
+    rows = [(node, " ".join(words), len(words)) for node, words in enumerate(forms)]
+    table, keys = spark.createDataFrame(rows, "node long, form string, size int"), defaultdict(set)
+    for member in fuzzy_lines._bucket_members(table, percent / 100).collect():
+        keys[member.node].add(member.key)
+    for (a, a_words), (b, b_words) in combinations(enumerate(forms), 2):
+        if set(a_words) & set(b_words) and not keys[a] & keys[b]:
+            assert 100 * edit_distance(a_words, b_words) > (100 - percent) * max(len(a_words), len(b_words))
+
+
+def test_unlike_lines_with_a_common_phrase_are_not_compared(spark, monkeypatch):
+    compared, verified = [], fuzzy_lines._verified
+
+    def counted(candidates, *arguments):
+        compared.append(candidates.count())
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(fuzzy_lines, "_verified", counted)
+    phrase = "subscribe immediately regarding newsletter preferences"
+    lines = [" ".join([phrase, *(f"w{number}x{at}" for at in range(35))]) for number in range(100)]
+    assert sorted(remaining(documents(spark, lines))) == list(enumerate(lines))
+    assert compared == [0, 0]

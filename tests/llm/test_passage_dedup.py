@@ -1,3 +1,5 @@
+import cProfile
+import pstats
 import random
 from collections import defaultdict
 
@@ -92,6 +94,42 @@ def test_many_dissimilar_variants_do_not_hide_a_near_copy(spark, monkeypatch, pa
     assert found == expected and len(found) >= 27
 
 
+def edited_runs(count, vocabulary):
+    """Overlapping excerpts of one made-up text of word hashes, each with a few edits, three to a document."""
+    generator, runs = random.Random(vocabulary), []
+    text = [generator.randint(1, vocabulary) for _ in range(70)]
+    for number in range(count):
+        start, passages = generator.randrange(8), generator.randint(1, 8)
+        words = [word if generator.random() > 0.04 else 1 for word in text[start : start + passages + 49]]
+        place = {"block": 0, "row": number // 3, "first": number % 3 * 45 + start}
+        runs.append(place | {"unmatched": list(range(passages)), "text": np.array(words, "<u4").tobytes()})
+    return runs
+
+
+@pytest.mark.parametrize("vocabulary", [2, 3, 10**6])
+def test_the_search_of_a_signature_matches_brute_force(vocabulary):
+    runs, earlier, expected = edited_runs(45, vocabulary), [], set()
+    for run in runs:
+        words = np.frombuffer(run["text"], "<u4").tolist()
+        passages = [(run["row"], run["first"] + at, words[at : at + 50]) for at in run["unmatched"]]
+        for row, start, own in passages:
+            if any((source, at + 50) <= (row, start) and jaccard(own, other) >= 0.8 for source, at, other in earlier):
+                expected.add((row, start))
+        earlier += passages
+    found = passage_dedup._RunIndex(pa.RecordBatch.from_pylist(runs), PassageRule()).matches().to_pylist()
+    assert {(match["row"], match["first"] + at) for match in found for at in range(match["count"])} == expected != set()
+
+
+def test_the_search_of_a_signature_makes_no_python_calls_per_passage():
+    def calls(count):
+        with cProfile.Profile() as profile:
+            passage_dedup._RunIndex(runs[:count], PassageRule()).matches()
+        return pstats.Stats(profile).total_calls
+
+    runs = pa.RecordBatch.from_pylist(edited_runs(2000, 10**6))
+    assert calls(2000) < 3 * calls(200)
+
+
 def test_a_passage_in_many_documents_stays_once_with_few_matches(spark):
     passage, generator = prose("hot", 60), random.Random(0)
     docs = documents(

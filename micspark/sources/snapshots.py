@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from micspark import filesystem
 from micspark.functions.dates import utc_day
-from micspark.operators.joins import broadcast_if_small
+from micspark.operators.joins import broadcast_if_small, collect_small
 from micspark.operators.ranking import greatest_per_key
-from micspark.schemas import LONG, TEXT, struct
+from micspark.schemas import INT, LONG, TEXT, struct
 from micspark.scratch import materialize
 from micspark.session import shuffle_width
 from micspark.sources.page_log import DOWNLOAD, PageLog
-from micspark.sources.tables import Table, empty_frame
+from micspark.sources.tables import Table, empty_frame, write_dataset
 
 SNAPSHOT = ["folder", "short_name", "day"]
 
 _NAME = struct(folder=TEXT, short_name=TEXT, day=TEXT)
-_MANIFEST = struct(_NAME, run_id=LONG, status=TEXT, pages=LONG)
+_MANIFEST = struct(_NAME, run_id=LONG, status=TEXT, pages=LONG, batch=INT)
 _LINES = struct(struct(record_json=TEXT), _NAME)
 
 # A snapshot is written in parts of this many pages, so a large one spreads over many tasks.
@@ -24,15 +24,19 @@ _PAGES_PER_PART = 32
 
 
 class SnapshotStore:
-    """Untouched records as JSON Lines under ``records/folder=…/short_name=…/day=…``, and a manifest.
+    """Untouched JSON records, sorted by folder, pathogen and day, in Parquet files under ``batches``, and a manifest.
 
-    Unlike one JSON array per snapshot, lines can be written and read by many tasks. A snapshot without
-    records is stored as a blank line, so that it too replaces an earlier one of its name.
+    Each save writes one batch, whose snapshots share files, so the number of files does not grow with theirs. The
+    manifest then names the batch of each snapshot, which replaces the earlier ones of those names at once. A batch
+    that it no longer names is overwritten by a later save.
+
+    Snapshots without a batch, which older versions saved as JSON Lines under ``records``, are read from there.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._batches = f"{root}/batches"
         self._lines = f"{root}/records"
         self._manifest = Table(spark, f"{root}/manifest", _MANIFEST)
 
@@ -49,26 +53,34 @@ class SnapshotStore:
         incoming = materialize(_winning_downloads(log, pathogens, stored), "snapshots")
 
         pages = log.pages().join(broadcast_if_small(incoming.select(*DOWNLOAD, "short_name", "day")), DOWNLOAD)
-        blanks = incoming.where(F.col("pages") == 0).select(*SNAPSHOT)
         part = F.expr(f"page_no div {_PAGES_PER_PART}")
         lines = (
-            pages.unionByName(blanks, allowMissingColumns=True)
-            .repartition(shuffle_width(self.spark), *SNAPSHOT, part)
-            .select(*SNAPSHOT, F.explode_outer("items").alias("record_json"))
+            pages.repartition(shuffle_width(self.spark), *SNAPSHOT, part)
+            .sortWithinPartitions(*SNAPSHOT, "page_no")
+            .select(F.explode("items").alias("record_json"), *SNAPSHOT)
         )
-        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*SNAPSHOT).text(self._lines)
+        in_use = _batches_of(stored)
+        batch = min(set(range(len(in_use) + 1)) - in_use)
+        write_dataset(lines, self._batches, f"batch={batch}")
 
         untouched = stored.join(incoming, SNAPSHOT, "left_anti")
-        self._manifest.replace(untouched.unionByName(incoming.select(*_MANIFEST.names)))
+        entries = incoming.withColumn("batch", F.lit(batch)).select(*_MANIFEST.names)
+        self._manifest.replace(untouched.unionByName(entries))
         return incoming
 
     def records(self) -> DataFrame:
         """Every stored record: ``record_json, folder, short_name, day``."""
-        if not filesystem.exists(self.spark, self._lines):
-            return empty_frame(self.spark, _LINES)
-        lines = self.spark.read.schema(_LINES).text(self._lines)
-        return lines.where(F.col("record_json") != "").fillna("", ["folder"])
+        stored, records = self._manifest.read_or_empty(), empty_frame(self.spark, _LINES)
+        in_use = _batches_of(stored)
+        if numbers := sorted(in_use - {None}):
+            rows = self.spark.read.schema(struct(_LINES, batch=INT)).parquet(self._batches)
+            rows = rows.where(F.col("batch").isin(numbers))
+            records = rows.join(broadcast_if_small(stored), [*SNAPSHOT, "batch"], "left_semi").select(*_LINES.names)
+        if None in in_use and filesystem.exists(self.spark, self._lines):
+            lines = self.spark.read.schema(_LINES).text(self._lines)
+            lines = lines.where(F.col("record_json") != "").fillna("", ["folder"])
+            records = records.unionByName(lines.join(stored.where(F.isnull("batch")), SNAPSHOT, "left_semi"))
+        return records
 
     def names(self) -> DataFrame:
         """The name of each stored ``snapshot``."""
@@ -77,7 +89,7 @@ class SnapshotStore:
     def listing(self) -> DataFrame:
         """One row per stored snapshot: its name, manifest entry and the ``records`` counted in its files."""
         counted = self.records().groupBy(*SNAPSHOT).agg(F.count("*").alias("records"))
-        listed = self._manifest.read().join(counted, SNAPSHOT, "left").fillna(0, ["records"])
+        listed = self._manifest.read().drop("batch").join(counted, SNAPSHOT, "left").fillna(0, ["records"])
         return listed.select(snapshot_name().alias("snapshot"), "*")
 
 
@@ -86,6 +98,10 @@ def snapshot_name() -> Column:
     return F.format_string("%s/%s_amr_%s", *SNAPSHOT)
 
 
+def _batches_of(manifest: DataFrame) -> set[int | None]:
+    return {batch for (batch,) in collect_small(manifest.select("batch").distinct())}
+
+
 def _winning_downloads(log: PageLog, pathogens: DataFrame, stored: DataFrame) -> DataFrame:
     day = F.replace(utc_day("ended_at").cast("string"), F.lit("-"))
     named = log.downloads().join(broadcast_if_small(pathogens), "taxon_id").withColumn("day", day)

@@ -226,6 +226,32 @@ def test_a_later_run_replaces_only_its_own_day(spark, pathogens, tmp_path):
     assert [json.loads(text) for (text,) in rows_of(snapshots.records(), "record_json")] == [raw_record(id="d")]
 
 
+def test_many_snapshots_share_files_and_reruns_reuse_their_space(spark, pathogens, tmp_path):
+    snapshots = SnapshotStore(spark, str(tmp_path))
+    requests = page_log(spark, [page("*", None, body(str(n)), folder=f"site{n}") for n in range(60)])
+    for _ in range(3):
+        snapshots.save(PageLog(requests), pathogens)
+    stored = rows_of(snapshots.records(), "folder", "record_json")
+    assert sorted((folder, json.loads(text)["id"]) for folder, text in stored) == sorted(
+        (f"site{n}", str(n)) for n in range(60)
+    )
+    assert len(list(tmp_path.rglob("part-*"))) < 30
+    assert len(list(tmp_path.glob("batches/*"))) == 2
+
+
+def test_snapshots_stored_as_json_lines_stay_until_they_are_replaced(spark, pathogens, tmp_path):
+    days = ["20240101", "20240102"]
+    for day in days:
+        (folder := tmp_path / f"records/folder=site/short_name=K_pneumoniae/day={day}").mkdir(parents=True)
+        (folder / "part-0.txt").write_text('{"id": "old"}\n')
+    columns = "folder string, short_name string, day string, run_id long, status string, pages long"
+    manifest = frame(spark, columns, [("site", "K_pneumoniae", day, 1, "complete", 1) for day in days])
+    Table(spark, str(tmp_path / "manifest"), manifest.schema).replace(manifest)
+    snapshots = SnapshotStore(spark, str(tmp_path))
+    snapshots.save(PageLog(page_log(spark, [page("*", None, '[{"id": "new"}]', run_id=2)])), pathogens)
+    assert sorted_rows(snapshots.records(), "day", "record_json") == list(zip(days, ['{"id": "new"}', '{"id": "old"}']))
+
+
 def test_a_run_that_was_resumed_completes_its_snapshot(spark, pathogens, tmp_path):
     snapshots, pages = SnapshotStore(spark, str(tmp_path)), [page("*", "a", body("a")), page("a", None, body("b"))]
     for logged, expected in ((pages[:1], ("failed", 1)), (pages, ("complete", 2))):

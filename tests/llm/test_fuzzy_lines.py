@@ -154,3 +154,18 @@ def test_unlike_lines_with_a_common_phrase_are_not_compared(spark, monkeypatch):
     lines = [" ".join([phrase, *(f"w{number}x{at}" for at in range(35))]) for number in range(100)]
     assert sorted(remaining(documents(spark, lines))) == list(enumerate(lines))
     assert compared == [0, 0]
+
+
+def test_near_copies_among_longer_lines_that_quote_them_are_not_paired_with_each_other(spark, monkeypatch):
+    compared, verified = [], fuzzy_lines._verified
+
+    def counted(candidates, *arguments):
+        compared.append(candidates.count())
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(fuzzy_lines, "_verified", counted)
+    passage = prose("quoted", 50)
+    quoting = [f"{prose(number, 15)} {passage} {prose(-number - 1, 15)}" for number in range(900)]
+    copies = [f"a{number} {passage} z{number}" for number in range(100)]
+    assert sorted(remaining(documents(spark, quoting + copies))) == list(enumerate(quoting + copies[:1] + [""] * 99))
+    assert sum(compared) < 5 * len(quoting + copies)

@@ -144,6 +144,26 @@ def test_a_passage_in_many_documents_stays_once_with_few_matches(spark):
     assert sorted(row.n_removed for row in remove_passages(docs).collect()) == [0, *[60] * 299]
 
 
+def test_near_copies_in_a_large_group_are_matched_about_once(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "_PART_RUNS", 100)
+    passage, generator = prose("group", 50), random.Random(0)
+    copies = [edited(passage, generator.choice([0, 1, 10, 20, 30, 40, 48, 49]), word=f"v{n}") for n in range(1000)]
+    texts, holders = [passage, *copies], defaultdict(list)
+    found = find_passages(documents(spark, texts)).collect()
+
+    rows = pa.record_batch({"row": range(len(texts)), "text": [text.encode() for text in texts]})
+    for run in pa.Table.from_batches(passage_dedup._signature_runs([rows], PassageRule())).to_pylist():
+        holders[run["signature"]].append((run["row"], texts[run["row"]].split()))
+    expected = {
+        row
+        for runs in holders.values()
+        for at, (row, words) in enumerate(runs)
+        if any(jaccard(words, earlier) >= 0.8 for _, earlier in runs[:at])
+    }
+    assert {match.doc_id for match in found} == expected and len(expected) > 950
+    assert len(found) < 2 * len(copies)
+
+
 def test_odd_rows_and_repeats_within_a_document(spark):
     passage, short = prose("inner", 50), prose("short", 49)
     rows = [

@@ -169,3 +169,19 @@ def test_near_copies_among_longer_lines_that_quote_them_are_not_paired_with_each
     copies = [f"a{number} {passage} z{number}" for number in range(100)]
     assert sorted(remaining(documents(spark, quoting + copies))) == list(enumerate(quoting + copies[:1] + [""] * 99))
     assert sum(compared) < 5 * len(quoting + copies)
+
+
+def test_lines_that_reuse_the_words_of_a_common_passage_are_not_all_paired(spark, monkeypatch):
+    compared, verified = [], fuzzy_lines._verified
+
+    def counted(candidates, *arguments):
+        compared.append(candidates.count())
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(fuzzy_lines, "_verified", counted)
+    passage, generator = prose("reused", 50), random.Random(0)
+    lines = [" ".join([passage, prose(number, 10), *generator.sample(passage.split(), 10)]) for number in range(300)]
+    copies = [edited(line, *range(0, 56, 4), word=f"x{number}") for number, line in enumerate(lines[:20])]
+    rows = list(enumerate(lines + copies))
+    assert sorted(remaining(documents(spark, rows))) == list(plain_deduplication(rows)) != rows
+    assert sum(compared) < 5 * len(rows)

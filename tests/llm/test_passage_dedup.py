@@ -164,6 +164,40 @@ def test_near_copies_in_a_large_group_are_matched_about_once(spark, monkeypatch)
     assert len(found) < 2 * len(copies)
 
 
+@pytest.fixture
+def searched(monkeypatch):
+    """The number of runs that go into each search, with signatures dealt into small parts."""
+    counts, search_blocks = [], passage_dedup._search_blocks
+
+    def counted(runs, *arguments):
+        counts.append(runs.count())
+        return search_blocks(runs, *arguments)
+
+    monkeypatch.setattr(passage_dedup, "_PART_RUNS", 100)
+    monkeypatch.setattr(passage_dedup, "_search_blocks", counted)
+    return counts
+
+
+def test_copies_of_a_repeating_phrase_are_matched_without_a_search(spark, searched):
+    result = remove_passages(documents(spark, ["tick tock " * 60] * 40)).collect()
+    assert sorted((row.doc_id, row.text) for row in result) == list(enumerate(["tick tock " * 25, *[""] * 39]))
+    assert sum(searched) < 300
+
+
+def test_runs_that_all_overlap_are_not_searched(spark, searched):
+    result = remove_passages(documents(spark, [f"w{number} " * 99 for number in range(20)])).collect()
+    assert [row.n_removed for row in result] == [0] * 20
+    assert sum(searched) == 0
+
+
+def test_matched_near_copies_are_not_searched_together_again(spark, searched):
+    passage = prose("settled", 50)
+    copies = [edited(passage, 49, word=f"v{number}") for number in range(2000)]
+    texts = copies + [edited(passage, at, at + 5, word=f"unlike{at}") for at in range(5, 40, 5)]
+    assert {match.doc_id for match in find_passages(documents(spark, texts)).collect()} == set(range(1, 2000))
+    assert sum(searched) < 5 * len(texts)
+
+
 def test_odd_rows_and_repeats_within_a_document(spark):
     passage, short = prose("inner", 50), prose("short", 49)
     rows = [

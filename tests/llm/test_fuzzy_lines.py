@@ -185,3 +185,22 @@ def test_lines_that_reuse_the_words_of_a_common_passage_are_not_all_paired(spark
     rows = list(enumerate(lines + copies))
     assert sorted(remaining(documents(spark, rows))) == list(plain_deduplication(rows)) != rows
     assert sum(compared) < 5 * len(rows)
+
+
+def test_documents_are_read_once_each_for_their_ids_their_forms_and_the_result(spark):
+    rows, reads = [(0, "one line\n\nanother"), (1, "One line!\n--\na third")], spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), "doc_id long, text string")
+    assert sorted(remaining(docs)) == [rows[0], (1, "--\na third")]
+    assert reads.value == 3 * len(rows)
+
+
+def test_a_filter_on_the_result_does_not_split_a_text_for_each_of_its_lines(spark):
+    cleaned = deduplicate_lines(documents(spark, ["a\nb", "b\n \nc", "a\n"]))
+    result = cleaned.where("n_removed > 0 AND text RLIKE 'c'")
+    assert "lambdafunction(split(" not in result._jdf.queryExecution().optimizedPlan().toString()
+    assert result.select("text", "n_lines", "n_removed").collect() == [(" \nc", 3, 1)]

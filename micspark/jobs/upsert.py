upsert_landed_records: merge without rereading or reshuffling the rows

Symptom: A run read 16.5 million rows to merge 2.7 million archived and 0.4 million landed records.
Evidence: Each merge scanned its staged changes to count them and the stored table to count it. The first load was staged, shuffled again and cut into parts, and the next merge then shuffled and rewrote all those parts. The two rewrites also sorted their rows twice.
Fix: Row counts and touched parts are observed while the changes are written. A first load that another merge follows is stored as it leaves the aggregation, and that merge cuts it into parts. A rewrite gives each part its own task and one sort, and only malformed rows are grouped to find refused files.
Effect: at 1 GB of input CPU 820 -> 728 s, shuffle 5.78 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.17 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 3730 -> 3137 s, shuffle 35.24 -> 24.27 GB, spill 0.43 -> 0.00 GB, read 26.79 -> 19.44 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1544 -> 604 MB; with hot keys, at 1 GB of input CPU 862 -> 764 s, shuffle 5.73 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.16 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -36,19 +36,22 @@ class CurrentRecords:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, f"{folder}/current_records", _RECORD_VERSION)
 
-    def merge_records(self, raw: DataFrame, timed_by: str = "fetched_at") -> None:
-        """Merge raw records of any evidence. Those without an id are ignored."""
+    def merge_records(self, raw: DataFrame, timed_by: str = "fetched_at", more_follow: bool = False) -> None:
+        """Merge raw records of any evidence. Those without an id are ignored.
+
+        ``more_follow`` says that another merge comes next, which spares a first load one shuffle and one write.
+        """
         typed = {
             "record_id": F.col("id"),
             "version_at": F.col(timed_by),
             "measurement_value": mic_value("measurement_value"),
         }
-        self._table.merge(raw.withColumns(typed))
+        self._table.merge(raw.withColumns(typed), more_follow)
 
     def merge_files(self, files: DataFrame) -> DataFrame:
         """Merge snapshot files as of when they landed. Returns the malformed ones, whose folders are refused."""
         parsed = materialize(parsed_files(files, _VERSIONED_FIELDS), "parsed_files")
-        malformed = materialize(malformed_files(parsed_counts(parsed)), "refused_files")
+        malformed = materialize(malformed_files(parsed_counts(parsed.where(~F.col("well_formed")))), "refused_files")
         self.merge_records(parsed.join(broadcast_if_small(malformed), "folder", "left_anti"), timed_by="landed_at")
         discard(parsed)
         return malformed

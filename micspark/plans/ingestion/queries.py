@@ -114,7 +114,7 @@ def full_surveillance_refresh(spark: SparkSession, data_dir: str, out_dir: str |
 def upsert_landed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each archived record's current version, merge the landed files in, and return the table."""
     archive, current = Archive(spark, data_dir), CurrentRecords(spark, output_folder(spark, out_dir))
-    current.merge_records(archive.table("ast_records"))
+    current.merge_records(archive.table("ast_records"), more_follow=True)
     current.merge_files(archive.table("raw_files"))
     return current.read()
 

@@ -12,7 +12,7 @@ from micspark.operators.joins import small_table
 from micspark.operators.ranking import greatest_per_key
 from micspark.schemas import INT, LONG, struct
 from micspark.scratch import discard, materialize
-from micspark.sources.tables import Table, empty_frame
+from micspark.sources.tables import Table, empty_frame, write_dataset
 
 PART_ROWS = 1_000_000
 
@@ -54,25 +54,37 @@ class KeyedTable:
         layout = self._layout()
         return self._scan(layout, self._parts_of(keys, layout.parts))
 
-    def merge(self, versions: DataFrame) -> None:
-        """Insert new keys and update those that have a greater version. Null keys are ignored."""
+    def merge(self, versions: DataFrame, more_follow: bool = False) -> None:
+        """Insert new keys and update those that have a greater version. Null keys are ignored.
+
+        If ``more_follow``, an empty table stores the winners as one part of any size. The next merge has to shuffle
+        them anyway, and cuts them into parts as it does so.
+        """
+        layout, seen = self._layout(), Observation()
         versions = versions.select(*self._schema.names).to(self._schema).dropna(subset=[self.key])
-        changes = materialize(greatest_per_key(versions, [self.key], self._order), "changes")
-        if count := changes.count():
-            self._rewrite(changes, count)
+        winners = greatest_per_key(versions, [self.key], self._order).observe(
+            seen, F.count("*").alias("rows"), F.collect_set(self._part(layout.parts)).alias("parts")
+        )
+        if more_follow and not layout.slots:
+            write_dataset(winners, self._data, "part=0/slot=0")
+            self._publish(_Layout(1, seen.get["rows"], dict.fromkeys(seen.get["parts"], 0)))
+            return
+        changes = materialize(winners, "changes")
+        if count := seen.get["rows"]:
+            self._rewrite(layout, changes, count, set(seen.get["parts"]))
         discard(changes)
 
-    def _rewrite(self, changes: DataFrame, count: int) -> None:
-        layout = self._layout()
+    def _rewrite(self, layout: _Layout, changes: DataFrame, count: int, changed_parts: set[int]) -> None:
         parts = max(layout.parts, 2 ** ((layout.rows + count - 1) // self._part_rows).bit_length())
-        touched = self._parts_of(changes, parts) if parts == layout.parts else set(layout.slots)
+        touched = changed_parts if parts == layout.parts else set(layout.slots)
         stored = self._scan(layout, touched)
-        contenders = stored.unionByName(changes).withColumn("part", self._part(parts)).repartition("part")
+        contenders = stored.unionByName(changes).withColumn("part", self._part(parts)).repartitionById(parts, "part")
         in_first_slot = [part for part, slot in layout.slots.items() if slot == 0 and part in touched]
+        contenders = contenders.withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
         written = Observation()
         (
-            greatest_per_key(contenders, ["part", self.key], self._order)
-            .withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
+            # Grouped by their folder first, the winners come in the order that the writer needs.
+            greatest_per_key(contenders, ["part", "slot", self.key], self._order)
             .observe(written, F.count("*").alias("rows"), F.collect_set("part").alias("parts"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -80,9 +92,12 @@ class KeyedTable:
             .parquet(self._data)
         )
         slots = {part: slot for part, slot in layout.slots.items() if part not in touched}
+        untouched_rows = layout.rows - stored.count() if slots else 0
         slots |= {part: 1 - layout.slots.get(part, 1) for part in written.get["parts"]}
-        rows = layout.rows - stored.count() + written.get["rows"]
-        self._manifest.replace(small_table(self._spark, [(parts, rows, slots)], _MANIFEST))
+        self._publish(_Layout(parts, untouched_rows + written.get["rows"], slots))
+
+    def _publish(self, layout: _Layout) -> None:
+        self._manifest.replace(small_table(self._spark, [layout], _MANIFEST))
 
     def _layout(self) -> _Layout:
         return _Layout(*self._manifest.read().first()) if self._manifest.exists() else _Layout(1, 0, {})

@@ -81,6 +81,36 @@ def test_a_small_merge_touches_one_part_and_a_read_needs_no_shuffle(spark, tmp_p
     assert table.read().count() == 1000 and "Exchange" not in table.read()._jdf.queryExecution().toString()
 
 
+def test_a_first_load_leaves_the_cutting_into_parts_to_the_next_merge(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, part_rows=100)
+    old = [(str(key), 1, "old") for key in range(1000)]
+    table.merge(frame(spark, VERSIONS, [(None, 1, "no key")]), more_follow=True)
+    assert rows_of(table.read()) == []
+    table.merge(frame(spark, VERSIONS, [*old, *old, ("7", None, "undated"), (None, 9, "no key")]), more_follow=True)
+    assert sorted_rows(table.read()) == sorted(old) and table._layout() == (1, 1000, {0: 0})
+    table.merge(frame(spark, VERSIONS, [("7", 0, "older"), ("x", 2, None)]), more_follow=True)
+    assert len(table.read().inputFiles()) == 16
+    table.merge(frame(spark, VERSIONS, [("y", 2, "new")]))
+    assert sorted_rows(table.read()) == sorted([*old, ("x", 2, None), ("y", 2, "new")])
+    assert table._layout()[:2] == (16, 1002)
+
+
+def test_a_merge_of_all_parts_does_not_scan_its_rows_to_count_them(spark, tmp_path, monkeypatch):
+    table, scanned = KeyedTable(spark, str(tmp_path), VERSIONS, part_rows=100), []
+    versions = frame(spark, VERSIONS, [(str(key), 1, "old") for key in range(150)])
+
+    def noting_files(action):
+        return lambda df: scanned.extend(df.inputFiles()) or action(df)
+
+    with monkeypatch.context() as patch:
+        for name in ("count", "collect"):
+            patch.setattr(type(versions), name, noting_files(getattr(type(versions), name)))
+        table.merge(versions)
+        table.merge(versions.withColumn("time", F.lit(2)))
+    assert [path for path in scanned if "/manifest/" not in path] == []
+    assert rows_of(table.read(), "time") == [(2,)] * 150 and table._layout().rows == 150
+
+
 def test_reports_keep_their_order_and_awkward_text(spark, tmp_path):
     texts = ["tab\there", '"quoted"', " outer ", "line\nbreak", "cr\r\nlf", "\r", "é\U0001f9a0", "#1", "\\", "", None]
     rows = list(zip(itertools.cycle(texts), range(300)))

op6_nearest_neighbours: share distances and scores among nearby queries

Symptom: The search took 1,952 CPU seconds a GB, 1,521 of them in Python.
Evidence: The two stages that search the cells took 33 s of task time. In a profile of one shard, most of it went to gathering projections and vectors row by row and multiplying them, anew for every query. Float embeddings also reached those stages as doubles.
Fix: Queries from neighbouring leaves take their turns together, and a block of rows that one of them reaches is multiplied with the whole group at once. The tree walk and the stopping test are as before, and rows that may rank are still scored singly in double precision. Floats are widened inside the task.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 293 -> 283 s, shuffle 0.32 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8909 -> 4979 s, shuffle 24.81 -> 18.53 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 1.71 GB, longest task 61 -> 45 s, peak JVM execution memory of a task 424 -> 323 MB; with hot keys, at 0.6 GB of input CPU 219 -> 241 s, shuffle 0.20 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.15 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from micspark.llm.arrays import run_starts, spread
+from micspark.llm.products import Products, shared_products
 
 
 @dataclass(frozen=True)
@@ -37,36 +38,50 @@ class KdSplits:
 
 
 class KdTree:
-    """Points in the leaves of a tree, each leaf with its bounding box."""
+    """Points in the leaves of a tree, each leaf with its bounding box. ``order`` lists them leaf by leaf."""
 
     def __init__(self, points: np.ndarray, leaf_size: int = 64):
-        leaf = KdSplits.fit(points, len(points) // leaf_size).leaf_of(points)
-        self._order = np.argsort(leaf, kind="stable")
-        self._points, self._starts = points[self._order], run_starts(leaf[self._order])
-        self._sizes, self._leaf_size = np.diff(self._starts, append=len(points)), leaf_size
-        self._lows, self._highs = (bound.reduceat(self._points, self._starts) for bound in (np.minimum, np.maximum))
+        self.splits = KdSplits.fit(points, len(points) // leaf_size)
+        leaf = self.splits.leaf_of(points)
+        self.order = np.argsort(leaf, kind="stable")
+        starts = run_starts(leaf[self.order])
+        self._members, self._leaf_size = np.split(self.order, starts[1:]), leaf_size
+        self._lows, self._highs = (bound.reduceat(points[self.order], starts) for bound in (np.minimum, np.maximum))
+        self._terms = np.column_stack([points, np.square(points).sum(axis=1), np.ones(len(points))])
+        # Copies of a point share a slot, so that rounding cannot tell them apart.
+        alike = np.lexsort((points[:, 0], leaf))
+        firsts = run_starts(*points[alike].T)
+        self._slots = np.empty_like(alike)
+        self._slots[alike], _ = spread(firsts, np.diff(firsts, append=len(points)))
 
-    def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def distances_from(self, queries: np.ndarray) -> Iterator[Products]:
+        """Each query's squared distances to the points, as the inner product -2 p.q + p.p + q.q."""
+        factors = np.column_stack([-2 * queries, np.ones(len(queries)), np.square(queries).sum(axis=1)])
+        return shared_products(self._terms, self._slots, factors)
+
+    def nearest_first(
+        self, query: np.ndarray, distances_to: Products | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All points in order of distance, as growing batches of their indices and squared distances.
 
-        Leaves are opened in order of the distance to their boxes, and only as far as the caller reads on.
+        Leaves are opened in order of the distance to their boxes, and only as far as the caller reads on. Several
+        queries share that work if each brings its item of ``distances_from``.
         """
+        distances_to = distances_to or next(self.distances_from(query[None]))
         to_boxes = box_distances(query, self._lows, self._highs)
-        leaves = to_boxes.argsort()
-        waiting, distances = np.empty(0, np.int64), np.empty(0)
-        opened, batch = 0, self._leaf_size
+        leaves = to_boxes.argsort().tolist()
+        waiting, opened, batch = self.order[:0], 0, self._leaf_size
         while opened < len(leaves):
             opening, opened = leaves[opened : 2 * opened + 8], 2 * opened + 8
-            _, new = spread(self._starts[opening], self._sizes[opening])
-            offsets = self._points.take(new, axis=0) - query
-            waiting, distances = np.append(waiting, new), np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
+            waiting = np.concatenate([waiting, *[self._members[leaf] for leaf in opening]])
+            distances = distances_to(waiting)
             certain = distances <= (to_boxes[leaves[opened]] if opened < len(leaves) else np.inf)
             ready = np.flatnonzero(certain)
             ready = ready[distances[ready].argsort()]
             while len(ready):
-                yield self._order[waiting[ready[:batch]]], distances[ready[:batch]]
+                yield waiting[ready[:batch]], distances[ready[:batch]]
                 ready, batch = ready[batch:], min(2 * batch, 16 * self._leaf_size)
-            waiting, distances = waiting[~certain], distances[~certain]
+            waiting = waiting[np.flatnonzero(~certain)]
 
 
 def box_distances(point: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from micspark.llm.arrays import spread
 from micspark.llm.kd_tree import KdSplits, KdTree, box_distances
+from micspark.llm.products import shared_products
 from micspark.llm.rows import number_rows
 from micspark.scratch import discard, materialize
 from micspark.session import shuffle_width
@@ -34,6 +34,10 @@ SAMPLE_ROWS = 500_000
 
 _SAMPLES_PER_CELL = 8
 _QUERIES_PER_TASK = 512
+# Two ways of summing an inner product differ by less than this share of the highest possible score.
+_ROUNDING = 1e-9
+# A short search would not repay a matrix product, so batches up to this size go without.
+_FEW_ROWS = 256
 _HITS = pa.schema({"query": pa.int64(), "row": pa.int64(), "score": pa.float64()})
 
 
@@ -46,9 +50,8 @@ class _Projection:
 
     def dense(self, vectors: pa.Array) -> np.ndarray:
         """The vectors as a matrix, with zeros for missing components."""
-        row, column = spread(np.zeros(len(vectors), np.int64), vectors.value_lengths().to_numpy())
         matrix = np.zeros((len(vectors), len(self.directions) - 1))
-        matrix[row, column] = vectors.flatten().to_numpy()
+        matrix[np.arange(matrix.shape[1]) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
         return matrix
 
     def of_rows(self, vectors: np.ndarray) -> np.ndarray:
@@ -85,8 +88,10 @@ class ProjectionIndex:
         A cell that still holds more than ``cell_rows``, such as one full of copies, is searched in shards.
         """
         length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
-        doubles = vectors.select("row", F.col("vector").cast("array<double>"))
-        measured = materialize(doubles.withColumn("length", length), "vectors")
+        # Floats are stored and shuffled as they are. Tasks widen them, which changes no value.
+        kind = "array<float>" if dict(vectors.dtypes)["vector"] == "array<float>" else "array<double>"
+        numbers = vectors.select("row", F.col("vector").cast(kind))
+        measured = materialize(numbers.withColumn("length", length), "vectors")
         usable = measured.where((F.col("length") > 0) & (F.col("length") < float("inf")))
         rows, width, radius = usable.agg(F.count("*"), F.max(F.size("vector")), F.max("length")).first()
         directions = np.random.default_rng(seed).standard_normal(((width or 0) + 1, projections))
@@ -208,16 +213,23 @@ def _search_shard(points: pa.Table, queries: pa.Table, projection: _Projection,
     rows, vectors = points["row"].to_numpy(), projection.dense(points["vector"].combine_chunks())
     tree = KdTree(_as_matrix(points["projection"].combine_chunks(), projection.directions.shape[1]))
     asking = projection.dense(queries["vector"].combine_chunks())
+    projected, bests = projection.of_queries(asking)
+    # Queries from the same leaves reach the same rows, so they take their turns together.
+    turns = tree.splits.leaf_of(projected).argsort()
+    ids, floors = queries["query"].to_numpy(), queries["floor"].to_numpy()
     hits = []
-    for query, floor, vector, point, best in zip(
-        queries["query"].to_numpy(), queries["floor"].to_numpy(), asking, *projection.of_queries(asking)
+    for turn, distances_to, products in zip(
+        turns, tree.distances_from(projected[turns]), shared_products(vectors, tree.order.argsort(), asking[turns])
     ):
+        query, floor, best = ids[turn], floors[turn], bests[turn]
         found, scores = rows[:0], np.empty(0)
-        for near, distances in tree.nearest_first(point):
+        for near, distances in tree.nearest_first(projected[turn], distances_to):
             passing = near[distances <= _reach(floor, best, quantile)]
-            exact = np.einsum("ij,j->i", vectors.take(passing, axis=0), vector)
-            if (better := (exact >= floor) & (rows[passing] != query)).any():
-                found, scores = np.append(found, rows[passing[better]]), np.append(scores, exact[better])
+            # A matrix product rounds a row by its place, so it only sifts. Rows that may rank are scored singly.
+            close = passing[products(passing) >= floor - _ROUNDING * best] if len(passing) > _FEW_ROWS else passing
+            exact = np.einsum("ij,j->i", vectors.take(close, axis=0), asking[turn])
+            if (better := (exact >= floor) & (rows[close] != query)).any():
+                found, scores = np.append(found, rows[close[better]]), np.append(scores, exact[better])
                 top = np.lexsort((found, -scores))[:k]
                 found, scores = found[top], scores[top]
                 floor = scores[-1] if len(top) == k else floor

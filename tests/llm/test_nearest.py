@@ -1,11 +1,13 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from micspark.llm import queries
+from micspark.llm import nearest, queries
 from micspark.llm.kd_tree import KdTree
-from micspark.llm.nearest import chi_square_quantile, nearest_neighbours
+from micspark.llm.nearest import ProjectionIndex, chi_square_quantile, nearest_neighbours
+from micspark.llm.products import shared_products
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -62,6 +64,48 @@ def test_odd_vectors_and_ties(spark):
     assert nearest_neighbours(embeddings(spark, []), lambda vec_id: vec_id == 0, 20).collect() == []
 
 
+def test_floats_stay_floats_and_score_as_doubles(spark):
+    usable = [(0, [0.1, 0.7]), (3, [0.3]), (3, [0.3]), (None, [0.2, 0.9]), (4, [0.6, -0.1, 0.3])]
+    floats = spark.createDataFrame([*usable, (5, None), (6, []), (7, [1.0, None])], "row long, vector array<float>")
+    assert dict(ProjectionIndex.build(floats.dropna()).points.dtypes)["vector"] == "array<float>"
+    found = nearest_neighbours(floats, lambda row: row == 0, 20, id_column="row", vector_column="vector").collect()
+    a, b, c, d, e, f = np.float32([0.1, 0.7, 0.3, 0.2, 0.9, 0.6]).tolist()
+    assert sorted(found) == [(0, 1, None, a * d + b * e), (0, 2, 3, a * c), (0, 3, 3, a * c), (0, 4, 4, a * f - b * a)]
+
+
+def test_a_long_search_scores_few_rows_singly_and_finds_the_same(monkeypatch):
+    generator = np.random.default_rng(2)
+    vectors = generator.standard_normal((4000, 64))[generator.integers(0, 4000, 8000)]
+    projection = nearest._Projection(generator.standard_normal((65, 12)), np.linalg.norm(vectors, axis=1).max())
+    lists = {"vector": nearest._as_lists(vectors), "projection": nearest._as_lists(projection.of_rows(vectors))}
+    points = pa.table({"row": np.arange(8000), **lists})
+    visitors = pa.table({"query": np.arange(40), "vector": lists["vector"][:40], "floor": np.full(40, -np.inf)})
+
+    def search():
+        scored, einsum = [], np.einsum
+        with monkeypatch.context() as patch:
+            patch.setattr(np, "einsum", lambda how, rows, other: scored.append(len(rows)) or einsum(how, rows, other))
+            return nearest._search_shard(points, visitors, projection, 10, chi_square_quantile(0.95, 12)), sum(scored)
+
+    sifted, few = search()
+    monkeypatch.setattr(nearest, "_FEW_ROWS", len(vectors))
+    unsifted, many = search()
+    assert len(sifted) == 400 and sifted.equals(unsifted) and few < many / 4
+
+
+def test_shared_products_read_only_the_blocks_asked_for_and_once_per_group():
+    class CountingRows(np.ndarray):
+        def take(self, indices, axis):
+            taken.extend(indices)
+            return np.asarray(self).take(indices, axis)
+
+    generator, taken, asked = np.random.default_rng(3), [], np.array([4999, 7, 8])
+    rows, asking = generator.standard_normal((5000, 8)), generator.standard_normal((20, 8))
+    found = [products(asked) for products in shared_products(rows.view(CountingRows), np.arange(5000), asking)]
+    assert np.array(found) == pytest.approx(asking @ rows[asked].T)
+    assert len(taken) == len(set(taken)) < 600
+
+
 def test_the_tree_gives_all_points_nearest_first():
     points = np.random.default_rng(1).integers(0, 9, (5000, 3)).astype(float)
     query = np.array([1.5, 4.0, 20.0])

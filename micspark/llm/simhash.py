op4_simhash_near_dedup: let close fingerprints meet halfway

Symptom: A run over 0.51 GB of documents wrote and read 918 MB of shuffle.
Evidence: One stage wrote 882 MB of it. It sent each of 235,850 distinct fingerprints to about 346 anchors, 81.7 million rows, so that it would reach the home anchor of anything two bits away.
Fix: Both fingerprints of a pair now travel, to the home anchor of a word halfway between them, which takes 33 anchors each. A pair is kept at just one anchor. The visits are sorted in tasks of about 100,000, whose number grows with the data. The only table broadcast for the pairing is the fixed list of bit flips.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 318 -> 334 s, shuffle 1.69 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 1795 -> 1344 s, shuffle 17.08 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 6.39 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 293 -> 301 s, shuffle 1.34 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -2,28 +2,29 @@
 
 The pairing is the anchor-points algorithm of Afrati et al., "Fuzzy Joins Using MapReduce" (ICDE 2012). The
 anchors are the words of the perfect Hamming code on bits 1 to 63, with bit 0 left free. Its covering radius is
-1: each fingerprint has exactly one *home* anchor at most one bit away. Whatever lies within ``max_distance`` of
-that fingerprint lies within ``1 + max_distance`` of its home, so it is enough to send every fingerprint to the
-anchors in that reach. At most 64 distinct fingerprints are at home at one anchor, whatever the corpus holds, so
+1: each word has exactly one *home* anchor at most one bit away. Two close fingerprints have a word halfway between
+them, and meet at the home of that word. So it is enough to send every fingerprint to the anchors within one bit
+more than half of ``max_distance``. Only 2,081 words lie within two bits of an anchor, whatever the corpus holds, so
 the work is linear in the number of distinct fingerprints and no anchor can be hot.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, islice, repeat
+from math import ceil, comb
 from operator import or_, xor
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from micspark.llm.arrays import text_blocks
 from micspark.llm.rows import Numbered, number_rows
 from micspark.operators.components import connected_components
 from micspark.operators.skew import join_skewed
-from micspark.scratch import materialize, release_shuffles
+from micspark.scratch import discard, materialize, release_shuffles
 from micspark.session import shuffle_width
 
 SHINGLE_WORDS = 3
@@ -32,6 +33,7 @@ SEED = 42
 
 _COVERING_RADIUS = 1
 _SHINGLES_AT_ONCE = 65_535
+_VISITS_PER_TASK = 100_000
 
 
 def near_duplicate_groups(
@@ -73,26 +75,29 @@ def drop_near_duplicates(
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``a, b``: each pair of the distinct bigint ``fingerprint`` values that differ in at most ``max_distance`` bits.
 
-    Of two fingerprints only one needs to visit the other's home, so each goes to the anchors from its own home
-    upwards: on average 17 for distance 1, 342 for distance 2 and 5,300 for distance 3, the greatest allowed.
+    Each goes to 33 anchors on average for distance 1 or 2, and to 683 for distance 3, the greatest allowed. The
+    fingerprints are counted first, so that a task gets a bounded number of these visits however many there are.
     """
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be between 0 and 3")
     spark = fingerprints.sparkSession
+    reach = _COVERING_RADIUS + (max_distance + 1) // 2
+    anchors_in_reach = sum(comb(64, bits) for bits in range(reach + 1)) / 64
+    tasks = max(shuffle_width(spark), ceil(fingerprints.count() * anchors_in_reach / _VISITS_PER_TASK))
     word = F.col("fingerprint")
-    points = fingerprints.select(word, _syndrome(word).alias("syndrome"), _home(word).alias("home"))
-    residents = points.select(F.col("home").alias("anchor"), F.col("fingerprint").alias("b"))
     visitors = (
-        points.repartition(shuffle_width(spark), F.xxhash64("fingerprint"))
-        .join(F.broadcast(_flips_to_anchors(spark, _COVERING_RADIUS + max_distance)), "syndrome")
-        .withColumn("anchor", word.bitwiseXOR(F.col("flips")))
-        .where(F.col("anchor") >= F.col("home"))
-        .select("anchor", F.col("fingerprint").alias("a"))
+        fingerprints.select(word, _syndrome(word).alias("syndrome"))
+        .repartition(shuffle_width(spark), F.xxhash64("fingerprint"))
+        .join(F.broadcast(_flips_to_anchors(spark, reach)), "syndrome")
+        .select(word.bitwiseXOR(F.col("flips")).alias("anchor"), word.alias("a"))
+        .repartition(tasks, "anchor")
     )
-    share_a_home = _home(F.col("a")) == F.col("anchor")
     return (
-        visitors.join(residents.hint("shuffle_hash"), "anchor")
-        .where((_distance("a", "b") <= max_distance) & (~share_a_home | (F.col("a") < F.col("b"))))
+        visitors.withColumn("present", F.collect_list("a").over(Window.partitionBy("anchor")))
+        .withColumn("b", F.explode("present"))
+        .where((F.col("a") < F.col("b")) & (_distance("a", "b") <= max_distance))
+        # A pair may meet at several anchors. It counts at one that both are sure to visit.
+        .where(F.col("anchor") == _home(_one_step("a", "b")))
         .select("a", "b")
     )
 
@@ -122,7 +127,10 @@ def _groups(docs: Numbered, shingle_words: int, max_distance: int) -> DataFrame:
 
     prints = materialize(docs.texts().mapInArrow(fingerprint_all, "row long, fingerprint long"), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("row").alias("row")), "distinct_fingerprints")
-    components = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "component")
+    # Stored first, so that no task holds its sorted visits and a hash table of edges at the same time.
+    pairs = materialize(close_pairs(distinct, max_distance), "pairs")
+    components = connected_components(pairs).toDF("fingerprint", "component")
+    discard(pairs)
     release_shuffles(prints.sparkSession)
     labelled = distinct.join(components, "fingerprint", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "components")
@@ -135,6 +143,14 @@ def _distance(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def _one_step(a: str, b: str) -> Column:
+    """The word one bit from ``a`` on the way to ``b``: the lowest bit that differs is flipped."""
+    differing = F.col(a).bitwiseXOR(F.col(b))
+    # Negation overflows only if the sign bit alone differs.
+    lowest = F.coalesce(differing.bitwiseAND(F.try_subtract(F.lit(0), differing)), differing)
+    return F.col(a).bitwiseXOR(lowest)
+
+
 def _syndrome(word: Column) -> Column:
     """The exclusive or of the positions of the set bits. It is zero for the anchors."""
 

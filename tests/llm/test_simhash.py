@@ -43,6 +43,29 @@ def test_anchors_find_every_close_pair_once(spark, max_distance):
     assert sorted(found) == [[a, b] for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= max_distance]
 
 
+def test_a_crowd_around_one_anchor_and_a_null_give_every_pair_once(spark):
+    crowd = {0, *(1 << bit for bit in range(64)), *(1 << a | 1 << b for a, b in combinations(range(0, 64, 3), 2))}
+    values = sorted(value - (value >> 63 << 64) for value in crowd)
+    table = spark.createDataFrame([(value,) for value in [*values, None]], "fingerprint long")
+    expected = [[a, b] for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= 2]
+    assert sorted(map(sorted, simhash.close_pairs(table).collect())) == expected
+
+
+def test_a_fingerprint_is_shuffled_a_few_dozen_times_to_tasks_of_bounded_size(spark, settings, monkeypatch):
+    def shuffled_rows(plan):
+        own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    fingerprints = spark.range(2000).selectExpr("xxhash64(id) AS fingerprint")
+    pairs = simhash.close_pairs(fingerprints)
+    assert pairs.collect() == []
+    assert 2000 < shuffled_rows(pairs._jdf.queryExecution().executedPlan()) <= 2000 * 34
+    monkeypatch.setattr(simhash, "_VISITS_PER_TASK", 2000)
+    assert simhash.close_pairs(fingerprints).rdd.getNumPartitions() == 33
+
+
 def test_odd_rows_match_brute_force(spark):
     rows = [(-3, "Two WORDS"), (-2, "two\vwords"), (-1, "É é \x1c"), *odd_rows()]
     actual = simhash.near_duplicate_groups(documents(spark, rows)).collect()
